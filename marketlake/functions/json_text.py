@@ -1,11 +1,16 @@
 """Expressions that read JSON text strictly, whatever shape it turns out to have."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import let, lookup
 from marketlake.functions.text import strip
 
+# Takes a path such as ".data[0]" and a Spark type. Gives that part of a JSON value, or null if it does not fit.
+Getter = Callable[[str, str], Column]
+
 _END_MARK = "end of the enclosed value"
 
 # Nearly all label and price lists hold only strings without escapes. These are read three times as fast
@@ -14,19 +19,23 @@ _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_LIST = rf"\A\[{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+\]\z"
 
 
-def parse_json(text: Column, as_type: str = "variant") -> Column:
-    """JSON ``text`` as a value of ``as_type``; null if it is malformed or of another shape.
+def read_json(text: Column, read: Callable[[Getter], Column]) -> Column:
+    """What ``read`` takes out of the JSON ``text``, which is parsed once; null if it is malformed.
 
     Bare NaN, repeated keys and anything after the value count as malformed.
     """
+
+    def if_complete(pair: Column) -> Column:
+        value = read(lambda path, as_type: F.try_variant_get(pair, f"$[0]{path}", as_type))
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, value)
+
     # Spark stops reading after the first complete value. Enclosing the text makes it read to the end.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(
-        enclosed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.try_variant_get(pair, "$[0]", as_type)
-        ),
-    )
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), if_complete)
+
+
+def parse_json(text: Column, as_type: str = "variant", path: str = "") -> Column:
+    """The JSON ``text``, or its part at ``path``, as a value of ``as_type``; null if there is no such value."""
+    return read_json(text, lambda get: get(path, as_type))
 
 
 def json_elements(text: Column) -> Column:
@@ -35,6 +44,13 @@ def json_elements(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_LIST), F.regexp_extract_all(text, F.lit(_PLAIN_STRING), 0)).otherwise(parsed)
 
 
+def json_array_size(text: Column) -> Column:
+    """The number of elements of a JSON array, or null if ``text`` is no valid array."""
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    parsed = F.array_size(parse_json(text, "array<variant>"))
+    return F.when(text.rlike(_PLAIN_LIST), (quotes / 2).cast("int")).otherwise(parsed)
+
+
 def element_text(element: Column) -> Column:
     """What one of :func:`json_elements` says: a string's value, null for JSON null, else its JSON text."""
     return (

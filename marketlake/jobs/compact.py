@@ -5,20 +5,18 @@ from pyspark.sql import SparkSession
 from marketlake.sources.files import Location
 from marketlake.sources.lake import Lake
 from marketlake.sources.markers import read_markers
-from marketlake.sources.tables import spread
 
 
 def compact(spark: SparkSession, lake_location: str, target_location: str) -> int:
-    """Write each distinct row of a lake once to ``target_location``, and return their number.
+    """Write each distinct row of a lake once to the new ``target_location``, and return their number.
 
-    The source is only read, so a stop midway loses nothing; the next attempt replaces the unfinished target.
-    Completion markers kept inside the lake are copied last.
+    The source is only read, so a stop midway loses nothing. Completion markers kept inside the lake are copied
+    last, so no loader takes an unfinished copy for complete.
     """
     source, target = Lake(spark, lake_location), Lake(spark, target_location)
-    source_uri, target_uri = source.root.uri + "/", target.root.uri + "/"
-    if source_uri.startswith(target_uri) or target_uri.startswith(source_uri):
-        raise ValueError("the compacted lake needs a location apart from its source")
-    written = target.write(spread(source.read()).distinct(), "overwrite")
+    if set(target.root.names()) - {"_meta", "_temporary"} or f"{target.root.uri}/".startswith(f"{source.root.uri}/"):
+        raise ValueError(f"the compacted lake needs a new location outside its source, not {target_location}")
+    written = target.write(source.read().distinct())
     if Location(spark, source.markers_location).exists():
         markers = read_markers(spark, source.markers_location).distinct()
         markers.write.parquet(target.markers_location, mode="append")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.text import squeeze
 from marketlake.functions.times import instant
+from marketlake.operators.skew import join_hot_keys
 from marketlake.session import checkpoint
 
 GRAM_LENGTH = 4
@@ -56,4 +57,4 @@ def learn_intent(log: DataFrame, cutoff: datetime) -> DataFrame:
         F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted_intent"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
-    return later.join(predictions, "wording").select("question_id", "intent_label", "predicted_intent", "confidence")
+    return join_hot_keys(later, predictions, ["wording"]).select("question_id", "intent_label", "predicted_intent", "confidence")

@@ -25,8 +25,8 @@ def run_query(star: Star[DataFrame], text: str, arguments: Mapping[str, object]
         table.createOrReplaceTempView(name)
     query = text.strip().rstrip("; \t\r\n")
     try:
-        # Spark's grammar allows only a query inside WITH, and a query does nothing until it is collected.
-        spark.sql(f"WITH candidate AS (\n{query}\n) SELECT 1", arguments)
+        # Spark runs a command as soon as it has parsed it. Its grammar allows nothing but a query here.
+        spark.sql(f"DESCRIBE QUERY (\n{query}\n)", arguments)
         return nans_to_nulls(spark.sql(query, arguments))
     except ParseException as error:
         raise RefusedQuery(f"not a single read-only query: {text!r}") from error

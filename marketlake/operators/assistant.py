@@ -19,6 +19,7 @@ from marketlake.functions.text import non_empty, strip
 from marketlake.operators import questions, rankings
 from marketlake.operators.adhoc import RefusedQuery, run_query
 from marketlake.operators.answers import route_answers
+from marketlake.operators.skew import join_hot_keys
 from marketlake.session import checkpoint, scratch_folder
 from marketlake.sources.warehouse import Star
 
@@ -158,4 +159,4 @@ def answer_with_model(
     answers = _ask(found, model, _ANSWER_INSTRUCTIONS, prompt, "worded").withColumn(
         "answer", F.coalesce(non_empty(strip(F.col("worded"))), "findings", courtesy, F.lit(NO_ANSWER))
     )
-    return asked.join(answers, "question").select("question_id", "route", "basis", "query", "answer")
+    return join_hot_keys(asked, answers, ["question"]).select("question_id", "route", "basis", "query", "answer")

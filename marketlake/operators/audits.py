@@ -55,10 +55,13 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def staged_keys(raw: DataFrame) -> Star[DataFrame]:
     """The keys that lake rows would bring to each table if nothing were merged, with their ``copies``."""
-    markets = records.with_market_fields(raw).groupBy(records.snapshot_hour(), records.market_key().alias("market_id"))
-    outcomes = records.explode_outcomes(raw).groupBy("snapshot_ts", "market_id", "outcome_index")
-    copies = F.count("*").alias("copies")
-    markets, outcomes = markets.agg(copies), checkpoint(outcomes.agg(copies)).select("*", records.outcome_id())
+    shape = [records.snapshot_hour(), records.market_key().alias("market_id"), records.outcome_count().alias("outcomes")]
+    markets = checkpoint(records.with_market_fields(raw).groupBy(*shape).agg(F.count("*").alias("copies")))
+    outcomes = (
+        markets.where(F.col("market_id").isNotNull() & (F.col("outcomes") > 0))
+        .withColumn("outcome_index", F.explode(F.sequence(F.lit(0), F.col("outcomes") - 1)))
+        .select("*", records.outcome_id())
+    )
     return Star(markets, outcomes, markets, outcomes)
 
 
@@ -137,7 +140,8 @@ def snapshot_gaps(facts: DataFrame) -> DataFrame:
     next_hour = F.lead("hour").over(Window.partitionBy("market_id").orderBy("hour"))
     gaps = hours.select("market_id", (F.col("hour") + 1).alias("first"), (next_hour - 1).alias("last"))
     missing = gaps.where(F.col("first") <= F.col("last")).withColumn("hour", F.explode(F.sequence("first", "last")))
-    loaded = hours.select("hour").distinct().withColumn("loaded", F.lit(True))
+    # Fewer than 9,000 rows for each year of history.
+    loaded = F.broadcast(hours.select("hour").distinct().withColumn("loaded", F.lit(True)))
     return (
         missing.join(loaded, "hour", "left")
         .groupBy(

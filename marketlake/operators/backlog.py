@@ -3,9 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.operators import merges, records
-from marketlake.operators.rankings import Ranking, top_markets, trailing_window
+from marketlake.operators import records
+from marketlake.operators.levels import union_all
+from marketlake.operators.merges import last_write_wins
+from marketlake.operators.rankings import Ranking, display_title, market_changes
+from marketlake.operators.topk import top_k
+from marketlake.session import checkpoint
 from marketlake.sources.lake import RECORD_ORDER
 
 
@@ -14,17 +19,26 @@ def rank_with_backlog(
 ) -> DataFrame:
     """The market ranking that the warehouse would give once the lake rows ``raw`` were loaded.
 
-    Nothing is written, and only the columns and hours that the ranking needs are merged.
+    Nothing is written. Only the window's values of one measure are merged, and only the winners' titles.
     """
-    key, measure = ["snapshot_ts", "market_id"], ranking.measure
-    rows = records.keyed(raw).select(records.snapshot_hour(), "market_id", *RECORD_ORDER, measure, "title", "question")
-
-    recent = trailing_window(rows, ranking.hours, now).drop("title", "question")
-    new_facts = merges.last_write_wins(recent, key, RECORD_ORDER).select(*key, records.measure(measure))
-    new_names = merges.last_write_wins(rows.drop("snapshot_ts", measure), ["market_id"], RECORD_ORDER).drop(*RECORD_ORDER)
-    return top_markets(
-        merges.upsert(facts.select(*new_facts.columns), new_facts, key),
-        merges.upsert(dim_market.select(*new_names.columns), new_names, ["market_id"]),
-        ranking,
-        now,
+    backlog = records.keyed(raw)
+
+    def merged(stored: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
+        # Stored rows have no stamps. Null sorts first, so any lake row beats them.
+        return last_write_wins(union_all([stored, new]), keys, RECORD_ORDER)
+
+    values = merged(
+        facts.select("snapshot_ts", "market_id", ranking.measure),
+        backlog.select(records.snapshot_hour(), "market_id", records.measure(ranking.measure), *RECORD_ORDER),
+        "snapshot_ts",
+        "market_id",
     )
+    known = dim_market.select("market_id").union(backlog.select("market_id")).distinct()
+    changes = market_changes(values, ranking, now).join(known, "market_id", "left_semi")
+    top = checkpoint(top_k(changes, ranking.size, [F.desc("change"), "market_id"]))
+
+    def winners(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.select("market_id", "title", "question", *more).join(F.broadcast(top), "market_id")
+
+    titled = merged(winners(dim_market), winners(backlog, *RECORD_ORDER), "market_id")
+    return titled.select("rank", "market_id", display_title(), "change", "latest").orderBy("rank").limit(ranking.size)

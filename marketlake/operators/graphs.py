@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marketlake.session import checkpoint
+from marketlake.session import checkpoint, measured
 
 # A table of nodes up to this measured size is broadcast to the edges. A larger one is joined by shuffle.
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(merged.for_join(node.alias("other"), component.alias("b")), "other")
             .where("a != b")
         )
-        edges = checkpoint(between.selectExpr("least(a, b) AS node", "greatest(a, b) AS other").distinct())
+        edges = measured(between.selectExpr("least(a, b) AS node", "greatest(a, b) AS other").distinct())
         if edges.isEmpty():
             break
 

@@ -2,7 +2,8 @@
 
 A featured market can hold a large share of the lake, so no window here spans a whole market's records. They
 are cut into slices of time. One window runs within each slice, and a second over one summary row per slice
-carries forward what the earlier slices have seen.
+carries forward what the earlier slices have seen. The summaries grow with the lake, so they are joined back by
+merging and never broadcast.
 """
 
 from collections.abc import Sequence
@@ -49,7 +50,7 @@ def volume_regressions(raw: DataFrame, slice_seconds: int = SLICE_SECONDS) -> Da
         .select(*_SLICE, F.max("peak").over(_before(_across_slices())).alias("carried_peak"))
     )
     return (
-        rows.join(carried, _SLICE)
+        rows.join(carried.hint("merge"), _SLICE)
         .withColumn("earlier_peak", F.greatest("carried_peak", F.max("volume").over(_before(_within_slice()))))
         .where(F.col("volume") < F.col("earlier_peak"))
         .withColumn("shortfall", F.col("earlier_peak") - F.col("volume"))
@@ -108,7 +109,7 @@ def market_history(raw: DataFrame, tracked: Sequence[str] = TRACKED, slice_secon
 
     this = boundary(F.col("place"), F.col("epoch_ms"))
     return (
-        starts.join(carried, _SLICE)
+        starts.join(carried.hint("merge"), _SLICE)
         .where((F.col("place") > 0) | ~F.col("continues"))
         .withColumn("next", F.coalesce(F.lead(this).over(within), "next_opening"))
         .select(

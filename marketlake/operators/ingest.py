@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from marketlake import schemas
-from marketlake.functions.columns import once
-from marketlake.functions.json_text import json_boolean
+from marketlake.functions.columns import let, once
+from marketlake.functions.json_text import json_boolean, json_string
 from marketlake.functions.text import contains_any, strip
 from marketlake.functions.times import to_iso_text, utc_date, utc_hour
 from marketlake.operators.substrings import find_substrings
@@ -95,14 +95,15 @@ def _field_names(records: DataFrame) -> list[str]:
     return [row[0] for row in names]
 
 
-def _lake_value(value: Column, kind: DataType) -> Column:
-    if kind == schemas.FLAG:
-        return json_boolean(value)
-    if kind != schemas.TEXT:
-        return value.try_cast(kind)
-    # Only a list or an object survives one of these casts, so the text "[]" is not taken for an empty list.
-    items = F.coalesce(value.try_cast("array<boolean>"), F.map_values(value.try_cast("map<string,boolean>")))
-    return F.when(~F.array_size(items).eqNullSafe(0), value.cast("string"))
+def _lake_value(name: str, kind: DataType) -> Column:
+    if kind == schemas.TEXT:
+        return F.try_element_at("_texts", F.lit(name))
+    return json_boolean(field(name)) if kind == schemas.FLAG else field(name).try_cast(kind)
+
+
+def _lake_text(_name: Column, value: Column) -> Column:
+    # An empty list or object is null, but a string that reads "[]" stays.
+    return let(value.cast("string"), lambda text: F.when(text.isin("[]", "{}"), json_string(value)).otherwise(text))
 
 
 def flatten(records: DataFrame, existing: StructType | None = None) -> DataFrame:
@@ -118,7 +119,8 @@ def flatten(records: DataFrame, existing: StructType | None = None) -> DataFrame
         if name.lower() not in schemas.STAMPS.names:
             spellings[name.lower()].append(name)
     columns = [
-        F.coalesce(*(_lake_value(field(name), types.get(column, schemas.TEXT)) for name in names)).alias(column)
+        F.coalesce(*(_lake_value(name, types.get(column, schemas.TEXT)) for name in names)).alias(column)
         for column, names in spellings.items()
     ]
-    return with_position(records).select(*columns, *schemas.STAMPS.names)
+    texts = F.transform_values("record", _lake_text)
+    return with_position(records).withColumn("_texts", texts).select(*columns, *schemas.STAMPS.names)

@@ -11,7 +11,9 @@ from marketlake.sources.markers import final_markers, hourly_manifest
 
 def completed_rows(raw: DataFrame, markers: DataFrame) -> DataFrame:
     """The lake rows of hours that have a completion marker."""
-    return raw.join(markers.select(*PARTITION).distinct(), list(PARTITION), "left_semi").select(*map(named, raw.columns))
+    # However many markers there are, a year has fewer than 9,000 hours.
+    hours = F.broadcast(markers.select(*PARTITION).distinct())
+    return raw.join(hours, list(PARTITION), "left_semi")
 
 
 def ready_partitions(raw: DataFrame, markers: DataFrame) -> DataFrame:

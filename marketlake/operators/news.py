@@ -8,6 +8,7 @@ from marketlake.functions.times import epoch_hour, feed_date_as_iso, from_iso_te
 from marketlake.operators import teams
 from marketlake.operators.rankings import valid_measure
 from marketlake.operators.series import with_hour
+from marketlake.operators.skew import join_hot_keys
 from marketlake.operators.substrings import find_substrings
 from marketlake.operators.terms import HEADLINE_RULES, list_terms, terms_of
 from marketlake.operators.topk import top_k_per
@@ -41,7 +42,7 @@ def match_news(feeds: DataFrame, lists: DataFrame, size: int = ITEMS_PICKED) ->
     """For each fetch of a feed, the headlines that name a team of its ``list_id``, else the feed's head."""
     parsed = feeds.select("feed_id", "list_id", items_of(F.col("xml"), ITEMS_CONSIDERED).alias("items"))
     return (
-        parsed.join(list_terms(lists, HEADLINE_RULES), "list_id", "left")
+        join_hot_keys(parsed, list_terms(lists, HEADLINE_RULES), ["list_id"], "left")
         .select("feed_id", F.inline(pick_items(F.col("items"), F.col("terms"), size)))
         .select("feed_id", "rank", "pos", "title", "url", "published", "matched")
     )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import HOUR_SECONDS, SECOND_MICROS, epoch_hour
 from marketlake.operators.rankings import MARKET_RANKINGS, ranking_settings, value_range
+from marketlake.operators.skew import join_hot_keys
 from marketlake.operators.topk import top_k_per
-from marketlake.session import checkpoint
+from marketlake.session import checkpoint, measured
 
 # Time is cut into blocks of a quarter of the window. A window that ends in one block holds the three blocks
 # before it whole, and reaches into the fourth.
@@ -61,7 +62,7 @@ def _contenders(readings: DataFrame, dim_market: DataFrame, k: int) -> DataFrame
     behind = (F.col("at_most") < F.col("bar.at_least")) | (
         (F.col("at_most") == F.col("bar.at_least")) & (F.col("market_id") > F.col("bar.market_id"))
     )
-    return bounds.join(bar, ending, "left").where(F.col("bar").isNull() | ~behind).select(*ending, "market_id")
+    return join_hot_keys(bounds, bar, ending, "left").where(F.col("bar").isNull() | ~behind).select(*ending, "market_id")
 
 
 def rankings_as_asked(routed: DataFrame, facts: DataFrame, dim_market: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def rankings_as_asked(routed: DataFrame, facts: DataFrame, dim_market: DataFrame
 
     readings = _readings(facts)
     changes = (
-        _contenders(readings, dim_market, k)
+        measured(_contenders(readings, dim_market, k))
         .withColumn("lag", _lags())
         .withColumn("block", F.col("end_block") - F.col("lag"))
         .join(readings, [*_SERIES, "market_id", "block"])
@@ -98,7 +99,7 @@ def rankings_as_asked(routed: DataFrame, facts: DataFrame, dim_market: DataFrame
     )
     best = top_k_per(changes, _WINDOW, k, [F.desc("change"), "market_id"])
     return (
-        asked.join(best, _WINDOW)
+        join_hot_keys(asked, best, _WINDOW)
         .where(F.col("rank") <= F.col("size"))
         .select("question_id", "rank", "route", "market_id", "change", "latest")
     )

@@ -137,14 +137,18 @@ def join_outcome_star(per_outcome: DataFrame, dim_market: DataFrame, dim_outcome
     return with_title.join(dim_outcome.select("outcome_id", "outcome_label"), "outcome_id")
 
 
-def top_markets(facts: DataFrame, dim_market: DataFrame, ranking: Ranking, now: datetime | None = None) -> DataFrame:
-    """One market ranking as ``rank, market_id, title, change, latest``. Ties go to the lesser id."""
-    changes = (
+def market_changes(facts: DataFrame, ranking: Ranking, now: datetime | None = None) -> DataFrame:
+    """The ``change`` and ``latest`` value by which ``ranking`` compares each market."""
+    return (
         valid_measure(trailing_window(facts, ranking.hours, now), ranking.measure)
         .groupBy("market_id")
         .agg(value_range(ranking.measure).alias("change"), F.max(ranking.measure).alias("latest"))
     )
-    titled = join_market(changes, dim_market).select("market_id", "title", "change", "latest")
+
+
+def top_markets(facts: DataFrame, dim_market: DataFrame, ranking: Ranking, now: datetime | None = None) -> DataFrame:
+    """One market ranking as ``rank, market_id, title, change, latest``. Ties go to the lesser id."""
+    titled = join_market(market_changes(facts, ranking, now), dim_market).select("market_id", "title", "change", "latest")
     return top_k(titled, ranking.size, [F.desc("change"), "market_id"])
 
 

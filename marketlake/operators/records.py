@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StructField, TimestampType
 
 from marketlake import schemas
-from marketlake.functions.json_text import clean_json, element_text, json_elements
+from marketlake.functions.json_text import clean_json, element_text, json_array_size, json_elements
 from marketlake.functions.nested import finite_record, to_json_text
 from marketlake.functions.numbers import nan_to_null, to_measure
 from marketlake.functions.text import non_empty
@@ -119,8 +119,8 @@ def read_outcomes(pairs: DataFrame) -> DataFrame:
 
 def outcome_count() -> Column:
     """How many outcomes a keyed row gives."""
-    usable = F.when(json_elements(resolved("outcome_prices")).isNotNull(), json_elements(F.col("outcomes")))
-    return F.coalesce(F.array_size(usable), F.lit(0))
+    has_prices = json_array_size(resolved("outcome_prices")).isNotNull()
+    return F.coalesce(F.when(has_prices, json_array_size(F.col("outcomes"))), F.lit(0))
 
 
 def _record_outcomes(raw: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def market_events(dim_market: DataFrame) -> DataFrame:
     events = F.col("events")
     listed = F.coalesce(parse_json(json_string(events)), events)
     return (
-        dim_market.select("market_id", F.try_variant_get(parse_json(F.col("raw")), "$.events", "variant").alias("events"))
+        dim_market.select("market_id", parse_json(F.col("raw"), path=".events").alias("events"))
         .select("market_id", F.try_variant_get(listed, "$[0].slug", "variant").alias("slug"))
         .select("market_id", non_empty(json_string(F.col("slug"))).alias("event_slug"))
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.skew import join_hot_keys
+
 # A needle is looked up by its anchor: as many of its first characters as the widest of these that fits.
 _ANCHOR_WIDTHS = (1, 2, 4, 8)
 
@@ -39,8 +41,9 @@ def find_substrings(texts: DataFrame, needles: DataFrame) -> DataFrame:
         .join(F.broadcast(used_slots), slot == F.col("slot"), "left_semi")
     )
     pieces = (
-        starts.join(anchors, "anchor")
+        join_hot_keys(starts, anchors, ["anchor"])
         .select(*keys, "_tail", F.explode("lengths").alias("_length"))
         .select(*keys, F.left("_tail", "_length").alias("needle"))
     )
-    return pieces.join(needles, "needle", "left_semi").select(*keys, "needle").distinct()
+    # Left as the join partitions them, all the texts of a common needle would end up in one task.
+    return join_hot_keys(pieces, needles, ["needle"], "left_semi").select(*keys, "needle").repartition(*keys).distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.graphs import connected_components, solve_laplacian
 from marketlake.operators.rankings import WEEK, market_ranges, valid_measure
+from marketlake.operators.skew import join_hot_keys
 from marketlake.session import checkpoint
 
 # Labels of two-way markets that name no team.
@@ -68,7 +69,7 @@ def team_circuits(dim_outcome: DataFrame) -> DataFrame:
     members = checkpoint(teams.join(components.withColumnRenamed("node", "team"), "team"))
     # Aggregated and joined back, because a window would put the largest circuit into one task.
     circuits = members.groupBy("component").agg(F.min("team").alias("circuit"), F.count("*").alias("circuit_size"))
-    return members.join(circuits, "component").select("team", "circuit", "circuit_size", "matches")
+    return join_hot_keys(members, circuits, ["component"]).select("team", "circuit", "circuit_size", "matches")
 
 
 def team_strength(dim_outcome: DataFrame, outcome_facts: DataFrame, tolerance: float = 1e-9) -> DataFrame:

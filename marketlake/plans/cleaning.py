@@ -47,7 +47,7 @@ def clean_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(
         "*",
         *(json_text.clean_json_kind(F.col(f"{name}_json")).alias(f"{name}_kind") for name in texts),
-        *(F.json_array_length(f"{name}_json").alias(f"{name}_size") for name in texts),
+        *(json_text.json_array_size(F.col(f"{name}_json")).alias(f"{name}_size") for name in texts),
     )
 
 

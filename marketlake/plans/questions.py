@@ -8,13 +8,17 @@ from marketlake.functions.numbers import as_doubles
 from marketlake.operators import answers, assistant, questions
 from marketlake.operators.past_rankings import rankings_as_asked
 from marketlake.plans.settings import WAREHOUSE_NOW
-from marketlake.sources.tables import read_table
+from marketlake.sources.tables import read_for_parsing, read_table
 from marketlake.sources.warehouse import read_star
 
 
+def _question_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "question_log")
+
+
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each question is about active markets, liquidity change, volume or news."""
-    return questions.topics(read_table(spark, data_dir, "question_log"))
+    return questions.topics(_question_log(spark, data_dir))
 
 
 def question_news_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,28 +28,28 @@ def question_news_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_small_talk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which questions are mere courtesies, and of which kind."""
-    return questions.small_talk(read_table(spark, data_dir, "question_log"))
+    return questions.small_talk(_question_log(spark, data_dir))
 
 
 def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's route: news, small talk, one of the seven rankings, or none."""
-    return questions.routed(read_table(spark, data_dir, "question_log"))
+    return questions.routed(_question_log(spark, data_dir))
 
 
 def frequent_unmatched_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wordings that most often get no route, which show the answer to add next."""
-    return questions.frequent_unmatched(read_table(spark, data_dir, "question_log"))
+    return questions.frequent_unmatched(_question_log(spark, data_dir))
 
 
 def answer_questions(spark: SparkSession, data_dir: str, now: datetime = WAREHOUSE_NOW) -> DataFrame:
     """Each question with the rows of its ranking, and with related news if it asks for news."""
-    log, feeds = read_table(spark, data_dir, "question_log"), read_table(spark, data_dir, "news_feeds")
+    log, feeds = _question_log(spark, data_dir), read_table(spark, data_dir, "news_feeds")
     return as_doubles(answers.answer_questions(log, read_star(spark, data_dir), feeds, now))
 
 
 def answers_as_asked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each volume and liquidity question with its ranking as of the moment it was asked."""
-    star, routed = read_star(spark, data_dir), questions.routed(read_table(spark, data_dir, "question_log"), "asked_at")
+    star, routed = read_star(spark, data_dir), questions.routed(_question_log(spark, data_dir), "asked_at")
     return as_doubles(rankings_as_asked(routed, star.fact_market_snapshot, star.dim_market))
 
 
@@ -53,5 +57,5 @@ def model_sql_answers(
     spark: SparkSession, data_dir: str, model: assistant.Model | None = None, now: datetime = WAREHOUSE_NOW
 ) -> DataFrame:
     """An answer in words to every question. Without a ``model``, only the rankings and news answer."""
-    log, feeds = read_table(spark, data_dir, "question_log"), read_table(spark, data_dir, "news_feeds")
+    log, feeds = _question_log(spark, data_dir), read_table(spark, data_dir, "news_feeds")
     return assistant.answer_with_model(log, read_star(spark, data_dir), feeds, model, now)

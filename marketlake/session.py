@@ -16,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,6 +58,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, whose true size Spark then plans with.
+
+    A checkpoint inherits the size estimate of its plan. Each join multiplies the estimates of its sides, so
+    a small result is not broadcast, and in a loop the number grows until planning takes longer than the work.
+    """
+    location = f"{scratch_folder(frame.sparkSession)}/rows"
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while the block runs. Lost parts are recomputed."""

@@ -65,9 +65,9 @@ class KeyedTable:
         """Add ``rows`` without looking at the stored keys. Naming their ``partitions`` can spare a shuffle."""
         self._write(rows, "append", partitions)
 
-    def replace(self, rows: DataFrame, partitions: Collection[date]) -> None:
-        """Upsert ``rows`` that are known to lie in ``partitions``, as do any stored rows with their keys."""
-        self._write(merges.upsert(self.read(partitions), rows, self.keys), "overwrite", partitions)
+    def overwrite(self, rows: DataFrame, partitions: Collection[date] | None = None) -> None:
+        """Replace the partitions that ``rows`` fall into. They may be computed from those same partitions."""
+        self._write(rows, "overwrite", partitions)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of ``rows`` whose key is new. Stored rows never change."""
@@ -83,7 +83,7 @@ class KeyedTable:
         with cached(rows):
             touched = rows.agg(F.collect_set(self.partition)).first()[0]
             if touched:
-                self._write(merges.upsert(self.read(touched), rows, self.keys), "overwrite")
+                self.overwrite(merges.upsert(self.read(touched), rows, self.keys))
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         # The union checks the columns, and moves the plan into the table's session. A stream's micro-batch

@@ -105,6 +105,8 @@ class Lake:
         """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
+        if not set(PARTITION) <= set(batch.columns):
+            raise ValueError(f"a batch needs the partition columns {' and '.join(PARTITION)}")
         if mode == "overwrite" and self._is_read_by(batch):
             raise ValueError("a lake cannot be overwritten with rows that are read from it")
         if batch.isEmpty():

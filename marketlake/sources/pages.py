@@ -6,9 +6,10 @@ The API has no schema, so a record is a map from field name to JSON value until
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.json_text import json_type, parse_json
+from marketlake.functions.json_text import json_type, read_json
 
 _RECORD = "map<string,variant>"
+_RECORDS = f"array<{_RECORD}>"
 
 
 def field(name: str) -> Column:
@@ -29,16 +30,10 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     malformed bodies have no elements, and never fail the job.
     """
     kept = [name for name in pages.columns if name != "body"]
-    elements = F.coalesce(
-        F.try_variant_get("page", "$", f"array<{_RECORD}>"),
-        F.try_variant_get("page", "$.data", f"array<{_RECORD}>"),
-        F.array(F.try_variant_get("page", "$", _RECORD)),
-    )
-    return (
-        pages.select(*kept, parse_json(F.col("body")).alias("page"))
-        .select(*kept, F.posexplode(elements).alias("pos", "record"))
-        .where(F.col("record").isNotNull())
+    elements = read_json(
+        F.col("body"), lambda get: F.coalesce(get("", _RECORDS), get(".data", _RECORDS), F.array(get("", _RECORD)))
     )
+    return pages.select(*kept, F.posexplode(elements).alias("pos", "record")).where(F.isnotnull("record"))
 
 
 def field_types(records: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketlake.operators.skew import join_hot_keys
 from marketlake.schemas import FLAG, LONG, TEXT, struct
-from marketlake.session import checkpoint
+from marketlake.session import checkpoint, measured
 
 # Tasks carry this module with them, so the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -84,7 +85,11 @@ def read_pages(runs: DataFrame, fetcher: Fetcher, paging: Paging | None = None)
     shows the server's own page size. A still shorter page or a bare object is the last one, and a missing or
     empty page ends the scan too. Fetched pages are checkpointed, so none is asked for again later.
     """
-    return _scan(runs, paging or Paging(), lambda spans: spans, lambda span: partial(fetcher, span["run"]))
+
+    def over_all_cores(spans: DataFrame) -> DataFrame:
+        return spans.repartition(runs.sparkSession.sparkContext.defaultParallelism)
+
+    return _scan(runs, paging or Paging(), over_all_cores, lambda span: partial(fetcher, span["run"]))
 
 
 def replay_pages(pages: DataFrame, paging: Paging | None = None) -> DataFrame:
@@ -95,7 +100,7 @@ def replay_pages(pages: DataFrame, paging: Paging | None = None) -> DataFrame:
         # A span is handed the pages of its own offsets only, never those of its whole run.
         first = spans.where(F.col("span") == 0).select("run", "start", "stop")
         index = F.floor((F.col("page_offset") - F.col("start")) / (F.col("stop") - F.col("start")))
-        by_span = recorded.join(first, "run").select("run", index.alias("span"), "page_offset", "body")
+        by_span = join_hot_keys(recorded, first, ["run"]).select("run", index.alias("span"), "page_offset", "body")
         served = F.map_from_entries(F.collect_list(F.struct("page_offset", "body"))).alias("served")
         return spans.join(by_span.groupBy("run", "span").agg(served), ["run", "span"], "left")
 
@@ -107,10 +112,10 @@ def replay_pages(pages: DataFrame, paging: Paging | None = None) -> DataFrame:
     return _scan(pages.select("extracted_at"), paging, with_their_pages, connect)
 
 
-def _scan(runs: DataFrame, paging: Paging, equip: Callable, connect: Callable) -> DataFrame:
+def _scan(runs: DataFrame, paging: Paging, distribute: Callable, connect: Callable) -> DataFrame:
     """Walk waves of spans until every run has ended.
 
-    ``equip`` may add columns to the spans, and ``connect`` turns one span into a function that takes request
+    ``distribute`` deals the spans out to tasks, and ``connect`` turns one span into a function that takes request
     parameters and returns a body.
     """
     cursors = runs.distinct().select(
@@ -122,20 +127,19 @@ def _scan(runs: DataFrame, paging: Paging, equip: Callable, connect: Callable) -
     step = struct(span=LONG, page_offset=LONG, body=TEXT, stride=LONG, server_size=LONG, turn=FLAG)
     schema = StructType([cursors.schema["run"], *step])
     walk = partial(_walk_batches, connect, paging, to_arrow_schema(schema))
-    tasks = runs.sparkSession.sparkContext.defaultParallelism
 
     waves, width = [], 1
     while True:
-        walked = checkpoint(equip(_spans(cursors, width, paging)).repartition(tasks, "run", "span").mapInArrow(walk, schema))
+        walked = checkpoint(distribute(_spans(cursors, width, paging)).mapInArrow(walk, schema))
         # The turn is the first span after which the guess failed, the scan ended or the wave was over.
         outcome = F.min(F.struct("span", "page_offset", "stride", "server_size")).alias("at")
         turns = walked.where("turn").groupBy("run").agg(outcome)
-        counted = walked.where(F.col("body").isNotNull()).join(turns, "run").where(F.col("span") <= F.col("at.span"))
+        counted = join_hot_keys(walked.where(F.col("body").isNotNull()), turns, ["run"]).where(F.col("span") <= F.col("at.span"))
         waves.append(counted.select("run.*", "page_offset", "body"))
         cursors = turns.select("run", "at.page_offset", "at.stride", "at.server_size").where(F.col("stride") > 0)
         if cursors.isEmpty():
             return reduce(DataFrame.unionByName, waves)
-        width = min(paging.max_spans, width * 8)
+        cursors, width = measured(cursors), min(paging.max_spans, width * 8)
 
 
 def _spans(cursors: DataFrame, width: int, paging: Paging) -> DataFrame:

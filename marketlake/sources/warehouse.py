@@ -117,6 +117,9 @@ class Warehouse:
 
     def read(self) -> Star[DataFrame]:
         """The current rows. Facts keep their ``snapshot_date``, by which a query can skip other days."""
+        absent = [name for name, table in self.tables.items() if not table.folder.exists()]
+        if absent:
+            raise FileNotFoundError(f"{self.root.path} is no warehouse: it lacks {', '.join(absent)}")
         return Star(*(table.read().drop(DIMENSION_PARTITION) for table in self.tables))
 
     def fill(self, source: Star[DataFrame | None]) -> Warehouse:

@@ -121,8 +121,8 @@ def raise_probability_alerts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each of :func:`probability_jumps` exactly once to ``location``, as soon as both facts are in."""
-    writer = probability_jumps(outcome_facts, threshold).writeStream.format("parquet").option("path", str(location))
-    return start(writer, checkpoint_location, every)
+    alerts = probability_jumps(outcome_facts, threshold).dropDuplicates(["market_id", "outcome_id", "snapshot_ts"])
+    return start(alerts.writeStream.format("parquet").option("path", str(location)), checkpoint_location, every)
 
 
 def read_alerts(spark: SparkSession, location: str) -> DataFrame:

@@ -1,24 +1,22 @@
 """Every query that has a SQL statement returns exactly that statement's rows."""
 
 import importlib
-import pkgutil
 
 import pytest
 
-from marketlake import plans
-from marketlake.plans import rankings, rankings_sql
+from marketlake.plans import estimates
+from marketlake.plans.catalogue import ready_made_queries
 from tests.support import assert_matches_sql
 
+# These return JSON text, wording or estimates, and have tests of their own.
+WITHOUT_SQL = {"clean_json", "encode_nested", "json_document", "ranked_report", "model_sql_answers", "team_strength"}
+
 
 def queries_with_sql():
-    modules = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for name in sorted(name for name in modules if f"{name}_sql" in modules):
-        code, sql = (importlib.import_module(f"{plans.__name__}.{module}") for module in (name, f"{name}_sql"))
-        for constant, statement in vars(sql).items():
-            query = getattr(code, constant.lower(), None)
-            if constant.isupper() and getattr(query, "__module__", None) == code.__name__:
-                yield pytest.param(query, statement, id=query.__name__)
-    yield pytest.param(rankings.adhoc_sql, rankings_sql.FAVOURED_OUTCOMES, id="adhoc_sql")
+    for name, query in ready_made_queries().items():
+        if name not in WITHOUT_SQL and query.__module__ != estimates.__name__:
+            constant = "FAVOURED_OUTCOMES" if name == "adhoc_sql" else name.upper()
+            yield pytest.param(query, getattr(importlib.import_module(f"{query.__module__}_sql"), constant), id=name)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))

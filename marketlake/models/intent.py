@@ -57,4 +57,5 @@ def learn_intent(log: DataFrame, cutoff: datetime) -> DataFrame:
         F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted_intent"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
-    return join_hot_keys(later, predictions, ["wording"]).select("question_id", "intent_label", "predicted_intent", "confidence")
+    predicted = join_hot_keys(later, predictions, ["wording"])
+    return predicted.select("question_id", "intent_label", "predicted_intent", "confidence")

@@ -17,6 +17,7 @@ from marketlake.session import checkpoint
 NOTICEABLE = Decimal("0.02")
 RECENT_HOURS = 4
 
+_TYPICAL_STEP = 0.35
 _OUTCOME = ("market_id", "outcome_id")
 
 
@@ -35,7 +36,8 @@ def _examples(outcome_facts: DataFrame, facts: DataFrame, threshold: Decimal) ->
 
     def restlessness(window: WindowSpec) -> Column:
         # The mean step so far, with rare jumps softened and two typical steps added for outcomes that are new.
-        return F.log((F.coalesce(F.sum(F.tanh(F.col("step") / 2)).over(window), F.lit(0)) + 0.7) / (F.count("step").over(window) + 2))
+        total = F.coalesce(F.sum(F.tanh(F.col("step") / 2)).over(window), F.lit(0))
+        return F.log((total + 2 * _TYPICAL_STEP) / (F.count("step").over(window) + 2))
 
     depth = F.log1p(F.greatest(F.col("liquidity").cast("double"), F.lit(0.0)))
     openness = F.greatest(probability * (1 - probability), F.lit(0.0))
@@ -66,7 +68,9 @@ def predict_price_moves(
     training, later = examples.where(is_training), examples.where(~is_training)
     total, moves = training.agg(F.count("*"), F.count_if("moved")).first()
     if 0 < moves < total:
-        labelled = training.select(F.col("moved").cast("int").alias("label"), array_to_vector(F.col("features")).alias("features"))
+        labelled = training.withColumns(
+            {"label": F.col("moved").cast("int"), "features": array_to_vector(F.col("features"))}
+        )
         model = LogisticRegression(regParam=1e-3, maxIter=15).fit(labelled)
         terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
         score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

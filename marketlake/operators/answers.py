@@ -45,7 +45,8 @@ def route_answers(ranked: DataFrame, feeds: DataFrame) -> DataFrame:
         routes.join(markets, "route", "left")
         .withColumn("markets", F.coalesce("markets", F.array()))
         .withColumns({"terms": terms_of(F.col("markets.title"), HEADLINE_RULES), "items": newest_items(feeds)})
-        .select("route", "markets", F.coalesce(news.pick_items(F.col("items"), F.col("terms")), F.array()).alias("news"))
+        .withColumn("news", F.coalesce(news.pick_items(F.col("items"), F.col("terms")), F.array()))
+        .select("route", "markets", "news")
     )
 
 

@@ -105,6 +105,10 @@ def _previews(star: Star[DataFrame], queries: DataFrame, now: datetime) -> DataF
     return spark.read.schema("query string, preview string").parquet(folder)
 
 
+def _headline(title: Column, url: Column) -> Column:
+    return F.concat_ws(" ", title, url)
+
+
 def answer_with_model(
     question_log: DataFrame,
     star: Star[DataFrame],
@@ -133,7 +137,7 @@ def answer_with_model(
     templates = route_answers(rankings.ranked_report(rankings.all_rankings(star, now)), feeds).select(
         "route",
         non_empty(F.array_join("markets.line", "\n")).alias("ranking"),
-        non_empty(F.array_join(F.transform("news", lambda item: F.concat_ws(" ", item["title"], item["url"])), "\n")).alias("news"),
+        non_empty(F.array_join(F.zip_with("news.title", "news.url", _headline), "\n")).alias("news"),
     )
     headlines = F.when(F.col("wants_news"), F.col("news"))
     is_small_talk = F.col("route") == questions.SMALL_TALK

@@ -55,7 +55,8 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def staged_keys(raw: DataFrame) -> Star[DataFrame]:
     """The keys that lake rows would bring to each table if nothing were merged, with their ``copies``."""
-    shape = [records.snapshot_hour(), records.market_key().alias("market_id"), records.outcome_count().alias("outcomes")]
+    key, outcome_count = records.market_key().alias("market_id"), records.outcome_count().alias("outcomes")
+    shape = [records.snapshot_hour(), key, outcome_count]
     markets = checkpoint(records.with_market_fields(raw).groupBy(*shape).agg(F.count("*").alias("copies")))
     outcomes = (
         markets.where(F.col("market_id").isNotNull() & (F.col("outcomes") > 0))

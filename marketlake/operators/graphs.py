@@ -49,8 +49,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     merges: list[_Step] = []
     for step in count():
-        best = F.least(*(F.struct(F.xxhash64(F.lit(step), end).alias("hash"), end.alias("end")) for end in (node, other)))
-        choices = edges.select(both_ends, best.alias("best")).groupBy("node").agg(F.min("best")["end"].alias("component"))
+        drawn = [F.struct(F.xxhash64(F.lit(step), end).alias("hash"), end.alias("end")) for end in (node, other)]
+        offers = edges.select(both_ends, F.least(*drawn).alias("best"))
+        choices = offers.groupBy("node").agg(F.min("best")["end"].alias("component"))
         merged = _save(choices, size)
         merges.append(merged)
         between = (
@@ -66,7 +67,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for merged in reversed(merges):
         later = components.for_join(node.alias("component"), component.alias("final"))
-        followed = merged.rows.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        joined = merged.rows.join(later, "component", "left")
+        followed = joined.selectExpr("node", "coalesce(final, component) AS component")
         components = merged._replace(rows=followed)
     return components.rows
 
@@ -113,6 +115,8 @@ def solve_laplacian(edges: DataFrame, tolerance: float, max_steps: int = 1_000)
             "value",
             f"residual / (degree + 1) + {beta}D * direction AS direction",
             f"product + {beta}D * effect AS effect",
-        ).withColumns({"residual": F.expr(f"residual - {alpha}D * effect"), "value": F.expr(f"value + {alpha}D * direction")})
+        ).withColumns(
+            {"residual": F.expr(f"residual - {alpha}D * effect"), "value": F.expr(f"value + {alpha}D * direction")}
+        )
         state = state._replace(rows=moved)
     raise ArithmeticError(f"no solution within {tolerance} after {max_steps} steps")

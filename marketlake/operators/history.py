@@ -58,63 +58,70 @@ def volume_regressions(raw: DataFrame, slice_seconds: int = SLICE_SECONDS) -> Da
     )
 
 
-def market_history(raw: DataFrame, tracked: Sequence[str] = TRACKED, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """One row per version of each market: a stretch of records in which the ``tracked`` fields are equal.
-
-    Versions count from 1, and a return to earlier values is a new one. ``valid_to`` is the start of the next
-    version and null for the last.
-    """
-    within, across = _within_slice(), _across_slices()
+def _possible_starts(rows: DataFrame, state: Column) -> DataFrame:
+    """The records that start a version, or might because they are the first of their slice."""
+    within = _within_slice()
     whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    state = F.struct(*tracked)
+    return rows.select(
+        "*",
+        (F.row_number().over(within) - 1).alias("place"),
+        F.count("*").over(whole_slice).alias("slice_records"),
+        (~state.eqNullSafe(F.lag(state).over(within))).alias("differs"),
+    ).where("differs")
 
-    # The records that start a version, or might because they are the first of their slice.
-    starts = checkpoint(
-        _sliced(records.keyed(raw), tracked, slice_seconds)
-        .select(
-            "*",
-            (F.row_number().over(within) - 1).alias("place"),
-            F.count("*").over(whole_slice).alias("slice_records"),
-            (~state.eqNullSafe(F.lag(state).over(within))).alias("differs"),
-        )
-        .where("differs")
-    )
 
+def _boundary(start: Column) -> Column:
+    """Where a record lies among all those of its market, and when it was extracted."""
+    return F.struct((F.col("records_before") + start["place"]).alias("position"), start["epoch_ms"].alias("epoch_ms"))
+
+
+def _slice_context(starts: DataFrame, state: Column) -> DataFrame:
+    """What each slice must know of the others: what came before it, and where the next version after it opens."""
+    start = F.struct("place", "epoch_ms")
     slices = starts.groupBy(*_SLICE).agg(
         F.min_by(state, "place").alias("first_state"),
         F.max_by(state, "place").alias("last_state"),
         F.count("*").alias("candidates"),
         F.max("slice_records").alias("slice_records"),
-        F.min(F.struct("place", "epoch_ms")).alias("first"),
-        F.min(F.when(F.col("place") > 0, F.struct("place", "epoch_ms"))).alias("second"),
+        F.min(start).alias("first"),
+        F.min(F.when(F.col("place") > 0, start)).alias("second"),
     )
-    continues = F.col("first_state").eqNullSafe(F.lag("last_state").over(across))
-    opening = F.when(F.col("continues"), F.col("second")).otherwise(F.col("first"))
-    later_slices = _before(Window.partitionBy("market_id").orderBy(F.desc("slice")))
 
     def sum_before(value: Column) -> Column:
-        return F.coalesce(F.sum(value).over(_before(across)), F.lit(0))
-
-    def boundary(place: Column, epoch_ms: Column) -> Column:
-        return F.struct((F.col("records_before") + place).alias("position"), epoch_ms.alias("epoch_ms"))
+        return F.coalesce(F.sum(value).over(_before(_across_slices())), F.lit(0))
 
-    carried = slices.withColumns({"continues": continues, "records_before": sum_before(F.col("slice_records"))}).select(
+    opening = F.when(F.col("continues"), F.col("second")).otherwise(F.col("first"))
+    later_slices = _before(Window.partitionBy("market_id").orderBy(F.desc("slice")))
+    return slices.select(
+        "*",
+        F.col("first_state").eqNullSafe(F.lag("last_state").over(_across_slices())).alias("continues"),
+        sum_before(F.col("slice_records")).alias("records_before"),
+    ).select(
         *_SLICE,
         "continues",
         "records_before",
         sum_before(F.col("candidates") - F.col("continues").cast("int")).alias("versions_before"),
         F.sum("slice_records").over(Window.partitionBy("market_id")).alias("market_records"),
-        F.min(F.when(opening.isNotNull(), boundary(opening["place"], opening["epoch_ms"]))).over(later_slices).alias("next_opening"),
+        F.min(F.when(opening.isNotNull(), _boundary(opening))).over(later_slices).alias("next_opening"),
     )
 
-    this = boundary(F.col("place"), F.col("epoch_ms"))
+
+def market_history(raw: DataFrame, tracked: Sequence[str] = TRACKED, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """One row per version of each market: a stretch of records in which the ``tracked`` fields are equal.
+
+    Versions count from 1, and a return to earlier values is a new one. ``valid_to`` is the start of the next
+    version and null for the last.
+    """
+    state = F.struct(*tracked)
+    starts = checkpoint(_possible_starts(_sliced(records.keyed(raw), tracked, slice_seconds), state))
+    this = _boundary(F.struct("place", "epoch_ms"))
     return (
-        starts.join(carried.hint("merge"), _SLICE)
+        starts.join(_slice_context(starts, state).hint("merge"), _SLICE)
         .where((F.col("place") > 0) | ~F.col("continues"))
-        .withColumn("next", F.coalesce(F.lead(this).over(within), "next_opening"))
+        .withColumn("next", F.coalesce(F.lead(this).over(_within_slice()), "next_opening"))
         .select(
             "market_id",
-            (F.col("versions_before") + F.row_number().over(within)).alias("version"),
+            (F.col("versions_before") + F.row_number().over(_within_slice())).alias("version"),
             *tracked,
             F.timestamp_millis("epoch_ms").alias("valid_from"),
             F.timestamp_millis("next.epoch_ms").alias("valid_to"),

@@ -46,7 +46,8 @@ def reconcile_markers(raw: DataFrame, markers: DataFrame) -> DataFrame:
         .when(F.col("lake_rows") > distinct_rows, "replayed")
         .otherwise("ok")
     )
-    return stated.join(held, "extracted_at", "full").fillna(0, ["lake_rows", "distinct_rows"]).withColumn("status", status)
+    runs = stated.join(held, "extracted_at", "full").fillna(0, ["lake_rows", "distinct_rows"])
+    return runs.withColumn("status", status)
 
 
 def load_summary(raw: DataFrame) -> DataFrame:

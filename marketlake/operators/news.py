@@ -80,7 +80,8 @@ def news_archive(feeds: DataFrame) -> DataFrame:
 
 def market_news_links(dim_market: DataFrame, stories: DataFrame, size: int = ITEMS_PICKED) -> DataFrame:
     """For each market, the newest ``stories`` of the archive whose headline holds one of its terms."""
-    terms = dim_market.select("market_id", F.explode(terms_of(F.array("title", "question"), HEADLINE_RULES)).alias("term"))
+    term = F.explode(terms_of(F.array("title", "question"), HEADLINE_RULES))
+    terms = dim_market.select("market_id", term.alias("term"))
     needles = checkpoint(terms.select("market_id", F.lower("term").alias("needle")))
     stories = checkpoint(stories.select("url", "title", "first_fetched_at"))
 
@@ -93,7 +94,9 @@ def market_news_links(dim_market: DataFrame, stories: DataFrame, size: int = ITE
     return top_k_per(links, ["market_id"], size, newest).select("market_id", "rank", "url", "title", "first_fetched_at")
 
 
-def news_price_impact(stories: DataFrame, dim_outcome: DataFrame, outcome_facts: DataFrame, hours: int = 3) -> DataFrame:
+def news_price_impact(
+    stories: DataFrame, dim_outcome: DataFrame, outcome_facts: DataFrame, hours: int = 3
+) -> DataFrame:
     """Per story and team that it names: how the team's win probability moved in the next ``hours``.
 
     The means are over the team's matches that have a probability both in the hour of publication and
@@ -117,7 +120,7 @@ def news_price_impact(stories: DataFrame, dim_outcome: DataFrame, outcome_facts:
         .withColumn("needle", F.lower("team"))
     )
     dated = checkpoint(stories.select("url", "published_at", F.lower("title").alias("text")))
-    mentions = find_substrings(dated.where(F.col("published_at").isNotNull()), sides.select(F.lower("team").alias("needle")))
+    mentions = find_substrings(dated.dropna(subset="published_at"), sides.select(F.lower("team").alias("needle")))
     return (
         mentions.withColumn("hour", epoch_hour("published_at"))
         .join(moves, ["needle", "hour"])

@@ -44,7 +44,10 @@ def _contenders(readings: DataFrame, dim_market: DataFrame, k: int) -> DataFrame
     A market's change is at least its range over the blocks that all those windows hold, and at most its range
     over the blocks that any of them touches. It is ruled out only if ``k`` others are surely ahead of it.
     """
-    always_inside = F.col("lag").between(1, _BLOCKS_PER_WINDOW - 1)
+
+    def if_always_inside(name: str) -> Column:
+        return F.when(F.col("lag").between(1, _BLOCKS_PER_WINDOW - 1), F.col(name))
+
     bounds = checkpoint(
         readings.groupBy(*_SERIES, "market_id", "block")
         .agg(F.min("value").alias("low"), F.max("value").alias("high"))
@@ -52,7 +55,7 @@ def _contenders(readings: DataFrame, dim_market: DataFrame, k: int) -> DataFrame
         .withColumn("lag", _lags())
         .groupBy(*_SERIES, "market_id", (F.col("block") + F.col("lag")).alias("end_block"))
         .agg(
-            (F.max(F.when(always_inside, F.col("high"))) - F.min(F.when(always_inside, F.col("low")))).alias("at_least"),
+            (F.max(if_always_inside("high")) - F.min(if_always_inside("low"))).alias("at_least"),
             (F.max("high") - F.min("low")).alias("at_most"),
         )
     )
@@ -62,7 +65,8 @@ def _contenders(readings: DataFrame, dim_market: DataFrame, k: int) -> DataFrame
     behind = (F.col("at_most") < F.col("bar.at_least")) | (
         (F.col("at_most") == F.col("bar.at_least")) & (F.col("market_id") > F.col("bar.market_id"))
     )
-    return join_hot_keys(bounds, bar, ending, "left").where(F.col("bar").isNull() | ~behind).select(*ending, "market_id")
+    with_bar = join_hot_keys(bounds, bar, ending, "left")
+    return with_bar.where(F.isnull("bar") | ~behind).select(*ending, "market_id")
 
 
 def rankings_as_asked(routed: DataFrame, facts: DataFrame, dim_market: DataFrame) -> DataFrame:

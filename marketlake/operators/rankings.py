@@ -148,11 +148,14 @@ def market_changes(facts: DataFrame, ranking: Ranking, now: datetime | None = No
 
 def top_markets(facts: DataFrame, dim_market: DataFrame, ranking: Ranking, now: datetime | None = None) -> DataFrame:
     """One market ranking as ``rank, market_id, title, change, latest``. Ties go to the lesser id."""
-    titled = join_market(market_changes(facts, ranking, now), dim_market).select("market_id", "title", "change", "latest")
+    changes = market_changes(facts, ranking, now)
+    titled = join_market(changes, dim_market).select("market_id", "title", "change", "latest")
     return top_k(titled, ranking.size, [F.desc("change"), "market_id"])
 
 
-def top_outcomes(star: Star[DataFrame], ranking: Ranking = TOP_PROBABILITY_24H, now: datetime | None = None) -> DataFrame:
+def top_outcomes(
+    star: Star[DataFrame], ranking: Ranking = TOP_PROBABILITY_24H, now: datetime | None = None
+) -> DataFrame:
     """The outcomes whose probability moved the most. Both sides of one market may appear."""
     ranges = outcome_ranges(star.fact_outcome_snapshot, ranking.hours, now)
     labelled = join_outcome_star(ranges, star.dim_market, star.dim_outcome).select(
@@ -182,7 +185,8 @@ def _market_rankings(star: Star[DataFrame], rankings: Sequence[Ranking], now: da
     """What :func:`top_markets` gives for each of ``rankings``, from one pass over the facts."""
     ranges = market_ranges(star.fact_market_snapshot, [(one.measure, one.hours) for one in rankings], now)
     longest = max(one.size for one in rankings)
-    best = top_k_per(join_market(ranges, star.dim_market), ["measure", "window_hours"], longest, [F.desc("change"), "market_id"])
+    titled = join_market(ranges, star.dim_market)
+    best = top_k_per(titled, ["measure", "window_hours"], longest, [F.desc("change"), "market_id"])
     wanted = F.col("ranking")
     return (
         best.withColumn("ranking", F.explode(ranking_settings(rankings)))

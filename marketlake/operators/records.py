@@ -154,13 +154,16 @@ def hourly_outcomes(raw: DataFrame) -> DataFrame:
 def _whole_records(raw: DataFrame, *parsed: Column) -> DataFrame:
     """Keyed rows with the columns ``parsed``, and with all their fields but ``_seq`` in ``_record``."""
     record = finite_record(field for field in raw.schema if field.name != "_seq")
-    return keyed(raw.withColumn("_record", record)).select(snapshot_hour(), "market_id", *RECORD_ORDER, *parsed, "_record")
+    rows = keyed(raw.withColumn("_record", record))
+    return rows.select(snapshot_hour(), "market_id", *RECORD_ORDER, *parsed, "_record")
 
 
 def _with_fields(records: DataFrame, *columns: Column | str) -> DataFrame:
     """Replace the ``_record`` of :func:`_whole_records` by ``columns`` of its fields and by ``raw``, its JSON."""
     others = F.struct(*(name for name in records.columns if name != "_record"))
-    fields = with_market_fields(records.select(others.alias("_others"), "_record", "_record.*"))
+    known = [name for name in records.schema["_record"].dataType.names if name.lower() in schemas.RAW_MARKETS.names]
+    unpacked = records.select(others.alias("_others"), "_record", *(f"_record.{name}" for name in known))
+    fields = with_market_fields(unpacked)
     return fields.select("_others.*", *columns, to_json_text(F.col("_record")).alias("raw"))
 
 

@@ -109,7 +109,8 @@ def event_volume_rollup(facts: DataFrame, dim_market: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("markets"), F.count_if("first_day").alias("arrivals"), F.sum("traded").alias("traded"))
     )
     subtotal = [F.coalesce(F.sum("arrivals"), F.lit(0)).alias("markets"), F.sum("traded").alias("traded")]
-    return stack_levels(day=days.drop("arrivals"), event=days.groupBy("event_slug").agg(*subtotal), all=days.agg(*subtotal))
+    events = days.groupBy("event_slug").agg(*subtotal)
+    return stack_levels(day=days.drop("arrivals"), event=events, all=days.agg(*subtotal))
 
 
 def outcome_daily_candles(outcome_facts: DataFrame) -> DataFrame:

@@ -57,7 +57,11 @@ def team_volume(dim_outcome: DataFrame, facts: DataFrame, hours: int = WEEK, now
     return (
         sides(matches(dim_outcome).join(trades, "market_id"))
         .groupBy("team")
-        .agg(F.count("*").alias("matches"), F.sum("change").alias("volume"), biggest["market_id"].alias("top_market_id"))
+        .agg(
+            F.count("*").alias("matches"),
+            F.sum("change").alias("volume"),
+            biggest["market_id"].alias("top_market_id"),
+        )
     )
 
 

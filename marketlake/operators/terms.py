@@ -14,7 +14,7 @@ STOP_TERMS = ("csgo", "cs2", "counter strike", "match", "map", "bo1", "bo3", "bo
 DROPPED_FRAGMENTS = ("yes", "no", "over", "under")
 
 # The game, its news site and its big tournaments: the start of every news search.
-FIXED_SEARCH_TERMS = ('"Counter-Strike"', "CSGO", "CS2", '"Counter Strike"', "HLTV", "ESL", "BLAST", "IEM", "PGL", "Major")
+FIXED_SEARCH = '"Counter-Strike" OR CSGO OR CS2 OR "Counter Strike" OR HLTV OR ESL OR BLAST OR IEM OR PGL OR Major'
 
 # What stands between two teams in a title, and the characters that a term never holds.
 _SEPARATOR = r"(?i) vs?\.? | ?- ?"
@@ -70,5 +70,5 @@ def news_search_terms(lists: DataFrame, rules: TermRules = SEARCH_RULES) -> Data
     """One ``search_query`` per list: the fixed terms and its own joined by OR, phrases in quotes."""
     quote = F.lit('"')
     own = F.transform("terms", lambda term: F.when(term.contains(" "), F.concat(quote, term, quote)).otherwise(term))
-    query = F.concat_ws(" OR ", F.lit(list(FIXED_SEARCH_TERMS)), own)
+    query = F.concat_ws(" OR ", F.lit(FIXED_SEARCH), own)
     return list_terms(lists, rules).select("list_id", query.alias("search_query"))

@@ -92,7 +92,8 @@ def snapshot_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per outcome of each lake row, with labels and prices paired by position."""
     outcomes = records.explode_outcomes(read_for_parsing(spark, data_dir, "raw_markets"))
-    return as_doubles(outcomes.select(*_place(), "market_id", "outcome_index", "outcome_id", "outcome_label", "probability"))
+    columns = ["market_id", "outcome_index", "outcome_id", "outcome_label", "probability"]
+    return as_doubles(outcomes.select(*_place(), *columns))
 
 
 def project_market(spark: SparkSession, data_dir: str) -> DataFrame:

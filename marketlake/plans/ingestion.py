@@ -115,7 +115,8 @@ def lake_evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         append_records(lake, pages.unwrap_pages(spread(stamped.where(F.col("_dt") == date))))
     name = F.lower("column_name")
     is_new = ~name.isin([column.lower() for column in raw.columns])
-    return column_fill(lake.read()).select(name.alias("column_name"), is_new.alias("is_new"), "filled_rows", "total_rows")
+    columns = column_fill(lake.read())
+    return columns.select(name.alias("column_name"), is_new.alias("is_new"), "filled_rows", "total_rows")
 
 
 def lake_scan_hour(spark: SparkSession, data_dir: str, date: str = LOAD_DATE, hour: int = LOAD_HOUR) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of the ingestion queries, stated in DuckDB SQL."""
 
 from marketlake.plans.settings import LOAD_DATE, LOAD_HOUR
-from marketlake.plans.shared_sql import PAGE_RECORDS, iso_text, statement, strip, utc
+from marketlake.plans.shared_sql import PAGE_RECORDS, iso_text, lake_field, statement, strip, utc
 
 
 def _partition(instant: str) -> str:
@@ -45,7 +45,9 @@ SCHEMA_DRIFT = statement(
        FROM (SELECT *, lower(coalesce(json_type(value), 'null')) AS kind FROM fields) GROUP BY 1, 2""",
 )
 
-FILTER_ACTIVE = statement(PAGE_RECORDS, "SELECT extracted_at, page_offset, pos, id, slug FROM page_records WHERE is_open")
+FILTER_ACTIVE = statement(
+    PAGE_RECORDS, "SELECT extracted_at, page_offset, pos, id, slug FROM page_records WHERE is_open"
+)
 
 FILTER_KEYWORDS = statement(
     PAGE_RECORDS,
@@ -66,7 +68,8 @@ STAMP_SNAPSHOT = f"""
 EXTRACT_TO_LAKE = statement(
     PAGE_RECORDS,
     f"""SELECT {iso_text("kept.extracted_at")} AS extracted_at, page_offset + pos AS seq,
-               epoch_us(kept.extracted_at) // 1000 AS epoch_ms, {_partition("kept.extracted_at")}, id, slug
+               epoch_us(kept.extracted_at) // 1000 AS epoch_ms, {_partition("kept.extracted_at")},
+               {lake_field("id")} AS id, {lake_field("slug")} AS slug
         FROM page_records AS kept WHERE is_wanted""",
 )
 

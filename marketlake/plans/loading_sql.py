@@ -2,7 +2,18 @@
 
 from marketlake import schemas
 from marketlake.plans.settings import LOAD_DATE, LOAD_HOUR
-from marketlake.plans.shared_sql import LAKE_RECORDS, PAGE_RECORDS, double, doubles, either, merged, number, statement, utc
+from marketlake.plans.shared_sql import (
+    LAKE_RECORDS,
+    PAGE_RECORDS,
+    double,
+    doubles,
+    either,
+    lake_field,
+    merged,
+    number,
+    statement,
+    utc,
+)
 from marketlake.sources.warehouse import Star
 
 UPSERT_MARKET = statement(LAKE_RECORDS, merged("keyed_records"), "SELECT * FROM merged_markets")
@@ -74,17 +85,13 @@ BACKFILL_MISSING_HOURS = statement(
         FROM merged_facts AS fact SEMI JOIN batch USING (snapshot_ts) JOIN dimension USING (market_id)""",
 )
 
-
-def _list_field(name: str) -> str:
-    return f"CASE WHEN CAST(record -> '{name}' AS VARCHAR) NOT IN ('[]', '{{}}') THEN record ->> '{name}' END"
-
-
 EXTRACTED_ROWS = f"""extracted AS (
     SELECT date_trunc('hour', kept.extracted_at) AS snapshot_ts, kept.extracted_at AS run,
            epoch_us(kept.extracted_at) // 1000 AS epoch_ms, page_offset + pos AS seq, '' AS extracted_at,
-           coalesce(nullif(id, ''), nullif(record ->> 'marketId', ''), nullif(record ->> 'market_id', '')) AS market_id,
-           {number("(record ->> 'volume')")} AS volume, {_list_field("outcomes")} AS outcomes,
-           {either(_list_field("outcomePrices"), _list_field("outcome_prices"))} AS outcome_prices
+           coalesce(nullif({lake_field("id")}, ''), nullif({lake_field("marketId")}, ''),
+                    nullif({lake_field("market_id")}, '')) AS market_id,
+           {number("(record ->> 'volume')")} AS volume, {lake_field("outcomes")} AS outcomes,
+           {either(lake_field("outcomePrices"), lake_field("outcome_prices"))} AS outcome_prices
     FROM page_records AS kept WHERE is_wanted)"""
 
 HOURLY_RUN = statement(
@@ -92,7 +99,8 @@ HOURLY_RUN = statement(
     EXTRACTED_ROWS,
     "batch AS (SELECT * FROM extracted WHERE market_id IS NOT NULL)",
     merged("batch"),
-    "debuts AS (SELECT min(snapshot_ts) AS snapshot_ts FROM batch ANTI JOIN markets USING (market_id) GROUP BY market_id)",
+    """debuts AS (
+        SELECT min(snapshot_ts) AS snapshot_ts FROM batch ANTI JOIN markets USING (market_id) GROUP BY market_id)""",
     f"""SELECT *, (SELECT count(*) FROM extracted WHERE snapshot_ts = this.snapshot_ts) AS lake_rows,
                (SELECT count(*) FROM debuts WHERE snapshot_ts = this.snapshot_ts) AS new_markets,
                {_totals("snapshot_ts")}

@@ -37,7 +37,8 @@ def terms(rows: str, owner: str, order: str, size: int) -> str:
         f"""string_split_regex({strip(f"coalesce({text}, '')")}, '{separator}')""" for text in ("title", "question")
     )
     return f"""terms AS (
-        SELECT {owner}, CAST(row_number() OVER (PARTITION BY {owner} ORDER BY min((place, nth))) AS INTEGER) AS rank, term
+        SELECT {owner}, CAST(row_number() OVER (PARTITION BY {owner} ORDER BY min((place, nth))) AS INTEGER) AS rank,
+               term
         FROM (SELECT {owner}, place, generate_subscripts(pieces, 1) AS nth,
                      trim(regexp_replace(unnest(pieces), '[^0-9A-Za-zÁÉÍÓÚÜÑáéíóúüñ._'']+', ' ', 'g')) AS term
               FROM (SELECT {owner}, row_number() OVER (PARTITION BY {owner} ORDER BY {order}) AS place,
@@ -57,9 +58,10 @@ TEAM_TERMS = statement(terms("title_lists", "list_id", "pos", 8), "SELECT * FROM
 NEWS_SEARCH_TERMS = statement(
     terms("title_lists", "list_id", "pos", 8),
     """SELECT list_id,
-              concat('"Counter-Strike" OR CSGO OR CS2 OR "Counter Strike" OR HLTV OR ESL OR BLAST OR IEM OR PGL OR Major',
-                     string_agg(' OR ' || if(contains(term, ' '), '"' || term || '"', term), '' ORDER BY rank))
-                  AS search_query
+              concat(
+                  '"Counter-Strike" OR CSGO OR CS2 OR "Counter Strike" OR HLTV OR ESL OR BLAST OR IEM OR PGL OR Major',
+                  string_agg(' OR ' || if(contains(term, ' '), '"' || term || '"', term), '' ORDER BY rank)
+              ) AS search_query
        FROM (SELECT DISTINCT list_id FROM title_lists) LEFT JOIN terms USING (list_id) GROUP BY list_id""",
 )
 

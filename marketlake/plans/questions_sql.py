@@ -54,20 +54,24 @@ ROUTE_QUESTIONS = statement(ROUTED, "SELECT question_id, route FROM routed")
 
 FREQUENT_UNMATCHED_QUESTIONS = statement(
     ROUTED,
-    f"""SELECT {squeeze("text")} AS wording, count(*) AS questions, CAST(sum(count(*)) OVER () AS BIGINT) AS unmatched_total
+    f"""SELECT {squeeze("text")} AS wording, count(*) AS questions,
+               CAST(sum(count(*)) OVER () AS BIGINT) AS unmatched_total
         FROM routed WHERE route = 'unmatched' GROUP BY 1 QUALIFY questions >= 0.005 * unmatched_total""",
 )
 
 ANSWER_QUESTIONS = statement(
     ROUTED,
     ITEMS,
-    f"ranked AS (SELECT report AS route, rank AS pos, title, CAST(NULL AS VARCHAR) AS question, change FROM ({ALL_RANKINGS}))",
+    f"""ranked AS (
+        SELECT report AS route, rank AS pos, title, CAST(NULL AS VARCHAR) AS question, change
+        FROM ({ALL_RANKINGS}))""",
     terms("ranked", "route", "pos", 10),
     "newest AS (SELECT * FROM items WHERE pos < 40 QUALIFY rank() OVER (ORDER BY fetched_at DESC, feed_id DESC) = 1)",
     """kept AS (
         SELECT * FROM (
             SELECT question_id, route, pos, title,
-                   EXISTS (SELECT 1 FROM terms WHERE route = routed.route AND contains(lower(title), lower(term))) AS hit
+                   EXISTS (SELECT 1 FROM terms
+                           WHERE route = routed.route AND contains(lower(title), lower(term))) AS hit
             FROM routed JOIN newest ON wants_news)
         QUALIFY hit = bool_or(hit) OVER (PARTITION BY question_id))""",
     """lines AS (

@@ -77,18 +77,22 @@ RECENT_SNAPSHOTS = statement(
 
 MARKET_COUNT = "SELECT count(*) AS markets FROM dim_market"
 
+_FIGURES = "AS ranking(rank, market_id, title, change, latest)"
+
 # The seven rankings in one table, before any rows are hidden or worded.
 ALL_RANKINGS = "\nUNION ALL BY NAME\n".join(
-    f"SELECT '{name}' AS report, rank, market_id, title, {figures} FROM ({query})"
-    for name, query, figures in [
-        ("top_volume_24h", TOP_VOLUME_24H, "volume_24h AS change, volume_latest AS latest"),
-        ("top_volume_default", TOP_VOLUME_DEFAULT, "volume_24h AS change, volume_latest AS latest"),
-        ("top_volume_7d", TOP_VOLUME_7D, "volume_7d AS change, volume_latest AS latest"),
-        ("top_probability_change_24h", TOP_PROBABILITY_CHANGE_24H, "prob_change_24h AS change"),
-        ("top_liquidity_change_24h", TOP_LIQUIDITY_CHANGE_24H, "liquidity_change_24h AS change, liquidity_latest AS latest"),
-        ("top_liquidity_change_7d", TOP_LIQUIDITY_CHANGE_7D, "liquidity_change_7d AS change, liquidity_latest AS latest"),
-        ("most_active_markets", MOST_ACTIVE_MARKETS, "updated_at"),
-    ]
+    f"SELECT '{name}' AS report, * FROM {ranking}"
+    for name, ranking in {
+        "top_volume_24h": f"({TOP_VOLUME_24H}) {_FIGURES}",
+        "top_volume_default": f"({TOP_VOLUME_DEFAULT}) {_FIGURES}",
+        "top_volume_7d": f"({TOP_VOLUME_7D}) {_FIGURES}",
+        "top_liquidity_change_24h": f"({TOP_LIQUIDITY_CHANGE_24H}) {_FIGURES}",
+        "top_liquidity_change_7d": f"({TOP_LIQUIDITY_CHANGE_7D}) {_FIGURES}",
+        "top_probability_change_24h": (
+            f"(SELECT rank, market_id, title, prob_change_24h AS change FROM ({TOP_PROBABILITY_CHANGE_24H}))"
+        ),
+        "most_active_markets": f"({MOST_ACTIVE_MARKETS})",
+    }.items()
 )
 
 FAVOURED_OUTCOMES = f"""
@@ -119,7 +123,9 @@ TRAILING_WINDOW = statement(
         FROM facts WHERE snapshot_ts >= {NOW} - INTERVAL 7 DAYS""",
 )
 
-VALID_MEASURE = statement(FACTS, f"SELECT snapshot_ts, market_id, {doubles('volume')} FROM facts WHERE volume IS NOT NULL")
+VALID_MEASURE = statement(
+    FACTS, f"SELECT snapshot_ts, market_id, {doubles('volume')} FROM facts WHERE volume IS NOT NULL"
+)
 
 DISPLAY_TITLE = f"SELECT market_id, {TITLE} AS title, {_TIDY_TITLE} AS tidy_title FROM dim_market"
 

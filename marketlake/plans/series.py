@@ -14,7 +14,8 @@ from marketlake.sources.warehouse import read_star
 def rolling_range_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing 24-hour volume and liquidity change at every market fact."""
     ranges = series.rolling_ranges(read_table(spark, data_dir, "fact_market_snapshot"), 24)
-    return as_doubles(ranges).withColumnsRenamed({"volume_change": "volume_24h", "liquidity_change": "liquidity_change_24h"})
+    names = {"volume_change": "volume_24h", "liquidity_change": "liquidity_change_24h"}
+    return as_doubles(ranges).withColumnsRenamed(names)
 
 
 def daily_volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,11 @@ def json_array(text: str) -> str:
     return f"CASE WHEN json_type(TRY_CAST({text} AS JSON)) = 'ARRAY' THEN TRY_CAST({text} AS JSON) END"
 
 
+def lake_field(name: str) -> str:
+    """A field of a page's ``record`` as the lake stores it: text, and null for an empty list or object."""
+    return f"CASE WHEN CAST(record -> '{name}' AS VARCHAR) NOT IN ('[]', '{{}}') THEN record ->> '{name}' END"
+
+
 def either(preferred: str, fallback: str) -> str:
     return f"coalesce(nullif({preferred}, ''), {fallback})"
 
@@ -137,6 +142,7 @@ def merged(batch: str, stored_rows: str = "true") -> str:
         first_value(updated_at IGNORE NULLS) OVER history AS updated_at,
         coalesce(extracted_at, TRY_CAST(raw AS JSON) ->> '_extracted_at') AS raw_extracted_at"""
     measures = "extracted_at, volume, liquidity, best_bid, best_ask"
+    outcome_columns = "market_id, outcome_index, outcome_label"
     outcome_key = "snapshot_ts, market_id, outcome_id"
     return ",\n".join(
         [
@@ -146,7 +152,7 @@ def merged(batch: str, stored_rows: str = "true") -> str:
             f"new_outcomes AS {outcomes_of(batch)}",
             last_of("merged_markets", "markets", batch, "market_id", market_columns),
             last_of("merged_facts", "facts", batch, "snapshot_ts, market_id", measures),
-            last_of("merged_outcomes", "dim_outcome", "new_outcomes", "outcome_id", "market_id, outcome_index, outcome_label"),
+            last_of("merged_outcomes", "dim_outcome", "new_outcomes", "outcome_id", outcome_columns),
             last_of("merged_prices", "prices", "new_outcomes", outcome_key, "extracted_at, probability"),
         ]
     )

@@ -16,23 +16,24 @@ from marketlake.plans.loading import outcome_totals
 from marketlake.session import scratch_folder
 from marketlake.sources.lake import PARTITION, RECORD_ORDER, Lake
 from marketlake.sources.markers import final_markers, read_markers
-from marketlake.sources.tables import read_table, table_path
+from marketlake.sources.tables import read_for_parsing, read_table, table_path
 from marketlake.sources.warehouse import Warehouse
 from marketlake.streaming import ingestion, markets, news, questions
 from marketlake.streaming.runner import replay
 
 
-def _play(spark: SparkSession, data_dir: str, table: str, job: Callable, *by: str) -> str:
+def _play(table: DataFrame, job: Callable, *by: str) -> str:
     """Play ``table`` to a job that takes a stream, a checkpoint and an output location; returns the last."""
-    work_dir = scratch_folder(spark)
+    work_dir = scratch_folder(table.sparkSession)
     output = f"{work_dir}/output"
-    replay(read_table(spark, data_dir, table), work_dir, lambda stream, progress: job(stream, progress, output), by)
+    replay(table, work_dir, lambda stream, progress: job(stream, progress, output), by)
     return output
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the pages as they arrive, and compare each run's lake rows with its final marker."""
-    lake = Lake(spark, _play(spark, data_dir, "api_pages", ingestion.ingest_pages, "extracted_at", "page_offset"))
+    pages = read_for_parsing(spark, data_dir, "api_pages")
+    lake = Lake(spark, _play(pages, ingestion.ingest_pages, "extracted_at", "page_offset"))
     by_run = records.with_market_fields(lake.read()).groupBy(F.col("_extracted_at").alias("extracted_at"))
     held = by_run.agg(F.count("*").alias("lake_rows"), F.count_distinct(records.market_key()).alias("markets"))
     return (
@@ -65,35 +66,39 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_market_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's current state after all lake records have streamed in."""
-    location = _play(spark, data_dir, "raw_markets", markets.keep_market_state, *RECORD_ORDER)
+    raw = read_for_parsing(spark, data_dir, "raw_markets")
+    location = _play(raw, markets.keep_market_state, *RECORD_ORDER)
     return as_doubles(markets.market_state_table(spark, location).rows())
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most traded markets of each sliding 24-hour window, kept current as records arrive."""
-    location = _play(spark, data_dir, "raw_markets", markets.keep_volume_leaderboard, *RECORD_ORDER)
+    raw = read_for_parsing(spark, data_dir, "raw_markets")
+    location = _play(raw, markets.keep_volume_leaderboard, *RECORD_ORDER)
     return as_doubles(markets.leaderboard_table(spark, location).rows())
 
 
 def stream_probability_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for probabilities that jumped by ten points or more within an hour."""
-    location = _play(spark, data_dir, "fact_outcome_snapshot", markets.raise_probability_alerts, "snapshot_ts")
+    outcome_facts = read_table(spark, data_dir, "fact_outcome_snapshot")
+    location = _play(outcome_facts, markets.raise_probability_alerts, "snapshot_ts")
     return as_doubles(markets.read_alerts(spark, location))
 
 
 def stream_new_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new stories per outlet and day, each passed on once from the overlapping fetches."""
-    stories = news.stories_table(spark, _play(spark, data_dir, "news_feeds", news.keep_stories, "feed_id")).rows()
-    return stories.groupBy("source", utc_date("first_fetched_at").alias("first_date")).agg(F.count("*").alias("stories"))
+    location = _play(read_for_parsing(spark, data_dir, "news_feeds"), news.keep_stories, "feed_id")
+    stories = news.stories_table(spark, location).rows().withColumn("first_date", utc_date("first_fetched_at"))
+    return stories.groupBy("source", "first_date").agg(F.count("*").alias("stories"))
 
 
 def stream_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily counts of questions per route, kept current as they arrive."""
-    location = _play(spark, data_dir, "question_log", questions.keep_route_counts, "question_id")
+    location = _play(read_table(spark, data_dir, "question_log"), questions.keep_route_counts, "question_id")
     return questions.route_counts_table(spark, location).rows()
 
 
 def stream_question_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations of each chat session, kept current as its questions arrive."""
-    location = _play(spark, data_dir, "question_log", questions.keep_conversations, "question_id")
+    location = _play(read_table(spark, data_dir, "question_log"), questions.keep_conversations, "question_id")
     return questions.conversations_table(spark, location).rows()

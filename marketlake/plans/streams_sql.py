@@ -51,7 +51,8 @@ STREAM_PROBABILITY_ALERTS = statement(
                probability, probability - previous_probability AS change
         FROM prices WINDOW series AS (PARTITION BY market_id, outcome_id ORDER BY snapshot_ts)
         QUALIFY lag(snapshot_ts) OVER series = snapshot_ts - INTERVAL 1 HOUR)""",
-    f"SELECT * REPLACE ({doubles('previous_probability', 'probability', 'change')}) FROM steps WHERE abs(change) >= 0.10",
+    f"""SELECT * REPLACE ({doubles("previous_probability", "probability", "change")})
+        FROM steps WHERE abs(change) >= 0.10""",
 )
 
 STREAM_NEW_STORIES = statement(

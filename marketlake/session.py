@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return Location(spark, _shared_folder(spark)).new_temporary_folder("marketlake").path
+    return Location(spark, _shared_folder(spark)).new_folder_until_exit().path
+
+
+def staging_folder(spark: SparkSession) -> AbstractContextManager[Location]:
+    """A new folder under ``spark.checkpoint.dir`` for one ``with`` block, so that a stream leaves none behind."""
+    return Location(spark, _shared_folder(spark)).new_folder_for_block()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

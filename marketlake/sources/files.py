@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -74,9 +76,22 @@ class Location:
             stream.close()
         draft.move_to(self / name)
 
-    def new_temporary_folder(self, prefix: str) -> Location:
-        """Make a folder with a new name inside this one. It is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
+    def _new_folder(self) -> Location:
+        folder = self / f"marketlake-{uuid4().hex}"
         folder.make_folder()
+        return folder
+
+    def new_folder_until_exit(self) -> Location:
+        """Make a folder with a new name inside this one. It is removed when the application ends."""
+        folder = self._new_folder()
         self._files.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def new_folder_for_block(self) -> Iterator[Location]:
+        """Make a folder with a new name inside this one. It is removed when the block ends."""
+        folder = self._new_folder()
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)

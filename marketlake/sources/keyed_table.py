@@ -1,16 +1,15 @@
 """A partitioned Parquet table that takes upserts."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from marketlake import schemas
 from marketlake.operators import merges
-from marketlake.session import cached
+from marketlake.session import staging_folder
 from marketlake.sources.files import Location
 
 # Each task writes one file per partition that it holds rows of. Beyond this many partitions the files would
@@ -75,15 +74,20 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, *, insert_only: Sequence[str] = (), never_erased: Sequence[str] = ()) -> None:
         """Insert ``rows`` or put them in place of the stored ones, but for what :func:`merges.inherit` keeps."""
+        if not self.partitions():
+            self.append(rows)
+            return
         insert_only = [*insert_only, self.partition] if self.pinned else insert_only
-        rows = self._checked(rows)
         if insert_only or never_erased:
             stored = self.read().select(*self.keys, *insert_only, *never_erased)
-            rows = merges.inherit(rows, stored.distinct() if self.grouped else stored, self.keys, insert_only, never_erased)
-        with cached(rows):
-            touched = rows.agg(F.collect_set(self.partition)).first()[0]
-            if touched:
-                self.overwrite(merges.upsert(self.read(touched), rows, self.keys))
+            stored = stored.distinct() if self.grouped else stored
+            rows = merges.inherit(self._checked(rows), stored, self.keys, insert_only, never_erased)
+        # Staging computes the rows once, and its folders tell which partitions they touch.
+        with staging_folder(self.folder.spark) as folder:
+            staged = replace(self, folder=folder)
+            staged.append(rows)
+            if touched := staged.partitions():
+                self.overwrite(merges.upsert(self.read(touched), staged.read(), self.keys))
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         # The union checks the columns, and moves the plan into the table's session. A stream's micro-batch

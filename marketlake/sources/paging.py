@@ -134,7 +134,8 @@ def _scan(runs: DataFrame, paging: Paging, distribute: Callable, connect: Callab
         # The turn is the first span after which the guess failed, the scan ended or the wave was over.
         outcome = F.min(F.struct("span", "page_offset", "stride", "server_size")).alias("at")
         turns = walked.where("turn").groupBy("run").agg(outcome)
-        counted = join_hot_keys(walked.where(F.col("body").isNotNull()), turns, ["run"]).where(F.col("span") <= F.col("at.span"))
+        fetched = join_hot_keys(walked.dropna(subset="body"), turns, ["run"])
+        counted = fetched.where(F.col("span") <= F.col("at.span"))
         waves.append(counted.select("run.*", "page_offset", "body"))
         cursors = turns.select("run", "at.page_offset", "at.stride", "at.server_size").where(F.col("stride") > 0)
         if cursors.isEmpty():

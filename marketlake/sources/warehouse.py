@@ -56,7 +56,8 @@ def read_star(spark: SparkSession, data_dir: str) -> Star[DataFrame]:
 def facts_of_hours(facts: DataFrame, hours: Collection[LakeHour]) -> DataFrame:
     """The rows of a :class:`Warehouse` fact table in ``hours``, read from the folders of their dates only."""
     starts = [hour.start for hour in hours]
-    return facts.where(F.col(FACT_PARTITION).isin({start.date() for start in starts}) & F.col("snapshot_ts").isin(starts))
+    dates = {start.date() for start in starts}
+    return facts.where(F.col(FACT_PARTITION).isin(dates) & F.col("snapshot_ts").isin(starts))
 
 
 def placed(rows: DataFrame, table: KeyedTable, loaded_hour: Column | str = "snapshot_ts") -> DataFrame:

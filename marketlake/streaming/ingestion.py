@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.jobs.extract import extract
 from marketlake.jobs.load import load_hours
 from marketlake.operators.ingest import DEFAULT_KEYWORDS
-from marketlake.session import require
+from marketlake.sources.files import Location
 from marketlake.sources.lake import Lake, hours_of
 from marketlake.sources.warehouse import Warehouse
 from marketlake.streaming.runner import start
@@ -26,10 +26,12 @@ def ingest_pages(
     every: str | None = None,
 ) -> StreamingQuery:
     """Extract a stream of API pages into the lake. The pages of one run may come in different batches."""
-    require(lake_location=lake_location)
+    spark = pages.sparkSession
+    # Made now, so that a stream of the markers can be started before the first page is in.
+    Location(spark, Lake(spark, lake_location).markers_location).make_folder()
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        extract(pages.sparkSession, batch, lake_location, keywords)
+        extract(spark, batch, lake_location, keywords)
 
     return start(pages.writeStream.foreachBatch(process), checkpoint_location, every)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.columns import once
-from marketlake.functions.times import add_hours, utc_date, utc_month
+from marketlake.functions.times import add_hours, utc_month
 from marketlake.operators import merges, records
 from marketlake.operators.rankings import valid_measure, value_range
 from marketlake.operators.topk import top_k_per
@@ -18,7 +18,7 @@ from marketlake.schemas import FLAG, INSTANT, INT, MEASURE, MEASURE_CHANGE, TEXT
 from marketlake.sources.files import Location
 from marketlake.sources.keyed_table import KeyedTable
 from marketlake.sources.lake import RECORD_ORDER
-from marketlake.streaming.runner import on_updates, start
+from marketlake.streaming.runner import on_staged_updates, on_updates, start
 
 MARKET_STATE = struct(
     market_id=TEXT, first_seen=INSTANT, last_seen=INSTANT, title=TEXT, active=FLAG, volume=MEASURE, liquidity=MEASURE
@@ -51,7 +51,9 @@ def market_state(raw: DataFrame) -> DataFrame:
     )
 
 
-def keep_market_state(raw: DataFrame, checkpoint_location: str, location: str, every: str | None = None) -> StreamingQuery:
+def keep_market_state(
+    raw: DataFrame, checkpoint_location: str, location: str, every: str | None = None
+) -> StreamingQuery:
     """Keep :func:`market_state` of the stream ``raw`` current in the table at ``location``."""
     table = market_state_table(raw.sparkSession, location)
     state = market_state(raw).withColumn(table.partition, utc_month("first_seen"))
@@ -65,7 +67,9 @@ def leaderboard_table(spark: SparkSession, location: str) -> KeyedTable:
 def sliding_volume(raw: DataFrame, max_delay: str | None = None) -> DataFrame:
     """What each market traded in each 24-hour window. Windows start every 6 hours from midnight UTC."""
     volumes = records.keyed(raw).select(
-        "market_id", F.timestamp_millis("_extracted_at_epoch_ms").alias("seen_at"), once(records.measure("volume")).alias("volume")
+        "market_id",
+        F.timestamp_millis("_extracted_at_epoch_ms").alias("seen_at"),
+        once(records.measure("volume")).alias("volume"),
     )
     if max_delay:
         volumes = volumes.withWatermark("seen_at", max_delay)
@@ -98,7 +102,7 @@ def keep_volume_leaderboard(
         best = top_k_per(field, ["window_start"], size, [F.desc("volume_24h"), "market_id"])
         table.upsert(best.withColumn(table.partition, utc_month("window_start")))
 
-    return start(on_updates(sliding_volume(raw, max_delay), rerank), checkpoint_location, every)
+    return start(on_staged_updates(sliding_volume(raw, max_delay), rerank), checkpoint_location, every)
 
 
 def probability_jumps(outcome_facts: DataFrame, threshold: Decimal = Decimal("0.10")) -> DataFrame:

@@ -9,10 +9,12 @@ from marketlake.operators.questions import UNMATCHED, with_route
 from marketlake.schemas import DATE, INSTANT, LONG, TEXT, struct
 from marketlake.sources.files import Location
 from marketlake.sources.keyed_table import KeyedTable
-from marketlake.streaming.runner import on_updates, start
+from marketlake.streaming.runner import on_staged_updates, on_updates, start
 
 ROUTE_COUNTS = struct(asked_date=DATE, route=TEXT, questions=LONG, with_news=LONG)
-SLOTS = struct(session_id=LONG, slot_start=INSTANT, started_at=INSTANT, ended_at=INSTANT, questions=LONG, unmatched=LONG)
+SLOTS = struct(
+    session_id=LONG, slot_start=INSTANT, started_at=INSTANT, ended_at=INSTANT, questions=LONG, unmatched=LONG
+)
 CONVERSATIONS = struct(session_id=LONG, started_at=INSTANT, ended_at=INSTANT, questions=LONG, unmatched=LONG)
 
 SILENCE_MINUTES = 30
@@ -32,7 +34,9 @@ def route_counts(log: DataFrame) -> DataFrame:
     return by_day.agg(F.count("*").alias("questions"), F.count_if("wants_news").alias("with_news"))
 
 
-def keep_route_counts(log: DataFrame, checkpoint_location: str, location: str, every: str | None = None) -> StreamingQuery:
+def keep_route_counts(
+    log: DataFrame, checkpoint_location: str, location: str, every: str | None = None
+) -> StreamingQuery:
     """Keep :func:`route_counts` of the stream ``log`` current in the table at ``location``."""
     table = route_counts_table(log.sparkSession, location)
     counts = route_counts(log).withColumn(table.partition, F.trunc("asked_date", "month"))
@@ -41,7 +45,8 @@ def keep_route_counts(log: DataFrame, checkpoint_location: str, location: str, e
 
 def conversations_table(spark: SparkSession, location: str) -> KeyedTable:
     """The conversations. All those of one session are replaced together, so the session is the key."""
-    return KeyedTable(Location(spark, str(location)) / "conversations", CONVERSATIONS, ["session_id"], "first_month", pinned=True, grouped=True)
+    folder = Location(spark, str(location)) / "conversations"
+    return KeyedTable(folder, CONVERSATIONS, ["session_id"], "first_month", pinned=True, grouped=True)
 
 
 def question_slots(log: DataFrame, silence_minutes: int = SILENCE_MINUTES) -> DataFrame:
@@ -102,4 +107,4 @@ def keep_conversations(
         table.upsert(touched.withColumn(table.partition, first_month))
 
     updates = question_slots(log, silence_minutes).withColumn(slots.partition, utc_month("slot_start"))
-    return start(on_updates(updates, rebuild), checkpoint_location, every)
+    return start(on_staged_updates(updates, rebuild), checkpoint_location, every)

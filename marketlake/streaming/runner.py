@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketlake.session import cached, require
+from marketlake.session import require, staging_folder
 from marketlake.sources.files import Location
 
 
@@ -27,18 +27,24 @@ def start(writer: DataStreamWriter, checkpoint_location: str, every: str | None
 
 
 def on_updates(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """A writer that hands ``apply`` the cached rows that each batch changed.
+    """A writer that hands ``apply`` the rows that each batch changed.
 
-    ``apply`` must read all of them, which commits the stream's state. Spark repeats the batch that a stop
-    interrupted, so applying one twice must be harmless.
+    ``apply`` must read them whole and once, because reading them is what updates the stream's state. Spark
+    repeats the batch that a stop interrupted, so applying one twice must be harmless.
     """
+    return stream.writeStream.outputMode("update").foreachBatch(lambda changed, _batch_id: apply(changed))
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
-        # Spark fails to cache a batch that remembers a sort order. This makes it forget, and merges nothing.
-        with cached(batch.coalesce(2**31 - 1)) as changed:
-            apply(changed)
 
-    return stream.writeStream.outputMode("update").foreachBatch(process)
+def on_staged_updates(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """Like :func:`on_updates`, but the rows are saved first, so ``apply`` may read them in any way."""
+    spark = stream.sparkSession
+
+    def save_and_apply(changed: DataFrame) -> None:
+        with staging_folder(spark) as folder:
+            changed.write.parquet(folder.path, mode="append")
+            apply(spark.read.schema(changed.schema).parquet(folder.path))
+
+    return on_updates(stream, save_and_apply)
 
 
 def replay(

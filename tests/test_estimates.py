@@ -52,7 +52,8 @@ def test_intent_is_accurate_on_later_questions(spark, data_dir):
 def test_intent_survives_typos_and_ignores_later_labels(spark):
     def predictions(earlier):
         later = [(" MAYOR volumne", "leak"), ("mayor volumne", None), ("ultimas noticas", "leak"), (None, None)]
-        rows = [(n, 1, at(1), *row) for n, row in enumerate(later)] + [(9 + n, 1, at(0), *row) for n, row in enumerate(earlier)]
+        rows = [(n, 1, at(1), *row) for n, row in enumerate(later)]
+        rows += [(n, 1, at(0), *row) for n, row in enumerate(earlier, start=len(later))]
         return [row[2:] for row in rows_of(intent.learn_intent(frame(spark, schemas.QUESTION_LOG, rows * 2), at(1)))]
 
     found = predictions([("mayor volumen", "volume"), ("últimas noticias", "news"), ("unlabelled", None)])
@@ -87,7 +88,8 @@ def test_no_prediction_looks_ahead(spark):
                 extra = shock if hour >= 45 else 0
                 facts.append(fact(hour, market, 100 * hour + rng.randrange(90) + 1000 * extra, liquidity=5 + extra))
                 prices.append(price(hour, f"{market}:0", (rng.randrange(40, 45) + 30 * extra) / 100))
-        facts, prices = frame(spark, schemas.FACT_MARKET_SNAPSHOT, facts), frame(spark, schemas.FACT_OUTCOME_SNAPSHOT, prices)
+        facts = frame(spark, schemas.FACT_MARKET_SNAPSHOT, facts)
+        prices = frame(spark, schemas.FACT_OUTCOME_SNAPSHOT, prices)
         forecasts = rows_of(volume.forecast_hourly_volume(facts, at(40)), "snapshot_ts", "market_id", "predicted")
         scores = rows_of(moves.predict_price_moves(prices, facts, at(40)), "snapshot_ts", "market_id", "score")
         return [row[2] for row in forecasts if row[0] <= at(45)] + [row[2] for row in scores if row[0] < at(45)]

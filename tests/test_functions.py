@@ -135,7 +135,7 @@ def cleaned_value(value):
 
 def json_like_texts():
     rng = random.Random(2)
-    tokens = ["[", "]", "{", "}", ",", ", ", ":", '"a"', '"é\\n"', '"\\""', '"', "1", "null", "NaN", " ", "'", "[]", "\\"]
+    tokens = [*"[]{},:\"' \\1", ", ", '"a"', '"é\\n"', '"\\""', "null", "NaN", "[]"]
     texts = [None, "", " \t", "12", " [1] ", "[1,", "[1] x", "[1],[2]", "[1]]", '{"a":1,"a":2}', '["a",]', '["a\tb"]']
     texts += ['["a", "b, c", "", "\\u00e9", "null", null, 7, true, ["x"], {"k":"\\""}]', json.dumps(["x"] * 20_000)]
     return texts + ["[" + "".join(rng.choices(tokens, k=rng.randint(0, 5))) + "]" for _ in range(3000)]
@@ -143,12 +143,15 @@ def json_like_texts():
 
 def test_clean_json_keeps_every_input(spark):
     texts = json_like_texts()
-    assert [strict_json(value) for value in evaluate(spark, json_text.clean_json, texts)] == [*map(cleaned_value, texts)]
+    cleaned = evaluate(spark, json_text.clean_json, texts)
+    assert [*map(strict_json, cleaned)] == [*map(cleaned_value, texts)]
 
 
 def test_json_lists_agree_with_a_real_parser(spark):
     def as_text(element):
-        return element if element is None or isinstance(element, str) else json.dumps(element, ensure_ascii=False, separators=",:")
+        if element is None or isinstance(element, str):
+            return element
+        return json.dumps(element, ensure_ascii=False, separators=(",", ":"))
 
     texts = json_like_texts()
     expected = [[*map(as_text, value)] if isinstance(value, list) else None for value in map(cleaned_value, texts)]
@@ -162,7 +165,8 @@ def test_clean_json_query_against_a_real_parser(spark, data_dir):
     for row in read_table(spark, data_dir, "raw_markets").collect():
         values = [cleaned_value(row.outcomes), cleaned_value(row.outcomeprices or row.outcome_prices)]
         sizes = [len(value) if isinstance(value, list) else None for value in values]
-        expected.append((row["_extracted_at_epoch_ms"], row["_seq"], *values, *(kinds[type(v)] for v in values), *sizes))
+        place = row["_extracted_at_epoch_ms"], row["_seq"]
+        expected.append((*place, *values, *(kinds[type(value)] for value in values), *sizes))
     found = [(*row[:2], *map(strict_json, row[2:4]), *row[4:]) for row in rows_of(cleaning.clean_json(spark, data_dir))]
     assert found == sorted(expected, key=lambda row: row[:2])
 

@@ -39,7 +39,8 @@ def test_market_history(raw, by_market, slice_seconds):
     for market, entries in by_market.items():
         versions = [(state, [*group]) for state, group in groupby(entries, lambda e: [*map(e[1].get, history.TRACKED)])]
         starts = [group[0][0] for _, group in versions] + [None]
-        expected += [(market, n + 1, *state, *starts[n : n + 2], len(group)) for n, (state, group) in enumerate(versions)]
+        for index, (state, group) in enumerate(versions):
+            expected.append((market, index + 1, *state, starts[index], starts[index + 1], len(group)))
     assert rows_of(history.market_history(raw, slice_seconds=slice_seconds)) == expected
 
 

@@ -101,7 +101,8 @@ def test_extraction_checks_its_settings_and_fields(spark, tmp_path, monkeypatch)
 
 def test_the_marker_in_force_is_the_latest_by_instant(spark):
     whole, later = at(5), at(5, milliseconds=1)
-    markers = frame(spark, schemas.LAKE_MARKERS, [marker(later, 0), marker(whole, 3), marker(whole, 9), marker(later, 0)])
+    rows = [marker(later, 0), marker(whole, 3), marker(whole, 9), marker(later, 0)]
+    markers = frame(spark, schemas.LAKE_MARKERS, rows)
     assert rows_of(hourly_manifest(markers), "extracted_at", "row_count") == [(iso(later), 0)]
     assert rows_of(final_markers(markers), "row_count") == [(0,), (9,)]
 

@@ -151,7 +151,8 @@ def test_a_dimension_row_stays_in_the_folder_of_its_first_month(spark, tmp_path)
 
 def test_a_lake_of_typed_records_loads_too(spark):
     schema = "id long, createdAt double, updated_at timestamp, volume double, bestBid double, best_bid double"
-    row = lake_row(at(1), id=7, createdAt=at().timestamp(), updated_at=at(1), volume=1e7, bestBid=float("nan"), best_bid=0.0)
+    numbers = {"volume": 1e7, "bestBid": float("nan"), "best_bid": 0.0}
+    row = lake_row(at(1), id=7, createdAt=at().timestamp(), updated_at=at(1), **numbers)
     raw = frame(spark, f"{schema}, {schemas.STAMPS.toDDL()}", [row])
     assert rows_of(records.latest_markets(raw), "market_id", "created_at", "updated_at") == [("7", at(), at(1))]
     ((volume, bid, document),) = rows_of(records.hourly_markets(raw), "volume", "best_bid", "raw")
@@ -179,7 +180,11 @@ def test_the_hourly_chain_takes_empty_runs_and_can_be_repeated(spark, tmp_path):
 
     assert run() == ([], [[], [], [], []])
     assert run((at(1), 0, "[]")) == ([0], [[], [], [], []])
-    markets = [api_record(1, outcomes=["A"], outcomePrices=[0.25]), api_record(2, outcomes=["A"], outcomePrices=[])]
+    clashing = dict.fromkeys(["_record", "_texts", "record", "raw", "pos", "snapshot_ts", "count", "a.b", ""], "x")
+    markets = [
+        api_record(1, outcomes=["A"], outcomePrices=[0.25], **clashing),
+        api_record(2, outcomes=["A"], outcomePrices=[]),
+    ]
     page = (at(2), 0, json.dumps(markets))
     counts, tables = run(page)
     assert (counts, [*map(len, tables)]) == ([2], [2, 1, 2, 1])

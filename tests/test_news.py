@@ -16,7 +16,8 @@ from tests.support import at, evaluate, frame, outcomes, price, rows_of, rss
 
 def fetches(spark, *rows):
     """Feeds from (list_id, hour, xml), numbered from 0."""
-    return frame(spark, schemas.NEWS_FEEDS, [(n, wanted, at(hour), "outlet", xml) for n, (wanted, hour, xml) in enumerate(rows)])
+    numbered = [(n, list_id, at(hour), "outlet", xml) for n, (list_id, hour, xml) in enumerate(rows)]
+    return frame(spark, schemas.NEWS_FEEDS, numbered)
 
 
 def test_odd_documents(spark):
@@ -69,7 +70,7 @@ def test_terms_of_titles(spark):
 
 
 def test_term_settings_and_reading_order(spark):
-    rows = [(1, 30, "Unread", None), (1, 10, "Nouns vs Beta", "Gamma Team"), (1, 20, None, "Beta - Delta"), (2, 1, "1", None)]
+    rows = [(1, 30, "Unread"), (1, 10, "Nouns vs Beta", "Gamma Team"), (1, 20, None, "Beta - Delta"), (2, 1, "1")]
     lists = frame(spark, schemas.TITLE_LISTS, rows)
     rules = terms.TermRules(stop_terms=["BETA"], dropped_fragments=[], max_rows=2)
     assert rows_of(terms.team_terms(lists, rules)) == [(1, 1, "Nouns"), (1, 2, "Gamma Team"), (1, 3, "Delta")]
@@ -82,7 +83,8 @@ def test_hits_are_not_padded_and_a_feed_without_hits_gives_its_head(spark):
         return rss(*("ALPHAS win" if pos == hit_at else f"story {pos}" for pos in range(45)))
 
     table = fetches(spark, (1, 0, feed(39)), (1, 0, feed(40)), (None, 0, feed(0)), (99, 0, feed(0)), (1, 0, "<rss"))
-    picks = rows_of(news.match_news(table, frame(spark, schemas.TITLE_LISTS, [(1, 1, "Alpha vs Beta")])), "feed_id", "rank", "pos", "matched")
+    lists = frame(spark, schemas.TITLE_LISTS, [(1, 1, "Alpha vs Beta")])
+    picks = rows_of(news.match_news(table, lists), "feed_id", "rank", "pos", "matched")
     assert picks == [(0, 1, 39, True), *((feed_id, pos + 1, pos, False) for feed_id in (1, 2, 3) for pos in range(8))]
 
 
@@ -105,7 +107,8 @@ def test_substring_join_against_brute_force(spark):
         frame(spark, "id int, text string", enumerate([*texts, None])),
         frame(spark, "needle string", [(needle,) for needle in [*needles, "", None]]),
     )
-    assert rows_of(found) == sorted({(n, one) for n, text in enumerate(texts) for one in needles if one and one in text})
+    expected = {(n, needle) for n, text in enumerate(texts) for needle in needles if needle and needle in text}
+    assert rows_of(found) == sorted(expected)
 
 
 def test_markets_get_their_newest_stories_once(spark):
@@ -126,10 +129,11 @@ def test_markets_get_their_newest_stories_once(spark):
 
 def test_price_impact_needs_a_probability_at_both_ends(spark):
     published = at(1, minutes=59)
+    stories = [("u", "Alphas rest", published), ("v", "Beta", None)]
     dim_outcome = [*outcomes("a", "Alpha", "Beta"), *outcomes("b", "Beta", "Alpha"), *outcomes("c", "Alpha", "ALPHA")]
     moves = {"a:0": (0.2, 0.4), "b:1": (0.6, 0.6), "c:0": (0.1, None), "c:1": (0.9, 0.8), "a:1": (0.8, 0.6)}
     impact = news.news_price_impact(
-        frame(spark, "url string, title string, published_at timestamp", [("u", "Alphas rest", published), ("v", "Beta", None)]),
+        frame(spark, "url string, title string, published_at timestamp", stories),
         frame(spark, schemas.DIM_OUTCOME, dim_outcome),
         frame(spark, schemas.FACT_OUTCOME_SNAPSHOT, [price(h, o, p) for o in moves for h, p in zip((1, 4), moves[o])]),
     )

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import ingest
@@ -21,11 +22,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def records_of(spark, *bodies):
     texts = [body if body is None or isinstance(body, str) else json.dumps(body) for body in bodies]
-    return pages.unwrap_pages(frame(spark, schemas.API_PAGES, [(at(), index, text) for index, text in enumerate(texts)]))
+    rows = [(at(), index, text) for index, text in enumerate(texts)]
+    return pages.unwrap_pages(frame(spark, schemas.API_PAGES, rows))
 
 
 def test_pages_of_every_shape(spark):
-    unreadable = [None, "", '"x"', "null", "12", "<html>", '[{"id":8},{"id"', '[{"id":8}] x', '[{"id":NaN}]', "[{'id':8}]"]
+    unreadable = [None, "", '"x"', "null", "12", "<html>"]
+    unreadable += ['[{"id":8},{"id"', '[{"id":8}] x', '[{"id":NaN}]', "[{'id':8}]"]
     records = records_of(
         spark,
         [7, {"id": 1}, '{"id": 9}', None, [{"id": 9}], {}],
@@ -34,7 +37,7 @@ def test_pages_of_every_shape(spark):
         {"data": []},
         *unreadable,
     )
-    assert rows_of(records.selectExpr("*", "size(record) AS fields"), "page_offset", "pos", pages.field_text("id"), "fields") == [
+    assert rows_of(records, "page_offset", "pos", pages.field_text("id"), F.size("record")) == [
         (0, 1, "1", 1),
         (0, 5, None, 0),
         (1, 0, "02", 3),
@@ -43,7 +46,8 @@ def test_pages_of_every_shape(spark):
 
 
 def test_field_types(spark):
-    records = records_of(spark, [{"a": value} for value in (None, True, 1, 1.5, 1e300, "1", "[]", [], {"b": [1]})], {"A": 1})
+    values = (None, True, 1, 1.5, 1e300, "1", "[]", [], {"b": [1]})
+    records = records_of(spark, [{"a": value} for value in values], {"A": 1})
     counts = {(name, kind): count for name, kind, count, *_ in pages.field_types(records).collect()}
     expected = {"null": 1, "boolean": 1, "number": 3, "string": 2, "array": 1, "object": 1}
     assert counts == {("A", "number"): 1} | {("a", kind): count for kind, count in expected.items()}

@@ -67,7 +67,8 @@ def test_kinds_of_small_talk(spark):
 
 def test_volume_must_be_a_whole_word_anywhere_in_the_text(spark):
     cases = {"(Volume)": True, "x " * 50_000 + "volumen": True, "volumes": False, "ñvolumen": False, "volume_24": False}
-    assert rows_of(questions.topics(log_of(spark, cases)), "question_id", "about_volume") == list(enumerate(cases.values()))
+    flags = questions.topics(log_of(spark, cases))
+    assert rows_of(flags, "question_id", "about_volume") == list(enumerate(cases.values()))
 
 
 def test_frequent_wordings(spark):
@@ -100,7 +101,7 @@ def test_news_comes_from_the_newest_readable_feed(spark, tables):
 
 
 SCRIPT = {
-    "how many facts?": "Here you are:\n```sql\nSELECT count(*) AS facts FROM fact_market_snapshot WHERE snapshot_ts < :now;\n```",
+    "how many facts?": "```sql\nSELECT count(*) AS facts FROM fact_market_snapshot WHERE snapshot_ts < :now;\n```",
     "volumen 24h, harmful": "DROP VIEW dim_market",
     "volumen 24h, wrong": "SELECT nothing FROM dim_market",
     "volumen 24h, failing": "SELECT raise_error(title) FROM dim_market",

@@ -24,7 +24,7 @@ def test_change_is_the_range_and_latest_the_greatest(spark):
     series |= {"never": [(30, None)], "orphan": [(25, 0), (26, 999)]}
     tables = star(
         spark,
-        dim_market=[{"market_id": "9", "title": "  ", "question": "Q"}, {"market_id": "10", "question": "Q"}, *markets("once", "never")],
+        dim_market=[("9", "  ", "Q"), ("10", None, "Q"), *markets("once", "never")],
         fact_market_snapshot=[fact(hour, name, liquidity=value) for name in series for hour, value in series[name]],
     )
     top = rankings.top_markets(tables.fact_market_snapshot, tables.dim_market, rankings.TOP_LIQUIDITY_24H, NOW)
@@ -33,7 +33,8 @@ def test_change_is_the_range_and_latest_the_greatest(spark):
 
 def test_floating_point_facts_skip_nan_and_the_clock_is_the_default(spark):
     now = datetime.now(UTC)
-    rows = [(now - timedelta(hours=age), "a", volume) for age, volume in [(25, 0.0), (3, 1.0), (2, float("nan")), (1, 4.0)]]
+    by_age = {25: 0.0, 3: 1.0, 2: float("nan"), 1: 4.0}
+    rows = [(now - timedelta(hours=age), "a", volume) for age, volume in by_age.items()]
     facts = frame(spark, "snapshot_ts timestamp, market_id string, volume double", rows)
     top = rankings.top_markets(facts, frame(spark, schemas.DIM_MARKET, markets("a")), rankings.TOP_VOLUME_24H)
     assert in_order(top) == [(1, "a", "a", 3.0, 4.0)]
@@ -58,8 +59,10 @@ def test_outcomes_without_a_probability_rank_last(spark):
 
 
 def test_report_lines_state_zero_and_hide_rows_beyond_fifteen(spark):
-    active = [{"market_id": f"m{n:02d}", "title": " ", "active": True, "updated_at": at(n) if n else None} for n in range(23)]
-    tables = star(spark, dim_market=[{"market_id": "flat", "title": ""}, *active], fact_market_snapshot=[fact(30, "flat", "12345678.5")])
+    active = [
+        {"market_id": f"m{n:02d}", "title": " ", "active": True, "updated_at": at(n) if n else None} for n in range(23)
+    ]
+    tables = star(spark, dim_market=[("flat", ""), *active], fact_market_snapshot=[fact(30, "flat", "12345678.5")])
     report = rankings.ranked_report(rankings.all_rankings(tables, NOW))
     rows = {(name, rank): rest for name, rank, *rest in rows_of(report, "report", "rank", "total", "line")}
     assert len(rows) == 3 + 15
@@ -71,14 +74,19 @@ def test_the_report_holds_the_seven_rankings(spark, data_dir, duck):
     assert_matches_sql(
         queries.ranked_report(spark, data_dir).drop("line"),
         duck,
-        f"""SELECT * REPLACE (coalesce(nullif(title, ''), market_id) AS title), count(*) OVER (PARTITION BY report) AS total
+        f"""SELECT * REPLACE (coalesce(nullif(title, ''), market_id) AS title),
+                   count(*) OVER (PARTITION BY report) AS total
             FROM ({ALL_RANKINGS}) QUALIFY rank <= 15""",
     )
 
 
 def test_backlog_replaces_stored_facts_and_ignores_replaced_records(spark):
-    tables = star(spark, dim_market=[{"market_id": "a", "title": "old"}], fact_market_snapshot=[fact(1, "a", 1), fact(2, "a", 10)])
-    rows = [lake_row(at(1), id="a"), lake_row(at(3), 0, id="a", volume="999"), lake_row(at(3), 1, id="a", volume="15", title="new")]
+    tables = star(spark, dim_market=[("a", "old")], fact_market_snapshot=[fact(1, "a", 1), fact(2, "a", 10)])
+    rows = [
+        lake_row(at(1), id="a"),
+        lake_row(at(3), 0, id="a", volume="999"),
+        lake_row(at(3), 1, id="a", volume="15", title="new"),
+    ]
     raw = frame(spark, schemas.RAW_MARKETS, rows)
     top = rank_with_backlog(tables.fact_market_snapshot, tables.dim_market, raw, rankings.TOP_VOLUME_7D, NOW)
     assert in_order(top) == [(1, "a", "new", 5, 15)]

@@ -65,7 +65,10 @@ def test_the_board_takes_each_value_from_its_own_last_hour(spark):
         spark,
         dim_market=[{"market_id": name} for name in ("a", "b", "later")],
         dim_outcome=outcomes("a", "Yes", "No"),
-        fact_market_snapshot=[fact(1, "a", 1, liquidity=9), fact(2, "a", 2), fact(3, "a", 3), fact(0, "b"), fact(3, "later")],
+        fact_market_snapshot=[
+            *(fact(1, "a", 1, liquidity=9), fact(2, "a", 2), fact(3, "a", 3)),
+            *(fact(0, "b"), fact(3, "later")),
+        ],
         fact_outcome_snapshot=[price(0, "a:1", 1), price(1, "a:0", 0.5), price(1, "a:1", 0.5), price(2, "a:1", None)],
     )
     assert rows_of(series.market_board(tables, at(2))) == [
@@ -111,7 +114,10 @@ def test_a_row_that_breaks_two_links_counts_under_both(spark):
 
 
 def test_outcome_facts_against_price_lists(facts, prices):
-    listed = facts(fact(0, "a", outcomes="[1,2,3,4]", outcome_prices='["0.50","x",0.1]'), fact(1, "a", outcomes="[1]", outcome_prices="null"))
+    listed = facts(
+        fact(0, "a", outcomes="[1,2,3,4]", outcome_prices='["0.50","x",0.1]'),
+        fact(1, "a", outcomes="[1]", outcome_prices="null"),
+    )
     problems = audits.audit_outcome_facts(listed, prices({0: (0.5, None, None), 1: (None,)}))
     assert rows_of(problems, "snapshot_ts", "outcome_id", "problem") == [
         (at(0), "a:2", "differs"),

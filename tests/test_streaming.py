@@ -80,7 +80,8 @@ def test_a_market_off_the_leaderboard_can_come_back(spark, deliver, output):
     def leaders():
         return rows_of(markets.leaderboard_table(spark, output).rows(), "window_start", "market_id", "volume_24h")
 
-    deliver(markets.keep_volume_leaderboard, schemas.RAW_MARKETS, *volumes(6, a=10, b=10), *volumes(7, a=15, b=14), size=1)
+    first = volumes(6, a=10, b=10) + volumes(7, a=15, b=14)
+    deliver(markets.keep_volume_leaderboard, schemas.RAW_MARKETS, *first, size=1)
     assert leaders() == [(at(start), "a", 5) for start in (-12, -6, 0, 6)]
     deliver(markets.keep_volume_leaderboard, schemas.RAW_MARKETS, *volumes(5, b=8), size=1)
     assert leaders() == [(at(-18), "b", 0), *((at(start), "b", 6) for start in (-12, -6, 0)), (at(6), "a", 5)]

@@ -11,7 +11,8 @@ from tests.support import frame, outcomes, price, rows_of
 
 
 def dimension(spark, pairs):
-    return frame(spark, schemas.DIM_OUTCOME, [row for n, labels in enumerate(pairs) for row in outcomes(f"m{n}", *labels)])
+    rows = [row for n, labels in enumerate(pairs) for row in outcomes(f"m{n}", *labels)]
+    return frame(spark, schemas.DIM_OUTCOME, rows)
 
 
 def test_what_counts_as_a_match(spark):
@@ -24,7 +25,8 @@ def test_circuits_of_a_long_chain_a_hub_and_a_pair(spark, monkeypatch, broadcast
     monkeypatch.setattr(graphs, "BROADCAST_BYTES", broadcast_bytes)
     chain = [(f"c{n + 1:03d}", f"c{n:03d}") for n in range(200)]
     hub = [("hub", f"h{n:03d}") for n in range(100)]
-    found = {team: rest for team, *rest in rows_of(teams.team_circuits(dimension(spark, [*chain, *hub, ("Ñ", "z"), ("z", "Ñ")])))}
+    circuits = teams.team_circuits(dimension(spark, [*chain, *hub, ("Ñ", "z"), ("z", "Ñ")]))
+    found = {team: rest for team, *rest in rows_of(circuits)}
     assert len(found) == 304
     assert {(team[0], circuit, size) for team, (circuit, size, _) in found.items()} == {
         ("c", "c000", 201),

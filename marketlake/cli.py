@@ -1,6 +1,7 @@
 """The command line. Run it as ``python -m marketlake``, or hand ``marketlake/__main__.py`` to spark-submit."""
 
 import argparse
+import inspect
 import logging
 import os
 from argparse import Namespace
@@ -15,12 +16,13 @@ from marketlake.jobs.compact import compact
 from marketlake.jobs.extract import extract
 from marketlake.jobs.hourly import run_hourly
 from marketlake.jobs.load import Loader, LoadReport
-from marketlake.operators import rankings
+from marketlake.operators import audits, rankings
 from marketlake.operators.adhoc import run_query
 from marketlake.operators.assistant import ChatEndpoint, answer_with_model
 from marketlake.operators.ingest import DEFAULT_KEYWORDS
 from marketlake.plans.catalogue import ready_made_queries
-from marketlake.session import build_session
+from marketlake.session import build_session, checkpoint
+from marketlake.sources.feed_downloads import download_feeds
 from marketlake.sources.jdbc import Database
 from marketlake.sources.lake import Lake
 from marketlake.sources.paging import HttpFetcher, Paging, read_pages
@@ -126,6 +128,26 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(run_query(Warehouse(spark, args.warehouse).read(), args.text), args)
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Check the keys of the warehouse, and exit with an error if one is broken."""
+    star = Warehouse(spark, args.warehouse).read()
+    findings = [
+        checkpoint(audits.audit_keys({"stored": star}).where("null_key_rows + duplicate_keys > 0")),
+        checkpoint(audits.audit_foreign_keys(star)),
+    ]
+    broken = [rows for rows in findings if not rows.isEmpty()]
+    for rows in broken:
+        rows.show(truncate=False)
+    if broken:
+        raise SystemExit("the warehouse has broken keys")
+    print("all keys are sound")
+
+
+def _fetch_news(spark: SparkSession, args: Namespace) -> None:
+    """Download RSS feeds and append them to a table of fetches."""
+    download_feeds(spark.createDataFrame(args.outlet, "source string, url string")).write.parquet(args.feeds, "append")
+
+
 def _answer(spark: SparkSession, args: Namespace) -> None:
     """Answer a log of chat questions in words."""
     log = spark.read.schema(schemas.QUESTION_LOG).parquet(args.questions)
@@ -155,7 +177,12 @@ def _follow_markers(spark: SparkSession, args: Namespace) -> None:
 def _keep(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from arriving files."""
     schema, job = LIVE_TABLES[args.table]
-    job(arrivals(spark, args.input, schema), args.checkpoint, args.location, every=args.every).awaitTermination()
+    options = {"every": args.every}
+    if args.max_delay:
+        if "max_delay" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.table} keeps one row per key for good and takes no --max-delay")
+        options["max_delay"] = args.max_delay
+    job(arrivals(spark, args.input, schema), args.checkpoint, args.location, **options).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -197,6 +224,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("report", _report, "warehouse", "now")
     command("sql", _sql, "warehouse", "output").add_argument("text", help="a Spark SQL query")
 
+    command("audit", _audit, "warehouse")
+
+    sub = command("fetch-news", _fetch_news)
+    sub.add_argument("--feeds", required=True, help="Parquet location of the fetched feeds")
+    sub.add_argument("--outlet", nargs=2, action="append", required=True, metavar=("SOURCE", "URL"))
+
     sub = command("answer", _answer, "warehouse", "now", "output")
     sub.add_argument("--questions", required=True, help="Parquet location of the question log")
     sub.add_argument("--feeds", nargs="*", default=[], help="Parquet locations of fetched news feeds")
@@ -211,6 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("keep", _keep, "input", "checkpoint", "every")
     sub.add_argument("table", choices=LIVE_TABLES)
     sub.add_argument("location", help="where the table is kept")
+    sub.add_argument("--max-delay", help="forget state older than this, such as '7 days' (default: keep it all)")
     return parser
 
 

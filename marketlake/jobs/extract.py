@@ -60,8 +60,12 @@ def extract(
 
     runs = stamped_runs(pages)
     hours = hours_of(runs)
-    records = ingest.with_position(wanted_records(spread(pages), keywords))
-    written = append_records(lake, records.join(lake.read(hours), list(RECORD_ORDER), "left_anti"))
+    records = wanted_records(spread(pages), keywords)
+    # Only a run that was seen before can repeat a record. New runs are spared the shuffle of this comparison.
+    held = lake.read(hours).join(runs, "_extracted_at_epoch_ms", "left_semi").select(*RECORD_ORDER)
+    if not held.isEmpty():
+        records = ingest.with_position(records).join(held, list(RECORD_ORDER), "left_anti")
+    written = append_records(lake, records)
     write_markers(runs, lake.read(hours), markers_location or lake.markers_location)
 
     log.info("extracted %d rows into %d lake hours", written, len(hours))

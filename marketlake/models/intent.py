@@ -36,7 +36,7 @@ def learn_intent(log: DataFrame, cutoff: datetime) -> DataFrame:
     The model is naive Bayes. Training and prediction both run on distinct wordings, so a question that
     everybody asks is one weighted row. Without any training question the prediction and its ``confidence`` are null.
     """
-    wording = squeeze(F.lower(F.coalesce("question", F.lit("")))).alias("wording")
+    wording = squeeze(F.lower(F.upper(F.coalesce("question", F.lit(""))))).alias("wording")
     is_later = (F.col("asked_at") >= instant(cutoff)).alias("is_later")
     usable = log.select("question_id", "intent_label", is_later, wording).where("is_later OR intent_label IS NOT NULL")
     questions = checkpoint(usable.distinct())

@@ -6,6 +6,11 @@ from marketlake.plans.shared_sql import FACTS, double, squeeze, statement, utc
 
 _START, _END = r"(^|[^\pL\pN_])", r"($|[^\pL\pN_])"
 
+# The cues that ask for market figures.
+_ANALYTICS = (
+    f"volume|probabilidad|prob{_END}|liquidez|liquidity|más activo|mas activo|activos actualmente|mercados con mayor"
+)
+
 
 def _has(pattern: str) -> str:
     return f"regexp_matches(text, '{pattern}')"
@@ -15,8 +20,7 @@ ROUTED = f"""routed AS (
     SELECT *, {_has("24|últim|ultim")} AS about_day, {_has("semana|7")} AS about_week,
            {_has("liquidez|liquidity")} AND {_has("cambio|change")} AS about_liquidity,
            {_has("noticia|news|hltv")} AS wants_news,
-           wants_news AND NOT {_has(f"volume|probabilidad|prob{_END}|liquidez|liquidity")}
-               AND NOT {_has("m[áa]s activo|activos actualmente|mercados con mayor")} AS news_only,
+           wants_news AND NOT {_has(_ANALYTICS)} AS news_only,
            {squeeze("regexp_replace(text, '[¡!¿?.…,:;''-]', ' ', 'g')")} AS words,
            CASE WHEN words SIMILAR TO '(muchas )?gracias|thanks|thank you' THEN 'thanks'
                 WHEN words SIMILAR TO 'adi[óo]s|chao|bye|hasta luego|nos vemos' THEN 'farewell'

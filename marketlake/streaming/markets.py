@@ -18,7 +18,7 @@ from marketlake.schemas import FLAG, INSTANT, INT, MEASURE, MEASURE_CHANGE, TEXT
 from marketlake.sources.files import Location
 from marketlake.sources.keyed_table import KeyedTable
 from marketlake.sources.lake import RECORD_ORDER
-from marketlake.streaming.runner import on_staged_updates, on_updates, start
+from marketlake.streaming.runner import forgetting, on_staged_updates, on_updates, start
 
 MARKET_STATE = struct(
     market_id=TEXT, first_seen=INSTANT, last_seen=INSTANT, title=TEXT, active=FLAG, volume=MEASURE, liquidity=MEASURE
@@ -33,6 +33,9 @@ ALERTS = struct(
     change=MEASURE_CHANGE,
 )
 
+# Ten percentage points.
+JUMP = Decimal("0.10")
+
 
 def market_state_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(Location(spark, str(location)), MARKET_STATE, ["market_id"], "first_month", pinned=True)
@@ -71,10 +74,8 @@ def sliding_volume(raw: DataFrame, max_delay: str | None = None) -> DataFrame:
         F.timestamp_millis("_extracted_at_epoch_ms").alias("seen_at"),
         once(records.measure("volume")).alias("volume"),
     )
-    if max_delay:
-        volumes = volumes.withWatermark("seen_at", max_delay)
     return (
-        valid_measure(volumes, "volume")
+        forgetting(valid_measure(volumes, "volume"), "seen_at", max_delay)
         .groupBy(F.window("seen_at", "24 hours", "6 hours"), "market_id")
         .agg(value_range("volume").alias("volume_24h"), F.max("volume").alias("volume_latest"))
         .select(F.col("window.start").alias("window_start"), "market_id", "volume_24h", "volume_latest")
@@ -89,10 +90,7 @@ def keep_volume_leaderboard(
     max_delay: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the top ``size`` markets of every window of :func:`sliding_volume` in the table at ``location``.
-
-    Every record counts however late it is, unless ``max_delay`` lets Spark forget the windows older than that.
-    """
+    """Keep the top ``size`` markets of every window of :func:`sliding_volume` in the table at ``location``."""
     table = leaderboard_table(raw.sparkSession, location)
 
     def rerank(changed: DataFrame) -> None:
@@ -105,13 +103,14 @@ def keep_volume_leaderboard(
     return start(on_staged_updates(sliding_volume(raw, max_delay), rerank), checkpoint_location, every)
 
 
-def probability_jumps(outcome_facts: DataFrame, threshold: Decimal = Decimal("0.10")) -> DataFrame:
+def probability_jumps(outcome_facts: DataFrame, threshold: Decimal = JUMP, max_delay: str | None = None) -> DataFrame:
     """The facts whose probability is at least ``threshold`` away from that of exactly one hour earlier."""
     priced = valid_measure(outcome_facts, "probability").select("market_id", "outcome_id", "snapshot_ts", "probability")
     earlier = priced.withColumn("snapshot_ts", add_hours(F.col("snapshot_ts"), 1))
     return (
-        earlier.withColumnRenamed("probability", "previous_probability")
-        .join(priced, ["market_id", "outcome_id", "snapshot_ts"])
+        forgetting(earlier, "snapshot_ts", max_delay)
+        .withColumnRenamed("probability", "previous_probability")
+        .join(forgetting(priced, "snapshot_ts", max_delay), ["market_id", "outcome_id", "snapshot_ts"])
         .withColumn("change", F.col("probability") - F.col("previous_probability"))
         .where(F.abs("change") >= threshold)
     )
@@ -121,11 +120,13 @@ def raise_probability_alerts(
     outcome_facts: DataFrame,
     checkpoint_location: str,
     location: str,
-    threshold: Decimal = Decimal("0.10"),
+    threshold: Decimal = JUMP,
+    max_delay: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each of :func:`probability_jumps` exactly once to ``location``, as soon as both facts are in."""
-    alerts = probability_jumps(outcome_facts, threshold).dropDuplicates(["market_id", "outcome_id", "snapshot_ts"])
+    jumps = probability_jumps(outcome_facts, threshold, max_delay)
+    alerts = jumps.dropDuplicates(["market_id", "outcome_id", "snapshot_ts"])
     return start(alerts.writeStream.format("parquet").option("path", str(location)), checkpoint_location, every)
 
 

@@ -9,7 +9,7 @@ from marketlake.operators.questions import UNMATCHED, with_route
 from marketlake.schemas import DATE, INSTANT, LONG, TEXT, struct
 from marketlake.sources.files import Location
 from marketlake.sources.keyed_table import KeyedTable
-from marketlake.streaming.runner import on_staged_updates, on_updates, start
+from marketlake.streaming.runner import forgetting, on_staged_updates, on_updates, start
 
 ROUTE_COUNTS = struct(asked_date=DATE, route=TEXT, questions=LONG, with_news=LONG)
 SLOTS = struct(
@@ -20,26 +20,28 @@ CONVERSATIONS = struct(session_id=LONG, started_at=INSTANT, ended_at=INSTANT, qu
 SILENCE_MINUTES = 30
 
 
-def _each_once(log: DataFrame, *columns: str) -> DataFrame:
-    return with_route(log).select("question_id", "asked_at", "route", *columns).dropDuplicates(["question_id"])
+def each_once(log: DataFrame, max_delay: str | None = None) -> DataFrame:
+    """The routed questions of ``log`` without their text, and without the copies of repeated deliveries."""
+    routed = with_route(log).select("question_id", "session_id", "asked_at", "route", "wants_news")
+    return forgetting(routed, "asked_at", max_delay).dropDuplicates(["question_id", "asked_at"])
 
 
 def route_counts_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(Location(spark, str(location)), ROUTE_COUNTS, ["asked_date", "route"], "asked_month")
 
 
-def route_counts(log: DataFrame) -> DataFrame:
-    """The questions per UTC date and route, and how many of them want news."""
-    by_day = _each_once(log, "wants_news").groupBy(utc_date("asked_at").alias("asked_date"), "route")
+def route_counts(routed: DataFrame) -> DataFrame:
+    """The questions of :func:`each_once` per UTC date and route, and how many of them want news."""
+    by_day = routed.groupBy(utc_date("asked_at").alias("asked_date"), "route")
     return by_day.agg(F.count("*").alias("questions"), F.count_if("wants_news").alias("with_news"))
 
 
 def keep_route_counts(
-    log: DataFrame, checkpoint_location: str, location: str, every: str | None = None
+    log: DataFrame, checkpoint_location: str, location: str, max_delay: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`route_counts` of the stream ``log`` current in the table at ``location``."""
     table = route_counts_table(log.sparkSession, location)
-    counts = route_counts(log).withColumn(table.partition, F.trunc("asked_date", "month"))
+    counts = route_counts(each_once(log, max_delay)).withColumn(table.partition, F.trunc("asked_date", "month"))
     return start(on_updates(counts, table.upsert), checkpoint_location, every)
 
 
@@ -49,20 +51,21 @@ def conversations_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(folder, CONVERSATIONS, ["session_id"], "first_month", pinned=True, grouped=True)
 
 
-def question_slots(log: DataFrame, silence_minutes: int = SILENCE_MINUTES) -> DataFrame:
+def question_slots(routed: DataFrame, silence_minutes: int = SILENCE_MINUTES) -> DataFrame:
     """Each session's questions, summed up in slots as long as the silence that ends a conversation.
 
     No conversation can end inside such a slot, and even the busiest session has only a few dozen a day.
     """
     return (
-        _each_once(log.where(F.col("session_id").isNotNull()), "session_id")
-        .groupBy("session_id", F.window("asked_at", f"{silence_minutes} minutes")["start"].alias("slot_start"))
+        routed.groupBy("session_id", F.window("asked_at", f"{silence_minutes} minutes"))
         .agg(
             F.min("asked_at").alias("started_at"),
             F.max("asked_at").alias("ended_at"),
             F.count("*").alias("questions"),
             F.count_if(F.col("route") == UNMATCHED).alias("unmatched"),
         )
+        .withColumn("slot_start", F.col("window.start"))
+        .drop("window")
     )
 
 
@@ -89,6 +92,7 @@ def keep_conversations(
     checkpoint_location: str,
     location: str,
     silence_minutes: int = SILENCE_MINUTES,
+    max_delay: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the conversations of the stream ``log`` current under ``location``.
@@ -106,5 +110,6 @@ def keep_conversations(
         first_month = utc_month(F.min("started_at").over(Window.partitionBy("session_id")))
         table.upsert(touched.withColumn(table.partition, first_month))
 
-    updates = question_slots(log, silence_minutes).withColumn(slots.partition, utc_month("slot_start"))
+    routed = each_once(log.dropna(subset="session_id"), max_delay)
+    updates = question_slots(routed, silence_minutes).withColumn(slots.partition, utc_month("slot_start"))
     return start(on_staged_updates(updates, rebuild), checkpoint_location, every)

@@ -26,6 +26,15 @@ def start(writer: DataStreamWriter, checkpoint_location: str, every: str | None
     return writer.option("checkpointLocation", str(checkpoint_location)).trigger(**trigger).start()
 
 
+def forgetting(stream: DataFrame, time: str, max_delay: str | None) -> DataFrame:
+    """``stream`` with a watermark if a ``max_delay`` such as ``"7 days"`` is given.
+
+    Without one, every row counts however late it comes, and the state is kept for good. With one, Spark
+    forgets older state and may ignore rows that are later than that.
+    """
+    return stream.withWatermark(time, max_delay) if max_delay else stream
+
+
 def on_updates(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
     """A writer that hands ``apply`` the rows that each batch changed.
 

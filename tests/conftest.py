@@ -15,9 +15,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "marketlake-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "3",
             # Far from UTC, off the whole hour, and with daylight saving: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",

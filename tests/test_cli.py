@@ -6,7 +6,7 @@ import pytest
 
 from marketlake import schemas, session
 from marketlake.cli import main
-from tests.support import api_record, at, frame
+from tests.support import api_record, at, frame, rss
 
 
 def test_from_pages_to_report(spark, tmp_path, capsys):
@@ -17,12 +17,28 @@ def test_from_pages_to_report(spark, tmp_path, capsys):
     main(["run", "--pages", pages, "--lake", lake, "--warehouse", warehouse])
     main(["report", "--warehouse", warehouse, "--now", "2026-03-01T03:00"])
     main(["sql", "--warehouse", warehouse, "SELECT upper(title) FROM dim_market"])
+    main(["audit", "--warehouse", warehouse])
     printed = capsys.readouterr().out
+    assert "all keys are sound" in printed
     assert "2026-03-01 02:00 loaded from 1 raw rows" in printed
     assert "top_volume_24h\n1. Alpha vs Beta | change 10 | latest 20" in printed
     assert "ALPHA VS BETA" in printed
 
 
+def test_from_feeds_to_an_answer(spark, tmp_path, capsys):
+    feeds, log, warehouse = (str(tmp_path / name) for name in ("feeds", "log", "warehouse"))
+    # The headline and the chat message are made up for the test.
+    (tmp_path / "up.xml").write_text(rss("Águilas rest"), encoding="utf-8")
+    frame(spark, schemas.QUESTION_LOG, [(1, 1, at(), "any news?")]).write.parquet(log)
+
+    outlets = [part for name in ("up", "down") for part in ("--outlet", name, (tmp_path / f"{name}.xml").as_uri())]
+    main(["fetch-news", "--feeds", feeds, *outlets])
+    main(["init", "--warehouse", warehouse])
+    main(["answer", "--warehouse", warehouse, "--questions", log, "--feeds", feeds])
+    assert "Águilas rest" in capsys.readouterr().out
+    assert spark.read.parquet(feeds).where("xml IS NULL").first().source == "down"
+
+
 def test_a_ready_made_query_writes_its_result(spark, data_dir, tmp_path):
     main(["query", "top_volume_7d", data_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 5

@@ -28,7 +28,9 @@ def deliver(spark, tmp_path, output):
 
     def run(job, schema, *rows, **options):
         frame(spark, schema, rows).write.parquet(str(tmp_path / "inbox"), mode="append")
-        job(arrivals(spark, tmp_path / "inbox", schema), tmp_path / "checkpoint", output, **options).awaitTermination()
+        query = job(arrivals(spark, tmp_path / "inbox", schema), tmp_path / "checkpoint", output, **options)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -44,8 +46,8 @@ def failing_afterwards(function):
 
 
 def test_pages_reach_the_warehouse_once_despite_replays(spark, deliver, output, tmp_path, monkeypatch):
-    def page(hour, offset, *ids):
-        return (at(hour), offset, json.dumps([api_record(market_id, volume=offset) for market_id in ids]))
+    def page(hour, offset, *ids, **fields):
+        return (at(hour), offset, json.dumps([api_record(market_id, volume=offset, **fields) for market_id in ids]))
 
     def load():
         markers = arrivals(spark, lake.markers_location, schemas.LAKE_MARKERS)
@@ -58,8 +60,8 @@ def test_pages_reach_the_warehouse_once_despite_replays(spark, deliver, output,
         deliver(ingestion.ingest_pages, schemas.API_PAGES, page(5, 2, "a"))
     assert load() == [(at(5), "a", 2)]
 
-    deliver(ingestion.ingest_pages, schemas.API_PAGES, page(5, 0, "a", "b"), page(1, 0))
-    assert rows_of(lake.read(), "_seq", "id") == [(0, "a"), (1, "b"), (2, "a")]
+    deliver(ingestion.ingest_pages, schemas.API_PAGES, page(5, 0, "a", "b", added="x"), page(1, 0))
+    assert rows_of(lake.read(), "_seq", "id", "added") == [(0, "a", "x"), (1, "b", "x"), (2, "a", None)]
     assert rows_of(final_markers(read_markers(spark, lake.markers_location)), "_hour", "row_count") == [(1, 0), (5, 3)]
     assert load() == [(at(5), "a", 2), (at(5), "b", 0)]
 
@@ -95,6 +97,16 @@ def test_alerts_wait_for_the_earlier_fact(spark, deliver, output):
     assert rows_of(markets.read_alerts(spark, output), "snapshot_ts", "change") == [(at(1), Decimal("-0.1"))]
 
 
+def test_a_maximum_delay_bounds_the_state(spark, deliver, output):
+    def state_rows(*hours):
+        rows = [price(hour, "a:0", hour % 2) for hour in hours]
+        query = deliver(markets.raise_probability_alerts, schemas.FACT_OUTCOME_SNAPSHOT, *rows, max_delay="3 hours")
+        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+    assert state_rows(*range(50)) == state_rows(*range(50, 100)) < 20
+    assert markets.read_alerts(spark, output).count() == 99
+
+
 def test_a_late_fetch_moves_a_story_back(spark, deliver, output):
     deliver(news.keep_stories, schemas.NEWS_FEEDS, (1, None, at(5), "x", rss(("edited", "u", ""), ("no link", "", ""))))
     late = [(2, None, at(-5), source, rss(("first", "u", ""))) for source in "xy"]

@@ -14,7 +14,7 @@ def compact(spark: SparkSession, lake_location: str, target_location: str) -> in
     last, so no loader takes an unfinished copy for complete.
     """
     source, target = Lake(spark, lake_location), Lake(spark, target_location)
-    if set(target.root.names()) - {"_meta", "_temporary"} or f"{target.root.uri}/".startswith(f"{source.root.uri}/"):
+    if set(target.root.names()) - {"_meta", "_temporary"} or target.root.is_within(source.root):
         raise ValueError(f"the compacted lake needs a new location outside its source, not {target_location}")
     written = target.write(source.read().distinct())
     if Location(spark, source.markers_location).exists():

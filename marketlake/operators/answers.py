@@ -38,7 +38,7 @@ def route_answers(ranked: DataFrame, feeds: DataFrame) -> DataFrame:
     ``markets`` holds the route's rows of ``ranked``, a result of :func:`rankings.all_rankings`, in order.
     ``news`` is picked from the newest readable feed by the teams in their titles.
     """
-    routes = ranked.sparkSession.range(1).select(F.explode(F.lit(list(questions.ROUTES))).alias("route"))
+    routes = ranked.sparkSession.tvf.explode(F.lit(list(questions.ROUTES))).toDF("route")
     rows = F.array_sort(F.collect_list(F.struct(*ranked.drop("report").columns)))
     markets = ranked.groupBy(F.col("report").alias("route")).agg(rows.alias("markets"))
     return (

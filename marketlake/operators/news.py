@@ -48,17 +48,29 @@ def match_news(feeds: DataFrame, lists: DataFrame, size: int = ITEMS_PICKED) ->
     )
 
 
+def _appearances(feeds: DataFrame) -> DataFrame:
+    """The items that have a url. ``first_in_feed`` is false where a feed lists the same url again.
+
+    That is settled within the feed's row, so counting a story's feeds needs no shuffle of its own.
+    """
+    fields = ("url", "pos", "title", "published")
+    by_url = F.transform(items_of(F.col("xml")), lambda item: F.struct(*(item[name].alias(name) for name in fields)))
+
+    def flag(item: Column, index: Column) -> Column:
+        return item.withField("first_in_feed", ~item["url"].eqNullSafe(F.get("items", index - 1)["url"]))
+
+    return (
+        feeds.withColumn("items", F.sort_array(by_url))
+        .select("feed_id", "fetched_at", "source", F.inline(F.transform("items", flag)))
+        .where(F.col("url") != "")
+    )
+
+
 def news_archive(feeds: DataFrame) -> DataFrame:
     """One row per story, known by its url: how it first appeared, its last headline and its fetches."""
-    appearance = F.struct("fetched_at", "feed_id", "pos", "title", "source", "published")
-    # A feed that lists a story twice counts once. That is known within its row, without a distinct shuffle.
-    first_in_feed = F.array_position("urls", F.col("url")) == F.col("pos") + 1
     stories = (
-        feeds.withColumn("items", items_of(F.col("xml")))
-        .select("feed_id", "fetched_at", "source", F.col("items.url").alias("urls"), "items")
-        .select("feed_id", "fetched_at", "source", "urls", F.inline_outer("items"))
-        .where(F.col("url") != "")
-        .select("url", appearance.alias("appearance"), first_in_feed.alias("first_in_feed"))
+        _appearances(feeds)
+        .withColumn("appearance", F.struct("fetched_at", "feed_id", "pos", "title", "source", "published"))
         .groupBy("url")
         .agg(
             F.min("appearance").alias("first"),

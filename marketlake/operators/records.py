@@ -98,12 +98,12 @@ def pair_outcomes(rows: DataFrame, labels: Column, prices: Column, kept: list[Co
     Returns the columns ``kept`` with ``outcome_index`` and the JSON texts ``label`` and ``price``. A row gives
     nothing unless both lists are valid. A missing price is JSON null, and extra prices are ignored.
     """
-    parsed = rows.select(*kept, labels.alias("_labels"), json_elements(prices).alias("_prices"))
-    usable_labels = F.when(F.isnotnull("_prices"), json_elements(F.col("_labels")))
-    return (
-        parsed.select("*", F.posexplode(usable_labels).alias("outcome_index", "label"))
-        .withColumn("price", F.coalesce(F.get("_prices", "outcome_index"), F.lit("null")))
-        .drop("_labels", "_prices")
+    parsed = rows.select(*kept, json_elements(labels).alias("label"), json_elements(prices).alias("price"))
+    names = parsed.columns[:-2]
+    # Zipping pads the shorter list, and gives null if either is null.
+    pairs = F.arrays_zip("label", F.slice("price", 1, F.array_size("label")).alias("price"))
+    return parsed.select(*names, F.posexplode(pairs).alias("outcome_index", "pair")).select(
+        *names, "outcome_index", "pair.label", F.coalesce("pair.price", F.lit("null")).alias("price")
     )
 
 

@@ -34,6 +34,10 @@ class Location:
         """The full spelling, equal for all paths that name the same place."""
         return self._files.makeQualified(self._path).toString()
 
+    def is_within(self, folder: Location) -> bool:
+        """Whether this is ``folder`` or lies anywhere below it."""
+        return f"{self.uri}/".startswith(f"{folder.uri}/")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -107,8 +107,8 @@ class Lake:
             raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
         if not set(PARTITION) <= set(batch.columns):
             raise ValueError(f"a batch needs the partition columns {' and '.join(PARTITION)}")
-        if mode == "overwrite" and self._is_read_by(batch):
-            raise ValueError("a lake cannot be overwritten with rows that are read from it")
+        if mode == "overwrite":
+            self._check_overwrite(batch)
         if batch.isEmpty():
             return 0
 
@@ -139,10 +139,14 @@ class Lake:
         rows.write.option("partitionOverwriteMode", "static").parquet(self.root.path, mode, list(PARTITION))
         return written.get["rows"]
 
-    def _is_read_by(self, batch: DataFrame) -> bool:
-        inside = self.root.uri + "/"
+    def _check_overwrite(self, batch: DataFrame) -> None:
+        # Spark clears the folder before it writes. All that a lake holds has a name with a leading underscore.
+        is_file = self.root.exists() and not self.root.is_folder()
+        if is_file or not all(name.startswith("_") for name in self.root.names()):
+            raise ValueError(f"{self.root.path} holds something other than a lake and is not overwritten")
         folders = {unquote(file).rpartition("/")[0] for file in batch.inputFiles()}
-        return any((Location(self.spark, folder).uri + "/").startswith(inside) for folder in folders)
+        if any(Location(self.spark, folder).is_within(self.root) for folder in folders):
+            raise ValueError("a lake cannot be overwritten with rows that are read from it")
 
     def _note(self, schema: StructType) -> None:
         if schema != self._noted_schema():

@@ -35,9 +35,16 @@ Fetcher = Callable[[Mapping[str, Any], Mapping[str, Any]], str | None]
 
 OPEN_MARKETS = {"active": "true", "closed": "false", "archived": "false"}
 
+# What a task reports: a page with its body, or the cursor at which a span ended.
+_STEP = struct(span=LONG, page_offset=LONG, body=TEXT, stride=LONG, server_size=LONG, turn=FLAG, error=TEXT)
+# A task hands its pages on whenever it holds this much text.
 _FLUSH_CHARS = 8_000_000
 
 
+class FetchError(OSError):
+    """A page that the scan needs could not be fetched in any attempt."""
+
+
 @dataclass(frozen=True)
 class Paging:
     """How to ask an endpoint for its pages.
@@ -115,45 +122,49 @@ def replay_pages(pages: DataFrame, paging: Paging | None = None) -> DataFrame:
 def _scan(runs: DataFrame, paging: Paging, distribute: Callable, connect: Callable) -> DataFrame:
     """Walk waves of spans until every run has ended.
 
-    ``distribute`` deals the spans out to tasks, and ``connect`` turns one span into a function that takes request
-    parameters and returns a body.
+    ``distribute`` deals the spans out to tasks, and ``connect`` turns one span into a function that takes
+    request parameters and returns a body.
     """
     cursors = runs.distinct().select(
         F.struct(*runs.columns).alias("run"),
         F.lit(0).cast(LONG).alias("page_offset"),
         F.lit(paging.limit).cast(LONG).alias("stride"),
         F.lit(None).cast(LONG).alias("server_size"),
+        F.lit(1).cast(LONG).alias("width"),
     )
-    step = struct(span=LONG, page_offset=LONG, body=TEXT, stride=LONG, server_size=LONG, turn=FLAG)
-    schema = StructType([cursors.schema["run"], *step])
+    schema = StructType([cursors.schema["run"], *_STEP])
     walk = partial(_walk_batches, connect, paging, to_arrow_schema(schema))
 
-    waves, width = [], 1
+    waves = []
     while True:
-        walked = checkpoint(distribute(_spans(cursors, width, paging)).mapInArrow(walk, schema))
-        # The turn is the first span after which the guess failed, the scan ended or the wave was over.
-        outcome = F.min(F.struct("span", "page_offset", "stride", "server_size")).alias("at")
-        turns = walked.where("turn").groupBy("run").agg(outcome)
+        walked = checkpoint(distribute(_spans(cursors, paging)).mapInArrow(walk, schema))
+        # A run's turn is its first span after which the guess failed, the scan ended or the wave was over.
+        cursor = F.struct("span", "page_offset", "stride", "server_size", "error")
+        turns = walked.where("turn").groupBy("run").agg(F.min(cursor).alias("at"))
         fetched = join_hot_keys(walked.dropna(subset="body"), turns, ["run"])
-        counted = fetched.where(F.col("span") <= F.col("at.span"))
-        waves.append(counted.select("run.*", "page_offset", "body"))
-        cursors = turns.select("run", "at.page_offset", "at.stride", "at.server_size").where(F.col("stride") > 0)
-        if cursors.isEmpty():
+        waves.append(fetched.where(F.col("span") <= F.col("at.span")).select("run.*", "page_offset", "body"))
+
+        unfinished = turns.select("run", "at.*").where("stride > 0 OR error IS NOT NULL")
+        open_runs, error = unfinished.agg(F.count("*"), F.min("error")).first()
+        if error:
+            raise FetchError(error)
+        if not open_runs:
             return reduce(DataFrame.unionByName, waves)
-        cursors, width = measured(cursors), min(paging.max_spans, width * 8)
+        # The further a run's guess has held, the further ahead its next wave reaches.
+        cursors = measured(unfinished.withColumn("width", F.least(8 * (F.col("span") + 1), F.lit(paging.max_spans))))
 
 
-def _spans(cursors: DataFrame, width: int, paging: Paging) -> DataFrame:
+def _spans(cursors: DataFrame, paging: Paging) -> DataFrame:
     """The next ``width`` spans of each run, if its pages go on having ``stride`` elements."""
-    length = F.col("stride") * paging.span_pages
+    length, last = F.col("stride") * paging.span_pages, F.col("width") - 1
     start = F.col("page_offset") + F.col("span") * length
-    return cursors.withColumn("span", F.explode(F.sequence(F.lit(0), F.lit(width - 1).cast(LONG)))).select(
+    return cursors.withColumn("span", F.explode(F.sequence(F.lit(0), last))).select(
         "run",
         "span",
         "server_size",
         start.alias("start"),
         (start + length).alias("stop"),
-        (F.col("span") == width - 1).alias("last_of_wave"),
+        (F.col("span") == last).alias("last_of_wave"),
     )
 
 
@@ -175,7 +186,12 @@ def _walk(span: dict, fetch: Callable, paging: Paging) -> Iterator[dict]:
     """The pages of one span, and then the cursor at which it ended; a ``stride`` of 0 ends the scan."""
     offset, server_size, stride = span["start"], span["server_size"], None
     while stride != 0 and offset < span["stop"]:
-        body = _request(fetch, {**paging.options, "limit": paging.limit, "offset": offset}, paging)
+        try:
+            body = _request(fetch, {**paging.options, "limit": paging.limit, "offset": offset}, paging)
+        except Exception as error:
+            # Reported and not raised, since this span may turn out to lie beyond the end of its run.
+            yield {"turn": True, "error": f"offset {offset} of {span['run']}: {error!r}"}
+            return
         size, is_bare = _count_elements(body)
         if size:
             yield {"page_offset": offset, "body": body}

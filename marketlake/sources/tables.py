@@ -5,6 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import schemas
+from marketlake.functions.columns import named
 from marketlake.sources.files import Location
 
 # Spark does not give a scan task less than this many bytes of a file.
@@ -37,4 +38,8 @@ def spread(scan: DataFrame) -> DataFrame:
     if not files or 2 * len(files) >= cores:
         return scan
     size = sum(Location(spark, unquote(file)).size() for file in files)
-    return scan if 2 * size >= cores * _SMALLEST_SPLIT else scan.repartition(cores)
+    if 2 * size >= cores * _SMALLEST_SPLIT:
+        return scan
+    # Hashing ids and times is cheaper than dealing the rows in turn, for which Spark would sort them first.
+    numbers = [named(field.name) for field in scan.schema if field.dataType in (schemas.LONG, schemas.INSTANT)]
+    return scan.repartition(cores, *numbers)

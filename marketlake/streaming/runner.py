@@ -19,11 +19,29 @@ def arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_bat
     return reader.parquet(str(folder))
 
 
+@contextmanager
+def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """In local mode, give a stream that starts in this block no more shuffle partitions than there are cores.
+
+    Every batch commits every partition of the state, and these are never merged adaptively. With Spark's
+    default of 200 that takes one machine ten times as long as the work itself.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    configured = spark.conf.get(setting)
+    if is_local(spark):
+        spark.conf.set(setting, min(int(configured), cores))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def start(writer: DataStreamWriter, checkpoint_location: str, every: str | None = None) -> StreamingQuery:
     """Start or resume a stream. It runs at intervals such as ``every="1 hour"``, or else until caught up."""
     require(checkpoint_location=checkpoint_location)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", str(checkpoint_location)).trigger(**trigger).start()
+    with _state_sized_to_machine(SparkSession.active()):
+        return writer.option("checkpointLocation", str(checkpoint_location)).trigger(**trigger).start()
 
 
 def forgetting(stream: DataFrame, time: str, max_delay: str | None) -> DataFrame:

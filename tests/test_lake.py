@@ -48,6 +48,8 @@ def test_overwrite_replaces_everything_unless_the_batch_is_empty(spark, tmp_path
         lake.write(lake.read(), "overwrite")
     with pytest.raises(ValueError, match="_dt"):
         lake.write(spark.range(1), "overwrite")
+    with pytest.raises(ValueError, match="other than a lake"):
+        Lake(spark, tmp_path).write(frame(spark, STAMPS, [lake_row(at(3))]), "overwrite")
     assert rows_of(lake.read(), "_hour") == [(2,), (2,)]
     assert "old" not in lake.read().columns
 

@@ -8,7 +8,6 @@ from collections import Counter
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -105,6 +104,14 @@ def test_spans_read_the_same_pages_as_one_request_after_another(spark):
     assert rows_of(reached, "extracted_at", "page_offset") == expected
 
 
+def test_a_long_run_takes_few_waves(spark, monkeypatch):
+    waves, save = [], paging.checkpoint
+    monkeypatch.setattr(paging, "checkpoint", lambda rows: waves.append(rows) or save(rows))
+    run = frame(spark, schemas.API_PAGES, [(at(), 2 * index, "[1, 2]") for index in range(20_000)])
+    assert replay_pages(run, Paging(limit=4, pause=0, max_spans=1_000)).count() == 20_000
+    assert len(waves) == 5
+
+
 class FlakyServer:
     """Serves ``total`` records at most 100 at a time, after failing each request ``failures`` times."""
 
@@ -135,11 +142,22 @@ def test_a_fetcher_gets_the_options_and_three_attempts(spark, tmp_path):
 
 def test_a_third_failure_fails_the_scan(spark, tmp_path):
     server = FlakyServer(tmp_path / "log", total=250, failures=3)
-    with pytest.raises(PythonException, match="try again"):
+    with pytest.raises(paging.FetchError, match="try again"):
         read_pages(frame(spark, "tag string", [("esports",)]), server, Paging(pause=0, retry_delay=0))
     assert len(server.requests()) == 3
 
 
+def test_failures_beyond_the_end_of_a_run_do_not_matter(spark):
+    def strict_server(run, parameters):
+        if parameters["offset"] > 7:
+            raise OSError("offset out of range")
+        return json.dumps([{}] * min(2, 7 - parameters["offset"]))
+
+    settings = Paging(pause=0, retry_delay=0, limit=2, span_pages=1)
+    fetched = read_pages(frame(spark, "tag string", [("a",)]), strict_server, settings)
+    assert rows_of(fetched, "page_offset") == [(0,), (2,), (4,), (6,)]
+
+
 def test_requests_are_paced(spark):
     def clock(run, parameters):
         return json.dumps([{"at": paging.time.monotonic()}] if parameters["offset"] < 3 else [])

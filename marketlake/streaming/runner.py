@@ -1,13 +1,14 @@
 """Starting streams, and playing a stored table to one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketlake.session import require, staging_folder
+from marketlake.session import is_local, require, staging_folder
 from marketlake.sources.files import Location
 
 

@@ -30,6 +30,10 @@ def _play(table: DataFrame, job: Callable, *by: str) -> str:
     return output
 
 
+def _lake_records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "raw_markets").select(*records.KEY_SPELLINGS, *fields, *RECORD_ORDER)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the pages as they arrive, and compare each run's lake rows with its final marker."""
     pages = read_for_parsing(spark, data_dir, "api_pages")
@@ -66,15 +70,14 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_market_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's current state after all lake records have streamed in."""
-    raw = read_for_parsing(spark, data_dir, "raw_markets")
+    raw = _lake_records(spark, data_dir, "title", "active", "volume", "liquidity")
     location = _play(raw, markets.keep_market_state, *RECORD_ORDER)
     return as_doubles(markets.market_state_table(spark, location).rows())
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most traded markets of each sliding 24-hour window, kept current as records arrive."""
-    raw = read_for_parsing(spark, data_dir, "raw_markets")
-    location = _play(raw, markets.keep_volume_leaderboard, *RECORD_ORDER)
+    location = _play(_lake_records(spark, data_dir, "volume"), markets.keep_volume_leaderboard, *RECORD_ORDER)
     return as_doubles(markets.leaderboard_table(spark, location).rows())
 
 

@@ -10,15 +10,14 @@ _RSS = f"channel array<struct<item: array<struct<title: {_ELEMENTS}, link: {_ELE
 # Item column: the RSS element that fills it.
 _ITEM_FIELDS = {"title": "title", "url": "link", "published": "pubDate"}
 
+# Spark stops parsing where the root element closes, and would accept anything after that. This pattern allows
+# only comments and processing instructions there.
 _ASIDE = r"(?><!--.*?-->|<\?.*?\?>)"
-_ROOT_NAME = rf"(?s)\A(?:[^<]++|{_ASIDE}|<!)*+<([^\s/>]+)"
-_AFTER_ROOT_NAME = rf"(?s)\A\s*>(?:\s++|{_ASIDE})*+\z"
-
-
-def _ends_with_its_root(xml: Column) -> Column:
-    # Spark stops parsing where the root element closes, and would accept anything after that.
-    closing = F.concat(F.lit("</"), F.regexp_extract(xml, _ROOT_NAME, 1))
-    return F.call_function("substring_index", xml, closing, F.lit(-1)).rlike(_AFTER_ROOT_NAME)
+_ENDS_WITH_ITS_ROOT = (
+    rf"(?s)\A(?:[^<]++|{_ASIDE}|<!)*+<(?<root>[^\s/>]++)"
+    rf"(?:[^<]++|{_ASIDE}|<!\[CDATA\[.*?\]\]>|<(?!/\k<root>\s*>))*+"
+    rf"</\k<root>\s*>(?:\s++|{_ASIDE})*+\z"
+)
 
 
 def _first_text(elements: Column) -> Column:
@@ -32,7 +31,7 @@ def items_of(xml: Column, limit: int | None = None) -> Column:
     Texts are decoded and stripped, and empty where the element is missing. A malformed document has no items.
     With ``limit``, only that many items are taken from the top of the feed, and at least one.
     """
-    channels = F.when(_ends_with_its_root(xml), F.from_xml(xml, _RSS)["channel"])
+    channels = F.when(xml.rlike(_ENDS_WITH_ITS_ROOT), F.from_xml(xml, _RSS)["channel"])
     items = F.coalesce(F.flatten(F.array_compact(channels["item"])), F.array())
     if limit is not None:
         items = F.slice(items, 1, max(1, limit))

@@ -2,6 +2,8 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
@@ -93,6 +95,21 @@ def rows_of(result, *columns):
     return sorted(in_order(result, *columns), key=_sort_key)
 
 
+@contextmanager
+def running(spark, data_dir, queries):
+    """Futures of the column types and rows of ``queries``. One small query leaves most cores idle, so four run."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return dict(result.dtypes), in_order(result)
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {query: pool.submit(run, query) for query in dict.fromkeys(queries)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def evaluate(spark, expression, values, kind="string"):
     """``expression(column)`` for each of ``values``."""
     column = frame(spark, f"value {kind}", [(value,) for value in values])

@@ -33,7 +33,10 @@ def test_odd_documents(spark):
         "<x><channel/><channel><item/></channel><item/><channel><item><title>b</title></item></channel></x>": ["", "b"],
         f"<?xml version='1.0'?><!-- <old> --><!DOCTYPE rss>{rss('a')}\n<!-- cached -->\n": ["a"],
         rss("a", "b")[:-3]: [],
+        rss("<![CDATA[</rss>]]>"): ["</rss>"],
+        rss(*["a"] * 20_000): ["a"] * 20_000,
         rss("a") + "junk": [],
+        rss("a") + rss("b"): [],
         rss("a &nbsp;"): [],
         "<html><body>Try later</body></html>": [],
         "": [],

@@ -1,13 +1,12 @@
 """Every query that has a SQL statement returns exactly that statement's rows."""
 
 import importlib
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from marketlake.plans import estimates
 from marketlake.plans.catalogue import ready_made_queries
-from tests.support import assert_same_rows, in_order, sql_rows
+from tests.support import assert_same_rows, running, sql_rows
 
 # These return JSON text, wording or estimates, and have tests of their own.
 WITHOUT_SQL = {"clean_json", "encode_nested", "json_document", "ranked_report", "model_sql_answers", "team_strength"}
@@ -22,21 +21,14 @@ def queries_with_sql():
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The columns and rows of the selected queries. One small query leaves most cores idle, so several run."""
-
-    def run(query):
-        result = query(spark, data_dir)
-        return result.columns, in_order(result)
-
     selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(run, query) for query in selected}
-    pool.shutdown(cancel_futures=True)
+    with running(spark, data_dir, selected) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
 def test_query_matches_its_sql(results, duck, query, statement):
     columns, rows = results[query].result()
     expected_columns, expected_rows = sql_rows(duck, statement)
-    assert columns == expected_columns
+    assert list(columns) == expected_columns
     assert_same_rows(rows, expected_rows)

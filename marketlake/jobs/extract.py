@@ -62,8 +62,8 @@ def extract(
     hours = hours_of(runs)
     records = wanted_records(spread(pages), keywords)
     # Only a run that was seen before can repeat a record. New runs are spared the shuffle of this comparison.
-    held = lake.read(hours).join(runs, "_extracted_at_epoch_ms", "left_semi").select(*RECORD_ORDER)
-    if not held.isEmpty():
+    held = lake.read(hours).select(*RECORD_ORDER)
+    if not held.drop("_seq").distinct().join(runs, "_extracted_at_epoch_ms").isEmpty():
         records = ingest.with_position(records).join(held, list(RECORD_ORDER), "left_anti")
     written = append_records(lake, records)
     write_markers(runs, lake.read(hours), markers_location or lake.markers_location)

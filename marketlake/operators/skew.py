@@ -1,7 +1,8 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Help for shuffles in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +15,17 @@ def join_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     out. Passing it through a generator hides its partitioning from the planner, and so gets it one.
     """
     return rows.join(table.select(F.inline(F.array(F.struct("*")))), list(keys), how)
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` without the exact copies that share an Arrow batch, found without a shuffle or any state.
+
+    A stream's ``dropDuplicates`` combines nothing before it shuffles, so all copies of a row go to one task.
+    This step before it lets only one in every few thousand through.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -107,9 +107,16 @@ def replay_pages(pages: DataFrame, paging: Paging | None = None) -> DataFrame:
         # A span is handed the pages of its own offsets only, never those of its whole run.
         first = spans.where(F.col("span") == 0).select("run", "start", "stop")
         index = F.floor((F.col("page_offset") - F.col("start")) / (F.col("stop") - F.col("start")))
-        by_span = join_hot_keys(recorded, first, ["run"]).select("run", index.alias("span"), "page_offset", "body")
-        served = F.map_from_entries(F.collect_list(F.struct("page_offset", "body"))).alias("served")
-        return spans.join(by_span.groupBy("run", "span").agg(served), ["run", "span"], "left")
+        by_span = (
+            join_hot_keys(recorded, first, ["run"])
+            .where(F.col("page_offset") >= F.col("start"))
+            .select("run", index.alias("span"), F.struct("page_offset", "body").alias("page"))
+            # The grouping would otherwise stay in the join's partitions, which hold whole runs.
+            .repartition("run", "span")
+            .groupBy("run", "span")
+            .agg(F.map_from_entries(F.collect_list("page")).alias("served"))
+        )
+        return spans.join(by_span, ["run", "span"], "left")
 
     def connect(span: dict) -> Callable:
         served = dict(span["served"] or ())

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.times import SECOND_MICROS, utc_date, utc_month
 from marketlake.operators.questions import UNMATCHED, with_route
+from marketlake.operators.skew import thin_copies
 from marketlake.schemas import DATE, INSTANT, LONG, TEXT, struct
 from marketlake.sources.files import Location
 from marketlake.sources.keyed_table import KeyedTable
@@ -23,7 +24,7 @@ SILENCE_MINUTES = 30
 def each_once(log: DataFrame, max_delay: str | None = None) -> DataFrame:
     """The routed questions of ``log`` without their text, and without the copies of repeated deliveries."""
     routed = with_route(log).select("question_id", "session_id", "asked_at", "route", "wants_news")
-    return forgetting(routed, "asked_at", max_delay).dropDuplicates(["question_id", "asked_at"])
+    return forgetting(thin_copies(routed), "asked_at", max_delay).dropDuplicates(["question_id", "asked_at"])
 
 
 def route_counts_table(spark: SparkSession, location: str) -> KeyedTable:

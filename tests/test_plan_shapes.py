@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from marketlake.operators.skew import join_hot_keys
+from marketlake.operators.skew import join_hot_keys, thin_copies
 from marketlake.plans import audits, cleaning, ingestion, news, questions, rankings, series
 
 
@@ -35,6 +35,12 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, capsys,
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_copies_are_thinned_without_losing_a_row(spark):
+    rows = spark.range(100_000, numPartitions=2).selectExpr("if(id < 100, id, NULL) AS key", "'same' AS text")
+    thinned = thin_copies(rows).collect()
+    assert len(set(thinned)) == 101 and len(thinned) <= 120
+
+
 def test_a_ranking_prunes_pushes_down_and_never_sorts_everything(spark, data_dir, capsys, as_if_large):
     plan = plan_of(rankings.top_volume_7d(spark, data_dir), capsys)
     assert "GreaterThanOrEqual(snapshot_ts" in plan and "IsNotNull(volume)" in plan

@@ -24,6 +24,20 @@ def test_published_tables_read_back_unchanged(spark):
         assert [rows_of(table) for table in database.read(spark)] == [rows_of(table) for table in tables]
 
 
+def test_a_table_is_published_again_if_a_task_inserted_twice(spark, monkeypatch):
+    attempts, replace_rows = [], Database._replace_rows
+
+    def double_the_first(database, name, rows):
+        replace_rows(database, name, rows if attempts else rows.union(rows))
+        attempts.append(name)
+
+    monkeypatch.setattr(Database, "_replace_rows", double_the_first)
+    with embedded_database(spark) as database:
+        database.publish(star(spark, dim_market=[{"market_id": "a"}]))
+        assert database.read(spark).dim_market.count() == 1
+    assert attempts[:3] == ["dim_market", "dim_market", "dim_outcome"]
+
+
 def test_a_database_needs_an_address_and_hides_it():
     with pytest.raises(ValueError, match="database_url"):
         Database("")

@@ -1,9 +1,14 @@
 """The Spark session, and the shared storage that jobs use for intermediate results."""
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +29,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A table of narrow rows is broadcast only up to this counted size.
+BROADCAST_ROWS = 500_000
+
+_PACKAGE_ARCHIVE = "marketlake-package.zip"
+_shipping = Lock()
+
 
 def build_session(name: str = "marketlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The cluster comes from ``spark-submit``."""
@@ -41,7 +52,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="marketlake-")
+        folder = Location(spark, f"file://{tempfile.gettempdir()}").new_folder_until_exit().path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -69,11 +80,43 @@ def measured(frame: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. Each join multiplies the estimates of its sides, so
     a small result is not broadcast, and in a loop the number grows until planning takes longer than the work.
     """
-    location = f"{scratch_folder(frame.sparkSession)}/rows"
+    return written(frame, f"{scratch_folder(frame.sparkSession)}/rows")
+
+
+def written(frame: DataFrame, location: str) -> DataFrame:
+    """``frame``, written as a new Parquet table at ``location`` and read from there."""
     frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored ``table`` of narrow rows for a join: broadcast if it has few, and left to a shuffle otherwise."""
+    return table.hint("broadcast") if table.count() <= BROADCAST_ROWS else table
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that their Python workers need not have it installed."""
+    context = spark.sparkContext
+    with _shipping:
+        if any(file.endswith(_PACKAGE_ARCHIVE) for file in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for name, source in _sources(resources.files(__package__), __package__):
+                archive.writestr(name, source)
+        folder = Location(spark, scratch_folder(spark))
+        folder.add_bytes(_PACKAGE_ARCHIVE, content.getvalue())
+        context.addPyFile((folder / _PACKAGE_ARCHIVE).uri)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while the block runs. Lost parts are recomputed."""

@@ -71,11 +71,14 @@ class Location:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file to the folder. Readers see it whole or not at all."""
         draft = self / f".{name}.draft"
         stream = self._files.create(draft._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)

@@ -89,6 +89,14 @@ def written(frame: DataFrame, location: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished steps cleaned up now, so that a job's disk use is that of its largest step.
+
+    Spark notices that they are unused only when the JVM collects its garbage, which a quiet one may not do for long.
+    """
+    spark._jvm.java.lang.System.gc()
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored ``table`` of narrow rows for a join: broadcast if it has few, and left to a shuffle otherwise."""
     return table.hint("broadcast") if table.count() <= BROADCAST_ROWS else table

@@ -6,9 +6,9 @@
    cost and with no candidates. They are done, and their deletion neighbourhoods are never built.
 2. *Allocate.* Index the segments and deletions of the other sets, one per group of equal sets. Each buys its units
    by the lengths of the index lists, so it avoids the long lists that boilerplate makes.
-3. *Verify.* Sets that probe the same lists are put in blocks of bounded size. A task takes two blocks of which one
-   probes the other, compares their candidates word for word, and returns only who is connected to whom. No table
-   ever holds the pairs of a group of near copies.
+3. *Verify.* Sets that probe the same lists are put in blocks of bounded size. Of two blocks that probe each other,
+   the lighter visits the heavier. A task takes one block and a party of its visitors, compares their candidates word
+   for word, and returns only who is connected to whom. No table ever holds the pairs of a group of near copies.
 4. *Connect* the results of all tasks.
 
 Shingles are hashed to 64 bits in the first two steps. A collision there can at worst add a candidate, or miscount
@@ -19,7 +19,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import named
@@ -29,9 +29,9 @@ from marketlake.llm.rows import carrying
 from marketlake.operators.graphs import connected_components
 from marketlake.operators.skew import join_hot_keys
 from marketlake.operators.topk import top_k_per
-from marketlake.session import broadcast_if_small, measured, ship_package, staging_folder, written
+from marketlake.session import broadcast_if_small, measured, release_shuffles, ship_package, staging_folder, written
 
-_PROFILE = "size long, digest binary, views array<struct<own: boolean, need: long, signatures: array<long>>>"
+_PROFILE = "size long, digest binary, views array<struct<need: long, signatures: array<long>>>"
 _DELETIONS = "array<array<struct<segment: int, signature: long>>>"
 # A set weighs its shingles and this much more, which bounds the number of small sets in a block.
 _SET_WEIGHT = 100
@@ -76,82 +76,87 @@ def _allocate_views(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         probes, entries, homes = [], [], []
         for view, found in zip(batch.drop_columns("matches").to_pylist(), batch["matches"], strict=True):
             matches = list(map(Match, *(np.asarray(field).tolist() for field in found.values.flatten())))
-            chosen = allocate(matches, view["need"], view["segments"], view["own"])
+            chosen = allocate(matches, view["need"], view["segments"])
             probes.append([name for name, _ in chosen])
-            entries.append([~match.signature if match.deleted else match.signature for match in matches if view["own"]])
+            entries.append([~match.signature if match.deleted else match.signature for match in matches])
             homes.append(min([view["set"], *(first for _, first in chosen)]))
         columns = [batch["set"], pa.array(probes, lists), pa.array(entries, lists), pa.array(homes, pa.int64())]
         yield pa.record_batch(columns, ["set", "probes", "entries", "home"])
 
 
 def _plan_probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``sets`` with the index lists that each ``probes``, those it has ``entries`` in, and a ``home``.
+    """The ``sets`` that have candidates, with the lists that each ``probes`` and has ``entries`` in, and a ``home``.
 
     A set's home is the least set in the lists that it probes, so near copies mostly have the same one.
     """
     spark = sets.sparkSession
     views = sets.select("set", F.posexplode(per_text(spark, similarity.profiles, _PROFILE)("text")["views"]))
     views = measured(views.select("set", "pos", "col.*", F.size("col.signatures").alias("segments")))
-    wholes = views.select("set", "pos", "own", F.posexplode("signatures").alias("segment", "signature"))
-    cuts = sets.select("set", per_text(spark, similarity.deletions, _DELETIONS)("text").alias("views"))
-    cuts = cuts.select("set", F.size("views").alias("bands"), F.posexplode("views"))
-    cuts = cuts.select("set", "pos", F.expr("pos = bands - 1 AS own"), F.inline("col"))
+    wholes = views.select("set", "pos", F.posexplode("signatures").alias("segment", "signature"))
+    cuts = sets.select("set", F.posexplode(per_text(spark, similarity.deletions, _DELETIONS)("text")))
+    cuts = cuts.select("set", "pos", F.inline("col"))
 
     # Two deletions that meet are two differences apart, so a deletion counts only if it is someone's whole segment.
     cuts = cuts.join(wholes.select("signature").distinct(), "signature", "left_semi")
     index = measured(wholes.withColumn("deleted", F.lit(False)).unionByName(cuts.withColumn("deleted", F.lit(True))))
     lists = index.groupBy("signature").agg(
-        F.expr("count_if(own AND NOT deleted) AS wholes"),
-        F.expr("count_if(own AND deleted) AS cuts"),
-        F.expr("min(if(own, set, NULL)) AS first"),
-        F.count("*").alias("holders"),
+        F.expr("count_if(NOT deleted) AS wholes"), F.expr("count_if(deleted) AS cuts"), F.min("set").alias("first")
     )
-    shared = join_hot_keys(index, lists.where("holders > 1 AND first IS NOT NULL"), ["signature"])
+    shared = join_hot_keys(index, lists.where("wholes + cuts > 1"), ["signature"])
     matched = shared.groupBy("set", "pos").agg(F.collect_list(F.struct(*Match._fields)).alias("matches"))
     allocated = matched.join(views.drop("signatures"), ["set", "pos"]).mapInArrow(
         _allocate_views, "set long, probes array<long>, entries array<long>, home long"
     )
     merged = (F.flatten(F.collect_list(name)).alias(name) for name in ("probes", "entries"))
-    return measured(sets.join(allocated.groupBy("set").agg(*merged, F.min("home").alias("home")), "set"))
+    probing = allocated.where("size(probes) > 0").groupBy("set").agg(*merged, F.min("home").alias("home"))
+    return measured(sets.join(probing, "set"))
 
 
 def _parts(sets: DataFrame, by: Sequence[str], block_shingles: int) -> DataFrame:
-    return sets.groupBy(*by).agg(F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / block_shingles).alias("parts"))
+    """Into how many ``parts`` each group of sets must be split, and the ``weight`` of one."""
+    total = F.sum(F.col("size") + _SET_WEIGHT)
+    parts = F.ceil(total / block_shingles)
+    return sets.groupBy(*by).agg(parts.alias("parts"), F.ceil(total / parts).alias("weight"))
 
 
 def _in_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
     """``sets`` with a ``block``: one of the ``parts`` of their home, which is ``joined`` if it is connected already."""
     split = join_hot_keys(sets, _parts(sets, ["home", "joined"], block_shingles), ["home", "joined"])
-    block = F.struct("home", "joined", "parts", F.pmod(F.xxhash64("set"), "parts").alias("part"))
+    block = F.struct("weight", "home", "joined", "parts", F.pmod(F.xxhash64("set"), "parts").alias("part"))
     return measured(split.select(block.alias("block"), "set", "text", "probes", "entries"))
 
 
-def _verify(sets: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``set`` that has a link within some tile of two ``blocks``, with the least set that it reaches there."""
+def _verify(sets: DataFrame, visits: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Each ``set`` that has a link where a ``guest`` block visits a ``host``, with the least set it reaches there."""
 
-    def connect(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("set")
-        labels = similarity.connect(*(tile[name].combine_chunks() for name in ("text", "probes", "entries")))
+    def connect(party: pa.Table) -> pa.Table:
+        party = party.sort_by("set")
+        labels = similarity.connect(party["text"].combine_chunks(), party["probes"].combine_chunks())
         _, first, group, sizes = np.unique(labels, return_index=True, return_inverse=True, return_counts=True)
-        return pa.table({"set": tile["set"], "root": tile["set"].take(first[group])}).filter(sizes[group] > 1)
+        return pa.table({"set": party["set"], "root": party["set"].take(first[group])}).filter(sizes[group] > 1)
 
-    members = sets.join(tiles.select("blocks", F.explode(F.array_distinct("blocks")).alias("block")), "block")
-    return members.drop("block").groupBy("blocks").applyInArrow(connect, "set long, root long")
+    arrived = F.sum(F.expr("if(guest = host, 0, guest.weight)")).over(Window.partitionBy("host").orderBy("guest"))
+    seated = visits.withColumn("party", F.floor(arrived / block_shingles))
+    seats = seated.select("host", "party", F.explode(F.array("host", "guest")).alias("block")).distinct()
+    members = sets.join(seats, "block").select("host", "party", "set", "text", "probes")
+    return members.groupBy("host", "party").applyInArrow(connect, "set long, root long")
 
 
-def _probed_tiles(sets: DataFrame) -> DataFrame:
-    """The pairs of ``blocks`` of which one probes the other, but for those known to be connected."""
+def _visits(sets: DataFrame) -> DataFrame:
+    """The blocks that probe each other, as the lighter ``guest`` and its ``host``, unless they are connected."""
     probing = sets.select(F.col("block").alias("a"), F.explode("probes").alias("list")).distinct()
-    listed = sets.select(F.col("block").alias("b"), F.explode("entries").alias("list")).distinct()
+    listed = sets.select(F.col("block").alias("b"), F.explode("entries").alias("list"))
+    listed = measured(listed.join(probing.select("list").distinct(), "list", "left_semi").distinct())
     # Blocks meet whole homes first, so that the many blocks of a joined home are never paired with each other.
     listed = listed.select("*", "b.home", "b.joined")
     homes = probing.join(listed.drop("b").distinct(), "list").where("NOT (joined AND a.joined AND home = a.home)")
     pairs = homes.join(listed, ["list", "home", "joined"])
-    return pairs.select(F.sort_array(F.array("a", "b")).alias("blocks")).distinct()
+    ways = pairs.groupBy(F.least("a", "b").alias("guest"), F.greatest("a", "b").alias("host"))
+    return ways.agg(F.expr("bool_or(a <= b) AND bool_or(a >= b) AS mutual")).where("mutual")
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """The ``component`` of each ``set``. Most were wholly in one tile, and need no iteration."""
+    """The ``component`` of each ``set``. Most were wholly in one task, and need no iteration."""
     links = measured(links)
     roots = links.groupBy("set").agg(F.min("root").alias("node"))
     bridges = measured(links.join(roots, "set").where("root != node").selectExpr("node", "root AS other").distinct())
@@ -171,17 +176,17 @@ def _connect(sets: DataFrame, similarity: Similarity, block_shingles: int) -> Da
     blocks = _in_blocks(sets, block_shingles)
     crowded = blocks.where(F.col("block.parts") > _FEW_BLOCKS)
     if crowded.isEmpty():
-        return _components(_verify(blocks, _probed_tiles(blocks), similarity))
+        return _components(_verify(blocks, _visits(blocks), similarity, block_shingles))
 
     parent = F.col("block").withField("part", F.shiftright("block.part", 1))
-    tree = crowded.select(F.array(parent, "block").alias("blocks")).distinct()
-    early = measured(_components(_verify(crowded, tree, similarity)))
+    tree = crowded.select(F.col("block").alias("guest"), parent.alias("host")).distinct()
+    early = measured(_components(_verify(crowded, tree, similarity, block_shingles)))
     large = _parts(sets.join(early, "set"), ["component"], block_shingles).where("parts > 1")
     moved = sets.join(join_hot_keys(early, large, ["component"], "left_semi"), "set", "left").withColumns(
         {"home": F.coalesce("component", "home"), "joined": F.col("component").isNotNull()}
     )
     blocks = _in_blocks(moved, block_shingles)
-    late = _verify(blocks, _probed_tiles(blocks), similarity)
+    late = _verify(blocks, _visits(blocks), similarity, block_shingles)
     return _components(late.unionByName(early.withColumnRenamed("component", "root")))
 
 
@@ -190,9 +195,12 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, key: str, text: str,
     ship_package(docs.sparkSession)
     texts = docs.select(_locator(key, text).alias("locator"), text_of(text).alias("text"))
     rows, unsettled = _screen(texts, similarity)
+    release_shuffles(docs.sparkSession)
     fetched = texts.join(broadcast_if_small(unsettled.drop("digest")), "locator")
     sets = measured(fetched.groupBy("set", "size").agg(F.first("text").alias("text")))
-    components = _connect(_plan_probes(sets, similarity), similarity, block_shingles)
+    probing = _plan_probes(sets, similarity)
+    release_shuffles(docs.sparkSession)
+    components = _connect(probing, similarity, block_shingles)
 
     labelled = join_hot_keys(rows, unsettled.join(components, "set").select("digest", "component"), ["digest"], "left")
     group = F.struct("component", F.when(F.col("component").isNull(), F.col("digest")).alias("digest"))
@@ -204,7 +212,7 @@ def similar_groups(
     similarity: Similarity = Similarity(),
     key: str = "doc_id",
     text: str = "text",
-    block_shingles: int = 400_000,
+    block_shingles: int = 250_000,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
@@ -212,7 +220,7 @@ def similar_groups(
     runs of anything but ASCII white space, with A to Z in lower case. A text with fewer words than a shingle has one
     shingle. One that is null or has no word has none, and is linked with nothing. Every row stays, and is a
     document of its own even if its key is null or repeated; a component with only null keys has a null id. Other
-    columns are ignored. A task verifies two blocks of about ``block_shingles``, which does not change the result.
+    columns are ignored. A task verifies up to three times ``block_shingles``, which does not change the result.
     """
     rows = _grouped_rows(docs, similarity, key, text, block_shingles).selectExpr("locator.doc_id", "size", "group")
     groups = rows.groupBy("group").agg(F.min("doc_id").alias("least"), F.count("*").alias("members"))
@@ -226,7 +234,7 @@ def drop_near_duplicates(
     similarity: Similarity = Similarity(),
     key: str = "doc_id",
     text: str = "text",
-    block_shingles: int = 400_000,
+    block_shingles: int = 250_000,
 ) -> DataFrame:
     """One row of ``docs``, unchanged, from each component of :func:`similar_groups`: that with the smallest key.
 

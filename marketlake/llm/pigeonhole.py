@@ -5,8 +5,9 @@ the sets are unequal takes up one of those differences, and two if the sets are
 shingle from either. A set may therefore *allocate* ``H + 1`` units to its segments. One unit looks for sets with the
 same segment, and a second for those one deletion away. Whatever it does not find differs too much.
 
-The number of segments depends on a band of sizes. A set is indexed in its own band, and probes that and the smaller
-bands that could hold a partner. A segment's signature is a sum of hashes, so deleting a shingle is a subtraction.
+The number of segments depends on a band of sizes. A set takes part in its own band and in the smaller ones that could
+hold a partner, so two similar sets find each other in the band of the smaller. A segment's signature is a sum of
+hashes, which makes deleting a shingle a subtraction.
 """
 
 from collections import defaultdict
@@ -26,16 +27,19 @@ from marketlake.llm.batches import Words, as_lists, as_structs, offsets_of, owne
 
 
 class _Segmented(NamedTuple):
-    """Sets, each once per band that it takes part in. Such a *view* has a ``need`` of units, and ``signatures``."""
+    """Sets, each once per band that it takes part in.
+
+    Such a *view* has a ``need`` of units, and the ``signatures`` of its segments. For each of its shingles,
+    ``deletions`` has the signature that is left without it, and ``deleted_from`` the place of the whole one.
+    """
 
     views: np.ndarray
-    own: np.ndarray
     need: np.ndarray
     signatures: np.ndarray
     signature_offsets: np.ndarray
-    shingles: np.ndarray
-    shingle_offsets: np.ndarray
-    shingle_signatures: np.ndarray
+    deletions: np.ndarray
+    deletion_offsets: np.ndarray
+    deleted_from: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -91,27 +95,43 @@ class Similarity:
         places += np.repeat(signature_offsets[:-1], sizes[whose])
         np.add.at(signatures, places, shingles)
         need = self._max_difference(np.minimum(sizes[whose], tops)) + 1
-        own, shingle_offsets = bands == highest[whose], offsets_of(sizes[whose])
-        return _Segmented(views, own, need, signatures, signature_offsets, shingles, shingle_offsets, places)
+        deletions = signatures[places] - shingles
+        return _Segmented(
+            views,
+            need,
+            signatures.view(np.int64),
+            signature_offsets,
+            deletions.view(np.int64),
+            offsets_of(sizes[whose]),
+            places,
+        )
 
     def profiles(self, texts: pa.Array) -> pa.Array:
         """For each text: the ``size`` and 128-bit ``digest`` of its set, and its ``views``, lowest band first."""
         hashes, offsets = self._shingle_sets(texts)
         sets = self._segment(hashes, offsets)
-        signatures = as_lists(sets.signatures.view(np.int64), sets.signature_offsets)
+        signatures = as_lists(sets.signatures, sets.signature_offsets)
         return as_structs(
             size=np.diff(offsets),
             digest=pa.array(map(xxh3_128_digest, np.split(hashes, offsets[1:-1])), pa.binary()),
-            views=as_lists(as_structs(own=sets.own, need=sets.need, signatures=signatures), sets.views),
+            views=as_lists(as_structs(need=sets.need, signatures=signatures), sets.views),
         )
 
     def deletions(self, texts: pa.Array) -> pa.Array:
         """For each view of each text: per shingle, its ``segment`` and that segment's ``signature`` without it."""
         sets = self._segment(*self._shingle_sets(texts))
-        segments = sets.shingle_signatures - np.repeat(sets.signature_offsets[:-1], np.diff(sets.shingle_offsets))
-        signatures = (sets.signatures[sets.shingle_signatures] - sets.shingles).view(np.int64)
-        neighbours = as_structs(segment=segments.astype(np.int32), signature=signatures)
-        return as_lists(as_lists(neighbours, sets.shingle_offsets), sets.views)
+        segments = sets.deleted_from - np.repeat(sets.signature_offsets[:-1], np.diff(sets.deletion_offsets))
+        neighbours = as_structs(segment=segments.astype(np.int32), signature=sets.deletions)
+        return as_lists(as_lists(neighbours, sets.deletion_offsets), sets.views)
+
+    def _index(self, texts: pa.Array, wanted: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The entries that ``texts`` have in the ``wanted`` index lists: the sorted names, and whose each is."""
+        sets = self._segment(*self._shingle_sets(texts))
+        names = np.concatenate((sets.signatures, ~sets.deletions))
+        views = np.concatenate((owners(sets.signature_offsets), owners(sets.deletion_offsets)))
+        entries = np.flatnonzero(pc.is_in(names, wanted))
+        entries = entries[np.argsort(names[entries])]
+        return names[entries], owners(sets.views)[views[entries]]
 
     def _shared_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The size of each set, and a bit for each shingle that it shares. These compare words, and no hashes."""
@@ -126,22 +146,18 @@ class Similarity:
         np.add.at(bits.ravel(), whose[kept] * bits.shape[1] + cells, np.uint64(1) << places.astype(np.uint64))
         return np.bincount(whose, minlength=len(texts)), bits
 
-    def connect(self, texts: pa.Array, probes: pa.Array, entries: pa.Array) -> np.ndarray:
+    def connect(self, texts: pa.Array, probes: pa.Array) -> np.ndarray:
         """A label for each text, equal for those that verified links connect.
 
-        A text's candidates are those whose ``entries`` name a list that it ``probes``. Candidates that are
-        connected to it already are not compared again.
+        A text's candidates are those in the index lists that it ``probes``. Candidates that are connected to it
+        already are not compared again.
         """
         (part, whole), (sizes, bits) = self._ratio, self._shared_shingles(texts)
-        lists = entries.flatten().to_numpy()
-        order = np.argsort(lists)
-        lists, members = lists[order], owners(offsets_of(entries.value_lengths().to_numpy()))[order]
-
+        lists, members = self._index(texts, probes.flatten())
         labels = np.arange(len(texts))
-        for text, wanted in enumerate(probes.to_pylist()):
-            found = np.zeros(len(texts), bool)
-            for start, end in zip(lists.searchsorted(wanted), lists.searchsorted(wanted, "right"), strict=True):
-                found[members[start:end]] = True
+        for text, wanted in enumerate(probes.to_numpy(zero_copy_only=False)):
+            starts, found = lists.searchsorted(wanted), np.zeros(len(texts), bool)
+            found[members[ranges(starts, lists.searchsorted(wanted, "right") - starts)]] = True
             others = np.flatnonzero(found & (labels != labels[text]))
             common = np.bitwise_count(bits[others] & bits[text]).sum(axis=1, dtype=np.int64)
             linked = others[whole * common >= part * (sizes[others] + sizes[text] - common)]
@@ -166,7 +182,7 @@ class Match(NamedTuple):
     first: int
 
 
-def allocate(matches: list[Match], need: int, segments: int, indexed: bool) -> list[tuple[int, int]]:
+def allocate(matches: list[Match], need: int, segments: int) -> list[tuple[int, int]]:
     """The lists that a view probes, each with its least set: ``need`` units, bought greedily at the least cost.
 
     A unit costs the number of other sets in its lists. A segment without matches has two free ones.
@@ -177,7 +193,7 @@ def allocate(matches: list[Match], need: int, segments: int, indexed: bool) -> l
         if match.deleted:
             second.append((match.wholes, match.signature, match.first))
         else:
-            first.append((match.wholes - indexed, match.signature, match.first))
+            first.append((match.wholes - 1, match.signature, match.first))
             second.append((match.cuts, ~match.signature, match.first))
 
     def offer(segment: int, unit: int) -> tuple[int, int, int]:

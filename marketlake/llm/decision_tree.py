@@ -23,8 +23,11 @@ def _impurity(positives: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return positives * (rows - positives) / rows
 
 
-def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """The tree that greedily minimises Gini impurity. Ties go to the first feature and the lowest threshold."""
+def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, split_price: float = 0.0) -> Tree:
+    """The tree that greedily minimises Gini impurity. Ties go to the first feature and the lowest threshold.
+
+    A branch is pruned unless it sets more than ``split_price`` rows right for each split that it takes.
+    """
     rows, positives = len(labels), labels.sum()
     answer = bool(2 * positives >= rows)
     if max_depth == 0 or positives in (0, rows):
@@ -44,8 +47,14 @@ def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
 
     _, feature, threshold = min(offers)
     goes_low = features[:, feature] <= threshold
-    low, high = (grow(features[side], labels[side], max_depth - 1, min_leaf) for side in (goes_low, ~goes_low))
-    return low if low == high else Split(feature, threshold, low, high)
+    sides = (grow(features[side], labels[side], max_depth - 1, min_leaf, split_price) for side in (goes_low, ~goes_low))
+    split = Split(feature, threshold, *sides)
+    gain = (decide(split, features) == labels).sum() - (labels == answer).sum()
+    return split if gain > split_price * _splits(split) else answer
+
+
+def _splits(tree: Tree) -> int:
+    return 0 if isinstance(tree, bool) else 1 + _splits(tree.low) + _splits(tree.high)
 
 
 def decide(tree: Tree, features: np.ndarray) -> np.ndarray:

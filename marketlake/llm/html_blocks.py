@@ -15,9 +15,9 @@ FEATURES = {
     "next_words": "words in the block after",
     "next_link_density": "link density of the block after",
     "region": "what the markup calls its place: -1 furniture, 0 nothing, 1 the main column, 2 an article",
-    "region_gap": "how far that is below the best region of the page",
-    "in_core": "1 inside the element that begins with the headline and holds most of the prose",
-    "core_is_page": "1 if that element is the whole page, and so tells nothing",
+    "region_gap": "how far that is below the region of the core",
+    "in_core": "1 inside the core: the element with the most prose, where a name or a leading headline weighs in",
+    "core_has_menu": "1 if the core is unnamed and spans a whole page with links, and so tells nothing",
     "kind": "0 loose text, 1 a list item or cell, 2 a paragraph, quotation or subheading, 3 the headline",
 }
 
@@ -100,8 +100,9 @@ class _Flattener(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.core, self._core_score = range(0), 0.0
+        self.core, self.core_region, self._core_score = range(0), _UNNAMED, 0.0
         self._open, self._open_tags = [_Element("", _UNNAMED, False, 0)], Counter()
+        self._last_span = range(0)
         self._headlines: set[int] = set()
         self._parts: list[str] = []
         self._linked_chars, self._in_link, self._after_break = 0, False, False
@@ -166,16 +167,18 @@ class _Flattener(HTMLParser):
         self._parts, self._linked_chars = [], 0
 
     def _close(self) -> str:
-        """A block hands its prose to its container whole, and a container hands on less than it has."""
+        """An element hands its prose to its parent, but only half if it groups several parts outside an article."""
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
-        several = len(self.blocks) - element.first_block > 1
-        leads = several and element.first_block in self._headlines
-        score = 4 * element.prose + 100 if leads else element.prose
-        if score > self._core_score:
-            self.core, self._core_score = range(element.first_block, len(self.blocks)), score
+        span = range(element.first_block, len(self.blocks))
+        leads = element.region == _ARTICLE or (len(span) > 1 and element.first_block in self._headlines)
+        score = (1 + element.region) * (4 * element.prose + 20 if leads else element.prose)
+        if element.prose and score >= self._core_score:
+            self.core, self.core_region, self._core_score = span, element.region, score
         if self._open:
-            self._open[-1].prose += 0.7 * element.prose if several else element.prose
+            groups = len(span) > 1 and span != self._last_span and self._open[-1].region != _ARTICLE
+            self._open[-1].prose += element.prose / 2 if groups else element.prose
+        self._last_span = span or self._last_span
         return element.tag
 
     def close(self) -> None:
@@ -197,10 +200,11 @@ def flatten(html: str) -> tuple[list[str], list[tuple]]:
     page = _Flattener()
     page.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
     page.close()
-    best = max((block.region for block in page.blocks), default=_UNNAMED)
+    has_menu = any(block.link_density > 0.5 and block.region == _UNNAMED for block in page.blocks)
+    core_has_menu = has_menu and page.core_region == _UNNAMED and len(page.core) == len(page.blocks)
     sizes = [(0, 0), *((block.words, block.link_density) for block in page.blocks), (0, 0)]
     return [block.text for block in page.blocks], [
-        (*sizes[place + 1], *sizes[place], *sizes[place + 2], block.region, best - block.region)
-        + (place in page.core, len(page.core) == len(page.blocks), block.kind)
+        (*sizes[place + 1], *sizes[place], *sizes[place + 2], block.region, page.core_region - block.region)
+        + (place in page.core, core_has_menu, block.kind)
         for place, block in enumerate(page.blocks)
     ]

@@ -19,14 +19,14 @@ def _matrix(rows: list[tuple]) -> np.ndarray:
     return np.array(rows, float).reshape(len(rows), len(FEATURES))
 
 
-def _train(pages: Iterable[tuple[str, str]], max_depth: int = 8, min_leaf: int = 8) -> Tree:
+def _train(pages: Iterable[tuple[str, str]], max_depth: int = 8, min_leaf: int = 8, min_gain: float = 5e-4) -> Tree:
     features, labels = [], []
     for html, main_text in pages:
         blocks, described = flatten(html)
         wanted = set(main_text.split("\n"))
         features += described
         labels += [block in wanted for block in blocks]
-    return grow(_matrix(features), np.array(labels, bool), max_depth, min_leaf)
+    return grow(_matrix(features), np.array(labels, bool), max_depth, min_leaf, min_gain * len(labels))
 
 
 @cache
@@ -38,8 +38,9 @@ def default_classifier() -> Tree:
 def train_classifier(labelled: DataFrame, max_pages: int = 2_000, **limits: int) -> Tree:
     """A tree from rows of ``html`` and its ``main_text``, one block per line.
 
-    It learns from at most ``max_pages`` pages, chosen by a hash. ``limits`` are ``max_depth`` and ``min_leaf``.
-    Null is empty, and without any block to learn from, the tree keeps everything.
+    It learns from at most ``max_pages`` pages, chosen by a hash. ``limits`` are ``max_depth``, ``min_leaf`` and
+    ``min_gain``, the share of all blocks that a split must set right. Null is empty, and without any block to learn
+    from, the tree keeps everything.
     """
     pages = labelled.select(text_of("html").alias("html"), text_of("main_text").alias("main_text"))
     return _train(pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages).collect(), **limits)

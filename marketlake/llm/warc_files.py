@@ -1,4 +1,4 @@
-"""The file work of the WARC jobs, as one task does it. Records are streamed, so their size does not matter."""
+"""The file work of the WARC jobs, as one task does it. Files are streamed, a record at a time."""
 
 import gzip
 import json
@@ -69,19 +69,17 @@ def _read_head(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
     return b"".join((*lines, line)), fields
 
 
-def _copy_record(head: bytes, length: int, source: BinaryIO, target: BinaryIO, level: int) -> None:
+def _as_member(head: bytes, length: int, source: BinaryIO, level: int) -> bytes:
+    """The record that begins with ``head`` and has ``length`` more bytes in ``source``, as one gzip member."""
     member = zlib.compressobj(level, wbits=_GZIP_FORMAT)
-    pending = member.compress(head)
+    parts = [member.compress(head)]
     while length:
         part = source.read(min(length, _BUFFER_BYTES))
         if not part:
             raise DamagedArchive("the file ends inside a record")
         length -= len(part)
-        pending += member.compress(part)
-        if len(pending) > _BUFFER_BYTES:
-            target.write(pending)
-            pending = b""
-    target.write(pending + member.compress(RECORD_END) + member.flush())
+        parts.append(member.compress(part))
+    return b"".join((*parts, member.compress(RECORD_END), member.flush()))
 
 
 def normalise_file(source: str, folder: str, name: str, level: int) -> tuple[int, str | None]:
@@ -99,7 +97,7 @@ def normalise_file(source: str, folder: str, name: str, level: int) -> tuple[int
         try:
             while found := _read_head(stream):
                 (head, fields), offset = found, archive.tell()
-                _copy_record(head, int(fields["content-length"]), stream, archive, level)
+                archive.write(_as_member(head, int(fields["content-length"]), stream, level))
                 entry = {
                     "archive": name,
                     "offset": offset,

@@ -55,7 +55,7 @@ RULES = (
     Rule(
         "sentences",
         bad="n_words >= 100 AND n_words > 100 * n_sentences",
-        good="n_sentences > 0 AND n_words BETWEEN 3 * n_sentences AND 40 * n_sentences",
+        good="n_lettered_words > 0.8 * n_words AND n_words BETWEEN 3 * n_sentences AND 40 * n_sentences",
     ),
 )
 

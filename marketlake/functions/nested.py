@@ -55,9 +55,9 @@ def finite_record(fields: Iterable[StructField]) -> Column:
     return F.struct(*(map_floats(named(field.name), field.dataType, finite).alias(field.name) for field in fields))
 
 
-def to_json_text(value: Column) -> Column:
+def to_json_text(value: Column, **options: str) -> Column:
     """A list, map or struct as JSON text, with null fields written out and instants in UTC."""
-    return F.to_json(value, _JSON_OPTIONS)
+    return F.to_json(value, _JSON_OPTIONS | options)
 
 
 def json_document(fields: Iterable[StructField]) -> Column:

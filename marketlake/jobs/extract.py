@@ -35,10 +35,10 @@ def wanted_records(pages: DataFrame, keywords: Iterable[str] | str = ingest.DEFA
     return ingest.filter_keywords(unwrap_pages(ingest.stamp(pages)).where(ingest.is_open()), keywords)
 
 
-def append_records(lake: Lake, records: DataFrame) -> int:
+def append_records(lake: Lake, records: DataFrame, typed: bool = False) -> int:
     """Append stamped API records to ``lake`` with all their fields, and return their number."""
     with cached(records):
-        return lake.write(ingest.flatten(records, lake.schema()))
+        return lake.write(ingest.flatten(records, lake.schema(), typed))
 
 
 def extract(
@@ -47,12 +47,14 @@ def extract(
     lake_location: str,
     keywords: Iterable[str] | str = ingest.DEFAULT_KEYWORDS,
     markers_location: str | None = None,
+    typed: bool = False,
 ) -> Extraction:
     """Append the wanted records of ``source`` to the lake, then mark each of its runs complete.
 
     ``source`` is a DataFrame of pages, or the location of Parquet files of them. Records that the lake
     already holds are not appended again, so a retry finishes an interrupted extraction without doubling it.
     A marker states the rows that its run has in the lake, even if that is 0 or they came in several calls.
+    With ``typed``, a new field of only numbers or only booleans gets a column of that type.
     """
     require(source=source, lake_location=lake_location)
     lake = Lake(spark, lake_location)
@@ -65,7 +67,7 @@ def extract(
     held = lake.read(hours).select(*RECORD_ORDER)
     if not held.drop("_seq").distinct().join(runs, "_extracted_at_epoch_ms").isEmpty():
         records = ingest.with_position(records).join(held, list(RECORD_ORDER), "left_anti")
-    written = append_records(lake, records)
+    written = append_records(lake, records, typed)
     write_markers(runs, lake.read(hours), markers_location or lake.markers_location)
 
     log.info("extracted %d rows into %d lake hours", written, len(hours))

@@ -3,13 +3,13 @@
 from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from marketlake import schemas
-from marketlake.functions.columns import let, once
-from marketlake.functions.json_text import json_boolean, json_string
+from marketlake.functions.columns import let, lookup, once
+from marketlake.functions.json_text import json_boolean, json_type
 from marketlake.functions.text import contains_any, strip
 from marketlake.functions.times import to_iso_text, utc_date, utc_hour
 from marketlake.operators.substrings import find_substrings
@@ -17,8 +17,10 @@ from marketlake.sources.pages import field, field_text
 
 DEFAULT_KEYWORDS = ("CSGO", "Counter-Strike")
 
-# Each field name becomes a column. An API that sends more is using names as data, and needs a look.
-MAX_FIELDS = 5_000
+# Once a lake is this wide, new fields are kept in its one JSON column instead of getting their own.
+LAKE_WIDTH = 1_000
+
+_TYPED = {frozenset({"number"}): schemas.DOUBLE, frozenset({"boolean"}): schemas.FLAG}
 
 # Keyword settings up to this many characters in all are sent to every task.
 INLINE_SETTINGS_CHARS = 20_000
@@ -88,39 +90,80 @@ def with_position(records: DataFrame) -> DataFrame:
     return records.withColumn("_seq", F.col("page_offset") + F.col("pos"))
 
 
-def _field_names(records: DataFrame) -> list[str]:
-    names = records.select(F.explode(F.map_keys("record"))).distinct().limit(MAX_FIELDS + 1).collect()
-    if len(names) > MAX_FIELDS:
-        raise ValueError(f"the records have more than {MAX_FIELDS} different field names")
-    return [row[0] for row in names]
+def _survey_fields(records: DataFrame, columns: Iterable[str], width: int, typed: bool) -> list[Row]:
+    """Up to ``width`` field names: those of existing ``columns``, and then the most common.
+
+    Each tells whether it ever ``clashes`` with another spelling in one record and, if ``typed``, its JSON ``types``.
+    """
+    lowered, column = F.transform(F.map_keys("record"), lambda name: F.lower(name)), F.lower("name")
+    repeated = let(lowered, lambda names: F.when(F.size(F.array_distinct(names)) < F.size(names), names))
+    fields = records.withColumn("_names", repeated).select("_names", F.explode("record").alias("name", "value"))
+    kind = F.when(F.lit(typed), json_type(F.col("value")))
+    surveyed = fields.groupBy("name").agg(
+        F.count("*").alias("records"),
+        F.bool_or(F.array_size(F.filter("_names", lambda name: name == column)) > 1).alias("clashes"),
+        F.array_remove(F.collect_set(kind), "null").alias("types"),
+    )
+    return surveyed.orderBy(~column.isin(list(columns)), F.desc("records"), "name").limit(width).collect()
+
+
+def _lake_text(name: Column, value: Column) -> Column:
+    # An empty list or object is null, but a string that reads "[]" stays.
+    text = F.coalesce(F.try_element_at("exact", name), value.cast("string"))
+    return let(text, lambda text: F.when(~text.isin("[]", "{}") | (json_type(value) == "string"), text))
 
 
 def _lake_value(name: str, kind: DataType) -> Column:
-    if kind == schemas.TEXT:
-        return F.try_element_at("_texts", F.lit(name))
-    return json_boolean(field(name)) if kind == schemas.FLAG else field(name).try_cast(kind)
+    text = F.try_element_at("_texts", F.lit(name))
+    return json_boolean(field(name)) if kind == schemas.FLAG else text.try_cast(kind)
 
 
-def _lake_text(_name: Column, value: Column) -> Column:
-    # An empty list or object is null, but a string that reads "[]" stays.
-    return let(value.cast("string"), lambda text: F.when(text.isin("[]", "{}"), json_string(value)).otherwise(text))
+def _is_lossy(name: str, kind: DataType) -> Column:
+    """Whether the field ``name`` does not survive in a column of type ``kind``."""
+    value, sent = _lake_value(name, kind), _lake_value(name, schemas.TEXT)
+    return value.isNull() | (F.lit(kind == schemas.DOUBLE) & sent.rlike("[0-9.]{17}"))
 
 
-def flatten(records: DataFrame, existing: StructType | None = None) -> DataFrame:
+def flatten(records: DataFrame, existing: StructType | None = None, typed: bool = False) -> DataFrame:
     """Stamped records as lake rows, with one lower-case column for each field name that occurs.
 
-    A column has the type that it has in the ``existing`` lake. New columns are text, except for the three
-    status flags. Lists and objects become JSON text, and empty ones null. The stamps win over fields of the
-    same name. ``records`` is read once more to find the names, so it should be cached.
+    A column has the type that it has in the ``existing`` lake. New columns are text, except for the three status
+    flags and, if ``typed``, for fields of only numbers or only booleans. Lists and objects become JSON text, and
+    empty ones null. ``records`` is read once more to find the names, so it should be cached.
+
+    No field is dropped. One that cannot have a column goes into the JSON object ``_more_fields``: a second spelling
+    within a record, the name of a stamp, a new name in a lake that is too wide, or a value unlike its column.
     """
     types = {one.name.lower(): one.dataType for one in [*schemas.MARKET_FIELDS, *(existing or [])]}
+    reserved = {*schemas.STAMPS.names, schemas.MORE_FIELDS, ""}
+    width = max(LAKE_WIDTH, len(types))
+    fields = _survey_fields(records, types, 2 * width, typed)
+
     spellings = defaultdict(list)
-    for name in sorted(_field_names(records), key=lambda name: (name.lower(), name != name.lower(), name)):
-        if name.lower() not in schemas.STAMPS.names:
-            spellings[name.lower()].append(name)
-    columns = [
-        F.coalesce(*(_lake_value(name, types.get(column, schemas.TEXT)) for name in names)).alias(column)
-        for column, names in spellings.items()
-    ]
+    for one in fields:
+        column = one.name.lower()
+        if column not in reserved and (column in types or column in spellings or len({*types, *spellings}) < width):
+            spellings[column].append(one)
+
+    columns, stored, doubtful = [], {}, {}
+    for column, own in sorted(spellings.items()):
+        sent = frozenset(kind for one in own for kind in one.types)
+        kind = types.get(column) or _TYPED.get(sent, schemas.TEXT)
+        own.sort(key=lambda one: (one.name != column, one.name))
+        columns.append(F.coalesce(*(_lake_value(one.name, kind) for one in own)).alias(column))
+        for one in own:
+            if one.name == column or not one.clashes:
+                stored[one.name] = column
+                if kind != schemas.TEXT and column not in schemas.MARKET_FIELDS.names:
+                    doubtful[one.name] = kind
+
+    if doubtful or len(stored) < len(fields) or len(fields) == 2 * width:
+        lossy = F.array_compact(F.array(*(F.when(_is_lossy(name, kind), name) for name, kind in doubtful.items())))
+        homeless = F.map_filter(
+            "_texts",
+            lambda name, text: F.isnull(lookup(stored, name))
+            | (text.isNotNull() & F.array_contains(lossy.cast("array<string>"), name)),
+        )
+        columns.append(let(F.to_json(homeless), lambda text: F.when(text != "{}", text)).alias(schemas.MORE_FIELDS))
     texts = F.transform_values("record", _lake_text)
     return with_position(records).withColumn("_texts", texts).select(*columns, *schemas.STAMPS.names)

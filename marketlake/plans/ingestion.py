@@ -1,9 +1,13 @@
 """Queries on the way from API pages to the raw lake."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.times import to_iso_text
 from marketlake.jobs.compact import compact
+from marketlake.jobs.crawl import extract_scan
 from marketlake.jobs.extract import append_records, extract, stamped_runs, wanted_records
 from marketlake.operators import ingest
 from marketlake.operators.lake_health import column_fill
@@ -13,7 +17,7 @@ from marketlake.session import scratch_folder
 from marketlake.sources import pages
 from marketlake.sources.lake import PARTITION, RECORD_ORDER, Lake, LakeHour, hours_of
 from marketlake.sources.markers import hourly_manifest, read_markers, write_markers
-from marketlake.sources.paging import replay_pages
+from marketlake.sources.paging import REPLAY, replay_pages, scan_recording
 from marketlake.sources.tables import read_for_parsing, read_table, spread, table_path
 
 # The lake's own columns under the names that results give them.
@@ -78,6 +82,21 @@ def extract_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_market_fields(lake.read()).select(*STAMP_NAMES, "id", "slug").withColumnsRenamed(STAMP_NAMES)
 
 
+def crawl_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl every run into a new lake, and tell which failed, what each read, and what it left there."""
+    lake = Lake(spark, scratch_folder(spark))
+    scan = scan_recording(read_table(spark, data_dir, "api_pages"), replace(REPLAY, strict=True))
+    runs = extract_scan(scan, lake.root.path).withColumn("_extracted_at", to_iso_text("extracted_at"))
+    held = lake.read().groupBy("_extracted_at").agg(F.count("*").alias("lake_rows"))
+    markers = read_markers(spark, lake.markers_location)
+    return (
+        runs.join(held, "_extracted_at", "left")
+        .join(markers.selectExpr("extracted_at AS _extracted_at", "row_count AS marker_rows"), "_extracted_at", "left")
+        .select("extracted_at", "status", "failed_offset", "pages", "records", "lake_rows", "marker_rows")
+        .fillna(0, ["lake_rows"])
+    )
+
+
 def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record what each run keeps, and return the completion entry in force for each hour."""
     location = scratch_folder(spark)
@@ -94,7 +113,7 @@ def lake_write(spark: SparkSession, data_dir: str, split_date: str = "2026-03-30
     top, and a last overwrite with an empty batch changes nothing.
     """
     raw = Lake(spark, table_path(data_dir, "raw_markets")).read()
-    lake = Lake(spark, scratch_folder(spark))
+    lake = Lake(spark, f"{scratch_folder(spark)}/lake")
     is_early = F.col("_dt") < split_date
     lake.write(raw.where(is_early), "append")
     lake.write(raw.where(~is_early), "overwrite")

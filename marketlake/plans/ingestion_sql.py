@@ -112,3 +112,26 @@ COMPACT_LAKE = """
     SELECT _dt AS lake_date, _hour AS lake_hour, CAST(sum(copies) AS BIGINT) AS rows_before,
            count(*) AS rows_after, count(DISTINCT _extracted_at) AS runs
     FROM (SELECT *, count(*) AS copies FROM raw_markets GROUP BY ALL) GROUP BY _dt, _hour"""
+
+CRAWL_TO_LAKE = statement(
+    PAGE_RECORDS,
+    """sized AS (
+        SELECT extracted_at, page_offset, if(json_type(page) IN ('ARRAY', 'OBJECT'), len(elements), 0) AS size,
+               json_type(page) = 'OBJECT' AND json_type(page, '$.data') IS DISTINCT FROM 'ARRAY' AS is_bare
+        FROM page_elements WHERE page IS NOT NULL)""",
+    """asked AS (
+        SELECT runs.extracted_at, CAST(0 AS BIGINT) AS page_offset, size, is_bare, least(size, 500) AS expected
+        FROM runs LEFT JOIN sized ON sized.extracted_at = runs.extracted_at AND sized.page_offset = 0
+        UNION ALL
+        SELECT asked.extracted_at, asked.page_offset + asked.size, next.size, next.is_bare,
+               CASE WHEN expected < 500 THEN expected ELSE least(next.size, 500) END
+        FROM asked LEFT JOIN sized AS next
+          ON next.extracted_at = asked.extracted_at AND next.page_offset = asked.page_offset + asked.size
+        WHERE NOT asked.is_bare AND asked.size >= greatest(expected, 1))""",
+    """SELECT extracted_at, if(bool_or(size IS NULL), 'failed', 'complete') AS status,
+              max(page_offset) FILTER (size IS NULL) AS failed_offset,
+              count(DISTINCT page_offset) FILTER (size IS NOT NULL) AS pages, count(record) AS records,
+              if(status = 'failed', 0, count(*) FILTER (is_wanted)) AS lake_rows,
+              if(status = 'failed', NULL, lake_rows) AS marker_rows
+       FROM asked LEFT JOIN page_records USING (extracted_at, page_offset) GROUP BY extracted_at""",
+)

@@ -79,6 +79,9 @@ MARKET_FIELDS = struct(
 # The instant of the extraction in four forms, and the record's position in that extraction.
 STAMPS = struct(_extracted_at=TEXT, _extracted_at_epoch_ms=LONG, _dt=TEXT, _hour=INT, _seq=LONG)
 
+# The lake column for the fields that have none of their own, as a JSON object.
+MORE_FIELDS = "_more_fields"
+
 RAW_MARKETS = StructType(MARKET_FIELDS.fields + STAMPS.fields)
 
 LAKE_MARKERS = struct(_dt=TEXT, _hour=INT, row_count=LONG, extracted_at=TEXT)

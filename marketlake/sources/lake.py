@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from marketlake.functions.nested import encode_nested, type_null_columns
 from marketlake.session import require
 from marketlake.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 PARTITION = ("_dt", "_hour")
 # A record is known by its run and its position there. Sorting by these gives the order of extraction.
 RECORD_ORDER = ("_extracted_at_epoch_ms", "_seq")
@@ -102,6 +105,9 @@ class Lake:
         ``append`` keeps repeated rows and never rewrites a file; ``overwrite`` replaces the whole lake. An
         empty batch changes nothing in either mode. Nested columns are stored as JSON text. Columns that the
         lake already has keep their spelling and type, and a value that does not fit becomes null.
+
+        An overwrite builds the new lake beside the old one and swaps them when it is complete, so a failure changes
+        nothing. The old lake stays next to it as ``<name>.replaced-<id>`` until its owner removes it.
         """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
@@ -115,9 +121,23 @@ class Lake:
         batch = type_null_columns(encode_nested(batch))
         if mode == "append":
             # Declared first: a stop in between leaves a column without values, never values without a column.
-            return self._save(batch, self.declare(batch.schema), mode)
-        written = self._save(batch, batch.schema, mode)
-        self._note(_widen(batch.schema))
+            return self._save(batch, self.declare(batch.schema))
+        return self._replace(batch)
+
+    def _replace(self, batch: DataFrame) -> int:
+        if not self.root.names():
+            return self.write(batch)
+        retired = Location(self.spark, f"{self.root.uri}.replaced-{uuid4().hex}")
+        with (self.root / "..").new_folder_for_block() as staging:
+            successor = Lake(self.spark, (staging / "lake").uri)
+            written = successor.write(batch)
+            self.root.move_to(retired)
+            try:
+                successor.root.move_to(self.root)
+            except Exception:
+                retired.move_to(self.root)
+                raise
+        log.info("the replaced lake is kept at %s", retired.path)
         return written
 
     def declare(self, columns: StructType) -> StructType:
@@ -126,7 +146,7 @@ class Lake:
         self._note(schema)
         return schema
 
-    def _save(self, batch: DataFrame, schema: StructType, mode: str) -> int:
+    def _save(self, batch: DataFrame, schema: StructType) -> int:
         present = {name.lower(): name for name in batch.columns}
         columns = [
             named(present[field.name.lower()]).try_cast(field.dataType).alias(field.name)
@@ -136,11 +156,11 @@ class Lake:
         written = Observation()
         # Rebalancing gives a small hour one file and splits a large one among many tasks.
         rows = batch.select(*columns).hint("rebalance", *PARTITION).observe(written, F.count("*").alias("rows"))
-        rows.write.option("partitionOverwriteMode", "static").parquet(self.root.path, mode, list(PARTITION))
+        rows.write.parquet(self.root.path, "append", list(PARTITION))
         return written.get["rows"]
 
     def _check_overwrite(self, batch: DataFrame) -> None:
-        # Spark clears the folder before it writes. All that a lake holds has a name with a leading underscore.
+        # All that a lake holds has a name with a leading underscore.
         is_file = self.root.exists() and not self.root.is_folder()
         if is_file or not all(name.startswith("_") for name in self.root.names()):
             raise ValueError(f"{self.root.path} holds something other than a lake and is not overwritten")

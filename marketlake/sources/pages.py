@@ -1,29 +1,50 @@
 """Responses of the market API, turned into records.
 
 The API has no schema, so a record is a map from field name to JSON value until it is flattened for the lake.
+
+Spark's parser reads nearly all pages. It refuses repeated keys, huge strings and deep nesting, and rounds very long
+numbers; just those pages go to :class:`Page`. Their records hold small values of the right JSON types, and the true
+text of each field in a second map, ``exact``.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.json_text import json_type, read_json
+from marketlake.session import ship_package
+from marketlake.sources.page_parser import Page
 
 _RECORD = "map<string,variant>"
 _RECORDS = f"array<{_RECORD}>"
+_EXACT_RECORDS = "array<map<string, struct<like: string, text: string>>>"
+# A number with more digits than a decimal holds.
+_LONG_NUMBER = r"[:,\[]\s*+-?[0-9.]{39}"
 
 
-def field(name: str) -> Column:
+def field(name: Column | str) -> Column:
     """The JSON value of a record's field, or null if it has none. Names are case-sensitive."""
     return F.try_element_at("record", F.lit(name))
 
 
-def field_text(name: str) -> Column:
+def field_text(name: Column | str) -> Column:
     """A record's field as text: a string's value, null for JSON null, else the value's JSON text."""
-    return field(name).cast("string")
+    return F.coalesce(F.try_element_at("exact", F.lit(name)), field(name).cast("string"))
+
+
+def _exact_records(bodies: pa.Array) -> pa.Array:
+    def records(body: str | None) -> list | None:
+        try:
+            return Page(body).records() if body else None
+        except ValueError:
+            return None
+
+    described = pa.struct({"like": pa.string(), "text": pa.string()})
+    return pa.array(map(records, bodies.to_pylist()), pa.list_(pa.map_(pa.string(), described)))
 
 
 def unwrap_pages(pages: DataFrame) -> DataFrame:
-    """One row per record, with ``pos`` and ``record`` in place of the page's ``body``.
+    """One row per record, with ``pos``, ``record`` and ``exact`` in place of the page's ``body``.
 
     A page's elements are the items of a JSON list, or of the list in a ``{"data": [...]}`` envelope, or else
     the one bare object. Elements that are not objects are dropped but keep their position. Scalar and
@@ -33,7 +54,17 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     elements = read_json(
         F.col("body"), lambda get: F.coalesce(get("", _RECORDS), get(".data", _RECORDS), F.array(get("", _RECORD)))
     )
-    return pages.select(*kept, F.posexplode(elements).alias("pos", "record")).where(F.isnotnull("record"))
+    ship_package(pages.sparkSession)
+    read_exactly = F.arrow_udf(_exact_records, _EXACT_RECORDS)
+    parsed = pages.withColumn("_records", F.when(~F.col("body").rlike(_LONG_NUMBER), elements))
+    both = parsed.select(*kept, "_records", read_exactly(F.when(F.isnull("_records"), F.col("body"))).alias("_exact"))
+    pairs = """coalesce(
+        transform(_records, record -> struct(record AS record, NULL AS exact)),
+        transform(_exact, fields -> struct(
+            transform_values(fields, (name, one) -> parse_json(one.like)) AS record,
+            transform_values(fields, (name, one) -> one.text) AS exact)))"""
+    records = both.select(*kept, F.posexplode(F.expr(pairs))).select(*kept, "pos", "col.*")
+    return records.where(F.isnotnull("record"))
 
 
 def field_types(records: DataFrame) -> DataFrame:

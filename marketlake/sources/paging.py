@@ -6,18 +6,15 @@ spans are fetched side by side on the guess that this size holds, and a span cou
 ended exactly where it started. The result always equals that of one request after another.
 """
 
-import json
-import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,10 +22,8 @@ from pyspark.sql.types import StructType
 
 from marketlake.operators.skew import join_hot_keys
 from marketlake.schemas import FLAG, LONG, TEXT, struct
-from marketlake.session import checkpoint, measured
-
-# Tasks carry this module with them, so the executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from marketlake.session import checkpoint, measured, ship_package
+from marketlake.sources.page_parser import Page
 
 # Takes the columns of a run and the parameters of one request. Returns the body, or None if there is no page.
 Fetcher = Callable[[Mapping[str, Any], Mapping[str, Any]], str | None]
@@ -52,6 +47,9 @@ class Paging:
     ``limit`` and ``options`` go with every request. A failing request is made ``attempts`` times in all,
     ``retry_delay`` seconds apart, and each task waits ``pause`` seconds after every request. A task reads
     about ``span_pages`` pages of a run, and at most ``max_spans`` tasks work on one run at a time.
+
+    ``requests_per_second`` limits all tasks, runs and retries together. If ``strict``, a missing, empty or malformed
+    page is a failed request, and not the end of its run.
     """
 
     limit: int = 500
@@ -61,10 +59,31 @@ class Paging:
     pause: float = 0.2
     span_pages: int = 20
     max_spans: int = 8
+    requests_per_second: float | None = None
+    strict: bool = False
 
     def __post_init__(self) -> None:
         if min(self.limit, self.attempts, self.span_pages, self.max_spans) < 1:
             raise ValueError("limit, attempts, span_pages and max_spans must be at least 1")
+        if self.requests_per_second is not None and not self.requests_per_second > 0:
+            raise ValueError("requests_per_second must be above 0")
+
+
+# A recording needs no consideration.
+REPLAY = Paging(pause=0, retry_delay=0, max_spans=1 << 20)
+
+
+class Scan(NamedTuple):
+    """The ``pages`` that were read, and all ``runs`` with the ``failed_offset`` and ``error`` of those that failed."""
+
+    pages: DataFrame
+    runs: DataFrame
+
+    def all_pages(self) -> DataFrame:
+        """The pages, unless a run has lost one."""
+        if error := self.runs.agg(F.min("error")).first()[0]:
+            raise FetchError(error)
+        return self.pages
 
 
 @dataclass(frozen=True)
@@ -81,7 +100,7 @@ class HttpFetcher:
         with urlopen(request, timeout=self.timeout) as response:
             body = response.read().decode()
         # A cut-off or HTML answer raises here and is retried, instead of ending the scan early.
-        json.loads(body)
+        Page(body)
         return body
 
 
@@ -92,15 +111,25 @@ def read_pages(runs: DataFrame, fetcher: Fetcher, paging: Paging | None = None)
     shows the server's own page size. A still shorter page or a bare object is the last one, and a missing or
     empty page ends the scan too. Fetched pages are checkpointed, so none is asked for again later.
     """
+    return scan_endpoint(runs, fetcher, paging or Paging()).all_pages()
+
+
+def scan_endpoint(runs: DataFrame, fetcher: Fetcher, paging: Paging) -> Scan:
+    """Like :func:`read_pages`, but a run that fails is reported and stops no other."""
 
     def over_all_cores(spans: DataFrame) -> DataFrame:
         return spans.repartition(runs.sparkSession.sparkContext.defaultParallelism)
 
-    return _scan(runs, paging or Paging(), over_all_cores, lambda span: partial(fetcher, span["run"]))
+    return _scan(runs, paging, over_all_cores, lambda span: partial(fetcher, span["run"]))
 
 
 def replay_pages(pages: DataFrame, paging: Paging | None = None) -> DataFrame:
     """Scan every run as :func:`read_pages` does, with the recorded ``pages`` standing in for the endpoint."""
+    return scan_recording(pages, paging or REPLAY).all_pages()
+
+
+def scan_recording(pages: DataFrame, paging: Paging) -> Scan:
+    """Like :func:`replay_pages`, but a run that fails is reported and stops no other."""
     recorded = pages.select(F.struct("extracted_at").alias("run"), "page_offset", "body")
 
     def with_their_pages(spans: DataFrame) -> DataFrame:
@@ -122,11 +151,10 @@ def replay_pages(pages: DataFrame, paging: Paging | None = None) -> DataFrame:
         served = dict(span["served"] or ())
         return lambda parameters: served.get(parameters["offset"])
 
-    paging = paging or Paging(pause=0, max_spans=1 << 20)
     return _scan(pages.select("extracted_at"), paging, with_their_pages, connect)
 
 
-def _scan(runs: DataFrame, paging: Paging, distribute: Callable, connect: Callable) -> DataFrame:
+def _scan(runs: DataFrame, paging: Paging, distribute: Callable, connect: Callable) -> Scan:
     """Walk waves of spans until every run has ended.
 
     ``distribute`` deals the spans out to tasks, and ``connect`` turns one span into a function that takes
@@ -140,23 +168,29 @@ def _scan(runs: DataFrame, paging: Paging, distribute: Callable, connect: Callab
         F.lit(1).cast(LONG).alias("width"),
     )
     schema = StructType([cursors.schema["run"], *_STEP])
-    walk = partial(_walk_batches, connect, paging, to_arrow_schema(schema))
+    ship_package(runs.sparkSession)
 
-    waves = []
+    waves, ended = [], []
     while True:
-        walked = checkpoint(distribute(_spans(cursors, paging)).mapInArrow(walk, schema))
+        spans = _spans(cursors, paging)
+        dealt, interval = distribute(spans), 0.0
+        if paging.requests_per_second:
+            # A known number of tasks, each with an equal share of the rate, needs no coordination.
+            tasks = min(spans.count(), runs.sparkSession.sparkContext.defaultParallelism) or 1
+            dealt, interval = dealt.repartition(tasks), tasks / paging.requests_per_second
+        walk = partial(_walk_batches, connect, paging, interval, to_arrow_schema(schema))
+        walked = checkpoint(dealt.mapInArrow(walk, schema))
         # A run's turn is its first span after which the guess failed, the scan ended or the wave was over.
         cursor = F.struct("span", "page_offset", "stride", "server_size", "error")
         turns = walked.where("turn").groupBy("run").agg(F.min(cursor).alias("at"))
         fetched = join_hot_keys(walked.dropna(subset="body"), turns, ["run"])
         waves.append(fetched.where(F.col("span") <= F.col("at.span")).select("run.*", "page_offset", "body"))
 
-        unfinished = turns.select("run", "at.*").where("stride > 0 OR error IS NOT NULL")
-        open_runs, error = unfinished.agg(F.count("*"), F.min("error")).first()
-        if error:
-            raise FetchError(error)
-        if not open_runs:
-            return reduce(DataFrame.unionByName, waves)
+        outcome = ["run.*", "nvl2(at.error, at.page_offset, NULL) AS failed_offset", "at.error"]
+        ended.append(turns.where("at.stride = 0").selectExpr(*outcome))
+        unfinished = turns.select("run", "at.*").where("stride > 0")
+        if unfinished.isEmpty():
+            return Scan(reduce(DataFrame.unionByName, waves), reduce(DataFrame.unionByName, ended))
         # The further a run's guess has held, the further ahead its next wave reaches.
         cursors = measured(unfinished.withColumn("width", F.least(8 * (F.col("span") + 1), F.lit(paging.max_spans))))
 
@@ -176,11 +210,18 @@ def _spans(cursors: DataFrame, paging: Paging) -> DataFrame:
 
 
 def _walk_batches(
-    connect: Callable, paging: Paging, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    connect: Callable, paging: Paging, interval: float, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows, chars = [], 0
+    rows, chars, last_request = [], 0, time.monotonic()
+
+    def paced(fetch: Callable, parameters: dict) -> str | None:
+        nonlocal last_request
+        time.sleep(max(0.0, last_request + interval - time.monotonic()))
+        last_request = time.monotonic()
+        return fetch(parameters)
+
     for span in (span for batch in batches for span in batch.to_pylist()):
-        for step in _walk(span, connect(span), paging):
+        for step in _walk(span, partial(paced, connect(span)), paging):
             rows.append({"run": span["run"], "span": span["span"], **step})
             chars += len(step.get("body", "")) + 100
             if chars >= _FLUSH_CHARS:
@@ -194,13 +235,13 @@ def _walk(span: dict, fetch: Callable, paging: Paging) -> Iterator[dict]:
     offset, server_size, stride = span["start"], span["server_size"], None
     while stride != 0 and offset < span["stop"]:
         try:
-            body = _request(fetch, {**paging.options, "limit": paging.limit, "offset": offset}, paging)
+            body, size, is_bare = _request(fetch, {**paging.options, "limit": paging.limit, "offset": offset}, paging)
         except Exception as error:
             # Reported and not raised, since this span may turn out to lie beyond the end of its run.
-            yield {"turn": True, "error": f"offset {offset} of {span['run']}: {error!r}"}
+            problem = f"offset {offset} of {span['run']}: {error!r}"
+            yield {"page_offset": offset, "stride": 0, "turn": True, "error": problem}
             return
-        size, is_bare = _count_elements(body)
-        if size:
+        if size or paging.strict:
             yield {"page_offset": offset, "body": body}
         if server_size is None and size < paging.limit:
             server_size = size
@@ -211,11 +252,13 @@ def _walk(span: dict, fetch: Callable, paging: Paging) -> Iterator[dict]:
     yield {"page_offset": offset, "stride": stride, "server_size": server_size, "turn": turn}
 
 
-def _request(fetch: Callable, parameters: dict, paging: Paging) -> str | None:
+def _request(fetch: Callable, parameters: dict, paging: Paging) -> tuple[str | None, int, bool]:
+    """A page's body, the number of its elements, and whether it is a bare object."""
     failures = 0
     while True:
         try:
             body = fetch(parameters)
+            shape = _shape(body, paging.strict)
         except Exception:
             failures += 1
             if failures == paging.attempts:
@@ -223,19 +266,14 @@ def _request(fetch: Callable, parameters: dict, paging: Paging) -> str | None:
             time.sleep(paging.pause + paging.retry_delay)
         else:
             time.sleep(paging.pause)
-            return body
+            return body, *shape
 
 
-def _count_elements(body: str | None) -> tuple[int, bool]:
-    """The number of elements in a page, and whether it is a bare object."""
+def _shape(body: str | None, strict: bool) -> tuple[int, bool]:
     try:
-        # int() rejects the words NaN and Infinity, which are not JSON.
-        page = json.loads(body or "", parse_constant=int)
-    except (ValueError, RecursionError):
+        page = Page(body)
+    except ValueError:
+        if strict:
+            raise
         return 0, False
-    match page:
-        case [*elements] | {"data": [*elements]}:
-            return len(elements), False
-        case dict():
-            return 1, True
-    return 0, False
+    return len(page.elements), page.is_bare

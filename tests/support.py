@@ -73,6 +73,19 @@ def api_record(market_id, **fields):
     return {"id": market_id, "slug": f"csgo-{market_id}", "active": True, **fields}
 
 
+# Made-up valid pages that strain a JSON parser. Each has a plain record, and one with this text in its field x.
+AWKWARD_PAGES = {
+    f'[{json.dumps(api_record(1))}, {json.dumps(api_record(2))[:-1]}, "x": {sent}}}]': text
+    for sent, text in [
+        ('1, "x": 2', "2"),
+        ('{"a":1,"a":2}', '{"a":1,"a":2}'),
+        (f'"{"y" * 21_000_000}"', "y" * 21_000_000),
+        ("[" * 30_000 + "]" * 30_000,) * 2,
+        ("1" * 40,) * 2,
+    ]
+}
+
+
 def rss(*items):
     """An RSS document of items given as a title or as (title, link, date)."""
     parts = [(item, f"link-{item}", "") if isinstance(item, str) else item for item in items]

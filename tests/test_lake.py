@@ -1,17 +1,21 @@
 """The raw lake, its markers, and the jobs that write it."""
 
 import json
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.jobs import extract as extraction
 from marketlake.jobs.compact import compact
+from marketlake.jobs.crawl import crawl
 from marketlake.jobs.extract import extract
-from marketlake.operators import ingest, lake_health
+from marketlake.operators import ingest, lake_health, records
 from marketlake.sources.lake import Lake, LakeHour
 from marketlake.sources.markers import final_markers, hourly_manifest, read_markers
-from tests.support import api_record, at, frame, iso, lake_row, marker, rows_of
+from marketlake.sources.paging import Paging
+from tests.support import AWKWARD_PAGES, api_record, at, frame, iso, lake_row, marker, rows_of
 
 STAMPS = "_extracted_at string, _extracted_at_epoch_ms long, _dt string, _hour int, _seq long"
 
@@ -74,7 +78,7 @@ def test_extraction_keeps_every_field_and_marks_every_run(spark, tmp_path):
     first, second = (row.asDict() for row in lake.read().orderBy("_seq").collect())
     stored = {"id": "7", "slug": "csgo-7", "active": True, "marketid": "m", "text": "[]", "blank": ""}
     nulls = dict.fromkeys(["closed", "tags", "meta", "nothing"])
-    assert first == {**lake_row(at(5), 10), **stored, **nulls, "a.b `c`": '{"k":[1]}'}
+    assert first == {**lake_row(at(5), 10), **stored, **nulls, "a.b `c`": '{"k":[1]}', "_more_fields": '{"_dt":"x"}'}
     assert (second["id"], second["marketid"], second["_seq"]) == (None, "n", 12)
     assert done.rows_written == 2
     assert rows_of(read_markers(spark, lake.markers_location)) == [marker(at(5), 2), marker(at(6), 0), marker(at(7), 0)]
@@ -92,13 +96,61 @@ def test_a_retry_after_a_stop_before_the_marker_doubles_nothing(spark, tmp_path,
     assert rows_of(read_markers(spark, lake.markers_location)) == [marker(at(5), 2)]
 
 
-def test_extraction_checks_its_settings_and_fields(spark, tmp_path, monkeypatch):
+def test_extraction_checks_its_settings(spark):
     source = pages_of(spark, (at(5), 0, [api_record(1)]))
     with pytest.raises(ValueError, match="lake_location"):
         extract(spark, source, "")
-    monkeypatch.setattr(ingest, "MAX_FIELDS", 2)
-    with pytest.raises(ValueError, match="field names"):
-        extract(spark, source, str(tmp_path))
+
+
+def test_no_field_is_lost_however_many_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "LAKE_WIDTH", 40)
+    wide = api_record("wide", **{f"f{number}": str(number) for number in range(5_001)})
+    sent = [api_record("plain"), api_record("a", ID="b", _seq="theirs"), wide]
+    assert extract(spark, pages_of(spark, (at(5), 0, sent)), str(tmp_path)).rows_written == 3
+    raw = Lake(spark, tmp_path).read()
+    assert len(raw.columns) < 50
+    for record, (_, stored) in zip(sent, rows_of(records.project_markets(raw), "_seq", "raw"), strict=True):
+        assert record.items() <= json.loads(stored).items()
+
+
+def test_awkward_pages_reach_the_lake_whole(spark, tmp_path):
+    pages = frame(spark, schemas.API_PAGES, [(at(5), 2 * n, body) for n, body in enumerate(AWKWARD_PAGES)])
+    assert extract(spark, pages, str(tmp_path)).rows_written == 2 * len(AWKWARD_PAGES)
+    stored = rows_of(Lake(spark, tmp_path).read().where("_seq % 2 = 1"), "_seq", "x")
+    assert [text for _, text in stored] == list(AWKWARD_PAGES.values())
+
+
+def test_a_failed_overwrite_leaves_rows_and_markers(spark, tmp_path):
+    lake = Lake(spark, tmp_path / "lake")
+    extract(spark, pages_of(spark, (at(5), 0, [api_record(1)])), lake.root.path)
+    failing = frame(spark, STAMPS, [lake_row(at(6))]).repartition(2).withColumn("x", F.expr("string(raise_error('lost'))"))
+    with pytest.raises(Exception, match="lost"):
+        lake.write(failing, "overwrite")
+    assert rows_of(lake.read(), "id") == [("1",)]
+    assert rows_of(read_markers(spark, lake.markers_location)) == [marker(at(5))]
+    assert [path.name for path in tmp_path.iterdir()] == ["lake"]
+
+
+def test_a_crawl_marks_only_whole_runs_keeps_types_and_holds_its_rate(spark, tmp_path):
+    lake, log = Lake(spark, tmp_path / "lake"), tmp_path / "requests"
+    first = json.dumps([api_record(1, fee=0.5, new=True, mixed=1), api_record(2, fee=10**20 + 1, new=None, mixed="x")])
+
+    def fetch(run, parameters):
+        with log.open("a") as requests:
+            print(time.time(), file=requests)
+        return first if parameters["offset"] == 0 else ["null", None, "[{"][int(run["extracted_at"].timestamp()) % 3]
+
+    runs = frame(spark, "extracted_at timestamp", [(at(seconds=n),) for n in range(3)])
+    report = crawl(runs, fetch, lake.root.path, requests_per_second=10, paging=Paging(pause=0, retry_delay=0))
+    outcomes = rows_of(report, "extracted_at", "status", "failed_offset", "pages", "records")
+    assert [row[1:] for row in outcomes] == [("complete", None, 2, 2), ("failed", 2, 1, 2), ("failed", 2, 1, 2)]
+    assert rows_of(lake.read(), "_seq", "fee", "new", "mixed", schemas.MORE_FIELDS) == [
+        (0, 0.5, True, "1", None),
+        (1, 1e20, None, "x", '{"fee":"100000000000000000001"}'),
+    ]
+    assert rows_of(read_markers(spark, lake.markers_location)) == [marker(at(), 2)]
+    times = sorted(map(float, log.read_text().split()))
+    assert len(times) == 10 and times[-1] - times[0] > 0.85
 
 
 def test_the_marker_in_force_is_the_latest_by_instant(spark):

@@ -7,14 +7,17 @@ import sys
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import ingest
 from marketlake.sources import pages, paging
+from marketlake.sources.page_parser import Page
 from marketlake.sources.paging import HttpFetcher, Paging, read_pages, replay_pages
-from tests.support import api_record, at, frame, rows_of
+from tests.support import AWKWARD_PAGES, api_record, at, frame, rows_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -44,6 +47,29 @@ def test_pages_of_every_shape(spark):
     ]
 
 
+def test_awkward_pages_keep_all_their_records_through_a_scan(spark):
+    recorded = frame(spark, schemas.API_PAGES, [(at(), 2 * n, body) for n, body in enumerate(AWKWARD_PAGES)])
+    records = pages.unwrap_pages(replay_pages(recorded))
+    texts = [text for *_, text in rows_of(records, "page_offset", "pos", pages.field_text("x"))]
+    assert texts[1::2] == list(AWKWARD_PAGES.values()) and set(texts[::2]) == {None}
+    types = pages.field_types(records).where("field_name = 'x'")
+    assert rows_of(types, "json_type", "records") == [("array", 1), ("number", 2), ("object", 1), ("string", 1)]
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.lists(st.sampled_from([*'[]{},"\\0 ', "[0]", '{"data":', '"]"', "{}"]), max_size=7).map("".join))
+def test_a_page_is_readable_exactly_if_it_is_json(body):
+    try:
+        value = json.loads(body)
+    except ValueError:
+        with pytest.raises(ValueError):
+            Page(body)
+        return
+    if isinstance(value, dict):
+        value = value["data"] if isinstance(value.get("data"), list) else [value]
+    assert len(Page(body).elements) == (len(value) if isinstance(value, list) else 0)
+
+
 def test_field_types(spark):
     values = (None, True, 1, 1.5, 1e300, "1", "[]", [], {"b": [1]})
     records = records_of(spark, [{"a": value} for value in values], {"A": 1})

@@ -1,28 +1,57 @@
-"""RSS documents, turned into ordered news items."""
+"""RSS documents, turned into ordered news items.
 
+Spark's XML reader is lenient in some ways and easily confused in others, so it gets only documents of the plainest
+form, as most feeds are. All others go to a strict parser, which never fetches external entities.
+"""
+
+import sys
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import strip
 
-_ELEMENTS = "array<struct<_VALUE: array<string>, _xmlns: string>>"
-_RSS = f"channel array<struct<item: array<struct<title: {_ELEMENTS}, link: {_ELEMENTS}, pubDate: {_ELEMENTS}>>>>"
+# Tasks carry this module's parser with them, so the executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_RSS = "channel struct<item: array<struct<title: array<string>, link: array<string>, pubDate: array<string>>>>"
+_ITEMS = "array<struct<title: string, url: string, published: string>>"
 # Item column: the RSS element that fills it.
 _ITEM_FIELDS = {"title": "title", "url": "link", "published": "pubDate"}
 
-# Spark stops parsing where the root element closes, and would accept anything after that. This pattern allows
-# only comments and processing instructions there.
-_ASIDE = r"(?><!--.*?-->|<\?.*?\?>)"
-_ENDS_WITH_ITS_ROOT = (
-    rf"(?s)\A(?:[^<]++|{_ASIDE}|<!)*+<(?<root>[^\s/>]++)"
-    rf"(?:[^<]++|{_ASIDE}|<!\[CDATA\[.*?\]\]>|<(?!/\k<root>\s*>))*+"
-    rf"</\k<root>\s*>(?:\s++|{_ASIDE})*+\z"
+# The plain form: one channel, whose items hold only well-known elements of text, without attributes.
+_TEXT = r"(?:<!\[CDATA\[(?>.*?\]\]>)|(?:[^<&\]]++|\](?!\]>)|&(?:amp|lt|gt|quot|apos|#39|#x27);)*+)"
+_LEAF = (
+    r"<(?<{tag}>title|link|pubDate|description|guid|category|author|language|\k<prefix>:[a-z]++)"
+    rf"(?:/>|>{_TEXT}</\k<{{tag}}>>)\s*+"
+)
+_PLAIN = (
+    r"(?s)\A(?=[^\x00-\x08\x0b\x0c\x0e-\x1f￾￿]*+\z)"
+    r"""(?:<\?xml version="1\.0"(?: encoding="(?i:utf-8)")?\?>)?\s*+"""
+    r"""<rss(?: version="[0-9.]*+")?(?: xmlns:(?<prefix>[a-w][a-z]*+)="[\w:/.-]++")?>\s*+"""
+    rf"<channel>\s*+(?:{_LEAF.format(tag='own')}|<item>\s*+(?:{_LEAF.format(tag='inner')})++</item>\s*+)*+"
+    r"</channel>\s*+</rss>\s*+\z"
 )
 
 
-def _first_text(elements: Column) -> Column:
-    plain = F.filter(elements, lambda element: F.coalesce(element["_xmlns"], F.lit("")) == "")
-    return F.coalesce(strip(F.get(F.get(plain, 0)["_VALUE"], 0)), F.lit(""))
+def _read_strictly(documents: pa.Array) -> pa.Array:
+    def items(document: str | None) -> list[dict] | None:
+        if document is None:
+            return None
+        try:
+            found = ElementTree.fromstring(document).iterfind("channel/item")
+        except (ElementTree.ParseError, ValueError):
+            return []
+        return [{name: item.findtext(tag) for name, tag in _ITEM_FIELDS.items()} for item in found]
+
+    return pa.array(map(items, documents.to_pylist()), pa.list_(pa.struct(dict.fromkeys(_ITEM_FIELDS, pa.string()))))
+
+
+def _first_of_each(item: Column) -> Column:
+    return F.struct(*(F.get(item[tag], 0).alias(name) for name, tag in _ITEM_FIELDS.items()))
 
 
 def items_of(xml: Column, limit: int | None = None) -> Column:
@@ -31,14 +60,14 @@ def items_of(xml: Column, limit: int | None = None) -> Column:
     Texts are decoded and stripped, and empty where the element is missing. A malformed document has no items.
     With ``limit``, only that many items are taken from the top of the feed, and at least one.
     """
-    channels = F.when(xml.rlike(_ENDS_WITH_ITS_ROOT), F.from_xml(xml, _RSS)["channel"])
-    items = F.coalesce(F.flatten(F.array_compact(channels["item"])), F.array())
+    unusual = F.arrow_udf(_read_strictly, _ITEMS)(F.when(~xml.rlike(_PLAIN), xml))
+    items = F.coalesce(unusual, F.transform(F.from_xml(xml, _RSS)["channel"]["item"], _first_of_each), F.array())
     if limit is not None:
         items = F.slice(items, 1, max(1, limit))
     return F.transform(
         items,
         lambda item, pos: F.struct(
-            pos.alias("pos"), *(_first_text(item[tag]).alias(name) for name, tag in _ITEM_FIELDS.items())
+            pos.alias("pos"), *(F.coalesce(strip(item[name]), F.lit("")).alias(name) for name in _ITEM_FIELDS)
         ),
     )
 

@@ -87,5 +87,8 @@ def test_documents_are_parsed_once(spark, data_dir, capsys, query, parser, calls
         questions.frequent_unmatched_questions,
     ],
 )
-def test_no_join_compares_all_pairs_and_no_row_goes_through_python(spark, data_dir, capsys, query, as_if_large):
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan_of(query(spark, data_dir), capsys))
+def test_no_join_compares_all_pairs_and_python_gets_only_odd_documents(spark, data_dir, capsys, query, as_if_large):
+    plan = plan_of(query(spark, data_dir), capsys)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython|InPandas|InArrow", plan)
+    guarded = re.findall(r"(?:_exact_records|_read_strictly)\(CASE WHEN", plan)
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == len(guarded)

@@ -1,32 +1,93 @@
-"""A caller's own Spark SQL query over the warehouse."""
+"""A caller's own Spark SQL query over the warehouse, checked on the plan that Spark's parser makes of it."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import suppress
 
-from pyspark.errors import ParseException
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.nested import nans_to_nulls
 from marketlake.sources.warehouse import Star
 
+# Parts of the names of plan nodes that write, run a program, or hide a name until the query is analysed.
+_REFUSED_NODES = ("InsertInto", "ScriptTransformation", "WithUnresolvedIdentifier")
+_REFLECTION = {"reflect", "try_reflect", "java_method"}
+# The table functions that only rearrange their arguments.
+_GENERATORS = {"explode", "posexplode", "inline", "variant_explode", "json_tuple", "stack", "range"}
+_ENDING = re.compile(r";(?>[\s;]|--[^\n]*|/\*.*?\*/)*+\Z", re.DOTALL)
+
 
 class RefusedQuery(ValueError):
-    """The text is not one read-only query."""
+    """The text is not one query that only reads the warehouse tables."""
 
 
-def run_query(star: Star[DataFrame], text: str, arguments: Mapping[str, object] | None = None) -> DataFrame:
-    """The result of the query ``text``, in its own order and with null for NaN.
+def _items(collection: JavaObject) -> Iterator:
+    iterator = collection.iterator()
+    while iterator.hasNext():
+        yield iterator.next()
 
-    The four tables are offered as temporary views under their names, and ``arguments`` fill ``:name``
-    markers. Statements that write or define anything are refused before they run, as are several statements.
-    That prevents accidents; it does not make the session safe against a hostile caller.
-    """
-    spark = star.dim_market.sparkSession
+
+def _parse(spark: SparkSession, text: str) -> tuple[str, JavaObject]:
+    """``text`` without a final semicolon, and its plan. Spark's grammar allows nothing but a query here."""
+    if "${" in text:
+        raise RefusedQuery("a query may not refer to settings or environment variables")
+    for query in (text, _ENDING.sub("", text)):
+        with suppress(AnalysisException):
+            return query, spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+    raise RefusedQuery(f"not a single read-only query: {text!r}")
+
+
+def _check(spark: SparkSession, plan: JavaObject) -> None:
+    # Every field of every node is visited, so nothing hides in a subquery, a window or a common table expression.
+    product, iterable = (spark._jvm.Class.forName(name) for name in ("scala.Product", "scala.collection.Iterable"))
+    pending = [(plan, frozenset(Star._fields))]
+    while pending:
+        node, tables = pending.pop()
+        kind = node.getClass().getSimpleName()
+        if any(part in kind for part in _REFUSED_NODES):
+            raise RefusedQuery("a query may not write, run a script or compute a name")
+        if kind == "UnresolvedFunction" and node.nameParts().last().lower() in _REFLECTION:
+            raise RefusedQuery("a query may not call Java methods")
+        if kind == "UnresolvedRelation" and node.tableName().lower() not in tables:
+            raise RefusedQuery(f"{node.tableName()} is not a warehouse table")
+        if kind == "UnresolvedTableValuedFunction":
+            name = node.name().mkString(".").lower()
+            if name.removesuffix("_outer") not in _GENERATORS:
+                raise RefusedQuery(f"{name} is not a warehouse table")
+
+        if kind == "UnresolvedWith":
+            for definition in _items(node.cteRelations()):
+                extended = tables | {definition._2().identifier().toString().lower()}
+                pending.append((definition._2(), extended if node.allowRecursion() else tables))
+                tables = extended
+            parts = [node.child()]
+        elif iterable.isInstance(node):
+            parts = _items(node)
+        else:
+            parts = _items(node.productIterator()) if product.isInstance(node) else ()
+        pending += [(part, tables) for part in parts if isinstance(part, JavaObject)]
+
+
+def offer_tables(star: Star[DataFrame]) -> SparkSession:
+    """Make the four tables temporary views under their names, and return their session."""
     for name, table in star.items():
         table.createOrReplaceTempView(name)
-    query = text.strip().rstrip("; \t\r\n")
-    try:
-        # Spark runs a command as soon as it has parsed it. Its grammar allows nothing but a query here.
-        spark.sql(f"DESCRIBE QUERY (\n{query}\n)", arguments)
-        return nans_to_nulls(spark.sql(query, arguments))
-    except ParseException as error:
-        raise RefusedQuery(f"not a single read-only query: {text!r}") from error
+    return star.dim_market.sparkSession
+
+
+def read_only_query(spark: SparkSession, text: str, arguments: Mapping[str, object] | None = None) -> DataFrame:
+    """Like :func:`run_query`, over tables that :func:`offer_tables` has offered already."""
+    query, plan = _parse(spark, text)
+    _check(spark, plan)
+    return nans_to_nulls(spark.sql(query, arguments))
+
+
+def run_query(star: Star[DataFrame], text: str, arguments: Mapping[str, object] | None = None) -> DataFrame:
+    """The result of the query ``text``, in its own order and with null for NaN. ``arguments`` fill ``:name`` markers.
+
+    Refused before anything runs are: statements that write or define, several statements, scripts, calls of Java
+    methods, and any table or file other than the four tables and the query's own common table expressions.
+    """
+    return read_only_query(offer_tables(star), text, arguments)

@@ -1,37 +1,26 @@
 """Free-form questions answered in bulk with a language model, and with the standard rankings as fallback."""
 
 import json
-import logging
-import sys
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from urllib.request import Request, urlopen
 
-from py4j.protocol import Py4JJavaError
-from pyspark import cloudpickle
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import lookup
 from marketlake.functions.text import non_empty, strip
 from marketlake.operators import questions, rankings
-from marketlake.operators.adhoc import RefusedQuery, run_query
 from marketlake.operators.answers import route_answers
+from marketlake.operators.evidence import FRUITLESS, Model, gather_evidence
+from marketlake.operators.requests import Patience, call_for_each
 from marketlake.operators.skew import join_hot_keys
-from marketlake.session import checkpoint, scratch_folder
+from marketlake.operators.topk import top_k_per
+from marketlake.session import measured, scratch_folder
 from marketlake.sources.warehouse import Star
 
-log = logging.getLogger(__name__)
-
-# Tasks carry this module's model client with them, so the executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Takes instructions and a prompt, and returns the reply.
-Model = Callable[[str, str], str]
-
-PREVIEW_ROWS = 10
+# An answer quotes this many rows and says how many more there are. The evidence has them all.
+QUOTED_ROWS = 50
 
 SMALL_TALK_REPLIES = {
     "thanks": "You are welcome.",
@@ -41,12 +30,7 @@ SMALL_TALK_REPLIES = {
     "other": "Ask me about volume, liquidity, probabilities, active markets or news.",
 }
 NO_ANSWER = "I found nothing on that. Try asking which markets had the most volume this week."
-
-_QUERY_INSTRUCTIONS = """Write one read-only Spark SQL query that answers the question, and nothing else.
-The tables are:
-{tables}
-Write :now for the current time. Volume is cumulative: what a market traded is max(volume) - min(volume).
-Show market titles and not only ids, and put the most relevant rows first."""
+NO_MODEL = "I could not look that up just now. Please try again later."
 
 _ANSWER_INSTRUCTIONS = "Answer the question briefly and in its own language, using only the findings given."
 
@@ -70,97 +54,68 @@ class ChatEndpoint:
             return json.load(reply)["choices"][0]["message"]["content"]
 
 
-def _ask(prompts: DataFrame, model: Model | None, instructions: str, prompt: Column, name: str) -> DataFrame:
-    """Add the model's reply to each non-null ``prompt`` as column ``name``; null where there is none."""
-    if model is None:
-        return prompts.withColumn(name, F.lit(None).cast("string"))
-
-    def reply(text: str | None) -> str | None:
-        try:
-            return None if text is None else model(instructions, text)
-        except (OSError, ValueError, LookupError) as error:
-            logging.getLogger(__name__).warning("the model gave no reply: %s", error)
-            return None
-
-    # Replies are slow and need not repeat, so the calls are spread over all cores and their result is kept.
-    replies = F.udf(reply, "string", useArrow=True).asNondeterministic()
-    cores = prompts.sparkSession.sparkContext.defaultParallelism
-    return checkpoint(prompts.repartition(cores).withColumn(name, replies(prompt)))
-
-
-def _previews(star: Star[DataFrame], queries: DataFrame, now: datetime) -> DataFrame:
-    """The first rows of each distinct ``query`` as JSON lines. One that is refused, fails or is empty has none."""
-    spark = queries.sparkSession
-    folder = scratch_folder(spark)
-    # Only a session can plan a query, so these are submitted one by one. Each runs on the whole cluster.
-    for (query,) in queries.select("query").dropna().distinct().toLocalIterator():
-        try:
-            rows = run_query(star, query, {"now": now}).take(PREVIEW_ROWS)
-        except (RefusedQuery, PySparkException, Py4JJavaError) as error:
-            log.info("falling back from a model's query: %s", error)
-            continue
-        if rows:
-            preview = "\n".join(json.dumps(row.asDict(True), ensure_ascii=False, default=str) for row in rows)
-            spark.sql("SELECT ? AS query, ? AS preview", [query, preview]).write.parquet(folder, mode="append")
-    return spark.read.schema("query string, preview string").parquet(folder)
-
-
 def _headline(title: Column, url: Column) -> Column:
     return F.concat_ws(" ", title, url)
 
 
+def _quotations(rows: DataFrame) -> DataFrame:
+    leading = top_k_per(rows, ["result_id"], QUOTED_ROWS, ["position"]).groupBy("result_id")
+    return leading.agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "row")))["row"], "\n").alias("quoted"))
+
+
 def answer_with_model(
     question_log: DataFrame,
     star: Star[DataFrame],
     feeds: DataFrame,
     model: Model | None,
     now: datetime | None = None,
+    evidence_location: str | None = None,
+    patience: Patience = Patience(),
 ) -> DataFrame:
-    """One ``answer`` in words for each question, with its ``basis`` and the model's ``query`` if that was used.
+    """One ``answer`` in words for each question, with its ``basis`` and the model's ``query``.
 
-    The model is called on the executors, once per distinct wording, to write a query and then to word the
-    findings. If the query is refused, fails or finds nothing, the ranking of the question's route takes its
-    place. Without a ``model``, or when it gives no reply, the findings themselves are the answer.
+    The model is called on the executors, once per distinct wording, to write a query and then to word the findings.
+    If that query gives no rows, the ranking of the question's route takes its place. Without a ``model``, or when it
+    gives no wording, the findings themselves are the answer. ``row_count``, ``result_id`` and ``error`` are those of
+    :func:`gather_evidence`, which keeps all rows under ``evidence_location`` or else until the application ends.
     """
-    now = now or datetime.now(UTC)
-    asked = questions.with_route(question_log).select(
-        "question_id", strip(F.coalesce("question", F.lit(""))).alias("question"), "route", "wants_news"
-    )
-    asked = checkpoint(asked.distinct())
-    wordings = asked.drop("question_id").distinct()
-
-    tables = "\n".join(f"{name}({table.schema.toDDL()})" for name, table in star.items())
-    about_data = F.when(~F.col("route").isin(questions.NEWS_ONLY, questions.SMALL_TALK), F.col("question"))
-    drafts = _ask(wordings, model, _QUERY_INSTRUCTIONS.format(tables=tables), about_data, "query")
-    drafts = drafts.withColumn("query", strip(F.regexp_replace("query", r"(?s)\A.*?```(?i:sql)?(.*?)```.*\z", "$1")))
+    now, location = now or datetime.now(UTC), evidence_location or scratch_folder(question_log.sparkSession)
+    evidence = gather_evidence(question_log, star, model, location, now, patience, (*FRUITLESS, "down", "skipped"))
+    asked = evidence.questions.fillna("", ["question"])
 
     templates = route_answers(rankings.ranked_report(rankings.all_rankings(star, now)), feeds).select(
         "route",
         non_empty(F.array_join("markets.line", "\n")).alias("ranking"),
         non_empty(F.array_join(F.zip_with("news.title", "news.url", _headline), "\n")).alias("news"),
     )
-    headlines = F.when(F.col("wants_news"), F.col("news"))
-    is_small_talk = F.col("route") == questions.SMALL_TALK
-    found = (
-        drafts.join(_previews(star, drafts, now), "query", "left")
+    headlines, by_model = F.when(F.col("wants_news"), F.col("news")), F.col("answered_by") == "model"
+    unquoted = F.col("row_count") - QUOTED_ROWS
+    quoted = F.concat_ws("\n", "quoted", F.when(unquoted > 0, F.format_string("and %d more rows", unquoted)))
+    findings = non_empty(F.concat_ws("\n", F.when(by_model, quoted).otherwise(F.col("ranking")), headlines))
+    basis = (
+        F.when(F.col("route") == questions.SMALL_TALK, "small_talk")
+        .when(by_model, "query")
+        .when(F.col("ranking").isNotNull(), "ranking")
+        .when(headlines.isNotNull(), "news")
+        .otherwise("none")
+    )
+    wordings = asked.select("question", "route", "wants_news", "answered_by", "result_id", "row_count").distinct()
+    found = measured(
+        join_hot_keys(wordings, _quotations(evidence.rows), ["result_id"], "left")
         # One row for each of the ten routes.
         .join(F.broadcast(templates), "route")
-        .select(
-            "question",
-            F.when(F.col("preview").isNotNull(), F.col("query")).alias("query"),
-            non_empty(F.concat_ws("\n", F.coalesce("preview", "ranking"), headlines)).alias("findings"),
-            F.when(is_small_talk, "small_talk")
-            .when(F.col("preview").isNotNull(), "query")
-            .when(F.col("ranking").isNotNull(), "ranking")
-            .when(headlines.isNotNull(), "news")
-            .otherwise("none")
-            .alias("basis"),
-        )
+        .select("question", basis.alias("basis"), findings.alias("findings"))
     )
 
-    prompt = F.concat(F.lit("Question: "), "question", F.lit("\nFindings:\n"), "findings")
-    courtesy = lookup(SMALL_TALK_REPLIES, questions.small_talk_kind(F.lower("question")))
-    answers = _ask(found, model, _ANSWER_INSTRUCTIONS, prompt, "worded").withColumn(
-        "answer", F.coalesce(non_empty(strip(F.col("worded"))), "findings", courtesy, F.lit(NO_ANSWER))
-    )
-    return join_hot_keys(asked, answers, ["question"]).select("question_id", "route", "basis", "query", "answer")
+    if model is not None:
+        prompt = F.concat(F.lit("Question: "), strip(F.col("question")), F.lit("\nFindings:\n"), "findings")
+        prompts = found.select("question", prompt.alias("prompt")).dropna()
+        worded = call_for_each(prompts, "prompt", lambda text: model(_ANSWER_INSTRUCTIONS, text), patience)
+        found = found.join(worded.select("question", "reply"), "question", "left")
+        found = found.withColumn("findings", F.coalesce(non_empty(strip(F.col("reply"))), "findings"))
+
+    courtesy = lookup(SMALL_TALK_REPLIES, questions.small_talk_kind(F.lower(strip(F.col("question")))))
+    answers = found.select("question", "basis", F.coalesce("findings", courtesy).alias("answer"))
+    answer = F.coalesce("answer", F.when(F.isnull("error"), NO_ANSWER).otherwise(NO_MODEL)).alias("answer")
+    columns = ["question_id", "route", "basis", "query", answer, "row_count", "result_id", "error"]
+    return join_hot_keys(asked, answers, ["question"]).select(*columns)

@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.numbers import as_doubles
-from marketlake.operators import answers, assistant, questions
+from marketlake.operators import answers, assistant, evidence, questions
 from marketlake.operators.past_rankings import rankings_as_asked
+from marketlake.operators.requests import Patience
 from marketlake.plans.settings import WAREHOUSE_NOW
+from marketlake.session import scratch_folder
 from marketlake.sources.tables import read_for_parsing, read_table
 from marketlake.sources.warehouse import read_star
 
@@ -54,8 +56,24 @@ def answers_as_asked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_sql_answers(
-    spark: SparkSession, data_dir: str, model: assistant.Model | None = None, now: datetime = WAREHOUSE_NOW
+    spark: SparkSession,
+    data_dir: str,
+    model: evidence.Model | None = None,
+    now: datetime = WAREHOUSE_NOW,
+    patience: Patience = Patience(),
 ) -> DataFrame:
     """An answer in words to every question. Without a ``model``, only the rankings and news answer."""
     log, feeds = _question_log(spark, data_dir), read_table(spark, data_dir, "news_feeds")
-    return assistant.answer_with_model(log, read_star(spark, data_dir), feeds, model, now)
+    return assistant.answer_with_model(log, read_star(spark, data_dir), feeds, model, now, patience=patience)
+
+
+def answer_evidence(
+    spark: SparkSession,
+    data_dir: str,
+    model: evidence.Model | None = None,
+    now: datetime = WAREHOUSE_NOW,
+    patience: Patience = Patience(),
+) -> DataFrame:
+    """What came of asking ``model`` about each question, so that an outage never looks like nothing found."""
+    log, star = _question_log(spark, data_dir), read_star(spark, data_dir)
+    return evidence.summarise(evidence.gather_evidence(log, star, model, scratch_folder(spark), now, patience))

@@ -1,39 +1,33 @@
 """News feeds, downloaded on the executors."""
 
-import logging
 from datetime import UTC, datetime
-from http.client import HTTPException
 from urllib.request import Request, urlopen
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import instant
-from marketlake.session import checkpoint
+from marketlake.operators.requests import Patience, call_for_each
 
 
-def download_feeds(outlets: DataFrame, fetched_at: datetime | None = None, timeout: float = 20.0) -> DataFrame:
+def download_feeds(
+    outlets: DataFrame, fetched_at: datetime | None = None, timeout: float = 20.0, patience: Patience = Patience()
+) -> DataFrame:
     """One row of the news feed table for each ``source`` and ``url`` of ``outlets``.
 
-    An outlet that cannot be reached gives null ``xml`` and does not stop the others. The result is
-    checkpointed, so no feed is downloaded again when it is read.
+    An outlet that cannot be reached in any attempt gives null ``xml`` and does not stop the others. The result is
+    stored, so no feed is downloaded again when it is read.
     """
 
-    def download(url: str) -> str | None:
-        try:
-            with urlopen(Request(url, headers={"User-Agent": "marketlake"}), timeout=timeout) as response:
-                return response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
-        except (OSError, HTTPException, ValueError, LookupError) as error:
-            logging.getLogger(__name__).warning("cannot read %s: %s", url, error)
-            return None
+    def download(url: str) -> str:
+        with urlopen(Request(url, headers={"User-Agent": "marketlake"}), timeout=timeout) as response:
+            return response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
 
     moment = instant(fetched_at or datetime.now(UTC))
-    return checkpoint(
-        outlets.repartition(outlets.sparkSession.sparkContext.defaultParallelism).select(
-            F.xxhash64("source", "url", moment).alias("feed_id"),
-            F.lit(None).cast("long").alias("list_id"),
-            moment.alias("fetched_at"),
-            "source",
-            F.udf(download, "string", useArrow=True).asNondeterministic()("url").alias("xml"),
-        )
+    return call_for_each(outlets.select("source", "url"), "url", download, patience).select(
+        F.xxhash64("source", "url", moment).alias("feed_id"),
+        F.lit(None).cast("long").alias("list_id"),
+        moment.alias("fetched_at"),
+        "source",
+        F.col("reply").alias("xml"),
     )

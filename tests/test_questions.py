@@ -3,15 +3,17 @@
 import io
 import json
 import sys
+from http.client import IncompleteRead
 
 import pytest
 from pyspark import cloudpickle
 
 from marketlake import schemas
-from marketlake.operators import answers, assistant, questions
+from marketlake.operators import answers, assistant, evidence, questions
+from marketlake.operators.requests import Patience
 from marketlake.plans.questions import model_sql_answers
 from marketlake.plans.questions_sql import ROUTE_QUESTIONS
-from tests.support import at, fact, frame, rows_of, rss, sql_rows, star
+from tests.support import at, evaluate, fact, frame, rows_of, rss, sql_rows, star
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -100,6 +102,7 @@ def test_news_comes_from_the_newest_readable_feed(spark, tables):
     assert rows_of(without_news, "question_id", "kind") == [(0, "market"), (1, "none"), (2, "none"), (3, "none")]
 
 
+AT_ONCE = Patience(retry_delay=0)
 SCRIPT = {
     "how many facts?": "```sql\nSELECT count(*) AS facts FROM fact_market_snapshot WHERE snapshot_ts < :now;\n```",
     "volumen 24h, harmful": "DROP VIEW dim_market",
@@ -117,20 +120,48 @@ def scripted_model(instructions, prompt):
 
 def test_the_ranking_steps_in_when_the_model_fails(spark, tables):
     log = log_of(spark, [*SCRIPT, "volumen 24h, no reply", "no reply", "news", "gracias"])
-    result = assistant.answer_with_model(log, tables, feeds_of(spark, rss("calm")), scripted_model, at(2))
+    result = assistant.answer_with_model(log, tables, feeds_of(spark, rss("calm")), scripted_model, at(2), None, AT_ONCE)
     assert [row[1:] for row in rows_of(result, "question_id", "basis", "answer")] == [
-        ("query", 'Worded from {"facts": 1}'),
+        ("query", 'Worded from {"facts":1}'),
         *[("ranking", "1. Alpha vs Beta | change 3 | latest 4")] * 5,
-        ("none", assistant.NO_ANSWER),
+        ("none", assistant.NO_MODEL),
         ("news", "calm link-calm"),
         ("small_talk", assistant.SMALL_TALK_REPLIES["thanks"]),
     ]
 
 
+def test_evidence_keeps_every_row_and_tells_failures_apart(spark, tables, tmp_path):
+    def model(instructions, prompt):
+        if prompt == "cut off":
+            raise IncompleteRead(b"")
+        return SCRIPT.get(prompt, prompt)
+
+    many = "SELECT id AS market_id FROM range(0, 500, 1, 4) ORDER BY id DESC"
+    log = log_of(spark, [many, many.replace(" ", "\n  ") + ";", "SELECT wrong", "cut off", "gracias", *list(SCRIPT)[1:]])
+    found = evidence.gather_evidence(log, tables, model, str(tmp_path), at(2), AT_ONCE)
+    summary = rows_of(evidence.summarise(found))
+    assert [(*row[2:5], row[7]) for row in summary] == [
+        *[("rows", "model", 500, False)] * 2,
+        ("failed", "none", 0, True),
+        ("down", "none", 0, True),
+        ("skipped", "none", 0, False),
+        *[(status, "template", 1, False) for status in ("refused", "failed", "failed", "empty")],
+    ]
+    assert summary[0][5:7] == ("499", "0") and "IncompleteRead" in summary[3][8]
+    (shared,) = {row.result_id for row in found.questions.where("answered_by = 'model'").collect()}
+    kept = rows_of(found.rows.where(found.rows.result_id == shared), "position", "row")
+    assert [json.loads(row)["market_id"] for _, row in kept] == list(range(499, -1, -1))
+
+
+def test_normalising_a_query_spares_its_texts_and_comments(spark):
+    sent = "Try:\n```SQL\nSELECT  'a  \\'  b',\n\t`c  d` -- it's  so\n  FROM t ;\n```"
+    assert evaluate(spark, evidence.normalise_query, [sent]) == ["SELECT 'a  \\'  b', `c  d` -- it's  so\n FROM t"]
+
+
 def test_every_question_gets_one_answer_without_a_model(spark, data_dir, duck):
     rows = rows_of(model_sql_answers(spark, data_dir))
     assert [row[:2] for row in rows] == sorted(sql_rows(duck, ROUTE_QUESTIONS)[1])
-    for _, route, basis, query, answer in rows:
+    for _, route, basis, query, answer, *_ in rows:
         assert answer and query is None
         assert (basis == "ranking") == (route in questions.RANKING_ROUTES) == answer.startswith("1. ")
 

@@ -2,39 +2,57 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import squeeze
 from marketlake.functions.times import instant
 from marketlake.operators.skew import join_hot_keys
-from marketlake.session import checkpoint
+from marketlake.session import checkpoint, measured
 
 GRAM_LENGTH = 4
-HASHED_FEATURES = 1 << 15
-# The model holds one weight per label and feature, and goes to every task.
-MAX_LABELS = 500
+SMOOTHING = 0.1
 
 # People leave accents out, or type them as separate marks. The marks have no counterpart and are removed.
 _ACCENTED = "áéíóúüñ\N{COMBINING ACUTE ACCENT}\N{COMBINING DIAERESIS}\N{COMBINING TILDE}"
 _UNACCENTED = "aeiouun"
 
 
-def _with_features(wordings: DataFrame) -> DataFrame:
-    """Add the hashed character n-grams of ``wording``. A typo spoils only the few that cover it."""
+def _grams() -> Column:
+    """The distinct character n-grams of ``wording``. A typo spoils only the few that cover it."""
     padded = F.concat(F.lit(" "), F.translate("wording", _ACCENTED, _UNACCENTED), F.lit(" "))
-    grams = wordings.withColumn("grams", F.regexp_extract_all(padded, F.lit(f"(?=(.{{{GRAM_LENGTH}}})).")))
-    return HashingTF(inputCol="grams", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(grams)
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{GRAM_LENGTH}}})).")))
+
+
+def _classify(examples: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The likeliest label for the ``digest`` of each wording, from ``examples`` of a wording, label and count.
+
+    A wording is scored for the labels that have seen one of its n-grams, and for the most common label.
+    """
+    seen = measured(examples.withColumn("gram", F.explode(_grams())).groupBy("gram", "label").agg(F.sum("count").alias("n")))
+    vocabulary = seen.select("gram").distinct().count() + 1
+    sizes = examples.groupBy("label").agg(F.sum("count").alias("asked"), F.sum(F.col("count") * F.size(_grams())).alias("n"))
+    labels = measured(sizes.select("label", "asked", F.log(SMOOTHING / (F.col("n") + SMOOTHING * vocabulary)).alias("unseen")))
+    commonest = labels.orderBy(F.desc("asked"), "label").limit(1).selectExpr("'' AS gram", "label", "0L AS n")
+
+    described = wordings.select(F.md5("wording").alias("digest"), _grams().alias("grams"))
+    described = described.select("digest", F.size("grams").alias("size"), F.explode(F.array_append("grams", "")).alias("gram"))
+    gains = described.join(seen.union(commonest), "gram").groupBy("digest", "size", "label")
+    scores = gains.agg(F.sum(F.log1p(F.col("n") / SMOOTHING)).alias("gain")).join(labels, "label")
+    scores = scores.withColumn("score", F.expr("ln(asked) + size * unseen + gain"))
+    behind = scores.withColumn("behind", F.max("score").over(Window.partitionBy("digest")) - F.col("score"))
+    return behind.groupBy("digest").agg(
+        F.min(F.struct(F.round("behind", 9), "label"))["label"].alias("predicted_intent"),
+        (1 / F.sum(F.exp(-F.col("behind")))).alias("confidence"),
+    )
 
 
 def learn_intent(log: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the labelled questions before ``cutoff``, and predict the intent of all later ones.
 
-    The model is naive Bayes. Training and prediction both run on distinct wordings, so a question that
-    everybody asks is one weighted row. Without any training question the prediction and its ``confidence`` are null.
+    The model is naive Bayes, kept as a table, so any number of labels and n-grams fits. Training and prediction both
+    run on distinct wordings, so a question that everybody asks is one weighted row. Without any training question
+    the prediction and its ``confidence`` are null.
     """
     wording = squeeze(F.lower(F.upper(F.coalesce("question", F.lit(""))))).alias("wording")
     is_later = (F.col("asked_at") >= instant(cutoff)).alias("is_later")
@@ -42,20 +60,7 @@ def learn_intent(log: DataFrame, cutoff: datetime) -> DataFrame:
     questions = checkpoint(usable.distinct())
     later, earlier = questions.where("is_later"), questions.where("NOT is_later")
 
-    labels = sorted(row[0] for row in earlier.select("intent_label").distinct().limit(MAX_LABELS + 1).collect())
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} different intent labels")
-    if not labels:
-        unknown = [F.lit(None).cast("string").alias("predicted_intent"), F.lit(None).cast("double").alias("confidence")]
-        return later.select("question_id", "intent_label", *unknown)
-
-    label = (F.array_position(F.lit(labels), F.col("intent_label")) - 1).alias("label")
-    examples = _with_features(earlier.groupBy("wording", label).count())
-    model = NaiveBayes(smoothing=0.1, weightCol="count").fit(examples)
-    predictions = model.transform(_with_features(later.select("wording").distinct())).select(
-        "wording",
-        F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted_intent"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
-    predicted = join_hot_keys(later, predictions, ["wording"])
+    examples = earlier.groupBy("wording", F.col("intent_label").alias("label")).count()
+    predictions = _classify(examples, later.select("wording").distinct())
+    predicted = join_hot_keys(later.withColumn("digest", F.md5("wording")), predictions, ["digest"], "left")
     return predicted.select("question_id", "intent_label", "predicted_intent", "confidence")

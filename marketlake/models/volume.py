@@ -13,8 +13,6 @@ from marketlake.operators.series import hourly_trades, hours_away
 from marketlake.session import checkpoint
 
 RECENT_HOURS = 6
-# With fewer examples than this a fit is mostly noise, and the market's own mean is the better forecast.
-MIN_EXAMPLES = 50
 _LARGEST_LOG_TRADE = math.log(2e18)
 
 
@@ -39,14 +37,14 @@ def forecast_hourly_volume(facts: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the hours before ``cutoff``, and give each later hour a forecast made without its facts.
 
     Trades are heavy-tailed, so this is a linear regression on their logarithm: from the last trade, the
-    market's recent and overall level, and the time of day.
+    market's recent and overall level, and the time of day. Without any hour to learn from, it is that level.
     """
     examples = checkpoint(_examples(facts))
     is_training = F.col("snapshot_ts") < instant(cutoff)
     training, later = examples.where(is_training), examples.where(~is_training)
-    if training.count() >= MIN_EXAMPLES:
-        scored = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(later)
-    else:
+    if training.isEmpty():
         scored = later.withColumn("prediction", F.col("usual"))
+    else:
+        scored = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(later)
     predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG_TRADE)))
     return scored.select("market_id", "snapshot_ts", "traded", "previous_traded", predicted.alias("predicted"))

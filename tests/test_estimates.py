@@ -124,3 +124,15 @@ def test_equal_markets_share_a_segment(spark):
     rows = [fact(hour, name, hour, liquidity=-1, best_bid=0.1, best_ask=0.2) for name in "abc" for hour in (0, 1)]
     found = rows_of(segments.segment_markets(frame(spark, schemas.FACT_MARKET_SNAPSHOT, rows)), "depth", "segment")
     assert found == [(0.0, 0)] * 3
+
+
+def test_any_number_of_intents_can_be_learnt(spark):
+    texts = [f"{number * 7919:x} {number * 104_729:o}" for number in range(600)]
+    rows = [(600 * hour + n, 1, at(hour), text, f"label {n}") for hour in (0, 1) for n, text in enumerate(texts)]
+    predicted = intent.learn_intent(frame(spark, schemas.QUESTION_LOG, rows), at(1))
+    assert predicted.where("predicted_intent = intent_label").count() == 600
+
+
+def test_one_training_hour_is_enough_for_the_regression(spark):
+    facts = frame(spark, schemas.FACT_MARKET_SNAPSHOT, [fact(n, "a", total) for n, total in enumerate([0, 1, 8, 9, 30])])
+    assert [round(row.predicted) for row in volume.forecast_hourly_volume(facts, at(3)).collect()] == [7, 7]

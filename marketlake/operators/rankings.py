@@ -5,8 +5,9 @@ and probability are ranked by the same range. A "change" is therefore never nega
 greatest value in the window, which for liquidity need not be the newest.
 """
 
+import re
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -170,8 +171,22 @@ def most_active_markets(dim_market: DataFrame, size: int = MOST_ACTIVE_SIZE) ->
     return top_k(active, size, [F.desc_nulls_last("updated_at"), "market_id"])
 
 
+def _newest_days(facts: DataFrame, size: int) -> DataFrame:
+    """The facts of as few of the newest date folders as hold ``size`` rows, in doubling steps."""
+    folders = re.findall(f"/{FACT_PARTITION}=([0-9-]+)/", " ".join(facts.inputFiles()))
+    days, taken = sorted(map(date.fromisoformat, set(folders))), 1
+    while taken < len(days):
+        newest = facts.where(F.col(FACT_PARTITION) >= days[-taken])
+        if newest.limit(size).count() == size:
+            return newest
+        taken *= 2
+    return facts
+
+
 def recent_snapshots(facts: DataFrame, size: int = 10) -> DataFrame:
-    """The newest market facts."""
+    """The newest market facts. Of a warehouse, only the last days are read."""
+    if FACT_PARTITION in facts.columns:
+        facts = _newest_days(facts, size)
     measures = facts.select("market_id", "snapshot_ts", "volume", "liquidity")
     return top_k(measures, size, [F.desc("snapshot_ts"), "market_id"])
 

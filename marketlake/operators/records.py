@@ -11,7 +11,7 @@ from marketlake.functions.numbers import nan_to_null, to_measure
 from marketlake.functions.text import non_empty
 from marketlake.functions.times import from_epoch_seconds, from_iso_text, partition_start, to_iso_text
 from marketlake.operators.merges import last_write_wins
-from marketlake.sources.lake import RECORD_ORDER
+from marketlake.sources.lake import PARTITION, RECORD_ORDER
 
 # The API spells some fields in several ways. These are the lake's columns for them, by priority.
 KEY_SPELLINGS = ("id", "marketid", "market_id")
@@ -140,15 +140,39 @@ def latest_outcomes(raw: DataFrame) -> DataFrame:
     return last.select("*", outcome_id(), element_text(F.col("label")).alias("outcome_label")).drop("label")
 
 
+def outcome_facts(pairs: DataFrame) -> DataFrame:
+    """The result of :func:`pair_outcomes` as outcome facts. ``raw`` has the label and price as they were sent."""
+    as_sent = F.concat(F.lit('{"outcome_label":'), "label", F.lit(',"outcome_price":'), "price", F.lit("}"))
+    return read_outcomes(pairs).withColumn("raw", as_sent).drop("label", "price")
+
+
 def hourly_outcomes(raw: DataFrame) -> DataFrame:
-    """An outcome fact for each outcome and hour; ``raw`` has the label and price as they were sent.
+    """An outcome fact for each outcome and hour.
 
     The winner is chosen per outcome and not per record: if a later record has fewer outcomes, the earlier
     values of the others survive.
     """
     last = last_write_wins(_record_outcomes(raw), ["snapshot_ts", "market_id", "outcome_index"], RECORD_ORDER)
-    as_sent = F.concat(F.lit('{"outcome_label":'), "label", F.lit(',"outcome_price":'), "price", F.lit("}"))
-    return read_outcomes(last).withColumn("raw", as_sent).drop("label", "price")
+    return outcome_facts(last)
+
+
+def position() -> Column:
+    """A record's place in the order of extraction as one fixed-width number, which a hash aggregate can hold."""
+    return F.expr(f"CAST(_extracted_at_epoch_ms AS DECIMAL(16, 0)) * {2**64}BD + _seq").alias("_position")
+
+
+def deciding_positions(raw: DataFrame) -> DataFrame:
+    """Per hour, market and number of outcomes: its ``rows``, and the ``positions`` of those that can affect a merge.
+
+    These are the last record, and the last with each valid time. An outcome's last record is the last of those with
+    enough outcomes, so it is among them too. Keyless rows are counted and affect nothing.
+    """
+    times = [F.when(record_time(name).isNotNull(), F.col("_position")) for name in TIMES]
+    rows = with_market_fields(raw).withColumns({"market_id": market_key(), "_position": position()})
+    last = F.array_distinct(F.array_compact(F.array(*map(F.max, ["_position", *times]))))
+    return rows.groupBy(*PARTITION, "market_id", outcome_count().alias("outcomes")).agg(
+        F.count("*").alias("rows"), F.when(F.isnotnull("market_id"), last).alias("positions")
+    )
 
 
 def _whole_records(raw: DataFrame, *parsed: Column) -> DataFrame:
@@ -158,13 +182,25 @@ def _whole_records(raw: DataFrame, *parsed: Column) -> DataFrame:
     return rows.select(snapshot_hour(), "market_id", *RECORD_ORDER, *parsed, "_record")
 
 
+def _as_json(names: list[str]) -> Column:
+    """``_record``, whose fields are ``names``, as one JSON object that takes in the fields without a column."""
+    record = F.col("_record")
+    if schemas.MORE_FIELDS not in names:
+        return to_json_text(record)
+    own = record.dropFields(schemas.MORE_FIELDS)
+    opening = F.regexp_replace(record[schemas.MORE_FIELDS], r"\}\z", ",")
+    # Null columns are left out here, since one of them may be null because its value is among the others.
+    merged = F.concat(opening, F.substr(to_json_text(own, ignoreNullFields="true"), F.lit(2)))
+    return F.coalesce(merged, to_json_text(own))
+
+
 def _with_fields(records: DataFrame, *columns: Column | str) -> DataFrame:
     """Replace the ``_record`` of :func:`_whole_records` by ``columns`` of its fields and by ``raw``, its JSON."""
     others = F.struct(*(name for name in records.columns if name != "_record"))
     known = [name for name in records.schema["_record"].dataType.names if name.lower() in schemas.RAW_MARKETS.names]
     unpacked = records.select(others.alias("_others"), "_record", *(f"_record.{name}" for name in known))
     fields = with_market_fields(unpacked)
-    return fields.select("_others.*", *columns, to_json_text(F.col("_record")).alias("raw"))
+    return fields.select("_others.*", *columns, _as_json(records.schema["_record"].dataType.names).alias("raw"))
 
 
 def _fact_columns() -> list[Column]:

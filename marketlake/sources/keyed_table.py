@@ -1,29 +1,37 @@
-"""A partitioned Parquet table that takes upserts."""
+"""Partitioned Parquet tables that take upserts."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from marketlake import schemas
 from marketlake.operators import merges
-from marketlake.session import staging_folder
+from marketlake.session import staging_folder, written
 from marketlake.sources.files import Location
+from marketlake.sources.lake import LakeHour
 
 # Each task writes one file per partition that it holds rows of. Beyond this many partitions the files would
 # get too small, and the rows are shuffled to their partitions first.
 _FEW_PARTITIONS = 7
 
+Partition = date | LakeHour
+
+
+def _values_in(folder: Location, column: str) -> list[str]:
+    names = (name.partition("=") for name in folder.names())
+    return [value for own, _, value in names if own == column]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows of ``schema`` with unique ``keys``, in folders by one extra date column, ``partition``.
 
-    Rows to write bring their own partition value. Either it follows from the key, or the table is ``pinned``:
-    then a key stays in the partition where it was first inserted. In a ``grouped`` table a key has several
-    rows, which are replaced together.
+    Rows to write bring their own partition value. Either it is the same whenever a key is written, or the table is
+    ``pinned``: then a key stays in the partition where it was first inserted, which takes a look at all stored keys.
 
     An upsert rewrites only the partitions that it touches, with Spark's dynamic partition overwrite. The old
     files stay until all new ones are complete, so a failed task or job leaves the table as it was. There must
@@ -35,68 +43,117 @@ class KeyedTable:
     keys: Sequence[str]
     partition: str
     pinned: bool = False
-    grouped: bool = False
 
     @property
-    def stored_schema(self) -> StructType:
-        return StructType([*self.schema, StructField(self.partition, schemas.DATE)])
+    def layout(self) -> StructType:
+        """The columns that name the folders."""
+        return schemas.struct(**{self.partition: schemas.DATE})
 
-    def partitions(self) -> set[date]:
-        """The partition values that have a folder."""
-        names = (name.partition("=") for name in self.folder.names())
-        return {date.fromisoformat(value) for column, _, value in names if column == self.partition}
-
-    def read(self, partitions: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of some ``partitions``, with the partition column last."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else stored.intersection(partitions)
+    @property
+    def stored_schema(self) -> StructType:
+        return StructType([*self.schema, *self.layout])
+
+    def partitions(self, among: Collection[Partition] | None = None) -> set[Partition]:
+        """The partitions that have a folder: all, or those ``among`` some."""
+        stored = set(map(date.fromisoformat, _values_in(self.folder, self.partition)))
+        return stored if among is None else stored.intersection(among)
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that ``rows`` fall into. The calendar bounds this set, not the data."""
+        return {day for (day,) in rows.select(self.partition).distinct().collect()}
+
+    def _folder_of(self, partition: Partition) -> Location:
+        return self.folder / f"{self.partition}={partition}"
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some ``partitions``, with the layout columns last."""
+        if partitions is None:
+            folders = [self.folder / f"{self.partition}={day}" for day in _values_in(self.folder, self.partition)]
+        else:
+            folders = list(map(self._folder_of, sorted(self.partitions(partitions)))) if partitions else []
         reader = self.folder.spark.read.schema(self.stored_schema)
-        if not wanted:
+        if not folders:
             return reader.parquet().limit(0)
-        folders = [(self.folder / f"{self.partition}={value}").path for value in sorted(wanted)]
-        return reader.option("basePath", self.folder.path).parquet(*folders)
+        return reader.option("basePath", self.folder.path).parquet(*(folder.path for folder in folders))
 
     def rows(self) -> DataFrame:
-        """All rows, without the partition column."""
-        return self.read().drop(self.partition)
+        """All rows, without the layout columns."""
+        return self.read().drop(*self.layout.names)
 
-    def append(self, rows: DataFrame, partitions: Collection[date] | None = None) -> None:
+    def append(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Add ``rows`` without looking at the stored keys. Naming their ``partitions`` can spare a shuffle."""
         self._write(rows, "append", partitions)
 
-    def overwrite(self, rows: DataFrame, partitions: Collection[date] | None = None) -> None:
+    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Replace the partitions that ``rows`` fall into. They may be computed from those same partitions."""
         self._write(rows, "overwrite", partitions)
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Add those of ``rows`` whose key is new. Stored rows never change."""
-        self.append(rows.join(self.read(), list(self.keys), "left_anti"))
+    def insert_missing(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+        """Add those of ``rows`` whose key is not yet in ``partitions``, or in any. Stored rows never change."""
+        self.append(self._checked(rows).join(self.read(partitions), list(self.keys), "left_anti"))
 
     def upsert(self, rows: DataFrame, *, insert_only: Sequence[str] = (), never_erased: Sequence[str] = ()) -> None:
         """Insert ``rows`` or put them in place of the stored ones, but for what :func:`merges.inherit` keeps."""
-        if not self.partitions():
+        if not _values_in(self.folder, self.partition):
             self.append(rows)
             return
         insert_only = [*insert_only, self.partition] if self.pinned else insert_only
         if insert_only or never_erased:
-            stored = self.read().select(*self.keys, *insert_only, *never_erased)
-            stored = stored.distinct() if self.grouped else stored
-            rows = merges.inherit(self._checked(rows), stored, self.keys, insert_only, never_erased)
-        # Staging computes the rows once, and its folders tell which partitions they touch.
+            rows = merges.inherit(self._checked(rows), self.read(), self.keys, insert_only, never_erased)
+        with self._staged(rows) as (staged, touched):
+            if touched:
+                self.overwrite(merges.upsert(self.read(touched), staged, self.keys))
+
+    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``partitions``, even of those that are left without any."""
+        with self._staged(rows) as (staged, filled):
+            if filled:
+                self.overwrite(staged)
+            nothing = self.read(()).drop(*self.layout.names)
+            for emptied in self.partitions(partitions) - filled:
+                nothing.write.parquet(self._folder_of(emptied).path, "overwrite")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[DataFrame, set[Partition]]]:
+        """``rows``, computed once, and their partitions."""
         with staging_folder(self.folder.spark) as folder:
-            staged = replace(self, folder=folder)
-            staged.append(rows)
-            if touched := staged.partitions():
-                self.overwrite(merges.upsert(self.read(touched), staged.read(), self.keys))
+            staged = written(self._checked(rows), (folder / "rows").path)
+            yield staged, self.partitions_of(staged)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         # The union checks the columns, and moves the plan into the table's session. A stream's micro-batch
         # comes from a session without adaptive execution, which joins and rebalancing need.
         return self.read(()).unionByName(rows)
 
-    def _write(self, rows: DataFrame, mode: str, partitions: Collection[date] | None = None) -> None:
-        rows = self._checked(rows)
+    def _write(self, rows: DataFrame, mode: str, partitions: Collection[Partition] | None = None) -> None:
+        rows, layout = self._checked(rows), self.layout.names
         if partitions is None or len(partitions) > _FEW_PARTITIONS:
-            rows = rows.hint("rebalance", self.partition)
-        writer = rows.sortWithinPartitions(self.partition, *self.keys).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode, self.partition)
+            rows = rows.hint("rebalance", *layout)
+        writer = rows.sortWithinPartitions(*layout, *self.keys).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path, mode, layout)
+
+
+@dataclass(frozen=True)
+class HourlyTable(KeyedTable):
+    """A table whose date folders are divided again by the column ``hour``. Its partitions are lake hours."""
+
+    hour: str = "hour"
+
+    @property
+    def layout(self) -> StructType:
+        return schemas.struct(**{self.partition: schemas.DATE, self.hour: schemas.INT})
+
+    def partitions(self, among: Collection[LakeHour] | None = None) -> set[LakeHour]:
+        days = _values_in(self.folder, self.partition) if among is None else {hour.date for hour in among}
+        stored = {
+            LakeHour(day, int(hour))
+            for day in days
+            for hour in _values_in(self.folder / f"{self.partition}={day}", self.hour)
+        }
+        return stored if among is None else stored.intersection(among)
+
+    def partitions_of(self, rows: DataFrame) -> set[LakeHour]:
+        return {LakeHour(day.isoformat(), hour) for day, hour in rows.select(*self.layout.names).distinct().collect()}
+
+    def _folder_of(self, partition: LakeHour) -> Location:
+        return self.folder / f"{self.partition}={partition.date}/{self.hour}={partition.hour}"

@@ -8,15 +8,15 @@ from functools import partial
 from typing import Generic, NamedTuple, TypeVar
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions.columns import quoted
-from marketlake.functions.times import utc_date, utc_month
+from marketlake.functions.times import utc_date, utc_hour
 from marketlake.session import require, run_together
 from marketlake.sources.files import Location
-from marketlake.sources.keyed_table import KeyedTable
+from marketlake.sources.keyed_table import HourlyTable, KeyedTable
 from marketlake.sources.lake import LakeHour
 from marketlake.sources.tables import read_table
 
@@ -42,10 +42,11 @@ KEYS = Star(
     fact_outcome_snapshot=("snapshot_ts", "market_id", "outcome_id"),
 )
 
-# Facts lie in folders by date. A dimension row stays in the folder of the month that first loaded it. Markets
+# Facts lie in folders by date and hour. A dimension row stays in the folder of the day that first loaded it. Markets
 # are short-lived, so a load rewrites the newest folders and leaves the bulk of the history alone.
 FACT_PARTITION = "snapshot_date"
-DIMENSION_PARTITION = "first_month"
+FACT_HOUR = "snapshot_hour"
+DIMENSION_PARTITION = "first_day"
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star[DataFrame]:
@@ -60,10 +61,10 @@ def facts_of_hours(facts: DataFrame, hours: Collection[LakeHour]) -> DataFrame:
     return facts.where(F.col(FACT_PARTITION).isin(dates) & F.col("snapshot_ts").isin(starts))
 
 
-def placed(rows: DataFrame, table: KeyedTable, loaded_hour: Column | str = "snapshot_ts") -> DataFrame:
-    """The columns of ``table`` out of ``rows``, with the partition value for rows of ``loaded_hour``."""
-    value = utc_month(loaded_hour) if table.pinned else utc_date(loaded_hour)
-    return rows.select(*table.schema.names, value.alias(table.partition))
+def placed(rows: DataFrame, table: KeyedTable, *more: str) -> DataFrame:
+    """The columns of ``table`` and ``more`` out of ``rows``, with the layout values for their ``snapshot_ts``."""
+    values = zip(table.layout.names, (utc_date("snapshot_ts"), utc_hour("snapshot_ts")), strict=False)
+    return rows.select(*table.schema.names, *(value.alias(name) for name, value in values), *more)
 
 
 class Warehouse:
@@ -80,9 +81,9 @@ class Warehouse:
         self.tables: Star[KeyedTable] = Star(*(self._table(name, keys) for name, keys in KEYS.items()))
 
     def _table(self, name: str, keys: tuple[str, ...]) -> KeyedTable:
-        is_dimension = "snapshot_ts" not in keys
-        partition = DIMENSION_PARTITION if is_dimension else FACT_PARTITION
-        return KeyedTable(self.root / name, schemas.TABLES[name], keys, partition, pinned=is_dimension)
+        if "snapshot_ts" in keys:
+            return HourlyTable(self.root / name, schemas.TABLES[name], keys, FACT_PARTITION, hour=FACT_HOUR)
+        return KeyedTable(self.root / name, schemas.TABLES[name], keys, DIMENSION_PARTITION, pinned=True)
 
     def create(self) -> Warehouse:
         """Create whatever is absent of the namespace and the tables. Stored rows are never touched."""
@@ -98,7 +99,7 @@ class Warehouse:
     def _declare(self, name: str, table: KeyedTable) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({table.partition}) LOCATION ?",
+            f"PARTITIONED BY ({', '.join(table.layout.names)}) LOCATION ?",
             [table.folder.uri],
         )
         declared = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])["location"]
@@ -121,19 +122,25 @@ class Warehouse:
         absent = [name for name, table in self.tables.items() if not table.folder.exists()]
         if absent:
             raise FileNotFoundError(f"{self.root.path} is no warehouse: it lacks {', '.join(absent)}")
-        return Star(*(table.read().drop(DIMENSION_PARTITION) for table in self.tables))
+        return Star(*(table.read().drop(DIMENSION_PARTITION, FACT_HOUR) for table in self.tables))
 
-    def fill(self, source: Star[DataFrame | None]) -> Warehouse:
-        """Copy an existing warehouse into this one, whose tables must be empty. ``None`` skips a table."""
+    def fill(self, source: Star[DataFrame], names: Collection[str] = Star._fields) -> Warehouse:
+        """Copy the tables ``names`` of an existing warehouse into this one, where they must be empty.
+
+        A dimension row is filed under the day of its market's first fact, or in 1970 if there is none.
+        """
         self.create()
-        copies = [(table, rows) for table, rows in zip(self.tables, source) if rows is not None]
+        copies = [(table, getattr(source, name)) for name, table in self.tables.items() if name in names]
         if any(table.partitions() for table, _ in copies):
             raise ValueError(f"the warehouse in {self.root.path} already holds rows")
-        # When a copied dimension row was first loaded is not known, so they all share the earliest month.
-        unknown = F.timestamp_seconds(F.lit(0))
-        run_together(
-            self.spark,
-            *(partial(t.append, placed(rows, t, unknown if t.pinned else "snapshot_ts")) for t, rows in copies),
-        )
+        first_seen = source.fact_market_snapshot.groupBy("market_id").agg(F.min("snapshot_ts").alias("first_seen"))
+
+        def copy(table: KeyedTable, rows: DataFrame) -> None:
+            if table.pinned:
+                since = F.coalesce("first_seen", F.timestamp_seconds(F.lit(0)))
+                rows = rows.join(first_seen, "market_id", "left").withColumn("snapshot_ts", since)
+            table.append(placed(rows, table))
+
+        run_together(self.spark, *(partial(copy, *pair) for pair in copies))
         self.refresh_catalog()
         return self

@@ -11,6 +11,7 @@ from marketlake import schemas
 from marketlake.jobs import load
 from marketlake.jobs.hourly import run_hourly
 from marketlake.jobs.load import Loader
+from marketlake.jobs.repair import repair
 from marketlake.operators import audits, rankings, records
 from marketlake.sources.lake import Lake, LakeHour
 from marketlake.sources.warehouse import Warehouse
@@ -103,6 +104,51 @@ def test_hour_by_hour_equals_one_load_and_rewrites_little(lake, loaded, tmp_path
     assert contents(loader) == contents(loaded)
 
 
+def test_a_reload_rewrites_only_its_hour_and_the_days_of_its_markets(spark, lake, tmp_path):
+    facts = [fact(hour, "old") for hour in range(4)] + [fact(-48, "ended")]
+    stored = star(spark, dim_market=[{"market_id": "old"}, {"market_id": "ended"}], fact_market_snapshot=facts)
+    Warehouse(spark, tmp_path).fill(stored)
+    before = set(tmp_path.rglob("*.parquet"))
+    Loader(spark, lake.root.path, lake.markers_location, tmp_path).load_hour("2026-03-01", 2)
+    assert {str(file.parent.relative_to(tmp_path)) for file in before if not file.exists()} == {
+        "dim_market/first_day=2026-03-01",
+        "fact_market_snapshot/snapshot_date=2026-03-01/snapshot_hour=2",
+    }
+
+
+def test_only_records_that_can_win_are_fetched(spark):
+    rows = [lake_row(at(1), seq, id="a", outcomes=["A"], outcomeprices=[]) for seq in range(-50, 50)]
+    rows[3] |= {"createdat": "2026-02-01"}
+    rows[7] |= {"outcomes": '["A", "B"]'}
+    with load.deciding_records(frame(spark, schemas.RAW_MARKETS, [*rows, lake_row(at(1), 99)])) as (raw, counts):
+        assert rows_of(raw, "_seq") == [(-47,), (-43,), (49,)] and list(counts.values()) == [101]
+
+
+def test_recent_snapshots_read_only_the_days_they_need(spark, tmp_path, capsys):
+    tables = star(spark, fact_market_snapshot=[fact(24 * day, "a") for day in range(9)])
+    recent = rankings.recent_snapshots(Warehouse(spark, tmp_path).fill(tables).read().fact_market_snapshot, 3)
+    assert rows_of(recent, "snapshot_ts") == [(at(24 * day),) for day in (6, 7, 8)]
+    recent.explain("formatted")
+    assert ">= 2026-03-06" in capsys.readouterr().out
+
+
+def test_a_repair_restores_what_it_can_and_loses_nothing(spark, tmp_path):
+    lists = {"outcomes": '["A", "B"]', "outcome_prices": '["0.4", 0.6]'}
+    record = json.dumps({"title": "found", "active": True, "createdAt": "2026-03-01"})
+    facts = [fact(1, "a", raw=record, **lists), fact(2, "a", raw="[]"), fact(30, "lost", 7, raw="null", **lists)]
+    tables = star(spark, fact_market_snapshot=facts, fact_outcome_snapshot=[price(1, "a:0", 0.9), price(1, "a:5", 0.1)])
+    warehouse, quarantine = Warehouse(spark, tmp_path / "tables").fill(tables), Warehouse(spark, tmp_path / "orphans")
+    repair(warehouse, quarantine.root.path)
+
+    mended, moved = warehouse.read(), quarantine.read()
+    assert rows_of(mended.dim_market, "market_id", "title", "active", "created_at") == [("a", "found", True, at())]
+    assert rows_of(mended.dim_outcome) == outcomes("a", "A", "B")
+    assert rows_of(mended.fact_outcome_snapshot, "probability") == [(Decimal("0.4"),), (Decimal("0.6"),)]
+    assert rows_of(moved.fact_market_snapshot, "market_id", "volume") == [("lost", 7)]
+    assert rows_of(moved.fact_outcome_snapshot, "outcome_id") == [("a:5",), ("lost:0",), ("lost:1",)]
+    assert all(changes.isEmpty() for changes in repair(warehouse, quarantine.root.path))
+
+
 def test_a_rerun_after_a_stop_midway_gives_the_same_tables(lake, loaded, tmp_path, monkeypatch):
     loader = new_loader(lake, tmp_path)
     before, real = contents(loader), records.hourly_markets
@@ -131,7 +177,7 @@ def test_a_backfill_adds_rows_but_changes_none(spark, lake, tmp_path):
     assert rows_of(tables.fact_market_snapshot, "snapshot_ts", "volume") == [(at(1), None), (at(2), 99)]
 
 
-def test_a_dimension_row_stays_in_the_folder_of_its_first_month(spark, tmp_path):
+def test_a_dimension_row_stays_in_the_folder_of_its_first_day(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path).create()
     table = warehouse.tables.dim_market
 
@@ -141,12 +187,12 @@ def test_a_dimension_row_stays_in_the_folder_of_its_first_month(spark, tmp_path)
 
     before = merge(lake_row(at(-1), id="ended"), lake_row(at(1), id="lasting"))
     after = merge(lake_row(at(APRIL), id="lasting", title="new"), lake_row(at(APRIL), id="fresh"))
-    assert rows_of(table.read(), "market_id", "title", F.month("first_month")) == [
+    assert rows_of(table.read(), "market_id", "title", F.month("first_day")) == [
         ("ended", None, 2),
         ("fresh", None, 4),
         ("lasting", "new", 3),
     ]
-    assert ["2026-02-01" in file for file in before & after] == [True]
+    assert ["2026-02-28" in file for file in before & after] == [True]
 
 
 def test_a_lake_of_typed_records_loads_too(spark):

@@ -3,14 +3,18 @@
 from marketlake import schemas
 from marketlake.plans.settings import LOAD_DATE, LOAD_HOUR
 from marketlake.plans.shared_sql import (
+    FACTS,
     LAKE_RECORDS,
+    MARKETS,
     PAGE_RECORDS,
+    PRICES,
     double,
     doubles,
     either,
     lake_field,
     merged,
     number,
+    outcomes_of,
     statement,
     utc,
 )
@@ -126,3 +130,74 @@ JDBC_PUBLISH = "\nUNION ALL\n".join(
         ("fact_outcome_snapshot", "probability", "raw"),
     ]
 )
+
+REPAIR_WAREHOUSE = statement(
+    FACTS,
+    PRICES,
+    f"listed AS {outcomes_of('facts')}",
+    """new_markets AS (
+        SELECT DISTINCT ON (market_id) market_id, TRY_CAST(raw AS JSON) AS record,
+               if(json_type(record, '$.title') = 'VARCHAR', record ->> 'title', NULL) AS label
+        FROM facts ANTI JOIN dim_market USING (market_id)
+        WHERE json_type(record) = 'OBJECT' ORDER BY snapshot_ts DESC)""",
+    "known_markets AS (SELECT market_id FROM dim_market UNION SELECT market_id FROM new_markets)",
+    """all_outcomes AS (
+        SELECT outcome_id, market_id, outcome_label AS label, CAST(NULL AS VARCHAR) AS done FROM dim_outcome
+        UNION ALL
+        (SELECT DISTINCT ON (outcome_id) outcome_id, market_id, outcome_label, 'inserted'
+         FROM listed ANTI JOIN dim_outcome USING (outcome_id) ORDER BY snapshot_ts DESC))""",
+    """all_rows AS (
+        SELECT 'dim_market' AS table_name, market_id, label, 'inserted' AS done FROM new_markets
+        UNION ALL BY NAME SELECT 'dim_outcome' AS table_name, * FROM all_outcomes
+        UNION ALL BY NAME SELECT 'fact_market_snapshot' AS table_name, market_id, snapshot_ts FROM facts
+        UNION ALL BY NAME
+        SELECT 'fact_outcome_snapshot' AS table_name, market_id, outcome_id, snapshot_ts,
+               if(listed.market_id IS NULL, prices.probability, listed.probability) AS probability,
+               CASE WHEN prices.market_id IS NULL THEN 'inserted' WHEN listed.market_id IS NULL THEN NULL
+                    WHEN listed.probability IS DISTINCT FROM prices.probability THEN 'corrected' END AS done
+        FROM listed FULL JOIN prices USING (snapshot_ts, market_id, outcome_id))""",
+    f"""SELECT * FROM (
+            SELECT table_name, market_id, outcome_id, snapshot_ts,
+                   if(market_id NOT IN (FROM known_markets) OR outcome_id IS NOT NULL AND outcome_id NOT IN
+                          (SELECT outcome_id FROM all_outcomes SEMI JOIN known_markets USING (market_id)),
+                      'quarantined', done) AS action,
+                   label, {doubles("probability")}
+            FROM all_rows)
+        WHERE action IS NOT NULL""",
+)
+
+
+def _after_each_load(name: str, stored: str, new: str, key: str, text: str, measure: str, dated: str = "NULL") -> str:
+    """The figures of one table after each date's load. Stored rows have no position, and no date of loading."""
+    last = "ORDER BY epoch_ms DESC NULLS LAST, seq DESC"
+    return f"""SELECT CAST(day AS VARCHAR) AS lake_date, '{name}' AS table_name,
+            count(*) FILTER (is_loaded AND NOT was_held) AS inserted,
+            count(*) FILTER (is_loaded AND was_held) AS updated, count(was_held) AS row_count,
+            {double("sum(amount)")} AS measure_sum, CAST(coalesce(sum(length(wording)), 0) AS BIGINT) AS text_chars,
+            if('{name}' = 'dim_market', count(*) FILTER (is_dated), NULL) AS dated_rows
+        FROM days LEFT JOIN (
+            SELECT day, bool_or(loaded = day) AS is_loaded, bool_or(loaded IS DISTINCT FROM day) AS was_held,
+                   first({text} {last}) AS wording, first({measure} {last}) AS amount, {dated} AS is_dated
+            FROM (FROM {stored} UNION ALL BY NAME SELECT *, CAST(snapshot_ts AS DATE) AS loaded FROM {new})
+            JOIN days ON loaded IS NULL OR loaded <= day GROUP BY day, {key}) USING (day)
+        GROUP BY day"""
+
+
+_NO_MEASURE, _FACT_KEY = "CAST(NULL AS DECIMAL)", "snapshot_ts, market_id"
+_HAS_TIMES = "count(created_at) > 0 AND count(updated_at) > 0"
+_LOADED_TABLES = [
+    ("dim_market", "markets", "marked_records", "market_id", "title", _NO_MEASURE, _HAS_TIMES),
+    ("dim_outcome", "dim_outcome", "new_outcomes", "outcome_id", "outcome_label", _NO_MEASURE),
+    ("fact_market_snapshot", "facts", "marked_records", _FACT_KEY, "extracted_at", "volume"),
+    ("fact_outcome_snapshot", "prices", "new_outcomes", f"{_FACT_KEY}, outcome_id", "extracted_at", "probability"),
+]
+
+INCREMENTAL_DATABASE_LOAD = statement(
+    LAKE_RECORDS,
+    MARKETS,
+    FACTS,
+    PRICES,
+    f"new_outcomes AS {outcomes_of('marked_records')}",
+    "days AS (SELECT DISTINCT CAST(snapshot_ts AS DATE) AS day FROM marked_hours)",
+    " UNION ALL ".join(_after_each_load(*table) for table in _LOADED_TABLES),
+)

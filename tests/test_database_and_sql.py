@@ -1,10 +1,15 @@
 """Publishing to a database, and callers' own queries."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketlake import schemas
+from marketlake.jobs.database_load import load_into_database
 from marketlake.operators.adhoc import RefusedQuery, run_query
 from marketlake.sources.jdbc import Database, embedded_database
-from tests.support import at, fact, in_order, outcomes, rows_of, star
+from marketlake.sources.lake import Lake, LakeHour
+from marketlake.sources.warehouse import Warehouse
+from tests.support import at, fact, frame, in_order, lake_row, marker, outcomes, price, rows_of, star
 
 
 def test_published_tables_read_back_unchanged(spark):
@@ -35,7 +40,41 @@ def test_a_table_is_published_again_if_a_task_inserted_twice(spark, monkeypatch)
     with embedded_database(spark) as database:
         database.publish(star(spark, dim_market=[{"market_id": "a"}]))
         assert database.read(spark).dim_market.count() == 1
-    assert attempts[:3] == ["dim_market", "dim_market", "dim_outcome"]
+    assert len(attempts) == 2 and attempts[0] == attempts[1] and attempts[0].startswith("dim_market_")
+
+
+def test_chosen_hours_are_merged_by_key_and_read_back_in_even_parts(spark, tmp_path):
+    markets = [f"m'{number}" for number in range(40)]
+    tables = star(
+        spark,
+        dim_market=[{"market_id": market} for market in [*markets, "idle"]],
+        dim_outcome=[row for market in markets for row in outcomes(market, "Yes", "No")],
+        fact_market_snapshot=[fact(hour, markets[0], hour) for hour in range(3)],
+        fact_outcome_snapshot=[price(1, f"{market}:{index}", 0.5) for market in markets for index in (0, 1)],
+    )
+    stored, hours = Warehouse(spark, tmp_path).fill(tables).read(), [LakeHour("2026-03-01", 1)]
+    with embedded_database(spark) as database:
+        assert database.publish_hours(stored, hours) == ((40, 0), (80, 0), (1, 0), (80, 0))
+        before = list(map(rows_of, database.read(spark)))
+        assert database.publish_hours(stored, hours) == ((0, 40), (0, 80), (0, 1), (0, 80))
+        assert list(map(rows_of, database.read(spark))) == before
+        parts = database.read(spark).dim_outcome.groupBy(F.spark_partition_id()).count()
+        assert rows_of(parts, "count") == [(10,)] * 8
+
+
+def test_lake_hours_are_merged_without_erasing_times_or_rows(spark, tmp_path):
+    lake = Lake(spark, tmp_path)
+    rows = [lake_row(at(1), 0, id="a", title="new"), lake_row(at(1), 1, id="a "), lake_row(at(2), id="unmarked")]
+    lake.write(frame(spark, schemas.RAW_MARKETS, rows))
+    frame(spark, schemas.LAKE_MARKERS, [marker(at(1))]).write.parquet(lake.markers_location)
+    with embedded_database(spark) as database:
+        database.publish(star(spark, dim_market=[{"market_id": key, "slug": "s", "created_at": at()} for key in "ab"]))
+        assert load_into_database(spark, lake.root.path, lake.markers_location, None, database).dim_market == (1, 1)
+        assert rows_of(database.read(spark).dim_market, "market_id", "title", "slug", "created_at") == [
+            ("a", "new", None, at()),
+            ("a ", None, None, None),
+            ("b", None, "s", at()),
+        ]
 
 
 def test_a_database_needs_an_address_and_hides_it():
@@ -58,6 +97,12 @@ def test_a_query_keeps_its_order_and_shows_nan_as_null(tables):
     assert in_order(run_query(tables, text, {"least": 2})) == [(f"m{n}", None, "insert; {x}") for n in (4, 3, 2)]
 
 
+def test_comments_generators_and_chained_expressions_are_accepted(tables):
+    assert in_order(run_query(tables, "SELECT 1; -- done")) == [(1,)]
+    text = "WITH A AS (SELECT * FROM explode(array('reflect('))), `b c` AS (SELECT * FROM a) SELECT * FROM `b c`"
+    assert in_order(run_query(tables, text)) == [("reflect(",)]
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -77,6 +122,20 @@ def test_a_query_keeps_its_order_and_shows_nan_as_null(tables):
         "SELECT 1) INSERT OVERWRITE DIRECTORY '{folder}' USING parquet WITH other AS (SELECT 1",
         "SELECT 1) INSERT OVERWRITE DIRECTORY '{folder}' USING parquet OPTIONS (a 'b'",
         "SELECT 1) INSERT OVERWRITE DIRECTORY '{folder}' USING parquet (SELECT 1",
+        "SELECT TRANSFORM(market_id) USING 'tee {folder}' AS (x) FROM dim_market",
+        "WITH t AS (SELECT TRANSFORM(1) USING 'tee {folder}' AS (x)) SELECT (SELECT max(x) FROM t)",
+        "SELECT java_method('java.lang.System', 'getProperty', 'user.name')",
+        "SELECT 1 WHERE EXISTS (SELECT `REFLECT`/**/('java.lang.System', 'nanoTime'))",
+        "SELECT count(*) OVER w FROM dim_market WINDOW w AS (ORDER BY try_reflect('java.lang.System', 'nanoTime'))",
+        "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'nanoTime')",
+        "SELECT * FROM text.`{folder}`",
+        "SELECT * FROM IDENTIFIER('text.`{folder}`')",
+        "SELECT * FROM dim_market WHERE market_id IN (SELECT value FROM text.`{folder}`)",
+        "SELECT * FROM other, (WITH other AS (SELECT 1) SELECT * FROM other)",
+        "WITH other AS (SELECT * FROM other) SELECT * FROM other",
+        "SELECT * FROM default.dim_market",
+        "SELECT * FROM sql_keywords()",
+        "SELECT '${{env:HOME}}'",
     ],
 )
 def test_anything_but_one_query_is_refused(spark, tables, tmp_path, text):

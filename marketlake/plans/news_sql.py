@@ -23,7 +23,7 @@ ITEMS = rf"""items AS (
 
 _PUBLISHED_AT = """try_strptime(replace(arg_min(published, appearance)[6:], 'GMT', '+0000'), '%d %b %Y %H:%M:%S %z')"""
 
-_STORIES = f"""stories AS (
+STORIES = f"""stories AS (
     SELECT url, arg_min(title, appearance) AS title, arg_max(title, appearance) AS latest_title,
            arg_min(source, appearance) AS source, {utc(_PUBLISHED_AT)} AS published_at,
            min(fetched_at) AS first_fetched_at, count(DISTINCT feed_id) AS fetches
@@ -79,11 +79,11 @@ MATCH_NEWS = statement(
        FROM kept QUALIFY rank <= 8""",
 )
 
-NEWS_ARCHIVE = statement(ITEMS, _STORIES, "SELECT * FROM stories")
+NEWS_ARCHIVE = statement(ITEMS, STORIES, "SELECT * FROM stories")
 
 MARKET_NEWS_LINKS = statement(
     ITEMS,
-    _STORIES,
+    STORIES,
     terms("dim_market", "market_id", "market_id", 10),
     """SELECT market_id,
               CAST(row_number() OVER (PARTITION BY market_id ORDER BY first_fetched_at DESC, url) AS INTEGER) AS rank,
@@ -94,7 +94,7 @@ MARKET_NEWS_LINKS = statement(
 
 NEWS_PRICE_IMPACT = statement(
     ITEMS,
-    _STORIES,
+    STORIES,
     MATCHES,
     PRICES,
     f"""SELECT url, team, published_at, count(*) AS matches,

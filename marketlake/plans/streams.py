@@ -14,19 +14,19 @@ from marketlake.functions.times import from_iso_text, utc_date
 from marketlake.operators import records
 from marketlake.plans.loading import outcome_totals
 from marketlake.session import scratch_folder
-from marketlake.sources.lake import PARTITION, RECORD_ORDER, Lake
+from marketlake.sources.lake import RECORD_ORDER, Lake
 from marketlake.sources.markers import final_markers, read_markers
 from marketlake.sources.tables import read_for_parsing, read_table, table_path
-from marketlake.sources.warehouse import Warehouse
+from marketlake.sources.warehouse import Warehouse, read_star
 from marketlake.streaming import ingestion, markets, news, questions
 from marketlake.streaming.runner import replay
 
 
-def _play(table: DataFrame, job: Callable, *by: str) -> str:
+def _play(table: DataFrame, job: Callable) -> str:
     """Play ``table`` to a job that takes a stream, a checkpoint and an output location; returns the last."""
     work_dir = scratch_folder(table.sparkSession)
     output = f"{work_dir}/output"
-    replay(table, work_dir, lambda stream, progress: job(stream, progress, output), by)
+    replay(table, work_dir, lambda stream, progress: job(stream, progress, output))
     return output
 
 
@@ -37,7 +37,7 @@ def _lake_records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the pages as they arrive, and compare each run's lake rows with its final marker."""
     pages = read_for_parsing(spark, data_dir, "api_pages")
-    lake = Lake(spark, _play(pages, ingestion.ingest_pages, "extracted_at", "page_offset"))
+    lake = Lake(spark, _play(pages, ingestion.ingest_pages))
     by_run = records.with_market_fields(lake.read()).groupBy(F.col("_extracted_at").alias("extracted_at"))
     held = by_run.agg(F.count("*").alias("lake_rows"), F.count_distinct(records.market_key()).alias("markets"))
     return (
@@ -59,7 +59,7 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir = scratch_folder(spark)
     lake, warehouse = Lake(spark, table_path(data_dir, "raw_markets")), Warehouse(spark, f"{work_dir}/warehouse")
     job = partial(ingestion.load_marked_hours, lake=lake, warehouse=warehouse)
-    replay(read_table(spark, data_dir, "lake_markers"), work_dir, job, by=PARTITION)
+    replay(read_table(spark, data_dir, "lake_markers"), work_dir, job)
     star, key = warehouse.read(), ["snapshot_ts", "market_id"]
     return as_doubles(
         star.fact_market_snapshot.select(*key, "extracted_at", "volume", "liquidity")
@@ -71,37 +71,44 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_market_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's current state after all lake records have streamed in."""
     raw = _lake_records(spark, data_dir, "title", "active", "volume", "liquidity")
-    location = _play(raw, markets.keep_market_state, *RECORD_ORDER)
+    location = _play(raw, markets.keep_market_state)
     return as_doubles(markets.market_state_table(spark, location).rows())
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most traded markets of each sliding 24-hour window, kept current as records arrive."""
-    location = _play(_lake_records(spark, data_dir, "volume"), markets.keep_volume_leaderboard, *RECORD_ORDER)
+    location = _play(_lake_records(spark, data_dir, "volume"), markets.keep_volume_leaderboard)
     return as_doubles(markets.leaderboard_table(spark, location).rows())
 
 
 def stream_probability_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for probabilities that jumped by ten points or more within an hour."""
     outcome_facts = read_table(spark, data_dir, "fact_outcome_snapshot")
-    location = _play(outcome_facts, markets.raise_probability_alerts, "snapshot_ts")
+    location = _play(outcome_facts, markets.raise_probability_alerts)
     return as_doubles(markets.read_alerts(spark, location))
 
 
 def stream_new_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new stories per outlet and day, each passed on once from the overlapping fetches."""
-    location = _play(read_for_parsing(spark, data_dir, "news_feeds"), news.keep_stories, "feed_id")
+    location = _play(read_for_parsing(spark, data_dir, "news_feeds"), news.keep_stories)
     stories = news.stories_table(spark, location).rows().withColumn("first_date", utc_date("first_fetched_at"))
     return stories.groupBy("source", "first_date").agg(F.count("*").alias("stories"))
 
 
+def stream_news_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open markets that each story names, kept current as the fetches arrive."""
+    star = read_star(spark, data_dir)
+    job = partial(news.keep_news_links, dim_market=star.dim_market, facts=star.fact_market_snapshot)
+    return news.links_table(spark, _play(read_for_parsing(spark, data_dir, "news_feeds"), job)).rows()
+
+
 def stream_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily counts of questions per route, kept current as they arrive."""
-    location = _play(read_table(spark, data_dir, "question_log"), questions.keep_route_counts, "question_id")
+    location = _play(read_table(spark, data_dir, "question_log"), questions.keep_route_counts)
     return questions.route_counts_table(spark, location).rows()
 
 
 def stream_question_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations of each chat session, kept current as its questions arrive."""
-    location = _play(read_table(spark, data_dir, "question_log"), questions.keep_conversations, "question_id")
+    location = _play(read_table(spark, data_dir, "question_log"), questions.keep_conversations)
     return questions.conversations_table(spark, location).rows()

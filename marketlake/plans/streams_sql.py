@@ -1,9 +1,9 @@
 """The final results of the streaming queries, stated in DuckDB SQL over the whole input."""
 
 from marketlake.plans.loading_sql import EXTRACTED_ROWS
-from marketlake.plans.news_sql import ITEMS
+from marketlake.plans.news_sql import ITEMS, STORIES, terms
 from marketlake.plans.questions_sql import ROUTED
-from marketlake.plans.shared_sql import LAKE_RECORDS, PAGE_RECORDS, PRICES, double, doubles, merged, statement
+from marketlake.plans.shared_sql import FACTS, LAKE_RECORDS, PAGE_RECORDS, PRICES, double, doubles, merged, statement
 
 STREAM_INGEST = statement(
     PAGE_RECORDS,
@@ -81,3 +81,16 @@ STREAM_QUESTION_SESSIONS = statement(
              FROM flagged)
        GROUP BY session_id, conversation""",
 )
+
+STREAM_NEWS_LINKS = statement(
+    ITEMS,
+    STORIES,
+    FACTS,
+    "flagged AS (SELECT * FROM dim_market WHERE active AND closed IS NOT TRUE AND archived IS NOT TRUE)",
+    terms("flagged", "market_id", "market_id", 10),
+    """SELECT url, market_id, title, first_fetched_at, arg_min(term, rank) AS term
+       FROM terms JOIN stories ON contains(lower(title), lower(term))
+       WHERE EXISTS (SELECT 1 FROM facts WHERE market_id = terms.market_id
+                         AND snapshot_ts BETWEEN first_fetched_at - INTERVAL 24 HOURS AND first_fetched_at)
+       GROUP BY url, market_id, title, first_fetched_at""",
+)

@@ -3,6 +3,7 @@
 Records are ordered by their stamps and never by arrival, so late and repeated ones do no harm.
 """
 
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.columns import once
-from marketlake.functions.times import add_hours, utc_month
+from marketlake.functions.times import add_hours, epoch_hour, utc_date
 from marketlake.operators import merges, records
 from marketlake.operators.rankings import valid_measure, value_range
 from marketlake.operators.topk import top_k_per
@@ -18,7 +19,15 @@ from marketlake.schemas import FLAG, INSTANT, INT, MEASURE, MEASURE_CHANGE, TEXT
 from marketlake.sources.files import Location
 from marketlake.sources.keyed_table import KeyedTable
 from marketlake.sources.lake import RECORD_ORDER
-from marketlake.streaming.runner import forgetting, on_staged_updates, on_updates, start
+from marketlake.streaming.runner import (
+    FILING_DAY,
+    filing_day,
+    forgetting,
+    on_staged_updates,
+    on_updates,
+    start,
+    with_arrival,
+)
 
 MARKET_STATE = struct(
     market_id=TEXT, first_seen=INSTANT, last_seen=INSTANT, title=TEXT, active=FLAG, volume=MEASURE, liquidity=MEASURE
@@ -32,13 +41,16 @@ ALERTS = struct(
     probability=MEASURE,
     change=MEASURE_CHANGE,
 )
+PRICES = struct(snapshot_ts=INSTANT, market_id=TEXT, outcome_id=TEXT, probability=MEASURE)
+_PRICE_KEY = PRICES.names[:3]
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 # Ten percentage points.
 JUMP = Decimal("0.10")
 
 
 def market_state_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(Location(spark, str(location)), MARKET_STATE, ["market_id"], "first_month", pinned=True)
+    return KeyedTable(Location(spark, str(location)), MARKET_STATE, ["market_id"], FILING_DAY)
 
 
 def market_state(raw: DataFrame) -> DataFrame:
@@ -46,11 +58,12 @@ def market_state(raw: DataFrame) -> DataFrame:
     order = F.struct(*RECORD_ORDER)
     measures = ("volume", "liquidity")
     rows = records.keyed(raw).select("market_id", *RECORD_ORDER, "title", "active", *map(records.measure, measures))
-    return rows.groupBy("market_id").agg(
+    return with_arrival(rows).groupBy("market_id").agg(
         F.timestamp_millis(F.min("_extracted_at_epoch_ms")).alias("first_seen"),
         F.timestamp_millis(F.max("_extracted_at_epoch_ms")).alias("last_seen"),
         *(F.max_by(name, order).alias(name) for name in ("title", "active")),
         *(merges.last_known(name, order).alias(name) for name in measures),
+        filing_day(F.timestamp_millis("_extracted_at_epoch_ms")),
     )
 
 
@@ -59,12 +72,11 @@ def keep_market_state(
 ) -> StreamingQuery:
     """Keep :func:`market_state` of the stream ``raw`` current in the table at ``location``."""
     table = market_state_table(raw.sparkSession, location)
-    state = market_state(raw).withColumn(table.partition, utc_month("first_seen"))
-    return start(on_updates(state, table.upsert), checkpoint_location, every)
+    return start(on_updates(market_state(raw), table.upsert), checkpoint_location, every)
 
 
 def leaderboard_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(Location(spark, str(location)), LEADERBOARD, ["window_start", "rank"], "window_month")
+    return KeyedTable(Location(spark, str(location)), LEADERBOARD, ["window_start", "rank"], "window_day")
 
 
 def sliding_volume(raw: DataFrame, max_delay: str | None = None) -> DataFrame:
@@ -95,40 +107,58 @@ def keep_volume_leaderboard(
 
     def rerank(changed: DataFrame) -> None:
         # More records can only widen a range, so a new leader is always among the markets that just changed.
-        leaders = table.read().join(changed.select("window_start").distinct(), "window_start", "left_semi")
+        changed = changed.withColumn(table.partition, utc_date("window_start"))
+        windows = changed.select("window_start").distinct()
+        leaders = table.read(table.partitions_of(changed)).join(windows, "window_start", "left_semi")
         field = merges.upsert(leaders.select(*changed.columns), changed, ["window_start", "market_id"])
-        best = top_k_per(field, ["window_start"], size, [F.desc("volume_24h"), "market_id"])
-        table.upsert(best.withColumn(table.partition, utc_month("window_start")))
+        table.upsert(top_k_per(field, ["window_start"], size, [F.desc("volume_24h"), "market_id"]))
 
     return start(on_staged_updates(sliding_volume(raw, max_delay), rerank), checkpoint_location, every)
 
 
-def probability_jumps(outcome_facts: DataFrame, threshold: Decimal = JUMP, max_delay: str | None = None) -> DataFrame:
+def probability_jumps(prices: DataFrame, threshold: Decimal = JUMP) -> DataFrame:
     """The facts whose probability is at least ``threshold`` away from that of exactly one hour earlier."""
-    priced = valid_measure(outcome_facts, "probability").select("market_id", "outcome_id", "snapshot_ts", "probability")
-    earlier = priced.withColumn("snapshot_ts", add_hours(F.col("snapshot_ts"), 1))
+    earlier = prices.select(*PRICES.names).withColumn("snapshot_ts", add_hours(F.col("snapshot_ts"), 1))
     return (
-        forgetting(earlier, "snapshot_ts", max_delay)
-        .withColumnRenamed("probability", "previous_probability")
-        .join(forgetting(priced, "snapshot_ts", max_delay), ["market_id", "outcome_id", "snapshot_ts"])
+        earlier.withColumnRenamed("probability", "previous_probability")
+        .join(prices, _PRICE_KEY)
         .withColumn("change", F.col("probability") - F.col("previous_probability"))
         .where(F.abs("change") >= threshold)
     )
 
 
+def _alerts_table(spark: SparkSession, location: str) -> KeyedTable:
+    return KeyedTable(Location(spark, str(location)) / "alerts", ALERTS, _PRICE_KEY, "snapshot_date")
+
+
 def raise_probability_alerts(
     outcome_facts: DataFrame,
     checkpoint_location: str,
     location: str,
     threshold: Decimal = JUMP,
-    max_delay: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each of :func:`probability_jumps` exactly once to ``location``, as soon as both facts are in."""
-    jumps = probability_jumps(outcome_facts, threshold, max_delay)
-    alerts = jumps.dropDuplicates(["market_id", "outcome_id", "snapshot_ts"])
-    return start(alerts.writeStream.format("parquet").option("path", str(location)), checkpoint_location, every)
+    """Append each of :func:`probability_jumps` exactly once under ``location``, as soon as both facts are in.
+
+    The stream keeps no state. Prices are appended to a table, and each batch reads back its own hours and their
+    neighbours, so a fact counts however late it is. A replayed batch repeats prices, but no alert.
+    """
+    spark = outcome_facts.sparkSession
+    alerts = _alerts_table(spark, location)
+    prices = KeyedTable(Location(spark, str(location)) / "prices", PRICES, _PRICE_KEY, alerts.partition)
+
+    def compare(batch: DataFrame) -> None:
+        prices.append(batch)
+        arrived = [row[0] for row in batch.select(epoch_hour("snapshot_ts")).distinct().collect()]
+        hours = {_EPOCH + timedelta(hours=hour + step) for hour in arrived for step in (-1, 0, 1)}
+        days = {hour.date() for hour in hours}
+        nearby = prices.read(days).where(F.col("snapshot_ts").isin(sorted(hours))).distinct()
+        alerts.insert_missing(probability_jumps(nearby, threshold), days)
+
+    priced = valid_measure(outcome_facts, "probability").select(*PRICES.names)
+    dated = priced.withColumn(prices.partition, utc_date("snapshot_ts"))
+    return start(dated.writeStream.foreachBatch(lambda batch, _batch_id: compare(batch)), checkpoint_location, every)
 
 
 def read_alerts(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(ALERTS).parquet(str(location))
+    return _alerts_table(spark, location).rows()

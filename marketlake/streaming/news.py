@@ -1,33 +1,99 @@
-"""A live table of news stories from a stream of overlapping feed fetches."""
+"""Live tables of news stories, and of the markets that they name, from a stream of overlapping feed fetches."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.times import utc_month
+from marketlake.functions.times import add_hours, utc_date
+from marketlake.operators.rankings import DAY
+from marketlake.operators.skew import join_hot_keys
+from marketlake.operators.substrings import find_substrings
+from marketlake.operators.terms import HEADLINE_RULES, terms_of
 from marketlake.schemas import INSTANT, TEXT, struct
 from marketlake.sources.feeds import feed_items
 from marketlake.sources.files import Location
 from marketlake.sources.keyed_table import KeyedTable
-from marketlake.streaming.runner import on_updates, start
+from marketlake.sources.warehouse import FACT_PARTITION
+from marketlake.streaming.runner import FILING_DAY, filing_day, on_staged_updates, on_updates, start, with_arrival
 
 STORIES = struct(source=TEXT, url=TEXT, first_fetched_at=INSTANT, title=TEXT)
+LINKS = struct(url=TEXT, market_id=TEXT, title=TEXT, first_fetched_at=INSTANT, term=TEXT)
 
 
 def stories_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(Location(spark, str(location)), STORIES, ["source", "url"], "first_month", pinned=True)
+    return KeyedTable(Location(spark, str(location)), STORIES, ["source", "url"], FILING_DAY)
 
 
-def first_sightings(feeds: DataFrame) -> DataFrame:
-    """Each story once, known by its outlet and url, with the time and headline of its earliest fetch."""
+def first_sightings(feeds: DataFrame, key: Sequence[str] = ("source", "url")) -> DataFrame:
+    """Each story once, known by its ``key``, with the time and headline of its earliest fetch."""
     first = F.min(F.struct("fetched_at", "feed_id", "pos", "title"))
     items = feed_items(feeds.select("source", "fetched_at", "feed_id", "xml"))
-    stories = items.where(F.col("url") != "").groupBy("source", "url")
-    return stories.agg(first["fetched_at"].alias("first_fetched_at"), first["title"].alias("title"))
+    stories = with_arrival(items).where(F.col("url") != "").groupBy(*key)
+    sighting = [first["fetched_at"].alias("first_fetched_at"), first["title"].alias("title")]
+    return stories.agg(*sighting, filing_day("fetched_at"))
 
 
 def keep_stories(feeds: DataFrame, checkpoint_location: str, location: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per story at ``location``. A fetch that arrives late moves its stories back in time."""
     table = stories_table(feeds.sparkSession, location)
-    stories = first_sightings(feeds).withColumn(table.partition, utc_month("first_fetched_at"))
-    return start(on_updates(stories, table.upsert), checkpoint_location, every)
+    return start(on_updates(first_sightings(feeds), table.upsert), checkpoint_location, every)
+
+
+def _presence(facts: DataFrame, stories: DataFrame) -> DataFrame:
+    """For each market and ``day`` of ``stories``: its ``first`` fact of that day, and its ``last`` of the day before."""
+    own_day = F.col(FACT_PARTITION) if FACT_PARTITION in facts.columns else utc_date("snapshot_ts")
+    wanted = stories.select(F.explode(F.array("day", F.col("day") - 1))).distinct().collect()
+    nearby = facts.where(own_day.isin([day for (day,) in wanted]))
+    same_day = F.col("day") == own_day
+    return (
+        nearby.withColumn("day", F.explode(F.array(own_day, own_day + 1)))
+        .groupBy("market_id", "day")
+        .agg(
+            F.min(F.when(same_day, F.col("snapshot_ts"))).alias("first"),
+            F.max(F.when(~same_day, F.col("snapshot_ts"))).alias("last"),
+        )
+    )
+
+
+def open_market_links(stories: DataFrame, dim_market: DataFrame, facts: DataFrame) -> DataFrame:
+    """``stories`` with each open ``market_id`` that their title names, and the market's first matching ``term``.
+
+    A market is open if its flags say so and it has a fact in the 24 hours up to the story. Stories meet markets by
+    term and day, so a team's whole history of markets is never paired with its whole history of stories.
+    """
+    dated = stories.withColumn("day", utc_date("first_fetched_at"))
+    presence = _presence(facts, dated)
+    flagged = dim_market.where("active AND closed IS NOT TRUE AND archived IS NOT TRUE")
+    named = F.posexplode(terms_of(F.array("title", "question"), HEADLINE_RULES)).alias("place", "term")
+    terms = flagged.join(presence, "market_id").select(*presence.columns, named).withColumn("needle", F.lower("term"))
+
+    hits = find_substrings(dated.select("url", "day", "first_fetched_at", F.lower("title").alias("text")), terms)
+    moment = F.col("first_fetched_at")
+    is_open = (F.col("first") <= moment) | (F.col("last") >= add_hours(moment, -DAY))
+    links = join_hot_keys(hits, terms, ["needle", "day"]).where(is_open).groupBy("url", "market_id")
+    return links.agg(F.min_by("term", "place").alias("term")).join(stories, "url")
+
+
+def links_table(spark: SparkSession, location: str) -> KeyedTable:
+    return KeyedTable(Location(spark, str(location)), LINKS, ["url", "market_id"], FILING_DAY)
+
+
+def keep_news_links(
+    feeds: DataFrame,
+    checkpoint_location: str,
+    location: str,
+    dim_market: DataFrame,
+    facts: DataFrame,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep :func:`open_market_links` current at ``location``. A late, earlier fetch replaces its stories' links."""
+    table = links_table(feeds.sparkSession, location)
+
+    def relink(changed: DataFrame) -> None:
+        days = table.partitions_of(changed)
+        others = table.read(days).join(changed, "url", "left_anti")
+        table.replace(days, others.unionByName(open_market_links(changed, dim_market, facts)))
+
+    return start(on_staged_updates(first_sightings(feeds, ["url"]), relink), checkpoint_location, every)

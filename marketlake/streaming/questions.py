@@ -1,13 +1,16 @@
 """Live tables from the stream of chat questions. A question counts once however often it is delivered."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.times import SECOND_MICROS, utc_date, utc_month
+from marketlake.functions.times import SECOND_MICROS, utc_date
 from marketlake.operators.questions import UNMATCHED, with_route
 from marketlake.operators.skew import thin_copies
 from marketlake.schemas import DATE, INSTANT, LONG, TEXT, struct
+from marketlake.session import cached
 from marketlake.sources.files import Location
 from marketlake.sources.keyed_table import KeyedTable
 from marketlake.streaming.runner import forgetting, on_staged_updates, on_updates, start
@@ -47,9 +50,8 @@ def keep_route_counts(
 
 
 def conversations_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The conversations. All those of one session are replaced together, so the session is the key."""
     folder = Location(spark, str(location)) / "conversations"
-    return KeyedTable(folder, CONVERSATIONS, ["session_id"], "first_month", pinned=True, grouped=True)
+    return KeyedTable(folder, CONVERSATIONS, ["session_id", "started_at"], "start_day")
 
 
 def question_slots(routed: DataFrame, silence_minutes: int = SILENCE_MINUTES) -> DataFrame:
@@ -88,6 +90,19 @@ def conversations(slots: DataFrame, silence_minutes: int = SILENCE_MINUTES) -> D
     )
 
 
+def _days_reached(talks: DataFrame, silence_minutes: int) -> set[date]:
+    """The days on which a question could belong to one of the conversations ``talks``."""
+    silence = silence_minutes * 60 * SECOND_MICROS
+    ends = (F.unix_micros("started_at") - silence, F.unix_micros("ended_at") + silence)
+    days = F.sequence(*(F.unix_date(utc_date(F.timestamp_micros(end))) for end in ends))
+    return {day for (day,) in talks.select(F.explode(days)).select(F.date_from_unix_date("col")).distinct().collect()}
+
+
+def _overlapping(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    spans = others.selectExpr("session_id AS session", "started_at AS since", "ended_at AS until")
+    return rows.join(spans, F.expr("session_id = session AND started_at <= until AND since <= ended_at"), how)
+
+
 def keep_conversations(
     log: DataFrame,
     checkpoint_location: str,
@@ -98,19 +113,28 @@ def keep_conversations(
 ) -> StreamingQuery:
     """Keep the conversations of the stream ``log`` current under ``location``.
 
-    Each batch rebuilds the sessions that it touches from their slots, so a late question can extend a
-    conversation or join two into one.
+    Each batch rebuilds the conversations that it touches from their slots, so a late question can extend one or
+    join two. It reads only the days that those conversations reach.
     """
     spark = log.sparkSession
-    slots = KeyedTable(Location(spark, str(location)) / "slots", SLOTS, ["session_id", "slot_start"], "slot_month")
+    slots = KeyedTable(Location(spark, str(location)) / "slots", SLOTS, ["session_id", "slot_start"], "slot_day")
     table = conversations_table(spark, location)
 
     def rebuild(changed: DataFrame) -> None:
         slots.upsert(changed)
-        touched = conversations(slots.read().join(changed, "session_id", "left_semi"), silence_minutes)
-        first_month = utc_month(F.min("started_at").over(Window.partitionBy("session_id")))
-        table.upsert(touched.withColumn(table.partition, first_month))
+        days, margin = slots.partitions_of(changed), 1
+        while True:
+            read = {day + timedelta(step) for day in days for step in range(-margin, margin + 1)}
+            nearby = conversations(slots.read(read).join(changed, "session_id", "left_semi"), silence_minutes)
+            with cached(_overlapping(nearby, changed, "left_semi")) as rebuilt:
+                if _days_reached(rebuilt, silence_minutes) <= read:
+                    spanned = _days_reached(rebuilt, 0)
+                    others = _overlapping(table.read(spanned), rebuilt, "left_anti")
+                    dated = rebuilt.withColumn(table.partition, utc_date("started_at"))
+                    table.replace(spanned, others.unionByName(dated))
+                    return
+            margin *= 4
 
     routed = each_once(log.dropna(subset="session_id"), max_delay)
-    updates = question_slots(routed, silence_minutes).withColumn(slots.partition, utc_month("slot_start"))
+    updates = question_slots(routed, silence_minutes).withColumn(slots.partition, utc_date("slot_start"))
     return start(on_staged_updates(updates, rebuild), checkpoint_location, every)

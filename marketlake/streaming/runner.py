@@ -1,48 +1,59 @@
 """Starting streams, and playing a stored table to one."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from marketlake.functions.times import utc_date
 from marketlake.session import is_local, require, staging_folder
 from marketlake.sources.files import Location
 
+FILING_DAY = "filing_day"
 
-def arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, as a stream with a declared ``schema``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
 
-
-@contextmanager
-def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
-    """In local mode, give a stream that starts in this block no more shuffle partitions than there are cores.
+def _session_for_stream(spark: SparkSession) -> SparkSession:
+    """In local mode, a copy of the session with no more shuffle partitions than there are cores.
 
     Every batch commits every partition of the state, and these are never merged adaptively. With Spark's
     default of 200 that takes one machine ten times as long as the work itself.
     """
     setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    configured = spark.conf.get(setting)
-    if is_local(spark):
-        spark.conf.set(setting, min(int(configured), cores))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+    if not is_local(spark) or int(spark.conf.get(setting)) <= cores:
+        return spark
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    own.conf.set(setting, cores)
+    return own
+
+
+def arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear anywhere below ``folder``, as a stream with a declared ``schema``."""
+    reader = _session_for_stream(spark).readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(folder))
 
 
 def start(writer: DataStreamWriter, checkpoint_location: str, every: str | None = None) -> StreamingQuery:
     """Start or resume a stream. It runs at intervals such as ``every="1 hour"``, or else until caught up."""
     require(checkpoint_location=checkpoint_location)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_sized_to_machine(SparkSession.active()):
-        return writer.option("checkpointLocation", str(checkpoint_location)).trigger(**trigger).start()
+    return writer.option("checkpointLocation", str(checkpoint_location)).trigger(**trigger).start()
+
+
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Add ``arrived_at``, the time of the row's batch. Spark records it, so it is the same when a batch is replayed."""
+    return stream.withColumn("arrived_at", F.current_timestamp())
+
+
+def filing_day(time: Column | str) -> Column:
+    """An aggregate over :func:`with_arrival`: the first day of ``time`` in the first batch that brought the key.
+
+    Late rows never change it, so a live table that is partitioned by it finds a key without searching.
+    """
+    return F.min(F.struct("arrived_at", utc_date(time).alias("day")))["day"].alias(FILING_DAY)
 
 
 def forgetting(stream: DataFrame, time: str, max_delay: str | None) -> DataFrame:
@@ -75,21 +86,15 @@ def on_staged_updates(stream: DataFrame, apply: Callable[[DataFrame], object]) -
     return on_updates(stream, save_and_apply)
 
 
-def replay(
-    table: DataFrame,
-    work_dir: str,
-    job: Callable[[DataFrame, str], StreamingQuery],
-    by: Sequence[str],
-    deliveries: int = 3,
-) -> None:
+def replay(table: DataFrame, work_dir: str, job: Callable[[DataFrame, str], StreamingQuery], deliveries: int = 3) -> None:
     """Play all rows of ``table`` to a streaming ``job``, in several deliveries of files.
 
-    Rows are dealt to the deliveries by a hash of the columns ``by``, so they arrive out of order. ``job``
+    Rows are dealt to the deliveries one by one, so they arrive out of order, and copies apart. ``job``
     takes the stream and a checkpoint location; it is stopped after each delivery and resumed for the next.
     """
     spark = table.sparkSession
     waiting, inbox, progress = (Location(spark, str(work_dir)) / name for name in ("waiting", "inbox", "checkpoint"))
-    dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*by), F.lit(deliveries)))
+    dealt = table.withColumn("delivery", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries)))
     dealt.write.parquet(waiting.path, partitionBy="delivery")
     inbox.make_folder()
     for name in (f"delivery={index}" for index in range(deliveries)):

@@ -3,6 +3,8 @@
 import json
 from datetime import date
 from decimal import Decimal
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +16,7 @@ from marketlake.sources.markers import final_markers, read_markers
 from marketlake.sources.warehouse import Warehouse
 from marketlake.streaming import ingestion, markets, news, questions
 from marketlake.streaming.runner import arrivals
-from tests.support import api_record, at, frame, lake_row, price, rows_of, rss
+from tests.support import api_record, at, fact, frame, lake_row, price, rows_of, rss, star
 
 
 @pytest.fixture
@@ -99,14 +101,55 @@ def test_alerts_wait_for_the_earlier_fact(spark, deliver, output):
 
 def test_a_maximum_delay_bounds_the_state(spark, deliver, output):
     def state_rows(*hours):
-        rows = [price(hour, "a:0", hour % 2) for hour in hours]
-        query = deliver(markets.raise_probability_alerts, schemas.FACT_OUTCOME_SNAPSHOT, *rows, max_delay="3 hours")
+        rows = [lake_row(at(hour), id="a", volume=str(hour)) for hour in hours]
+        query = deliver(markets.keep_volume_leaderboard, schemas.RAW_MARKETS, *rows, max_delay="3 hours")
         return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
-    assert state_rows(*range(50)) == state_rows(*range(50, 100)) < 20
+    assert state_rows(*range(48)) == state_rows(*range(48, 96)) < 20
+
+
+def test_alerts_keep_no_state(spark, deliver, output):
+    for parity in (0, 1):
+        rows = [price(hour, "a:0", parity) for hour in range(parity, 100, 2)]
+        assert not deliver(markets.raise_probability_alerts, schemas.FACT_OUTCOME_SNAPSHOT, *rows).lastProgress.stateOperators
     assert markets.read_alerts(spark, output).count() == 99
 
 
+@pytest.mark.parametrize(
+    ("job", "schema", "row_of"),
+    [
+        (markets.keep_market_state, schemas.RAW_MARKETS, lambda day: lake_row(at(24 * day), id=str(int(day)))),
+        (news.keep_stories, schemas.NEWS_FEEDS, lambda day: (int(2 * day), None, at(24 * day), "x", rss(str(int(day))))),
+        (questions.keep_conversations, schemas.QUESTION_LOG, lambda day: (int(2 * day), 1, at(24 * day), "hola")),
+    ],
+    ids=["markets", "stories", "conversations"],
+)
+def test_a_small_batch_neither_reads_nor_writes_other_days(deliver, output, job, schema, row_of):
+    deliver(job, schema, row_of(0), row_of(9.5))
+    # The files of the first day are deliberately spoilt, so that reading them would fail.
+    old = [file for file in Path(output).rglob("*.parquet") if file.parent.name.endswith("=2026-03-01")]
+    for file in old:
+        file.write_text("spoilt")
+    deliver(job, schema, row_of(9))
+    assert {file.read_text() for file in old} == {"spoilt"}
+
+
+def test_a_late_question_joins_conversations_that_span_days(spark, deliver, output):
+    asked = [(n, 1, at(minutes=25 * n), "hola") for n in range(400)]
+    deliver(questions.keep_conversations, schemas.QUESTION_LOG, *asked[:250], *asked[251:])
+    deliver(questions.keep_conversations, schemas.QUESTION_LOG, asked[250])
+    assert rows_of(questions.conversations_table(spark, output).rows(), "started_at", "questions") == [(at(), 400)]
+
+
+def test_a_late_fetch_replaces_the_links_of_its_story(spark, deliver, output):
+    named = [{"market_id": key, "title": title, "active": True} for key, title in [("a", "Ant vs Bee"), ("c", "Cat vs Bee")]]
+    tables = star(spark, dim_market=named, fact_market_snapshot=[fact(6, "a"), fact(5, "c")])
+    job = partial(news.keep_news_links, dim_market=tables.dim_market, facts=tables.fact_market_snapshot)
+    for hour, title, links in [(30, "BEE beats ant", [("a", "Ant")]), (5, "bee", [("c", "Bee")]), (4, "bee", [])]:
+        deliver(job, schemas.NEWS_FEEDS, (hour, None, at(hour), "x", rss((title, "u", ""))))
+        assert rows_of(news.links_table(spark, output).rows(), "market_id", "term") == links
+
+
 def test_a_late_fetch_moves_a_story_back(spark, deliver, output):
     deliver(news.keep_stories, schemas.NEWS_FEEDS, (1, None, at(5), "x", rss(("edited", "u", ""), ("no link", "", ""))))
     late = [(2, None, at(-5), source, rss(("first", "u", ""))) for source in "xy"]

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake import schemas
 from marketlake.functions.times import instant
 from marketlake.jobs.compact import compact
+from marketlake.jobs.crawl import crawl
+from marketlake.jobs.database_load import load_into_database
 from marketlake.jobs.extract import extract
 from marketlake.jobs.hourly import run_hourly
 from marketlake.jobs.load import Loader, LoadReport
+from marketlake.jobs.repair import repair
 from marketlake.operators import audits, rankings
 from marketlake.operators.adhoc import run_query
 from marketlake.operators.assistant import ChatEndpoint, answer_with_model
@@ -24,7 +27,7 @@ from marketlake.plans.catalogue import ready_made_queries
 from marketlake.session import build_session, checkpoint
 from marketlake.sources.feed_downloads import download_feeds
 from marketlake.sources.jdbc import Database
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, LakeHour
 from marketlake.sources.paging import HttpFetcher, Paging, read_pages
 from marketlake.sources.warehouse import Warehouse, read_star
 from marketlake.streaming import ingestion, markets, news, questions
@@ -36,6 +39,7 @@ LIVE_TABLES = {
     "volume-leaderboard": (schemas.RAW_MARKETS, markets.keep_volume_leaderboard),
     "probability-alerts": (schemas.FACT_OUTCOME_SNAPSHOT, markets.raise_probability_alerts),
     "stories": (schemas.NEWS_FEEDS, news.keep_stories),
+    "news-links": (schemas.NEWS_FEEDS, news.keep_news_links),
     "route-counts": (schemas.QUESTION_LOG, questions.keep_route_counts),
     "conversations": (schemas.QUESTION_LOG, questions.keep_conversations),
 }
@@ -50,15 +54,28 @@ _OPTIONS = {
     "output": {"help": "write the result to this new Parquet location instead of showing its first rows"},
     "input": {"required": True, "help": "folder in which Parquet files arrive"},
     "checkpoint": {"required": True, "help": "where the stream keeps its progress"},
+    "rate": {"type": float, "default": 5.0, "help": "requests per second from all tasks (default: %(default)s)"},
     "every": {"help": "keep running at intervals such as '1 hour' (default: stop when caught up)"},
 }
 
 
+def _run_of_now(spark: SparkSession) -> DataFrame:
+    return spark.range(1).select(instant(datetime.now(UTC)).alias("extracted_at"))
+
+
+def _lake_hour(text: str) -> LakeHour:
+    moment = datetime.strptime(text, "%Y-%m-%dT%H")
+    return LakeHour(moment.date().isoformat(), moment.hour)
+
+
+def _database(args: Namespace) -> Database:
+    return Database(args.url, dict(option.split("=", 1) for option in args.option), args.connections)
+
+
 def _pages(spark: SparkSession, args: Namespace) -> DataFrame | str:
     if args.pages:
         return args.pages
-    run = spark.range(1).select(instant(datetime.now(UTC)).alias("extracted_at"))
-    return read_pages(run, HttpFetcher(args.url), Paging(pause=args.pause))
+    return read_pages(_run_of_now(spark), HttpFetcher(args.url), Paging(pause=args.pause, requests_per_second=args.rate))
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -111,9 +128,33 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Copy the warehouse tables to a relational database."""
-    options = dict(option.split("=", 1) for option in args.option)
-    Database(args.url, options, args.connections).publish(Warehouse(spark, args.warehouse).read())
+    """Merge the warehouse, or some of its hours, into a relational database."""
+    star = Warehouse(spark, args.warehouse).read()
+    if args.hours:
+        _database(args).publish_hours(star, args.hours)
+    else:
+        _database(args).publish(star)
+
+
+def _load_database(spark: SparkSession, args: Namespace) -> None:
+    """Merge completed lake hours straight into a relational database."""
+    markers = args.markers or Lake(spark, args.lake).markers_location
+    for name, merged in load_into_database(spark, args.lake, markers, args.hours, _database(args)).items():
+        print(f"{name}: {merged.inserted} inserted, {merged.updated} updated")
+
+
+def _crawl(spark: SparkSession, args: Namespace) -> None:
+    """Extract from the endpoint with typed new columns, and fail without a trace in the lake if a page is lost."""
+    run = crawl(_run_of_now(spark), HttpFetcher(args.url), args.lake, args.keywords, args.rate).first()
+    if run.error:
+        raise SystemExit(run.error)
+    print(f"{run.records} records read from {run.pages} pages")
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Restore lost warehouse rows from the market facts, and quarantine the remaining orphans."""
+    for name, changes in repair(Warehouse(spark, args.warehouse, args.namespace), args.quarantine).items():
+        print(f"{name}: {dict(sorted(changes.groupBy('action').count().collect())) or 'unchanged'}")
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -153,7 +194,8 @@ def _answer(spark: SparkSession, args: Namespace) -> None:
     log = spark.read.schema(schemas.QUESTION_LOG).parquet(args.questions)
     feeds = spark.read.schema(schemas.NEWS_FEEDS).parquet(*args.feeds)
     model = ChatEndpoint(*args.model, api_key=os.environ.get("MARKETLAKE_MODEL_KEY")) if args.model else None
-    _deliver(answer_with_model(log, Warehouse(spark, args.warehouse).read(), feeds, model, args.now), args)
+    star = Warehouse(spark, args.warehouse).read()
+    _deliver(answer_with_model(log, star, feeds, model, args.now, args.evidence), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -180,8 +222,11 @@ def _keep(spark: SparkSession, args: Namespace) -> None:
     options = {"every": args.every}
     if args.max_delay:
         if "max_delay" not in inspect.signature(job).parameters:
-            raise SystemExit(f"{args.table} keeps one row per key for good and takes no --max-delay")
+            raise SystemExit(f"{args.table} has no state that grows with time and takes no --max-delay")
         options["max_delay"] = args.max_delay
+    if job is news.keep_news_links:
+        star = Warehouse(spark, args.warehouse).read()
+        options |= {"dim_market": star.dim_market, "facts": star.fact_market_snapshot}
     job(arrivals(spark, args.input, schema), args.checkpoint, args.location, **options).awaitTermination()
 
 
@@ -200,8 +245,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--copy-from", help="folder with Parquet exports of the four tables to start from")
 
     for sub in (
-        command("extract", _extract, "lake", "keywords", "markers"),
-        command("run", _run, "lake", "warehouse", "keywords", "namespace"),
+        command("extract", _extract, "lake", "keywords", "markers", "rate"),
+        command("run", _run, "lake", "warehouse", "keywords", "namespace", "rate"),
     ):
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--pages", help="Parquet location of stored API responses")
@@ -216,10 +261,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("compact", _compact, "lake").add_argument("--target", required=True, help="location of the new lake")
 
-    sub = command("publish", _publish, "warehouse")
-    sub.add_argument("--url", required=True, help="JDBC address")
-    sub.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a Spark JDBC option")
-    sub.add_argument("--connections", type=int, default=Database.connections)
+    for sub in (command("publish", _publish, "warehouse"), command("load-database", _load_database, "lake", "markers")):
+        sub.add_argument("--url", required=True, help="JDBC address")
+        sub.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a Spark JDBC option")
+        sub.add_argument("--connections", type=int, default=Database.connections)
+        sub.add_argument("--hours", nargs="+", type=_lake_hour, help="UTC hours such as 2026-03-01T05 (default: all)")
+
+    sub = command("crawl", _crawl, "lake", "keywords", "rate")
+    sub.add_argument("--url", required=True, help="address of the paginated endpoint")
+    sub = command("repair", _repair, "warehouse", "namespace")
+    sub.add_argument("--quarantine", required=True, help="where rows without a parent are moved")
 
     command("report", _report, "warehouse", "now")
     command("sql", _sql, "warehouse", "output").add_argument("text", help="a Spark SQL query")
@@ -234,6 +285,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--questions", required=True, help="Parquet location of the question log")
     sub.add_argument("--feeds", nargs="*", default=[], help="Parquet locations of fetched news feeds")
     sub.add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="a chat model to write queries and answers")
+    sub.add_argument("--evidence", help="new location in which to keep the query and all rows behind each answer")
 
     sub = command("query", _query, "output")
     sub.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
@@ -244,6 +296,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("keep", _keep, "input", "checkpoint", "every")
     sub.add_argument("table", choices=LIVE_TABLES)
     sub.add_argument("location", help="where the table is kept")
+    sub.add_argument("--warehouse", help="for news-links: location of the warehouse")
     sub.add_argument("--max-delay", help="forget state older than this, such as '7 days' (default: keep it all)")
     return parser
 

@@ -3,19 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake import schemas
 from marketlake.functions import json_text, nested
 from marketlake.functions.columns import named
 from marketlake.functions.numbers import as_doubles, finite
 from marketlake.functions.times import from_epoch_seconds, hour_start
 from marketlake.operators import merges, records
-from marketlake.sources.lake import RECORD_ORDER
-from marketlake.sources.tables import read_for_parsing, read_table, table_path
+from marketlake.sources.lake import RECORD_ORDER, Lake
+from marketlake.sources.tables import read_for_parsing, read_table, spread, table_path
 
 
 def _place() -> list[Column]:
     return [F.col("_extracted_at_epoch_ms").alias("epoch_ms"), F.col("_seq").alias("seq")]
 
 
+def _whole_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(Lake(spark, table_path(data_dir, "raw_markets")).read())
+
+
 def _typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed feed with whatever columns it has."""
     return spark.read.parquet(table_path(data_dir, "market_records"))
@@ -98,14 +103,14 @@ def explode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyed lake row as it would enter the market dimension."""
-    markets = records.project_markets(read_for_parsing(spark, data_dir, "raw_markets"))
-    return markets.select(*_place(), "market_id", *records.ATTRIBUTES, *records.TIMES)
+    markets = records.project_markets(_whole_lake(spark, data_dir))
+    return markets.select(*_place(), "market_id", *records.ATTRIBUTES, *records.TIMES, "raw")
 
 
 def project_market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyed lake row as it would enter the market facts."""
-    facts = records.project_market_facts(read_for_parsing(spark, data_dir, "raw_markets"))
-    return as_doubles(facts.select(*_place(), "snapshot_ts", "market_id", "extracted_at", *records.MEASURES))
+    facts = records.project_market_facts(_whole_lake(spark, data_dir))
+    return as_doubles(facts.select(*_place(), *schemas.FACT_MARKET_SNAPSHOT.names))
 
 
 def last_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:

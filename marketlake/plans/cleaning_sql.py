@@ -37,13 +37,14 @@ EXPLODE_OUTCOMES = statement(
         FROM {outcomes_of("keyed_records")}""",
 )
 
-PROJECT_MARKET = statement(
+# The two projections without their JSON columns, whose spelling is free.
+MARKET_ATTRIBUTES = statement(
     LAKE_RECORDS,
     """SELECT epoch_ms, seq, market_id, title, question, slug, active, closed, archived, created_at, updated_at
        FROM keyed_records""",
 )
 
-PROJECT_MARKET_SNAPSHOT = statement(
+MARKET_MEASURES = statement(
     LAKE_RECORDS,
     f"""SELECT epoch_ms, seq, snapshot_ts, market_id, extracted_at,
                {doubles("volume", "liquidity", "best_bid", "best_ask")}

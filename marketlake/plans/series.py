@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.numbers import as_doubles
-from marketlake.operators import history, series
+from marketlake.operators import history, resolutions, series
 from marketlake.plans.settings import BOARD_MOMENT
 from marketlake.sources.tables import read_table
 from marketlake.sources.warehouse import read_star
@@ -58,3 +58,9 @@ def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's versions of title and status, which the lake keeps and the dimension overwrites."""
     return history.market_history(read_table(spark, data_dir, "raw_markets"))
+
+
+def market_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome that won each closed market, by its last prices, and how well the earlier ones foretold it."""
+    star = read_star(spark, data_dir)
+    return as_doubles(resolutions.market_resolutions(star.dim_market, star.dim_outcome, star.fact_outcome_snapshot))

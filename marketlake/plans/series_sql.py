@@ -121,3 +121,30 @@ MARKET_HISTORY = statement(
              FROM flagged)
        GROUP BY market_id, version, title, active, closed, archived""",
 )
+
+MARKET_RESOLUTIONS = statement(
+    PRICES,
+    """priced AS (
+        SELECT *, rank() OVER (PARTITION BY market_id, snapshot_ts ORDER BY probability DESC) = 1
+                  AND count(*) OVER (PARTITION BY market_id, snapshot_ts, probability) = 1 AS leads
+        FROM prices WHERE probability IS NOT NULL QUALIFY count(*) OVER (PARTITION BY market_id, snapshot_ts) >= 2)""",
+    """finals AS (
+        SELECT DISTINCT ON (market_id) market_id, snapshot_ts AS final_ts, probability AS final_probability,
+               if(leads, outcome_id, NULL) AS winner_id
+        FROM priced ORDER BY snapshot_ts DESC, probability DESC)""",
+    """scored AS (
+        SELECT market_id, snapshot_ts, sum(pow(probability - if(outcome_id = winner_id, 1, 0), 2)) AS squared_error,
+               bool_or(leads AND outcome_id = winner_id) AS hit, max(probability) FILTER (outcome_id = winner_id) AS own
+        FROM priced JOIN finals USING (market_id) WHERE snapshot_ts < final_ts
+        GROUP BY market_id, snapshot_ts HAVING own IS NOT NULL)""",
+    f"""SELECT market_id,
+               CASE WHEN final_ts IS NULL THEN 'unpriced' WHEN winner_id IS NULL THEN 'tied' ELSE 'resolved' END
+                   AS status,
+               final_ts, {doubles("final_probability")}, winner_id,
+               (SELECT outcome_label FROM dim_outcome WHERE outcome_id = winner_id) AS winner_label,
+               count(own) AS scored_hours, avg(squared_error) AS brier, avg(CAST(hit AS INTEGER)) AS hit_rate,
+               {double("arg_max(own, snapshot_ts) FILTER (snapshot_ts <= final_ts - INTERVAL 24 HOURS)")}
+                   AS day_before_probability
+        FROM dim_market LEFT JOIN finals USING (market_id) LEFT JOIN scored USING (market_id) WHERE closed
+        GROUP BY market_id, final_ts, finals.final_probability, winner_id""",
+)

@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, running, sql_rows
 
 # These return JSON text, wording or estimates, and have tests of their own.
 WITHOUT_SQL = {"clean_json", "encode_nested", "json_document", "ranked_report", "model_sql_answers", "team_strength"}
+WITHOUT_SQL |= {"answer_evidence", "project_market", "project_market_snapshot"}
 
 
 def queries_with_sql():

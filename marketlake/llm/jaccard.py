@@ -174,6 +174,7 @@ def _connect(sets: DataFrame, similarity: Similarity, block_shingles: int) -> Da
     """
     sets = sets.withColumn("joined", F.lit(False))
     blocks = _in_blocks(sets, block_shingles)
+    release_shuffles(sets.sparkSession)
     crowded = blocks.where(F.col("block.parts") > _FEW_BLOCKS)
     if crowded.isEmpty():
         return _components(_verify(blocks, _visits(blocks), similarity, block_shingles))
@@ -195,12 +196,10 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, key: str, text: str,
     ship_package(docs.sparkSession)
     texts = docs.select(_locator(key, text).alias("locator"), text_of(text).alias("text"))
     rows, unsettled = _screen(texts, similarity)
-    release_shuffles(docs.sparkSession)
     fetched = texts.join(broadcast_if_small(unsettled.drop("digest")), "locator")
     sets = measured(fetched.groupBy("set", "size").agg(F.first("text").alias("text")))
-    probing = _plan_probes(sets, similarity)
     release_shuffles(docs.sparkSession)
-    components = _connect(probing, similarity, block_shingles)
+    components = _connect(_plan_probes(sets, similarity), similarity, block_shingles)
 
     labelled = join_hot_keys(rows, unsettled.join(components, "set").select("digest", "component"), ["digest"], "left")
     group = F.struct("component", F.when(F.col("component").isNull(), F.col("digest")).alias("digest"))

@@ -4,7 +4,7 @@ Each rule calls a text good or bad, or abstains. No labels are needed: expectati
 rule is right from how the rules agree over the whole corpus. A text is then judged by the probability that it is
 good given all its votes, so one failed rule does not condemn a text that the others speak for.
 
-The texts are read once. Only the number of texts with each combination of votes is collected.
+Only the number of texts with each combination of votes is collected.
 """
 
 from collections.abc import Sequence
@@ -104,10 +104,13 @@ def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelM
     return LabelModel(good_share, dict(zip(rules, accuracies.tolist(), strict=True)))
 
 
-def _judge(docs: DataFrame, keep: Sequence[str], rules: Sequence[Rule], min_quality: float, text: str) -> DataFrame:
+def _signals(docs: DataFrame, keep: Sequence[str], text: str) -> DataFrame:
     signals_of = per_text(docs.sparkSession, measure, ", ".join(f"{name} long" for name in SIGNALS))
     described = docs.select(F.struct(*map(named, keep)).alias("row"), signals_of(text_of(text)).alias("signals"))
-    signals = measured(described.select("row", "signals.*"))
+    return described.select("row", "signals.*")
+
+
+def _judge(signals: DataFrame, rules: Sequence[Rule], min_quality: float) -> DataFrame:
     return signals.withColumns(
         {"base_failed": F.expr(f"{TOO_SHORT} OR {REPETITIVE}"), "quality": fit_label_model(signals, rules).posterior()}
     ).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_quality))
@@ -125,11 +128,15 @@ def score_quality(
     ``quality`` is the probability that the text is good. ``base_failed`` marks the texts that no vote can save: under
     ten words, or over a fifth of them in repeated runs. ``kept`` holds for the others from ``min_quality`` up.
     A null text is an empty one: all its counts are 0 and it fails. Repeated rows stay and count each time, and the
-    results replace ``keep`` columns of the same name.
+    results replace ``keep`` columns of the same name. The texts are read once.
     """
-    return with_results(_judge(docs, keep, rules, min_quality, text), *SIGNALS, "base_failed", "quality", "kept")
+    judged = _judge(measured(_signals(docs, keep, text)), rules, min_quality)
+    return with_results(judged, *SIGNALS, "base_failed", "quality", "kept")
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, that :func:`score_quality` keeps."""
-    return _judge(docs, docs.columns, rules, min_quality, text).where("kept").select("row.*")
+    """The rows of ``docs``, unchanged, that :func:`score_quality` keeps.
+
+    The texts are measured twice, to learn and to filter, which spares storing or shuffling a copy of them.
+    """
+    return _judge(_signals(docs, docs.columns, text), rules, min_quality).where("kept").select("row.*")

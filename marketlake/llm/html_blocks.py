@@ -195,7 +195,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 def flatten(html: str) -> tuple[list[str], list[tuple]]:
     """The text of each visible block in page order, and its :data:`FEATURES`. Broken markup is read as far as it goes.
 
-    Character references are decoded and white space becomes single spaces. One ``<br>`` is a space, and two end a block.
+    Character references are decoded and white space becomes single spaces. A ``<br>`` is a space; two end a block.
     """
     page = _Flattener()
     page.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))

@@ -84,8 +84,8 @@ class _Page:
             rest = self._random.choices(list(makers), list(makers.values()), k=self._random.choice([0, 1, 3, 6, 12]))
             return lead + "".join(make() for make in rest)
 
-        sections = self._random.choice([0, 0, 0, 1, 3])
-        return self._part("article", headline + ("".join(f"<div>{section()}</div>" for _ in range(sections)) or section()))
+        sections = "".join(f"<div>{section()}</div>" for _ in range(self._random.choice([0, 0, 0, 1, 3])))
+        return self._part("article", headline + (sections or section()))
 
     def _comments(self) -> str:
         entries = (

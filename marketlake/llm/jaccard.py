@@ -224,7 +224,10 @@ def similar_groups(
     rows = _grouped_rows(docs, similarity, key, text, block_shingles).selectExpr("locator.doc_id", "size", "group")
     groups = rows.groupBy("group").agg(F.min("doc_id").alias("least"), F.count("*").alias("members"))
     return join_hot_keys(rows, groups, ["group"], "left").selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(least, doc_id) AS component_id", "coalesce(members, 1) AS component_size"
+        "doc_id",
+        "size AS n_shingles",
+        "coalesce(least, doc_id) AS component_id",
+        "coalesce(members, 1) AS component_size",
     )
 
 

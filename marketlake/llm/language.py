@@ -136,7 +136,8 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
 
     ship_package(labelled.sparkSession)
     total = F.sum("count").alias("count")
-    longest = labelled.mapInArrow(count_longest, "lang string, gram long, count long").groupBy("lang", "gram").agg(total)
+    partial = labelled.mapInArrow(count_longest, "lang string, gram long, count long")
+    longest = partial.groupBy("lang", "gram").agg(total)
     ending = F.expr("gram & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("gram")
     every_depth = longest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
     return every_depth.groupBy("lang", "depth", ending).agg(total)

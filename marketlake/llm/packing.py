@@ -41,7 +41,7 @@ class Piece(NamedTuple):
 class Packer(NamedTuple):
     """The length of a sequence, the cost of attention, and the share of tokens that may be padding.
 
-    The default weight is that of a transformer of width 1024: ``4 n² d`` operations in attention to ``24 n d²`` outside.
+    The default weight suits a transformer of width ``d = 1024``: attention takes ``4 n² d``, the rest ``24 n d²``.
     """
 
     capacity: int = 1024
@@ -157,8 +157,8 @@ def pack_documents(
     """
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
     rows = docs.select(named(key).alias("doc_id"), batches.text_of(text).alias("text"))
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    drawn = rows.withColumn("draw", draw).withColumn("group", F.pmod("draw", F.lit(ceil(docs.count() / group_docs) or 1)))
+    draw, groups = F.xxhash64(F.lit(seed), "doc_id", "text"), ceil(docs.count() / group_docs) or 1
+    drawn = rows.withColumn("draw", draw).withColumn("group", F.pmod("draw", F.lit(groups)))
     dealt = drawn.repartition("group").sortWithinPartitions("group", "draw")
 
     ship_package(docs.sparkSession)

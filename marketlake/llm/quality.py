@@ -134,7 +134,9 @@ def score_quality(
     return with_results(judged, *SIGNALS, "base_failed", "quality", "kept")
 
 
-def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5, text: str = "text") -> DataFrame:
+def keep_good(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5, text: str = "text"
+) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`score_quality` keeps.
 
     The texts are measured twice, to learn and to filter, which spares storing or shuffling a copy of them.

@@ -78,7 +78,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document gives to a mix as large as the corpus, with no source read over three times."""
-    sizes = measured(read_corpus(spark, data_dir).select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")))
+    size = mixing.count_words(F.col("text")).alias("size")
+    sizes = measured(read_corpus(spark, data_dir).select("doc_id", "source", size))
     mixed = mixing.mix_sources(sizes, SOURCE_WEIGHTS, F.col("size"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 

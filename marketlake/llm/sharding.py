@@ -64,7 +64,9 @@ class ShardMaps:
             (draft / "map").move_to(folder / f"version={shard_map.version}")
 
 
-def balance(loads: Sequence[int], shards: int, previous: Sequence[int] = (), tolerance: float = 0.01) -> tuple[int, ...]:
+def balance(
+    loads: Sequence[int], shards: int, previous: Sequence[int] = (), tolerance: float = 0.01
+) -> tuple[int, ...]:
     """A shard for each slot, so that the shards' ``loads`` are within ``tolerance`` of their mean if slots allow.
 
     Slots keep their ``previous`` shard while it exists. The others go to the lightest shard, heaviest first, or in

@@ -55,7 +55,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
     rows = rows.join(broadcast_if_small(measured(repeated)), "digest", "left")
 
     revisits = F.col("original").isNotNull() & ~page_id.eqNullSafe(F.col("original"))
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.octet_length(payload)})
+    content = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.octet_length(payload)}
+    http = _header("HTTP/1.1 200 OK", content)
     stored = F.when(revisits, "").otherwise(payload)
     url = F.coalesce("url", F.lit("about:blank"))
     for unsafe in "\t\n\r ":
@@ -101,7 +102,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the records in ``folder`` are: ``archive``, ``offset``, ``length``, ``record_id``, ``record_type``, ``url``."""
+    """Each record's ``archive``, ``offset``, ``length``, ``record_id``, ``record_type`` and ``url``."""
     schema = "archive string, offset long, length long, record_id string, record_type string, url string"
     index = spark.read.json(folder, schema, mode="FAILFAST", pathGlobFilter=f"*{warc_files.INDEX_SUFFIX}")
     return index.withColumn("archive", F.concat(F.lit(f"{Location(spark, folder).uri}/"), "archive"))

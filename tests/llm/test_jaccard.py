@@ -15,7 +15,7 @@ def all_pairs(texts, similarity):
     """The set size and component of each text, by comparing it with every other."""
     width, (part, whole) = similarity.width, Fraction(str(similarity.threshold)).as_integer_ratio()
     lowered = (words((text or "").encode().lower().decode()) for text in texts)
-    sets = [{tuple(own[start : start + width]) for start in range(max(len(own) - width + 1, bool(own)))} for own in lowered]
+    sets = [{tuple(own[n : n + width]) for n in range(max(len(own) - width + 1, bool(own)))} for own in lowered]
     labels = list(range(len(sets)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and b and whole * (common := len(a & b)) >= part * (len(a) + len(b) - common) and labels[i] != labels[j]:
@@ -50,7 +50,8 @@ def families(seed):
 
 
 @pytest.mark.parametrize(
-    ("similarity", "block_shingles"), [(Similarity(4, 0.85), 400_000), (Similarity(), 1_000), (Similarity(1, 0.6), 20_000)]
+    ("similarity", "block_shingles"),
+    [(Similarity(4, 0.85), 400_000), (Similarity(), 1_000), (Similarity(1, 0.6), 20_000)],
 )
 def test_components_equal_those_of_all_pairs(spark, similarity, block_shingles):
     texts = families(similarity.width)
@@ -77,7 +78,8 @@ def test_units_go_to_the_shortest_lists():
 def test_one_row_of_each_group_stays(spark):
     long, short = prose(1, 150_000), prose(2, 60)
     rows = [(5, long), (3, f"{long} more"), (None, short), (8, short), (8, short), (8, "other"), (9, None), (9, None)]
-    docs = with_clashing_columns(spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENTS), "stays", "rank")
+    docs = spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENTS)
+    docs = with_clashing_columns(docs, "stays", "rank")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter([rows[1], rows[3], *rows[5:]])

@@ -14,6 +14,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 # Made-up pages, laid out by hand and unlike those that the default tree learns from.
 BLOCKS = ["A headline", prose(1, 60), "Yes.", prose(2, 45)]
 STORY = "<h1>{}</h1><p>{}</p><p>{}<p>{}</p>".format(*BLOCKS)
+SECTIONS = "<section><h1>{}</h1><p>{}</section><section><p>{}<p>{}</section>".format(*BLOCKS)
 MENU = '<ul><li><a href="/">Home</a><li><a href="/a">About us</a><li><a href="/c">Contact</a></ul>'
 TALK = f"<div><b>A reader</b><p>{prose(3, 50)}</p></div><div><b>Another</b><p>{prose(4, 70)}</p></div>"
 LAYOUTS = [
@@ -26,7 +27,7 @@ LAYOUTS = [
     f"<table><tr><td>{MENU}<td>{STORY}<td>{prose(5, 20)}</table><div>All rights reserved</div>",
     f"<div>{prose(6, 35)} <button>OK</button></div><div>{MENU}</div><div>{STORY}</div><div>{TALK}</div>",
     f'<article>{STORY}<aside>{prose(7, 40)}</aside><p hidden>unseen</p></article><div id="comments"><article>{TALK}',
-    "<nav>{}</nav><article><section><h1>{}</h1><p>{}</section><section><p>{}<p>{}</section></article>".format(MENU, *BLOCKS),
+    f"<nav>{MENU}</nav><article>{SECTIONS}</article>",
     "<article><header><h1>{}</h1></header><div><div><p>{}<p>{}<p>{}</div></div></article><p>Legal".format(*BLOCKS),
     f"<div><h1>The site</h1><p>Its motto</p></div><article>{STORY.replace('h1>', 'h2>')}</article><div>{TALK}</div>",
 ]

@@ -66,7 +66,8 @@ def test_the_mix_repeats_and_cuts_real_texts(spark):
 
 def test_a_very_long_text_is_cut_at_its_word(spark):
     text = prose(3, 200_000)
-    assert mixed_documents(documents(spark, [text]), in_turn(1), share=0.75).first().text == " ".join(words(text)[:150_000])
+    mixed = mixed_documents(documents(spark, [text]), in_turn(1), share=0.75)
+    assert mixed.first().text == " ".join(words(text)[:150_000])
 
 
 def test_tables_without_words_give_nothing(spark):

@@ -88,7 +88,8 @@ def test_odd_documents_come_back_whole_however_they_are_partitioned(spark, path,
     rows = [(number or None, text, None, None) for number, text in enumerate([*ODD_TEXTS, prose(1, 60_000)])]
     rows += 2 * [(4, prose(2, 30), None, None)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "ids", "draw")
-    pieces, again = (pack_documents(own, path, 0, Packer(64), group_docs=6).collect() for own in (docs, docs.repartition(5)))
+    layouts = (docs, docs.repartition(5))
+    pieces, again = (pack_documents(own, path, 0, Packer(64), group_docs=6).collect() for own in layouts)
     assert Counter(pieces) == Counter(again)
 
     rebuilt = defaultdict(tuple)
@@ -106,10 +107,12 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, path, ids_of, text
 
 
 def test_the_corpus_is_packed_with_little_padding(spark, data_dir, ids_of):
-    ids = {row.doc_id: np.array([*ids_of(row.text), 0], "<u4") for row in queries.read_corpus(spark, data_dir).collect()}
+    docs = queries.read_corpus(spark, data_dir).collect()
+    ids = {row.doc_id: np.array([*ids_of(row.text), 0], "<u4") for row in docs}
     pieces = queries.packed_documents(spark, data_dir).collect()
     assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start :][: p.length]) for p in pieces)
     lengths = {key: len(own) for key, own in ids.items()}
-    assert assert_gapless((p.doc_id, p.start, p.length) for p in pieces) == lengths == {p.doc_id: p.doc_tokens for p in pieces}
+    assert assert_gapless((p.doc_id, p.start, p.length) for p in pieces) == lengths
+    assert {p.doc_id: p.doc_tokens for p in pieces} == lengths
     filled = assert_gapless((p.sequence_id, p.offset, p.length) for p in pieces)
     assert max(filled.values()) == 1024 and filled.total() > 0.99 * 1024 * len(filled)

@@ -57,7 +57,8 @@ def test_accuracies_are_recovered_without_labels():
 
 def test_one_failed_rule_is_outvoted_but_junk_goes(spark):
     clean = [prose(seed, 120) for seed in range(20)] + [f"{prose(30, 100)}\n{'#' * 40}"]
-    junk = [prose(31, 100).replace(" ", mark) for mark in (" | ", "$$$ ")] + [prose(32, 100).upper().replace(" ", "!! ")]
+    junk = [prose(31, 100).replace(" ", mark) for mark in (" | ", "$$$ ")]
+    junk.append(prose(32, 100).upper().replace(" ", "!! "))
     docs = with_clashing_columns(documents(spark, [*clean, *junk, None]), "kept", "quality")
     assert sorted(keep_good(docs.union(docs)).collect()) == sorted(2 * docs.take(len(clean)))
 

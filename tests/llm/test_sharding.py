@@ -58,7 +58,8 @@ def test_odd_and_repeated_rows_all_get_a_place(spark, tmp_path):
     records = describe_texts(with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "Shard"))
     placed = assign_shards(records, rebalance(records, ShardMaps(spark, str(tmp_path)), 3)).collect()
     contents = [(text or "").encode() for _, text, _, _ in rows]
-    assert Counter((row.size, row.text_crc32) for row in placed) == Counter((len(c) + 1, zlib.crc32(c)) for c in contents)
+    expected = Counter((len(content) + 1, zlib.crc32(content)) for content in contents)
+    assert Counter((row.size, row.text_crc32) for row in placed) == expected
     assert {row.key for row in placed} == {"mine"}
     assert_gapless((row.shard, row.position) for row in placed)
 

@@ -10,7 +10,8 @@ from marketlake.llm import queries
 from marketlake.llm.token_counts import PrefixCounter, chars_within, count_prefix_tokens, tokens_in_first
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, tokenizer_file, with_clashing_columns
 
-PARTS = [" ", "  ", "▁", "a", "in", "the", "tion", "er", "\n", "\r", ";", "=", "7", "é", "中", "🙂", "\U0010fffd", "ab" * 20]
+PARTS = [" ", "  ", "▁", "a", "in", "the", "tion", "er", "\n", "\r", ";", "=", "7", "é", "中", "🙂"]
+PARTS += ["\U0010fffd", "ab" * 20]
 
 
 @pytest.fixture(scope="module")
@@ -48,8 +49,10 @@ def test_budgets_are_answered_from_the_stored_counts(spark, path, tokens):
     text, counts = "Internationally, understanding is unquestionably important", F.col("prefix_tokens")
     expected = [tokens(text[:end]) for end in range(len(text) + 1)]
     assert expected != sorted(expected)
-    asked = count_prefix_tokens(documents(spark, [text]), path).withColumn("n", F.explode(F.lit([0, 1, 2, 4, 7, 30, 99])))
-    for n, fitting, first in asked.select("n", chars_within(counts, F.col("n")), tokens_in_first(counts, F.col("n"))).collect():
+    asked = count_prefix_tokens(documents(spark, [text]), path)
+    asked = asked.withColumn("n", F.explode(F.lit([0, 1, 2, 4, 7, 30, 99])))
+    answers = asked.select("n", chars_within(counts, F.col("n")), tokens_in_first(counts, F.col("n")))
+    for n, fitting, first in answers.collect():
         assert fitting == max(end for end, count in enumerate(expected) if count <= n)
         assert first == tokens(text[:n])
 

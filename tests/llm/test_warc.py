@@ -75,8 +75,8 @@ def test_a_damaged_file_keeps_its_sound_records_and_a_retry_changes_nothing(tmp_
 
 def test_large_copies_revisit_the_largest_id(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
-    rows = [(1, "a\r\nWARC-Type: revisit", large), (7, None, large), (7, None, large), (None, "", large), (2, "u", small)]
-    rows += [(3, "u", small), (4, "u", None), (5, "u", ""), (-6, "u", "\r\n\r\n\x00" * 500_000)]
+    rows = [(1, "a\r\nWARC-Type: revisit", large), (7, None, large), (7, None, large), (None, "", large)]
+    rows += [(2, "u", small), (3, "u", small), (4, "u", None), (5, "u", ""), (-6, "u", "\r\n\r\n\x00" * 500_000)]
     found = round_trip(with_clashing_columns(spark.createDataFrame(rows, PAGES), "payload", "digest"), tmp_path)
     kinds = {1: ("revisit", 7), None: ("revisit", 7)}
     payloads = ((page_id, (page or "").encode()) for page_id, _, page in rows)

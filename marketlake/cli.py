@@ -75,7 +75,8 @@ def _database(args: Namespace) -> Database:
 def _pages(spark: SparkSession, args: Namespace) -> DataFrame | str:
     if args.pages:
         return args.pages
-    return read_pages(_run_of_now(spark), HttpFetcher(args.url), Paging(pause=args.pause, requests_per_second=args.rate))
+    paging = Paging(pause=args.pause, requests_per_second=args.rate)
+    return read_pages(_run_of_now(spark), HttpFetcher(args.url), paging)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

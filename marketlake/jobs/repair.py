@@ -44,8 +44,9 @@ def _restorations(star: Star[DataFrame]) -> Star[DataFrame]:
     facts, kept = star.fact_market_snapshot, ["snapshot_ts", "market_id", "extracted_at"]
     expected = records.outcome_facts(records.pair_outcomes(facts, F.col("outcomes"), F.col("outcome_prices"), kept))
 
-    unknown = expected.join(star.dim_outcome, "outcome_id", "left_anti").select(*schemas.DIM_OUTCOME.names, "snapshot_ts")
-    outcomes = merges.last_write_wins(unknown, ["outcome_id"], ["snapshot_ts"])
+    unknown = expected.join(star.dim_outcome, "outcome_id", "left_anti")
+    labels = unknown.select(*schemas.DIM_OUTCOME.names, "snapshot_ts")
+    outcomes = merges.last_write_wins(labels, ["outcome_id"], ["snapshot_ts"])
 
     key = list(KEYS.fact_outcome_snapshot)
     stored = star.fact_outcome_snapshot.select(*key, F.struct("probability").alias("stored"))

@@ -29,14 +29,15 @@ def _classify(examples: DataFrame, wordings: DataFrame) -> DataFrame:
 
     A wording is scored for the labels that have seen one of its n-grams, and for the most common label.
     """
-    seen = measured(examples.withColumn("gram", F.explode(_grams())).groupBy("gram", "label").agg(F.sum("count").alias("n")))
+    weight = F.sum("count")
+    seen = measured(examples.withColumn("gram", F.explode(_grams())).groupBy("gram", "label").agg(weight.alias("n")))
     vocabulary = seen.select("gram").distinct().count() + 1
-    sizes = examples.groupBy("label").agg(F.sum("count").alias("asked"), F.sum(F.col("count") * F.size(_grams())).alias("n"))
-    labels = measured(sizes.select("label", "asked", F.log(SMOOTHING / (F.col("n") + SMOOTHING * vocabulary)).alias("unseen")))
+    unseen = F.log(SMOOTHING / (F.sum(F.col("count") * F.size(_grams())) + SMOOTHING * vocabulary))
+    labels = measured(examples.groupBy("label").agg(weight.alias("asked"), unseen.alias("unseen")))
     commonest = labels.orderBy(F.desc("asked"), "label").limit(1).selectExpr("'' AS gram", "label", "0L AS n")
 
     described = wordings.select(F.md5("wording").alias("digest"), _grams().alias("grams"))
-    described = described.select("digest", F.size("grams").alias("size"), F.explode(F.array_append("grams", "")).alias("gram"))
+    described = described.selectExpr("digest", "size(grams) AS size", "explode(array_append(grams, '')) AS gram")
     gains = described.join(seen.union(commonest), "gram").groupBy("digest", "size", "label")
     scores = gains.agg(F.sum(F.log1p(F.col("n") / SMOOTHING)).alias("gain")).join(labels, "label")
     scores = scores.withColumn("score", F.expr("ln(asked) + size * unseen + gain"))

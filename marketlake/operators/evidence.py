@@ -110,7 +110,8 @@ def _run_all(star: Star[DataFrame], queries: DataFrame, now: datetime, location:
 
 def _drafts(asked: DataFrame, star: Star[DataFrame], model: Model | None, patience: Patience) -> DataFrame:
     """The model's ``query`` for each distinct ``question`` about the data, or the ``error`` of asking it."""
-    wordings = asked.where(~F.col("route").isin(questions.NEWS_ONLY, questions.SMALL_TALK)).select("question").distinct()
+    about_data = ~F.col("route").isin(questions.NEWS_ONLY, questions.SMALL_TALK)
+    wordings = asked.where(about_data).select("question").distinct()
     if model is None:
         replies = wordings.withColumns(dict.fromkeys(["reply", "error"], F.lit(None).cast("string")))
     else:

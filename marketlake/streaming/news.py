@@ -42,7 +42,7 @@ def keep_stories(feeds: DataFrame, checkpoint_location: str, location: str, ever
 
 
 def _presence(facts: DataFrame, stories: DataFrame) -> DataFrame:
-    """For each market and ``day`` of ``stories``: its ``first`` fact of that day, and its ``last`` of the day before."""
+    """Per market and ``day`` of ``stories``: its ``first`` fact of that day, and its ``last`` of the day before."""
     own_day = F.col(FACT_PARTITION) if FACT_PARTITION in facts.columns else utc_date("snapshot_ts")
     wanted = stories.select(F.explode(F.array("day", F.col("day") - 1))).distinct().collect()
     nearby = facts.where(own_day.isin([day for (day,) in wanted]))

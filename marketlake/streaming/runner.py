@@ -86,7 +86,9 @@ def on_staged_updates(stream: DataFrame, apply: Callable[[DataFrame], object]) -
     return on_updates(stream, save_and_apply)
 
 
-def replay(table: DataFrame, work_dir: str, job: Callable[[DataFrame, str], StreamingQuery], deliveries: int = 3) -> None:
+def replay(
+    table: DataFrame, work_dir: str, job: Callable[[DataFrame, str], StreamingQuery], deliveries: int = 3
+) -> None:
     """Play all rows of ``table`` to a streaming ``job``, in several deliveries of files.
 
     Rows are dealt to the deliveries one by one, so they arrive out of order, and copies apart. ``job``

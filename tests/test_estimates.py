@@ -134,5 +134,6 @@ def test_any_number_of_intents_can_be_learnt(spark):
 
 
 def test_one_training_hour_is_enough_for_the_regression(spark):
-    facts = frame(spark, schemas.FACT_MARKET_SNAPSHOT, [fact(n, "a", total) for n, total in enumerate([0, 1, 8, 9, 30])])
+    rows = [fact(hour, "a", total) for hour, total in enumerate([0, 1, 8, 9, 30])]
+    facts = frame(spark, schemas.FACT_MARKET_SNAPSHOT, rows)
     assert [round(row.predicted) for row in volume.forecast_hourly_volume(facts, at(3)).collect()] == [7, 7]

@@ -123,7 +123,8 @@ def test_awkward_pages_reach_the_lake_whole(spark, tmp_path):
 def test_a_failed_overwrite_leaves_rows_and_markers(spark, tmp_path):
     lake = Lake(spark, tmp_path / "lake")
     extract(spark, pages_of(spark, (at(5), 0, [api_record(1)])), lake.root.path)
-    failing = frame(spark, STAMPS, [lake_row(at(6))]).repartition(2).withColumn("x", F.expr("string(raise_error('lost'))"))
+    batch = frame(spark, STAMPS, [lake_row(at(6))]).repartition(2)
+    failing = batch.withColumn("x", F.expr("string(raise_error('lost'))"))
     with pytest.raises(Exception, match="lost"):
         lake.write(failing, "overwrite")
     assert rows_of(lake.read(), "id") == [("1",)]

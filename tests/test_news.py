@@ -51,20 +51,21 @@ def strict_items(document):
         items = ElementTree.fromstring(document).findall("channel/item")
     except ElementTree.ParseError:
         return []
-    return [(n, *(item.findtext(tag, "").strip() for tag in ("title", "link", "pubDate"))) for n, item in enumerate(items)]
+    tags = ("title", "link", "pubDate")
+    return [(n, *(item.findtext(tag, "").strip() for tag in tags)) for n, item in enumerate(items)]
 
 
 def test_any_mix_of_awkward_markup_is_read_as_a_strict_parser_does(spark):
-    parts = ['<link value="x">u</link>', "<rss>inner</rss>", "<title>a<!-- c -->b</title>", "<TITLE>up</TITLE>", "<x:y/>"]
+    parts = ['<link value="x">u</link>', "<rss>inner</rss>", "<title>a<!-- c -->b</title>"]
+    parts += ["<TITLE>up</TITLE>", "<x:y/>"]
     parts += ["<title>&own;</title>", "</item><ITEM/><item>", "<title>a</link>", "<media:title>m</media:title>", "\n"]
-    texts = ["real", "", " ", "null", "007", "a\r\n b", "&lt;&#233;", "&", "]]>", "\x01", "<![CDATA[]]>", "<![CDATA[<a>]]>"]
+    texts = ["real", "", " ", "null", "007", "a\r\n b", "&lt;&#233;", "&", "]]>", "\x01"]
+    texts += ["<![CDATA[]]>", "<![CDATA[<a>]]>"]
     parts += [f"<{tag}>{text}</{tag}>" for tag in ("title", "link", "description") for text in texts] + ["<title/>"]
     roots = ['<rss xmlns:media="m">', '<rss xmlns:media="m">', "<rss>", '<!DOCTYPE rss [<!ENTITY own "mine">]><rss>']
     draw = random.Random(1)
-    documents = [
-        "{}<channel>{}<item>{}{}</item><item>{}</item></channel></rss>".format(draw.choice(roots), *draw.choices(parts, k=4))
-        for _ in range(3000)
-    ]
+    form = "{}<channel>{}<item>{}{}</item><item>{}</item></channel></rss>"
+    documents = [form.format(draw.choice(roots), *draw.choices(parts, k=4)) for _ in range(3000)]
     for document, items in zip(documents, evaluate(spark, feeds.items_of, documents), strict=True):
         assert list(map(tuple, items)) == strict_items(document), document
 

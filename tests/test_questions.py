@@ -120,7 +120,8 @@ def scripted_model(instructions, prompt):
 
 def test_the_ranking_steps_in_when_the_model_fails(spark, tables):
     log = log_of(spark, [*SCRIPT, "volumen 24h, no reply", "no reply", "news", "gracias"])
-    result = assistant.answer_with_model(log, tables, feeds_of(spark, rss("calm")), scripted_model, at(2), None, AT_ONCE)
+    feeds = feeds_of(spark, rss("calm"))
+    result = assistant.answer_with_model(log, tables, feeds, scripted_model, at(2), patience=AT_ONCE)
     assert [row[1:] for row in rows_of(result, "question_id", "basis", "answer")] == [
         ("query", 'Worded from {"facts":1}'),
         *[("ranking", "1. Alpha vs Beta | change 3 | latest 4")] * 5,
@@ -137,7 +138,8 @@ def test_evidence_keeps_every_row_and_tells_failures_apart(spark, tables, tmp_pa
         return SCRIPT.get(prompt, prompt)
 
     many = "SELECT id AS market_id FROM range(0, 500, 1, 4) ORDER BY id DESC"
-    log = log_of(spark, [many, many.replace(" ", "\n  ") + ";", "SELECT wrong", "cut off", "gracias", *list(SCRIPT)[1:]])
+    respaced = many.replace(" ", "\n  ") + ";"
+    log = log_of(spark, [many, respaced, "SELECT wrong", "cut off", "gracias", *list(SCRIPT)[1:]])
     found = evidence.gather_evidence(log, tables, model, str(tmp_path), at(2), AT_ONCE)
     summary = rows_of(evidence.summarise(found))
     assert [(*row[2:5], row[7]) for row in summary] == [

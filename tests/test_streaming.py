@@ -111,7 +111,8 @@ def test_a_maximum_delay_bounds_the_state(spark, deliver, output):
 def test_alerts_keep_no_state(spark, deliver, output):
     for parity in (0, 1):
         rows = [price(hour, "a:0", parity) for hour in range(parity, 100, 2)]
-        assert not deliver(markets.raise_probability_alerts, schemas.FACT_OUTCOME_SNAPSHOT, *rows).lastProgress.stateOperators
+        query = deliver(markets.raise_probability_alerts, schemas.FACT_OUTCOME_SNAPSHOT, *rows)
+        assert not query.lastProgress.stateOperators
     assert markets.read_alerts(spark, output).count() == 99
 
 
@@ -119,7 +120,7 @@ def test_alerts_keep_no_state(spark, deliver, output):
     ("job", "schema", "row_of"),
     [
         (markets.keep_market_state, schemas.RAW_MARKETS, lambda day: lake_row(at(24 * day), id=str(int(day)))),
-        (news.keep_stories, schemas.NEWS_FEEDS, lambda day: (int(2 * day), None, at(24 * day), "x", rss(str(int(day))))),
+        (news.keep_stories, schemas.NEWS_FEEDS, lambda day: (int(2 * day), None, at(24 * day), "x", rss(f"{day // 1}"))),
         (questions.keep_conversations, schemas.QUESTION_LOG, lambda day: (int(2 * day), 1, at(24 * day), "hola")),
     ],
     ids=["markets", "stories", "conversations"],
@@ -142,7 +143,8 @@ def test_a_late_question_joins_conversations_that_span_days(spark, deliver, outp
 
 
 def test_a_late_fetch_replaces_the_links_of_its_story(spark, deliver, output):
-    named = [{"market_id": key, "title": title, "active": True} for key, title in [("a", "Ant vs Bee"), ("c", "Cat vs Bee")]]
+    titles = {"a": "Ant vs Bee", "c": "Cat vs Bee"}
+    named = [{"market_id": key, "title": title, "active": True} for key, title in titles.items()]
     tables = star(spark, dim_market=named, fact_market_snapshot=[fact(6, "a"), fact(5, "c")])
     job = partial(news.keep_news_links, dim_market=tables.dim_market, facts=tables.fact_market_snapshot)
     for hour, title, links in [(30, "BEE beats ant", [("a", "Ant")]), (5, "bee", [("c", "Bee")]), (4, "bee", [])]:

@@ -59,7 +59,8 @@ def test_market_resolutions(spark):
     prices += [price(1, f"{market}:{side}", 0.5) for market in ("tied", "open") for side in (0, 1)]
     markets = [{"market_id": name, "closed": name != "open"} for name in ("won", "tied", "unpriced", "open")]
     tables = star(spark, dim_market=markets, dim_outcome=outcomes("won", "A", "B"), fact_outcome_snapshot=prices)
-    assert rows_of(as_doubles(market_resolutions(tables.dim_market, tables.dim_outcome, tables.fact_outcome_snapshot))) == [
+    resolved = market_resolutions(tables.dim_market, tables.dim_outcome, tables.fact_outcome_snapshot)
+    assert rows_of(as_doubles(resolved)) == [
         ("tied", "tied", at(1), 0.5, None, None, 0, None, None, None),
         ("unpriced", "unpriced", None, None, None, None, 0, None, None, None),
         ("won", "resolved", at(30), 0.2, "won:1", "B", 2, (0.5 + 0.125) / 2, 0.5, 0.75),

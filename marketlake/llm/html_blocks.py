@@ -51,7 +51,7 @@ _FURNITURE_NAMES = _ASIDE_NAMES | frozenset(
 _COLUMN_NAMES = frozenset("content main".split())
 _ARTICLE_NAMES = frozenset("article articlebody entry post story".split())
 # Classes such as "has-sidebar" or "category-social" describe something other than their element.
-_INCIDENTAL = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_INCIDENTAL = re.compile(r"(?<![a-z])(?:has|with|and|no|tag|category)[-_]\S*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -66,6 +66,8 @@ def _region(tag: str, labels: str, outer: int) -> int:
     names = {tag, *map(str.lower, _NAME.findall(_INCIDENTAL.sub("", labels)))}
     if names & _ASIDE_NAMES:
         return _ASIDE
+    if tag == "article" and not names & {"sponsored", "teaser"}:
+        return _ARTICLE
     if names & _FURNITURE_NAMES or ("header" in names and outer != _ARTICLE and not names & _ARTICLE_NAMES):
         return _FURNITURE
     # A form or a layout element may wrap the whole page, so an article inside furniture still counts.
@@ -83,6 +85,7 @@ class _Element:
     unseen: bool
     first_block: int
     kind: int = 0
+    position: tuple[int, int] = (0, 0)
     prose: float = 0
 
 
@@ -95,10 +98,16 @@ class Block(NamedTuple):
 
 
 class _Flattener(HTMLParser):
-    """Collects ``blocks`` in one pass, and the ``core``: the range of them that lies in the best container."""
+    """Collects ``blocks`` in one pass, and the ``core``: the range of them that lies in the best container.
+
+    ``furniture`` has the blocks and source position of each element that is named as such. The name of the element at
+    the position ``misnamed`` is ignored.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, misnamed: tuple[int, int] | None = None) -> None:
         super().__init__()
+        self._misnamed = misnamed
+        self.furniture: list[tuple[range, tuple[int, int]]] = []
         self.blocks: list[Block] = []
         self.core, self.core_region, self._core_score = range(0), _UNNAMED, 0.0
         self._open, self._open_tags = [_Element("", _UNNAMED, False, 0)], Counter()
@@ -127,8 +136,9 @@ class _Flattener(HTMLParser):
             hidden |= name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value or "")))
         if tag not in _VOID and (tag in _BLOCK or hidden or self._open_tags[tag]):
             outer = self._open[-1]
-            region, unseen = _region(tag, labels, outer.region), hidden or outer.unseen
-            self._open.append(_Element(tag, region, unseen, len(self.blocks), _KINDS.get(tag, 0)))
+            position, unseen = self.getpos(), hidden or outer.unseen
+            region = outer.region if position == self._misnamed else _region(tag, labels, outer.region)
+            self._open.append(_Element(tag, region, unseen, len(self.blocks), _KINDS.get(tag, 0), position))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -178,6 +188,8 @@ class _Flattener(HTMLParser):
         if self._open:
             groups = len(span) > 1 and span != self._last_span and self._open[-1].region != _ARTICLE
             self._open[-1].prose += element.prose / 2 if groups else element.prose
+            if element.region == _FURNITURE < self._open[-1].region:
+                self.furniture.append((span, element.position))
         self._last_span = span or self._last_span
         return element.tag
 
@@ -192,14 +204,23 @@ class _Flattener(HTMLParser):
 _ENDLESS_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
+def _read(html: str, misnamed: tuple[int, int] | None = None) -> _Flattener:
+    """Some sites put a whole page in a form. Furniture with a headline and nearly all blocks is read again as none."""
+    page = _Flattener(misnamed)
+    page.feed(html)
+    page.close()
+    for span, position in page.furniture if misnamed is None else ():
+        if len(span) > max(2, 0.8 * len(page.blocks)) and any(page.blocks[n].kind == _KINDS["h1"] for n in span):
+            return _read(html, position)
+    return page
+
+
 def flatten(html: str) -> tuple[list[str], list[tuple]]:
     """The text of each visible block in page order, and its :data:`FEATURES`. Broken markup is read as far as it goes.
 
     Character references are decoded and white space becomes single spaces. A ``<br>`` is a space; two end a block.
     """
-    page = _Flattener()
-    page.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
-    page.close()
+    page = _read(_ENDLESS_REFERENCE.sub(r"&#\1", html))
     has_menu = any(block.link_density > 0.5 and block.region == _UNNAMED for block in page.blocks)
     core_has_menu = has_menu and page.core_region == _UNNAMED and len(page.core) == len(page.blocks)
     sizes = [(0, 0), *((block.words, block.link_density) for block in page.blocks), (0, 0)]

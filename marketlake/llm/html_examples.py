@@ -28,7 +28,7 @@ _UNNAMED = 2
 class _Page:
     def __init__(self, seed: int):
         self._random, self._markup, self._serial = Random(seed), seed % 3, count()
-        self._flat = self._markup == _UNNAMED and self._random.random() < 0.25
+        self._flat = self._markup == _UNNAMED and self._random.random() < 0.4
         self._main: list[str] = []
         self.html = f"<html><body>{self._body()}</body></html>"
         self.main_text = "\n".join(self._main)
@@ -61,6 +61,8 @@ class _Page:
         if tag in ("p", "li") and self._random.random() < 0.2:
             linked = self._words(1, 5)
             text, html = f"{text} {linked}", f'{html} <a href="/">{linked}</a>'
+        elif tag in ("p", "h2") and most < 15 and self._random.random() < 0.1:
+            html = f'<a href="/">{html}</a>'
         self._main.append(text)
         return f"<{tag}>{html}</{tag}>"
 
@@ -68,7 +70,7 @@ class _Page:
         paragraph = self._random.choice(["p", "p", "p", "div"])
         makers = {
             lambda: self._kept(paragraph, 15, 120): 10,
-            lambda: self._kept(paragraph, 1 if paragraph == "p" else 4, 14): 5,
+            lambda: self._kept(paragraph, 1, 14): 5,
             lambda: self._kept("h2", 1, 8): 1,
             lambda: self._kept(self._random.choice(["blockquote", "pre"]), 3, 40): 1,
             lambda: f"<ul>{''.join(self._kept('li', 1, 15) for _ in range(3))}</ul>": 1,
@@ -80,7 +82,7 @@ class _Page:
             headline = f"<div>{headline}{self._kept('p', 8, 30)}</div>"
 
         def section() -> str:
-            lead = self._kept(paragraph, 1 if headline and paragraph == "p" else 30, 80)
+            lead = self._kept(paragraph, 1 if headline else 30, 80)
             rest = self._random.choices(list(makers), list(makers.values()), k=self._random.choice([0, 1, 3, 6, 12]))
             return lead + "".join(make() for make in rest)
 
@@ -113,6 +115,6 @@ class _Page:
         return "".join(parts)
 
 
-def example_pages(pages: int = 600) -> list[tuple[str, str]]:
+def example_pages(pages: int = 900) -> list[tuple[str, str]]:
     """Rows of ``html`` and its ``main_text``, the same in every run."""
     return [(page.html, page.main_text) for page in map(_Page, range(pages))]

@@ -24,6 +24,9 @@ LAYOUTS = [
     f'<div>{STORY}</div><div><div class="post"><a href="/">More</a> {prose(10, 8)}</div></div>',
     f'<header>{MENU}</header><main><article>{STORY}<section class="comments">{TALK}</section></article></main>',
     f'<body class="has-sidebar"><form><div id="mainContent"><div class="entry">{STORY}</div></div>{MENU}</form>',
+    f"<form><div>{MENU}</div><div>{STORY}</div><div>Small print</div></form>",
+    f'<div class="content-with-sidebar"><div>{STORY}</div><div class="sidebar">{TALK}</div></div>',
+    f'<article class="share-enabled">{STORY}</article><article class="teaser"><p>{prose(11, 30)}</article>',
     f"<table><tr><td>{MENU}<td>{STORY}<td>{prose(5, 20)}</table><div>All rights reserved</div>",
     f"<div>{prose(6, 35)} <button>OK</button></div><div>{MENU}</div><div>{STORY}</div><div>{TALK}</div>",
     f'<article>{STORY}<aside>{prose(7, 40)}</aside><p hidden>unseen</p></article><div id="comments"><article>{TALK}',

@@ -104,8 +104,9 @@ class _Page:
         aside = f"<h3>{self._words(1, 3)}</h3>{self._links(9)}{self._maybe(0.5, self._remark(10, 50))}"
         middle = [self._part("column", column, 0.5), self._maybe(0.6, self._part("sidebar", aside))]
         self._random.shuffle(middle)
+        site_name = self._maybe(0.3, f"<h1>{self._words(1, 4)}</h1>")
         parts = [
-            self._maybe(0.6, self._part("header", self._remark(1, 10))),
+            self._maybe(0.6, self._part("header", site_name + self._remark(1, 10))),
             self._maybe(0.9, self._part("menu", self._links(2))),
             *middle,
             self._maybe(0.3, self._part("form", self._remark(2, 25))),

@@ -90,7 +90,7 @@ def with_position(records: DataFrame) -> DataFrame:
     return records.withColumn("_seq", F.col("page_offset") + F.col("pos"))
 
 
-def _survey_fields(records: DataFrame, columns: Iterable[str], width: int, typed: bool) -> list[Row]:
+def _field_usage(records: DataFrame, columns: Iterable[str], width: int, typed: bool) -> list[Row]:
     """Up to ``width`` field names: those of existing ``columns``, and then the most common.
 
     Each tells whether it ever ``clashes`` with another spelling in one record and, if ``typed``, its JSON ``types``.
@@ -99,12 +99,12 @@ def _survey_fields(records: DataFrame, columns: Iterable[str], width: int, typed
     repeated = let(lowered, lambda names: F.when(F.size(F.array_distinct(names)) < F.size(names), names))
     fields = records.withColumn("_names", repeated).select("_names", F.explode("record").alias("name", "value"))
     kind = F.when(F.lit(typed), json_type(F.col("value")))
-    surveyed = fields.groupBy("name").agg(
+    usage = fields.groupBy("name").agg(
         F.count("*").alias("records"),
         F.bool_or(F.array_size(F.filter("_names", lambda name: name == column)) > 1).alias("clashes"),
         F.array_remove(F.collect_set(kind), "null").alias("types"),
     )
-    return surveyed.orderBy(~column.isin(list(columns)), F.desc("records"), "name").limit(width).collect()
+    return usage.orderBy(~column.isin(list(columns)), F.desc("records"), "name").limit(width).collect()
 
 
 def _lake_text(name: Column, value: Column) -> Column:
@@ -137,7 +137,7 @@ def flatten(records: DataFrame, existing: StructType | None = None, typed: bool
     types = {one.name.lower(): one.dataType for one in [*schemas.MARKET_FIELDS, *(existing or [])]}
     reserved = {*schemas.STAMPS.names, schemas.MORE_FIELDS, ""}
     width = max(LAKE_WIDTH, len(types))
-    fields = _survey_fields(records, types, 2 * width, typed)
+    fields = _field_usage(records, types, 2 * width, typed)
 
     spellings = defaultdict(list)
     for one in fields:

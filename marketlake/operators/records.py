@@ -133,11 +133,9 @@ def explode_outcomes(raw: DataFrame) -> DataFrame:
     return read_outcomes(_record_outcomes(raw)).drop("label", "price")
 
 
-def latest_outcomes(raw: DataFrame) -> DataFrame:
-    """A row for the outcome dimension from the last record that lists each outcome."""
-    labels = _record_outcomes(raw).drop("extracted_at", "price")
-    last = last_write_wins(labels, ["market_id", "outcome_index"], RECORD_ORDER)
-    return last.select("*", outcome_id(), element_text(F.col("label")).alias("outcome_label")).drop("label")
+def latest_outcomes(hourly: DataFrame) -> DataFrame:
+    """A row for the outcome dimension from the last of :func:`hourly_outcomes` for each outcome."""
+    return last_write_wins(hourly.select(*schemas.DIM_OUTCOME.names, "snapshot_ts"), ["outcome_id"], ["snapshot_ts"])
 
 
 def outcome_facts(pairs: DataFrame) -> DataFrame:
@@ -162,16 +160,15 @@ def position() -> Column:
 
 
 def deciding_positions(raw: DataFrame) -> DataFrame:
-    """Per hour, market and number of outcomes: its ``rows``, and the ``positions`` of those that can affect a merge.
+    """Per hour, market and number of outcomes: its ``rows``, and the positions of those that can affect a merge.
 
-    These are the last record, and the last with each valid time. An outcome's last record is the last of those with
-    enough outcomes, so it is among them too. Keyless rows are counted and affect nothing.
+    These are the ``last`` record, and the last with a valid ``created_at`` and ``updated_at``. An outcome's last record
+    is the last of those with enough outcomes, so it is among them too. Keyless rows are counted under a null market.
     """
-    times = [F.when(record_time(name).isNotNull(), F.col("_position")) for name in TIMES]
+    times = [F.max(F.when(record_time(name).isNotNull(), F.col("_position"))).alias(name) for name in TIMES]
     rows = with_market_fields(raw).withColumns({"market_id": market_key(), "_position": position()})
-    last = F.array_distinct(F.array_compact(F.array(*map(F.max, ["_position", *times]))))
     return rows.groupBy(*PARTITION, "market_id", outcome_count().alias("outcomes")).agg(
-        F.count("*").alias("rows"), F.when(F.isnotnull("market_id"), last).alias("positions")
+        F.count("*").alias("rows"), F.max("_position").alias("last"), *times
     )
 
 

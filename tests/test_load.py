@@ -120,8 +120,8 @@ def test_only_records_that_can_win_are_fetched(spark):
     rows = [lake_row(at(1), seq, id="a", outcomes=["A"], outcomeprices=[]) for seq in range(-50, 50)]
     rows[3] |= {"createdat": "2026-02-01"}
     rows[7] |= {"outcomes": '["A", "B"]'}
-    with load.deciding_records(frame(spark, schemas.RAW_MARKETS, [*rows, lake_row(at(1), 99)])) as (raw, counts):
-        assert rows_of(raw, "_seq") == [(-47,), (-43,), (49,)] and list(counts.values()) == [101]
+    with load.batch_of(frame(spark, schemas.RAW_MARKETS, [*rows, lake_row(at(1), 99)])) as batch:
+        assert rows_of(batch.records, "_seq") == [(-47,), (-43,), (49,)] and list(batch.hours.values()) == [101]
 
 
 def test_recent_snapshots_read_only_the_days_they_need(spark, tmp_path, capsys):
@@ -182,7 +182,8 @@ def test_a_dimension_row_stays_in_the_folder_of_its_first_day(spark, tmp_path):
     table = warehouse.tables.dim_market
 
     def merge(*rows):
-        load.merge_markets(warehouse, frame(spark, schemas.RAW_MARKETS, rows))
+        with load.batch_of(frame(spark, schemas.RAW_MARKETS, rows)) as batch:
+            load.merge(warehouse, batch, "dim_market")
         return set(table.read().inputFiles())
 
     before = merge(lake_row(at(-1), id="ended"), lake_row(at(1), id="lasting"))

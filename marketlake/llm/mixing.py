@@ -11,15 +11,15 @@ holds most of the corpus is spread like any other. All of it is built-in Spark f
 import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import named
 from marketlake.llm.rows import carrying, with_results
 from marketlake.session import measured
 
-# Gives the weight of each row in a table with one row per source, from the column that names the source.
-Weights = Callable[[Column], Column]
+# Adds a ``weight`` to a table with one row per ``source``.
+Weights = Callable[[DataFrame], DataFrame]
 
 _SPACE = r"\x20\x09-\x0D"
 
@@ -34,18 +34,27 @@ def first_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(F.split(text, f"(?<=[^{_SPACE}])(?=[{_SPACE}])"), 1, count.cast("int")), "")
 
 
+def _before(value: str, window: WindowSpec) -> Column:
+    """The sum of ``value`` over the earlier rows of ``window``."""
+    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(value)
+
+
 def by_name(weights: Mapping[str, float], default: float = 0.0) -> Weights:
     """The listed ``weights``, and ``default`` for other sources and for the null source."""
     table = F.from_json(F.lit(json.dumps(weights)), "map<string,double>")
-    return lambda source: F.coalesce(F.try_element_at(table, source), F.lit(default))
+    return lambda sources: sources.withColumn("weight", F.coalesce(F.try_element_at(table, "source"), F.lit(default)))
 
 
 def in_turn(*weights: float) -> Weights:
     """``weights``, repeating, for the sources by code point and then the null source."""
 
-    def weigh(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit([float(weight) for weight in weights])[place % len(weights)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        # Each part of the sorted sources is numbered on its own, from the count of the parts before it.
+        parts = measured(sources.orderBy(F.asc_nulls_last("source")).withColumn("part", F.spark_partition_id()))
+        starts = parts.groupBy("part").count().select("part", _before("count", Window.orderBy("part")).alias("start"))
+        place = F.col("start") + F.row_number().over(Window.partitionBy("part").orderBy(F.asc_nulls_last("source"))) - 1
+        weight = F.lit([float(one) for one in weights])[place % len(weights)]
+        return parts.join(starts, "part").select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
@@ -96,13 +105,10 @@ def mix_sources(
 
     ranges = measured(keyed.groupBy("group", "range").agg(F.sum("size").alias("range_size")))
     sources = ranges.groupBy("group").agg(F.sum("range_size").alias("source_size"))
-    targets = source_targets(measured(sources.withColumn("weight", weights(F.col("group.source")))), share, max_epochs)
-
-    def before(value: str, window: Window) -> Column:
-        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(value)
+    targets = source_targets(measured(weights(sources.select("*", "group.source"))), share, max_epochs)
 
-    starts = ranges.withColumn("range_start", before("range_size", Window.partitionBy("group").orderBy("range")))
-    placed = keyed.withColumn("within", before("size", Window.partitionBy("group", "range").orderBy("key", "size")))
+    starts = ranges.withColumn("range_start", _before("range_size", Window.partitionBy("group").orderBy("range")))
+    placed = keyed.withColumn("within", _before("size", Window.partitionBy("group", "range").orderBy("key", "size")))
     budget, whole = "CAST(round(target) AS LONG)", "greatest(source_size, 1)"
     taken = f"({budget} DIV {whole}) * size + least(size, greatest(0, {budget} % {whole} - range_start - within))"
     mixed = placed.join(starts.join(targets, "group"), ["group", "range"]).withColumn("taken", F.expr(taken))

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import named
 from marketlake.llm import batches
 from marketlake.llm.byte_bpe import encoder_for
+from marketlake.llm.rows import number_copies
 from marketlake.session import ship_package
 
 _ID_BYTES = 4
-# A group with more text than this is packed in several rounds.
-_ROUND_BYTES = 16 * batches.MEGABYTE
+# A group with more text than this is packed in several portions.
+_PORTION_BYTES = 16 * batches.MEGABYTE
 
 
 class Piece(NamedTuple):
@@ -90,7 +91,7 @@ class Packer(NamedTuple):
         return pieces
 
 
-def _rounds(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _portions(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by ``group`` as tables of one group and bounded size, wherever the batches happen to end."""
 
     def parts() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
@@ -99,7 +100,7 @@ def _rounds(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             keys, start = [], 0
             for own, size in zip(batch["group"].to_pylist(), np.diff(batches.utf8(batch["text"])[1]), strict=True):
                 group, filled = own, (filled if own == group else 0) + size + 64
-                keys.append((group, filled // _ROUND_BYTES))
+                keys.append((group, filled // _PORTION_BYTES))
             for key, same in groupby(keys):
                 part = batch.slice(start, len(list(same)))
                 start += len(part)
@@ -109,11 +110,11 @@ def _rounds(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(part for _, part in same)
 
 
-def _pack_rounds(
+def _pack_portions(
     stream: Iterator[pa.RecordBatch], tokenizer: str, separator: int, packer: Packer
 ) -> Iterator[pa.RecordBatch]:
     next_sequence = next_document = 0
-    for docs in _rounds(stream):
+    for docs in _portions(stream):
         first_number = docs["group"][0].as_py() << 32
         next_sequence, next_document = max(next_sequence, first_number), max(next_document, first_number)
         ids, offsets = encoder_for(tokenizer).encode(docs["text"].combine_chunks())
@@ -157,13 +158,16 @@ def pack_documents(
     """
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
     rows = docs.select(named(key).alias("doc_id"), batches.text_of(text).alias("text"))
-    draw, groups = F.xxhash64(F.lit(seed), "doc_id", "text"), ceil(docs.count() / group_docs) or 1
-    drawn = rows.withColumn("draw", draw).withColumn("group", F.pmod("draw", F.lit(groups)))
+    total, most_per_key = rows.groupBy("doc_id").count().agg(F.sum("count"), F.max("count")).fillna(1).first()
+    # Equal rows stay together until they fill a group, so they need numbers only if some key has that many.
+    rows = number_copies(rows) if most_per_key > group_docs else rows.withColumn("copy", F.lit(0))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text", F.floor(F.col("copy") / group_docs))
+    drawn = rows.withColumn("draw", draw).withColumn("group", F.pmod("draw", F.lit(ceil(total / group_docs))))
     dealt = drawn.repartition("group").sortWithinPartitions("group", "draw")
 
     ship_package(docs.sparkSession)
     return dealt.mapInArrow(
-        lambda stream: _pack_rounds(stream, tokenizer, separator, packer),
+        lambda stream: _pack_portions(stream, tokenizer, separator, packer),
         f"doc_id {rows.dtypes[0][1]}, doc_number long, doc_tokens long, start long, length long, ids binary,"
         " sequence_id long, offset long, sequence_cost double",
     )

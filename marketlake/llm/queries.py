@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import jaccard, language, main_text, mixing, packing, quality, search, sharding, token_counts, warc
 from marketlake.llm.pigeonhole import Similarity
+from marketlake.llm.rows import number_copies
 from marketlake.session import measured, scratch_folder
 from marketlake.sources.tables import spread, table_path
 
@@ -44,10 +45,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among eight shards of nearly equal bytes. ``slot`` is its position in its shard."""
-    records = measured(sharding.describe_texts(read_corpus(spark, data_dir)).select("doc_id", "size", "text_crc32"))
-    shard_map = sharding.rebalance(records, sharding.ShardMaps(spark, scratch_folder(spark)), shards=8)
-    return sharding.assign_shards(records, shard_map).selectExpr(
-        *records.columns,
+    described = sharding.describe_texts(read_corpus(spark, data_dir)).select("doc_id", "size", "text_crc32")
+    records, identity = measured(number_copies(described)), (*sharding.IDENTITY, "copy")
+    shard_map = sharding.rebalance(records, sharding.ShardMaps(spark, scratch_folder(spark)), 8, identity)
+    return sharding.assign_shards(records, shard_map, identity).selectExpr(
+        *described.columns,
         "'bytes' AS law",
         "shard",
         "position AS slot",

@@ -1,10 +1,12 @@
-"""Carrying a caller's columns through an operator, whatever they are named."""
+"""Handling a caller's rows, whatever their columns are named and however often they repeat."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import named
 
+_COPIES_PER_TASK = 10_000
+
 
 def carrying(rows: DataFrame, **columns: Column) -> DataFrame:
     """The working ``columns`` of an operator, with the caller's own out of their way in the struct ``row``."""
@@ -16,3 +18,15 @@ def with_results(rows: DataFrame, *results: str) -> DataFrame:
     """The carried columns and then ``results``, which replace carried columns of the same name."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *results)
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``copy``, which counts from 0 among rows that are equal in all columns, so that they hash apart.
+
+    Equal rows are counted before the shuffle and made again after it, a very frequent one by many tasks.
+    """
+    counted, count, first = carrying(rows).groupBy("row").count(), F.col("count"), F.col("first")
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_TASK))))
+    dealt = runs.where(first == 0).union(runs.where(first > 0).repartition("row", "first"))
+    copies = dealt.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_TASK, count) - 1)))
+    return with_results(copies, "copy")

@@ -150,7 +150,8 @@ def assign_shards(records: DataFrame, shard_map: ShardMap, identity: Sequence[st
 
     A shard holds its slots one after another, so positions are counted within slots and no task sorts a whole shard.
     Null is an identity like any other. Rows of equal identity share a slot and take neighbouring positions, while
-    copies of a text under different ids spread out. The results replace columns of the same name.
+    copies of a text under different ids spread out; :func:`marketlake.llm.rows.number_copies` tells repeated rows
+    apart too. The results replace columns of the same name.
     """
     slotted = _slotted(records, len(shard_map.shard_of), identity)
     counts, filled, starts = _per_slot(slotted, F.count("*")), dict.fromkeys(shard_map.shard_of, 0), []

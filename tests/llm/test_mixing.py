@@ -52,6 +52,11 @@ def test_odd_rows_meet_their_budgets_however_they_are_partitioned(spark):
     assert Counter(mix_sources(docs.repartition(7), in_turn(1, 2, 3), size).collect()) == Counter(rows)
 
 
+def test_very_many_sources_take_their_turns_across_partitions(spark):
+    sources = spark.range(300_000).selectExpr("id", "format_string('%07d%s', id, md5(string(id))) AS source")
+    assert in_turn(0, 1, 2)(sources).where("weight = id % 3").count() == 300_000
+
+
 def test_the_mix_repeats_and_cuts_real_texts(spark):
     docs = with_clashing_columns(spark.createDataFrame(ROWS, DOCUMENTS), "left", "taken")
     mixed = mixed_documents(docs, by_name({"Z": 1, "hot": 1}), share=0.25)

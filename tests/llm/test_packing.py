@@ -77,11 +77,11 @@ def test_a_piece_goes_to_the_cheapest_sequence_and_not_the_emptiest():
     assert sequences(1) == [0, 1, 1, 1] and sequences(0) == [0, 1, 1, 0]
 
 
-def test_rounds_do_not_depend_on_batches(monkeypatch):
-    monkeypatch.setattr(packing, "_ROUND_BYTES", 500)
+def test_portions_do_not_depend_on_batches(monkeypatch):
+    monkeypatch.setattr(packing, "_PORTION_BYTES", 500)
     rows = pa.table({"group": sorted([0, 3] * 20), "text": ["x" * Random(n).randrange(300) for n in range(40)]})
-    rounds = [[table.to_pydict() for table in packing._rounds(rows.to_batches(size))] for size in (3, 40)]
-    assert rounds[0] == rounds[1] and len(rounds[0]) > 10 and all(len(set(own["group"])) == 1 for own in rounds[0])
+    portions = [[table.to_pydict() for table in packing._portions(rows.to_batches(size))] for size in (3, 40)]
+    assert portions[0] == portions[1] and len(portions[0]) > 10 and all(len(set(own["group"])) == 1 for own in portions[0])
 
 
 def test_odd_documents_come_back_whole_however_they_are_partitioned(spark, path, ids_of):
@@ -100,6 +100,12 @@ def test_odd_documents_come_back_whole_however_they_are_partitioned(spark, path,
     assert pack_documents(documents(spark, []), path, 0).isEmpty()
 
 
+def test_a_very_frequent_row_is_spread_over_groups(spark, path):
+    pieces = pack_documents(spark.range(600).selectExpr("7 AS doc_id", "'the same' AS text"), path, 0, group_docs=20)
+    groups = Counter(piece.sequence_id >> 32 for piece in pieces.collect())
+    assert groups.total() == 600 and max(groups.values()) <= 100
+
+
 @pytest.mark.parametrize(("text", "padding"), [("a b c", []), ("a b c d", [9, 9, 9])])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, path, ids_of, text, padding):
     sequence = assemble_sequences(pack_documents(documents(spark, [text]), path, 0, Packer(8)), 9, 8).first()

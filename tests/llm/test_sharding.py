@@ -64,6 +64,13 @@ def test_odd_and_repeated_rows_all_get_a_place(spark, tmp_path):
     assert_gapless((row.shard, row.position) for row in placed)
 
 
+def test_a_row_that_makes_up_most_of_the_table_is_spread_too(spark, tmp_path):
+    docs = spark.range(40_000).selectExpr("if(id < 25000, NULL, id) AS doc_id", "'the same text' AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    counts = [count for _, count in queries.document_shards(spark, str(tmp_path)).groupBy("shard").count().collect()]
+    assert sum(counts) == 40_000 and counts == pytest.approx([5_000] * 8, rel=0.01)
+
+
 def test_an_empty_table_gets_an_even_map(spark, tmp_path):
     records = describe_texts(documents(spark, []))
     shard_map = rebalance(records, ShardMaps(spark, str(tmp_path)), 8)

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from marketlake import session
 from marketlake.llm import jaccard, queries
 from marketlake.llm.jaccard import drop_near_duplicates, similar_groups
 from marketlake.llm.pigeonhole import Match, Similarity, allocate
@@ -75,7 +76,11 @@ def test_units_go_to_the_shortest_lists():
     assert allocate([boilerplate, rare, neighbour], need=4, segments=3) == [(20, 7), (30, 8)]
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [session.BROADCAST_ROWS, 0])
+def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", broadcast_rows)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     long, short = prose(1, 150_000), prose(2, 60)
     rows = [(5, long), (3, f"{long} more"), (None, short), (8, short), (8, short), (8, "other"), (9, None), (9, None)]
     docs = spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENTS)

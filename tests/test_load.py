@@ -116,7 +116,9 @@ def test_a_reload_rewrites_only_its_hour_and_the_days_of_its_markets(spark, lake
     }
 
 
-def test_only_records_that_can_win_are_fetched(spark):
+@pytest.mark.parametrize("broadcast_rows", [load.BROADCAST_ROWS, 0])
+def test_only_records_that_can_win_are_fetched(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(load, "BROADCAST_ROWS", broadcast_rows)
     rows = [lake_row(at(1), seq, id="a", outcomes=["A"], outcomeprices=[]) for seq in range(-50, 50)]
     rows[3] |= {"createdat": "2026-02-01"}
     rows[7] |= {"outcomes": '["A", "B"]'}

@@ -11,15 +11,18 @@
    for word, and returns only who is connected to whom. No table ever holds the pairs of a group of near copies.
 4. *Connect* the results of all tasks.
 
+:func:`similar_pairs` is for callers who need the links themselves. Its tasks return each link, and it has no step 4.
+
 Shingles are hashed to 64 bits in the first two steps. A collision there can at worst add a candidate, or miscount
 a set by one if it happens within a single text.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import named
@@ -126,6 +129,16 @@ def _in_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
     return measured(split.select(block.alias("block"), "set", "text", "probes", "entries"))
 
 
+def _parties(sets: DataFrame, visits: DataFrame, block_shingles: int) -> GroupedData:
+    """The sets of each task: a block that is ``hosting``, and those that are ``visiting`` it, perhaps itself too."""
+    arrived = F.sum(F.expr("if(guest = host, 0, guest.weight)")).over(Window.partitionBy("host").orderBy("guest"))
+    seated = visits.withColumn("party", F.floor(arrived / block_shingles))
+    seats = seated.withColumn("block", F.explode(F.array("host", "guest"))).groupBy("host", "party", "block")
+    members = sets.join(seats.agg(F.expr("bool_or(block = guest) AS visiting")), "block")
+    columns = ["host", "party", "set", "text", "probes", "visiting", "block = host AS hosting"]
+    return members.selectExpr(*columns).groupBy("host", "party")
+
+
 def _verify(sets: DataFrame, visits: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Each ``set`` that has a link where a ``guest`` block visits a ``host``, with the least set it reaches there."""
 
@@ -135,11 +148,23 @@ def _verify(sets: DataFrame, visits: DataFrame, similarity: Similarity, block_sh
         _, first, group, sizes = np.unique(labels, return_index=True, return_inverse=True, return_counts=True)
         return pa.table({"set": party["set"], "root": party["set"].take(first[group])}).filter(sizes[group] > 1)
 
-    arrived = F.sum(F.expr("if(guest = host, 0, guest.weight)")).over(Window.partitionBy("host").orderBy("guest"))
-    seated = visits.withColumn("party", F.floor(arrived / block_shingles))
-    seats = seated.select("host", "party", F.explode(F.array("host", "guest")).alias("block")).distinct()
-    members = sets.join(seats, "block").select("host", "party", "set", "text", "probes")
-    return members.groupBy("host", "party").applyInArrow(connect, "set long, root long")
+    return _parties(sets, visits, block_shingles).applyInArrow(connect, "set long, root long")
+
+
+def _links(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Each pair of similar sets ``a`` and ``b`` once, with the sizes of their intersection and union."""
+
+    def link(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        party = pa.concat_batches(list(stream))
+        numbers, visiting, hosting = (np.asarray(party[name]) for name in ("set", "visiting", "hosting"))
+        for text, partners, common, united in similarity.links(party["text"], party["probes"], visiting, hosting):
+            if len(partners):
+                own = np.full(len(partners), numbers[text])
+                yield pa.record_batch({"a": own, "b": numbers[partners], "n_common": common, "n_union": united})
+
+    blocks = _in_blocks(sets.withColumn("joined", F.lit(False)), block_shingles)
+    parties = _parties(blocks, _visits(blocks), block_shingles)
+    return measured(parties.applyInArrow(link, "a long, b long, n_common long, n_union long"))
 
 
 def _visits(sets: DataFrame) -> DataFrame:
@@ -191,15 +216,21 @@ def _connect(sets: DataFrame, similarity: Similarity, block_shingles: int) -> Da
     return _components(late.unionByName(early.withColumnRenamed("component", "root")))
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity, key: str, text: str, block_shingles: int) -> DataFrame:
-    """The ``locator`` and ``size`` of every row, and a ``group`` that connected rows share: null for an empty set."""
+def _candidate_sets(docs: DataFrame, similarity: Similarity, key: str, text: str) -> tuple[DataFrame, ...]:
+    """The two tables of :func:`_screen`, and that of :func:`_plan_probes` for the unsettled sets."""
     ship_package(docs.sparkSession)
     texts = docs.select(_locator(key, text).alias("locator"), text_of(text).alias("text"))
     rows, unsettled = _screen(texts, similarity)
     fetched = texts.join(broadcast_if_small(unsettled.drop("digest")), "locator")
     sets = measured(fetched.groupBy("set", "size").agg(F.first("text").alias("text")))
     release_shuffles(docs.sparkSession)
-    components = _connect(_plan_probes(sets, similarity), similarity, block_shingles)
+    return rows, unsettled, _plan_probes(sets, similarity)
+
+
+def _grouped_rows(docs: DataFrame, similarity: Similarity, key: str, text: str, block_shingles: int) -> DataFrame:
+    """The ``locator`` and ``size`` of every row, and a ``group`` that connected rows share: null for an empty set."""
+    rows, unsettled, sets = _candidate_sets(docs, similarity, key, text)
+    components = _connect(sets, similarity, block_shingles)
 
     labelled = join_hot_keys(rows, unsettled.join(components, "set").select("digest", "component"), ["digest"], "left")
     group = F.struct("component", F.when(F.col("component").isNull(), F.col("digest")).alias("digest"))
@@ -231,6 +262,60 @@ def similar_groups(
     )
 
 
+class Join(NamedTuple):
+    """All links of a table, between classes of equal sets. A class is named by its smallest key.
+
+    ``members`` has each row's ``doc_id``, ``n_shingles`` and ``class_id``, and ``n_links``: how many other rows are
+    similar to it, copies included. ``pairs`` has each two similar classes once: ``left_id`` and ``right_id``, the
+    lesser first, and their ``n_common``, ``n_union`` and ``jaccard``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    key: str = "doc_id",
+    text: str = "text",
+    block_shingles: int = 250_000,
+) -> Join:
+    """Every link between different texts, with its exact similarity. Copies are counted, and never paired.
+
+    ``n`` different texts that all resemble each other do have ``n * (n - 1) / 2`` links, so :func:`similar_groups`
+    is far cheaper where the groups are enough. Words and odd rows count as they do there, and a row without words
+    is a class of its own. Null and repeated keys change no count, but the names that they give to classes are null or
+    repeated too; a null one comes first in its pair.
+    """
+    rows, unsettled, sets = _candidate_sets(docs, similarity, key, text)
+    rows = rows.selectExpr("locator.doc_id", "size", "digest")
+    classes = rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    classes = measured(classes.join(unsettled.select("digest", "set"), "digest", "left"))
+
+    links = _links(sets, similarity, block_shingles)
+    for end in ("a", "b"):
+        described = classes.select(F.col("set").alias(end), F.struct("id", "copies", "set").alias(f"{end}_class"))
+        links = join_hot_keys(links, described, [end])
+    pairs = links.selectExpr(
+        "least(a_class, b_class).id AS left_id",
+        "greatest(a_class, b_class).id AS right_id",
+        "n_common",
+        "n_union",
+        "n_common / n_union AS jaccard",
+    )
+    ends = links.selectExpr("stack(2, a, b_class.copies, b, a_class.copies) AS (set, partners)")
+    counted = classes.join(ends.groupBy("set").agg(F.sum("partners").alias("partners")), "set")
+    totals = classes.join(counted.select("digest", "partners"), "digest", "left")
+    members = join_hot_keys(rows, totals, ["digest"], "left").selectExpr(
+        "doc_id",
+        "size AS n_shingles",
+        "coalesce(id, doc_id) AS class_id",
+        "coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links",
+    )
+    return Join(members, pairs)
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),

@@ -11,6 +11,7 @@ hashes, which makes deleting a shingle a subtraction.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -42,6 +43,15 @@ class _Segmented(NamedTuple):
     deleted_from: np.ndarray
 
 
+class Links(NamedTuple):
+    """The ``partners`` of one ``text``, and for each the sizes of the two sets' intersection and union."""
+
+    text: int
+    partners: np.ndarray
+    common: np.ndarray
+    united: np.ndarray
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Texts are similar if their sets of ``width``-word shingles have a Jaccard index of at least ``threshold``."""
@@ -146,26 +156,43 @@ class Similarity:
         np.add.at(bits.ravel(), whose[kept] * bits.shape[1] + cells, np.uint64(1) << places.astype(np.uint64))
         return np.bincount(whose, minlength=len(texts)), bits
 
+    def _candidates(self, texts: pa.Array, probes: pa.Array) -> Iterator[np.ndarray]:
+        """For each text, a mask of the texts in the index lists that it ``probes``."""
+        lists, members = self._index(texts, probes.flatten())
+        for wanted in probes.to_numpy(zero_copy_only=False):
+            starts, found = lists.searchsorted(wanted), np.zeros(len(texts), bool)
+            found[members[ranges(starts, lists.searchsorted(wanted, "right") - starts)]] = True
+            yield found
+
+    def _similar(self, sizes: np.ndarray, bits: np.ndarray, text: int, candidates: np.ndarray) -> Links:
+        (part, whole), others = self._ratio, np.flatnonzero(candidates)
+        common = np.bitwise_count(bits[others] & bits[text]).sum(axis=1, dtype=np.int64)
+        united = sizes[others] + sizes[text] - common
+        similar = whole * common >= part * united
+        return Links(text, others[similar], common[similar], united[similar])
+
     def connect(self, texts: pa.Array, probes: pa.Array) -> np.ndarray:
         """A label for each text, equal for those that verified links connect.
 
-        A text's candidates are those in the index lists that it ``probes``. Candidates that are connected to it
-        already are not compared again.
+        Candidates that are connected to a text already are not compared with it again.
         """
-        (part, whole), (sizes, bits) = self._ratio, self._shared_shingles(texts)
-        lists, members = self._index(texts, probes.flatten())
-        labels = np.arange(len(texts))
-        for text, wanted in enumerate(probes.to_numpy(zero_copy_only=False)):
-            starts, found = lists.searchsorted(wanted), np.zeros(len(texts), bool)
-            found[members[ranges(starts, lists.searchsorted(wanted, "right") - starts)]] = True
-            others = np.flatnonzero(found & (labels != labels[text]))
-            common = np.bitwise_count(bits[others] & bits[text]).sum(axis=1, dtype=np.int64)
-            linked = others[whole * common >= part * (sizes[others] + sizes[text] - common)]
+        shingles, labels = self._shared_shingles(texts), np.arange(len(texts))
+        for text, found in enumerate(self._candidates(texts, probes)):
+            links = self._similar(*shingles, text, found & (labels != labels[text]))
             joining = np.zeros(len(texts), bool)
-            joining[labels[linked]] = True
+            joining[labels[links.partners]] = True
             labels[joining[labels]] = labels[text]
         return labels
 
+    def links(self, texts: pa.Array, probes: pa.Array, asking: np.ndarray, asked: np.ndarray) -> Iterator[Links]:
+        """Every link between a text in the mask ``asking`` and one in ``asked``, once even if the masks overlap."""
+        shingles = self._shared_shingles(texts)
+        for text, found in enumerate(self._candidates(texts, probes)):
+            if asking[text]:
+                if asked[text]:
+                    found[: text + 1] &= ~asking[: text + 1]
+                yield self._similar(*shingles, text, found & asked)
+
 
 class Match(NamedTuple):
     """A signature of one view that others have too, and the two index lists under that signature.

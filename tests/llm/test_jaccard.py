@@ -7,16 +7,19 @@ import pytest
 
 from marketlake import session
 from marketlake.llm import jaccard, queries
-from marketlake.llm.jaccard import drop_near_duplicates, similar_groups
+from marketlake.llm.jaccard import drop_near_duplicates, similar_groups, similar_pairs
 from marketlake.llm.pigeonhole import Match, Similarity, allocate
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, words
 
 
+def shingle_sets(texts, width):
+    lowered = (words((text or "").encode().lower().decode()) for text in texts)
+    return [{tuple(own[n : n + width]) for n in range(max(len(own) - width + 1, bool(own)))} for own in lowered]
+
+
 def all_pairs(texts, similarity):
     """The set size and component of each text, by comparing it with every other."""
-    width, (part, whole) = similarity.width, Fraction(str(similarity.threshold)).as_integer_ratio()
-    lowered = (words((text or "").encode().lower().decode()) for text in texts)
-    sets = [{tuple(own[n : n + width]) for n in range(max(len(own) - width + 1, bool(own)))} for own in lowered]
+    sets, (part, whole) = shingle_sets(texts, similarity.width), Fraction(str(similarity.threshold)).as_integer_ratio()
     labels = list(range(len(sets)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and b and whole * (common := len(a & b)) >= part * (len(a) + len(b) - common) and labels[i] != labels[j]:
@@ -60,6 +63,32 @@ def test_components_equal_those_of_all_pairs(spark, similarity, block_shingles):
     assert found(groups) == all_pairs(texts, similarity)
 
 
+@pytest.mark.parametrize(("similarity", "block_shingles"), [(Similarity(4, 0.85), 400_000), (Similarity(), 1_000)])
+def test_links_equal_those_of_all_pairs(spark, similarity, block_shingles):
+    texts = families(similarity.width)
+    texts += texts[:40] + [f"{prose(7, 100)} number{number}" for number in range(30)]
+    sets, threshold = shingle_sets(texts, similarity.width), Fraction(str(similarity.threshold))
+    classes = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    overlaps = ((i, j, len(a & b), len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a & b)
+    links = [(i, j, common, union, common / union) for i, j, common, union in overlaps if common >= threshold * union]
+    degrees = Counter(end for link in links for end in link[:2])
+
+    members, pairs = similar_pairs(documents(spark, texts), similarity, block_shingles=block_shingles)
+    assert sorted(pairs.collect()) == [link for link in links if all(classes[end] == end for end in link[:2])]
+    assert sorted(members.collect()) == [(n, len(own), classes[n], degrees[n]) for n, own in enumerate(sets)]
+
+
+def test_links_of_odd_rows(spark):
+    text = prose(1, 104)
+    rows = [(None, text), (8, f"{text} more"), (8, f"{text} more"), (8, "other"), (9, None), (9, None), (10, " ")]
+    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"), "set", "digest")
+    members, pairs = similar_pairs(docs)
+    assert pairs.collect() == [(None, 8, 100, 101, 100 / 101)]
+    expected = [(None, 100, None, 2), *2 * [(8, 101, 8, 2), (9, 0, 9, 0)], (8, 1, 8, 0), (10, 0, 10, 0)]
+    assert Counter(members.collect()) == Counter(expected)
+    assert all(table.isEmpty() for table in similar_pairs(docs.limit(0)))
+
+
 def test_a_huge_group_of_near_copies_takes_few_tiles(spark, monkeypatch):
     base, verify, tiles = prose(1, 100), jaccard._verify, []
     texts = [f"{base} number{number}" for number in range(1200)] + [edited(base, 3, Random(seed)) for seed in range(4)]

@@ -5,7 +5,10 @@ epochs as its budget holds, and then in that order up to the very token at which
 
 The running sum of sizes is distributed: the hashes are cut into ranges, each range is summed on its own, and starts
 from the total of the ranges before it. Hashes are uniform, so the ranges are even without sampling, and a source that
-holds most of the corpus is spread like any other. All of it is built-in Spark functions, and only totals are collected.
+holds most of the corpus is spread like any other. Only hashes and sizes are sorted, and equal ones are added up first.
+They give one *cut* per source, and a document learns its part by comparing its hash with that, so no text is moved.
+
+All of it is built-in Spark functions, and only totals are collected.
 """
 
 import json
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import named
 from marketlake.llm.rows import carrying, with_results
-from marketlake.session import measured
+from marketlake.session import broadcast_if_small, checkpoint, measured
 
 # Adds a ``weight`` to a table with one row per ``source``.
 Weights = Callable[[DataFrame], DataFrame]
@@ -39,6 +42,17 @@ def _before(value: str, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(value)
 
 
+def _numbered(parts: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
+    """A stored table with each row's ``place``, from 0, among those equal in ``by``: by ``part``, and then ``order``.
+
+    Each part is numbered on its own, from the count of the parts before it, so no task gets a whole group.
+    """
+    counts = parts.groupBy(*by, "part").count()
+    starts = counts.select(*by, "part", _before("count", Window.partitionBy(*by).orderBy("part")).alias("start"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy(*by, "part").orderBy(order)) - 1
+    return parts.join(starts, [*by, "part"]).withColumn("place", place).drop("part", "start")
+
+
 def by_name(weights: Mapping[str, float], default: float = 0.0) -> Weights:
     """The listed ``weights``, and ``default`` for other sources and for the null source."""
     table = F.from_json(F.lit(json.dumps(weights)), "map<string,double>")
@@ -49,12 +63,10 @@ def in_turn(*weights: float) -> Weights:
     """``weights``, repeating, for the sources by code point and then the null source."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        # Each part of the sorted sources is numbered on its own, from the count of the parts before it.
-        parts = measured(sources.orderBy(F.asc_nulls_last("source")).withColumn("part", F.spark_partition_id()))
-        starts = parts.groupBy("part").count().select("part", _before("count", Window.orderBy("part")).alias("start"))
-        place = F.col("start") + F.row_number().over(Window.partitionBy("part").orderBy(F.asc_nulls_last("source"))) - 1
-        weight = F.lit([float(one) for one in weights])[place % len(weights)]
-        return parts.join(starts, "part").select(*sources.columns, weight.alias("weight"))
+        order = F.asc_nulls_last("source")
+        numbered = _numbered(measured(sources.orderBy(order).withColumn("part", F.spark_partition_id())), [], order)
+        weight = F.lit([float(one) for one in weights])[F.col("place") % len(weights)]
+        return numbered.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
@@ -78,6 +90,29 @@ def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
         per_weight = raised
 
 
+def _cuts(keyed: DataFrame, weights: Weights, share: float, max_epochs: float, range_bits: int) -> DataFrame:
+    """For each source's ``group``: its ``source_size`` and ``target``, and the whole ``epochs`` that this holds.
+
+    The last epoch ends at the key and size ``cut``, with ``left`` tokens to give there. It is ``tied`` if several
+    rows have that key and size. A source without tokens has no cut.
+    """
+    draws = keyed.groupBy("group", "key", "size").agg(F.sum("size").alias("tokens"))
+    draws = measured(draws).withColumn("range", F.shiftright("key", 64 - range_bits))
+    ranges = measured(draws.groupBy("group", "range").agg(F.sum("tokens").alias("range_size")))
+    sources = ranges.groupBy("group").agg(F.sum("range_size").alias("source_size"))
+    targets = source_targets(measured(weights(sources.select("*", "group.source"))), share, max_epochs)
+    budget, whole = "CAST(round(target) AS LONG)", "greatest(source_size, 1)"
+    rests = targets.selectExpr("group", f"{budget} % {whole} AS rest")
+
+    starts = ranges.withColumn("range_start", _before("range_size", Window.partitionBy("group").orderBy("range")))
+    placed = draws.withColumn("within", _before("tokens", Window.partitionBy("group", "range").orderBy("key", "size")))
+    placed = placed.join(starts.join(rests, "group"), ["group", "range"])
+    last = placed.withColumn("left", F.expr("rest - range_start - within")).where("left >= 0 AND left < tokens")
+    cuts = last.selectExpr("group", "struct(key, size) AS cut", "left", "tokens > size AS tied")
+    budgets = targets.selectExpr("group", "source_size", "target", f"{budget} DIV {whole} AS epochs")
+    return measured(budgets.join(cuts, "group", "left"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Weights,
@@ -92,27 +127,27 @@ def mix_sources(
     """``docs`` with ``size``, their source's ``source_size`` and ``target``, and ``taken``: tokens used, with repeats.
 
     A source's ``taken`` add up to its rounded target, and at most one of its documents is cut. Each source is summed
-    in ``2 ** range_bits`` ranges, which does not change the result. ``docs`` is read twice.
+    in ``2 ** range_bits`` ranges, which does not change the result. ``docs`` is read twice, and a third time if a
+    budget ends among repeated rows. It is shuffled only if there are too many sources to broadcast.
 
-    The null source is a source. A null size is 0, and takes nothing. Every row stays; repeated rows count each time
-    and are interchangeable. The results replace columns of the same name.
+    The null source is a source. A null or negative size is 0, and takes nothing. Every row stays; repeated rows count
+    each time and are interchangeable. The results replace columns of the same name.
     """
-    size = F.coalesce(size.cast("long"), F.lit(0))
-    key = F.xxhash64(F.lit(seed), *map(named, identity), size)
     # In a struct, a null source joins like any other value.
     group = F.struct(named(source).alias("source"))
-    keyed = carrying(docs, group=group, size=size, key=key).withColumn("range", F.shiftright("key", 64 - range_bits))
-
-    ranges = measured(keyed.groupBy("group", "range").agg(F.sum("size").alias("range_size")))
-    sources = ranges.groupBy("group").agg(F.sum("range_size").alias("source_size"))
-    targets = source_targets(measured(weights(sources.select("*", "group.source"))), share, max_epochs)
-
-    starts = ranges.withColumn("range_start", _before("range_size", Window.partitionBy("group").orderBy("range")))
-    placed = keyed.withColumn("within", _before("size", Window.partitionBy("group", "range").orderBy("key", "size")))
-    budget, whole = "CAST(round(target) AS LONG)", "greatest(source_size, 1)"
-    taken = f"({budget} DIV {whole}) * size + least(size, greatest(0, {budget} % {whole} - range_start - within))"
-    mixed = placed.join(starts.join(targets, "group"), ["group", "range"]).withColumn("taken", F.expr(taken))
-    return with_results(mixed, "size", "source_size", "target", "taken")
+    size = F.greatest(size.cast("long"), F.lit(0))
+    keyed = carrying(docs, group=group, size=size, key=F.xxhash64(F.lit(seed), *map(named, identity), size))
+    cuts = _cuts(keyed, weights, share, max_epochs, range_bits)
+
+    draw, size, cut = F.struct("key", "size"), F.col("size"), F.col("cut")
+    placed = keyed.join(broadcast_if_small(cuts), "group").withColumn("place", F.lit(0))
+    if not cuts.where("tied").isEmpty():
+        is_tied = F.col("tied") & draw.eqNullSafe(cut)
+        tied = checkpoint(placed.where(is_tied).withColumn("part", F.spark_partition_id()))
+        placed = placed.where(~is_tied).unionByName(_numbered(tied, ["group"], F.col("key")))
+    at_cut = F.least(size, F.greatest(F.col("left") - F.col("place") * size, F.lit(0)))
+    taken = F.col("epochs") * size + F.when(draw < cut, size).when(draw == cut, at_cut).otherwise(0)
+    return with_results(placed.withColumn("taken", taken), "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame, weights: Weights, text: str = "text", **options) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake import session
 from marketlake.llm import queries
 from marketlake.llm.mixing import by_name, count_words, in_turn, mix_sources, mixed_documents
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, plan_of, prose, with_clashing_columns, words
@@ -52,6 +53,21 @@ def test_odd_rows_meet_their_budgets_however_they_are_partitioned(spark):
     assert Counter(mix_sources(docs.repartition(7), in_turn(1, 2, 3), size).collect()) == Counter(rows)
 
 
+@pytest.mark.parametrize("broadcast_rows", [session.BROADCAST_ROWS, 0])
+def test_a_budget_ends_exactly_among_repeated_rows(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", broadcast_rows)
+    copies = spark.range(0, 2000, 1, 5).selectExpr("7 AS doc_id", "if(id % 2 = 0, 'a', NULL) AS source", "NULL AS part")
+    mixed = mix_sources(with_clashing_columns(copies, "place", "cut"), in_turn(1), F.lit(10), share=1.4003)
+    shares = {20: 400, 13: 1, 10: 599}
+    expected = {(source, taken): rows for source in ("a", None) for taken, rows in shares.items()}
+    assert Counter((row.source, row.taken) for row in mixed.collect()) == expected
+
+
+def test_texts_are_mixed_where_they_lie(spark):
+    plan = plan_of(mixed_documents(spark.createDataFrame(ROWS[:200], DOCUMENTS), in_turn(1), share=0.5))
+    assert "BroadcastHashJoin" in plan and not re.search(r"\bExchange|Window", plan)
+
+
 def test_very_many_sources_take_their_turns_across_partitions(spark):
     sources = spark.range(300_000).selectExpr("id", "format_string('%07d%s', id, md5(string(id))) AS source")
     assert in_turn(0, 1, 2)(sources).where("weight = id % 3").count() == 300_000

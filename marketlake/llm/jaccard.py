@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import named
 from marketlake.llm.batches import per_text, text_of
 from marketlake.llm.pigeonhole import Match, Similarity, allocate
-from marketlake.llm.rows import carrying
+from marketlake.llm.rows import carrying, look_up
 from marketlake.operators.graphs import connected_components
 from marketlake.operators.skew import join_hot_keys
 from marketlake.operators.topk import top_k_per
-from marketlake.session import broadcast_if_small, measured, release_shuffles, ship_package, staging_folder, written
+from marketlake.session import measured, release_shuffles, ship_package, staging_folder, written
 
 _PROFILE = "size long, digest binary, views array<struct<need: long, signatures: array<long>>>"
 _DELETIONS = "array<array<struct<segment: int, signature: long>>>"
@@ -221,7 +221,7 @@ def _candidate_sets(docs: DataFrame, similarity: Similarity, key: str, text: str
     ship_package(docs.sparkSession)
     texts = docs.select(_locator(key, text).alias("locator"), text_of(text).alias("text"))
     rows, unsettled = _screen(texts, similarity)
-    fetched = texts.join(broadcast_if_small(unsettled.drop("digest")), "locator")
+    fetched = look_up(texts, unsettled.drop("digest"), "locator")
     sets = measured(fetched.groupBy("set", "size").agg(F.first("text").alias("text")))
     release_shuffles(docs.sparkSession)
     return rows, unsettled, _plan_probes(sets, similarity)
@@ -333,6 +333,6 @@ def drop_near_duplicates(
     verdicts = join_hot_keys(rows, groups, ["group"]).selectExpr("locator", "locator = first AS stays").distinct()
 
     located = carrying(docs, locator=_locator(key, text))
-    judged = located.join(broadcast_if_small(measured(verdicts)), "locator", "left")
+    judged = look_up(located, measured(verdicts), "locator", keep_unmatched=True)
     chosen = top_k_per(judged.where("stays"), ["locator"], 1, [F.xxhash64(F.col("row").cast("string"))])
     return judged.where("stays IS NULL").select("row.*").union(chosen.select("row.*"))

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake import session
 from marketlake.functions.columns import named
 
 _COPIES_PER_TASK = 10_000
+# A Bloom filter has a 64-bit cell for every few keys, up to a size that can always be broadcast.
+_KEYS_PER_CELL, _MAX_CELLS = 4, 1 << 20
 
 
 def carrying(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -30,3 +33,27 @@ def number_copies(rows: DataFrame) -> DataFrame:
     dealt = runs.where(first == 0).union(runs.where(first > 0).repartition("row", "first"))
     copies = dealt.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_TASK, count) - 1)))
     return with_results(copies, "copy")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:
+    """Join wide ``rows`` to a narrow, stored ``table`` that has an entry for only some of them, moving few rows.
+
+    A small table is broadcast. Of a larger one, a Bloom filter of bounded size is, and only the rows that pass it
+    are shuffled. The result is exact either way: a filter that is too full merely lets more rows through.
+    """
+    how, entries = "left" if keep_unmatched else "inner", table.count()
+    if entries <= session.BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+
+    hashed = F.xxhash64(key)
+    cell = F.pmod(F.shiftright(hashed, 18), F.lit(min(entries // _KEYS_PER_CELL + 1, _MAX_CELLS)))
+    bits = F.lit(0).cast("long")
+    for shift in (0, 6, 12):
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    cells = F.broadcast(session.measured(table.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))))
+    passes = (cell == F.col("_cell")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    joined = rows.join(cells, passes, "left_semi").join(table, key, how)
+    if not keep_unmatched:
+        return joined
+    return joined.unionByName(rows.join(cells, passes, "left_anti"), allowMissingColumns=True)

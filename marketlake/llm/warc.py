@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlake.llm import warc_files
 from marketlake.llm.batches import MEGABYTE
+from marketlake.llm.rows import look_up
 from marketlake.operators.skew import join_hot_keys
-from marketlake.session import broadcast_if_small, measured, ship_package
+from marketlake.session import measured, ship_package
 from marketlake.sources.files import Location
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -52,7 +53,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
     rows = rows.withColumn("digest", F.sha1(payload))
     large = rows.where(F.octet_length(payload) >= min_revisit_bytes)
     repeated = large.groupBy(digest).agg(F.max(page_id).alias("original"), F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(broadcast_if_small(measured(repeated)), "digest", "left")
+    rows = look_up(rows, measured(repeated), "digest", keep_unmatched=True)
 
     revisits = F.col("original").isNotNull() & ~page_id.eqNullSafe(F.col("original"))
     content = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.octet_length(payload)}

@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.times import add_hours, instant
 from marketlake.operators import records
 from marketlake.operators.levels import union_all
 from marketlake.operators.merges import last_write_wins
-from marketlake.operators.rankings import Ranking, display_title, market_changes
+from marketlake.operators.rankings import Ranking, display_title, trailing_window, valid_measure, value_range
 from marketlake.operators.topk import top_k
 from marketlake.session import checkpoint
 from marketlake.sources.lake import RECORD_ORDER
@@ -19,7 +20,7 @@ def rank_with_backlog(
 ) -> DataFrame:
     """The market ranking that the warehouse would give once the lake rows ``raw`` were loaded.
 
-    Nothing is written. Only the window's values of one measure are merged, and only the winners' titles.
+    Nothing is loaded. The lake is read once for the window's values of one measure, and once for the winners' titles.
     """
     backlog = records.keyed(raw)
 
@@ -27,14 +28,19 @@ def rank_with_backlog(
         # Stored rows have no stamps. Null sorts first, so any lake row beats them.
         return last_write_wins(union_all([stored, new]), keys, RECORD_ORDER)
 
+    # A lake row before the window only makes its market known, so all such rows of a market fold into one.
+    hour, measure = records.snapshot_hour(), ranking.measure
+    in_window = hour >= add_hours(instant(now), -ranking.hours)
+    recent = [F.when(in_window, hour).alias("snapshot_ts"), F.when(in_window, records.measure(measure)).alias(measure)]
     values = merged(
-        facts.select("snapshot_ts", "market_id", ranking.measure),
-        backlog.select(records.snapshot_hour(), "market_id", records.measure(ranking.measure), *RECORD_ORDER),
+        valid_measure(trailing_window(facts, ranking.hours, now), measure).select("snapshot_ts", "market_id", measure),
+        backlog.select("market_id", *recent, F.lit(True).alias("known"), *RECORD_ORDER),
         "snapshot_ts",
         "market_id",
     )
-    known = dim_market.select("market_id").union(backlog.select("market_id")).distinct()
-    changes = market_changes(values, ranking, now).join(known, "market_id", "left_semi")
+    markets = union_all([values, dim_market.select("market_id", F.lit(True).alias("known"))]).groupBy("market_id")
+    figures = [value_range(measure).alias("change"), F.max(measure).alias("latest"), F.bool_or("known").alias("known")]
+    changes = markets.agg(*figures).where("known AND latest IS NOT NULL").drop("known")
     top = checkpoint(top_k(changes, ranking.size, [F.desc("change"), "market_id"]))
 
     def winners(rows: DataFrame, *more: str) -> DataFrame:

@@ -92,6 +92,15 @@ def test_backlog_replaces_stored_facts_and_ignores_replaced_records(spark):
     assert in_order(top) == [(1, "a", "new", 5, 15)]
 
 
+def test_a_lake_row_before_the_window_makes_its_market_known_but_adds_no_value(spark):
+    stored = [fact(hour, name, hour) for name in ("early", "orphan", "erased") for hour in (30, 34)]
+    tables = star(spark, dim_market=markets("idle"), fact_market_snapshot=stored)
+    rows = [lake_row(at(1), id="early", volume="999"), *(lake_row(at(hour), id="erased") for hour in (30, 34))]
+    raw = frame(spark, schemas.RAW_MARKETS, rows)
+    top = rank_with_backlog(tables.fact_market_snapshot, tables.dim_market, raw, rankings.TOP_VOLUME_24H, NOW)
+    assert in_order(top) == [(1, "early", "early", 4, 34)]
+
+
 def test_past_rankings_against_brute_force(spark):
     rng = random.Random(4)
 

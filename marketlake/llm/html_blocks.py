@@ -19,6 +19,10 @@ FEATURES = {
     "in_core": "1 inside the core: the element with the most prose, where a name or a leading headline weighs in",
     "core_has_menu": "1 if the core is unnamed and spans a whole page with links, and so tells nothing",
     "kind": "0 loose text, 1 a list item or cell, 2 a paragraph, quotation or subheading, 3 the headline",
+    "prose_tag": "1 if its element is of the type that holds most of the core's prose",
+    "depth_gap": "by how many elements it lies deeper than that prose",
+    "before_headline": "1 before the headline that leads most of the core's prose",
+    "after_prose": "1 after the last block of the core with the type and depth of its prose",
 }
 
 # Classes of HTML elements.
@@ -95,6 +99,8 @@ class Block(NamedTuple):
     link_density: float
     region: int
     kind: int
+    tag: str
+    depth: int
 
 
 class _Flattener(HTMLParser):
@@ -168,7 +174,8 @@ class _Flattener(HTMLParser):
             text, element = " ".join(words), self._open[-1]
             # Scripts without spaces get a word for every ten characters.
             count, density = max(len(words), len(text) // 10), min(self._linked_chars / len(text), 1)
-            self.blocks.append(Block(text, count, density, max(element.region, _FURNITURE), element.kind))
+            region = max(element.region, _FURNITURE)
+            self.blocks.append(Block(text, count, density, region, element.kind, element.tag, len(self._open)))
             if element.region >= _UNNAMED:
                 element.prose += count * (1 - density)
                 if element.tag == "h1" and density < 1:
@@ -215,6 +222,22 @@ def _read(html: str, misnamed: tuple[int, int] | None = None) -> _Flattener:
     return page
 
 
+def _against_prose(blocks: list[Block], core: range) -> list[tuple]:
+    """How each block compares with the core's prose. Even in markup without names, paragraphs are set alike."""
+    by_style, by_headline, last, headline = Counter(), Counter(), {}, core.start
+    for place in core:
+        block = blocks[place]
+        if block.region >= _UNNAMED:
+            headline = place if block.tag == "h1" else headline
+            prose = block.words * (1 - block.link_density)
+            by_style[block.tag, block.depth] += prose * (block.tag != "h1")
+            by_headline[headline] += prose
+            last[block.tag, block.depth] = place
+    tag, depth = max(by_style, key=by_style.get, default=("", 0))
+    first, end = max(by_headline, key=by_headline.get, default=0), last.get((tag, depth), -1)
+    return [(block.tag == tag, block.depth - depth, place < first, place > end) for place, block in enumerate(blocks)]
+
+
 def flatten(html: str) -> tuple[list[str], list[tuple]]:
     """The text of each visible block in page order, and its :data:`FEATURES`. Broken markup is read as far as it goes.
 
@@ -224,8 +247,9 @@ def flatten(html: str) -> tuple[list[str], list[tuple]]:
     has_menu = any(block.link_density > 0.5 and block.region == _UNNAMED for block in page.blocks)
     core_has_menu = has_menu and page.core_region == _UNNAMED and len(page.core) == len(page.blocks)
     sizes = [(0, 0), *((block.words, block.link_density) for block in page.blocks), (0, 0)]
+    against_prose = _against_prose(page.blocks, page.core)
     return [block.text for block in page.blocks], [
         (*sizes[place + 1], *sizes[place], *sizes[place + 2], block.region, page.core_region - block.region)
-        + (place in page.core, core_has_menu, block.kind)
+        + (place in page.core, core_has_menu, block.kind, *against_prose[place])
         for place, block in enumerate(page.blocks)
     ]

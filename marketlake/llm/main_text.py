@@ -19,7 +19,7 @@ def _matrix(rows: list[tuple]) -> np.ndarray:
     return np.array(rows, float).reshape(len(rows), len(FEATURES))
 
 
-def _train(pages: Iterable[tuple[str, str]], max_depth: int = 8, min_leaf: int = 8, min_gain: float = 7e-4) -> Tree:
+def _train(pages: Iterable[tuple[str, str]], max_depth: int = 12, min_leaf: int = 5, min_gain: float = 1.5e-4) -> Tree:
     features, labels = [], []
     for html, main_text in pages:
         blocks, described = flatten(html)

@@ -72,6 +72,13 @@ def test_held_out_accuracy_of_the_default_tree():
     assert np.mean(right) > 0.96
 
 
+def test_held_out_pages_come_out_whole_in_each_kind_of_markup():
+    pages, expected = zip(*example_pages(2100)[900:])
+    exact = np.array(main_texts(pages, default_classifier()), object) == np.array(expected, object)
+    semantic, named, unnamed = exact.reshape(-1, 3).mean(axis=0)
+    assert min(semantic, named) > 0.97 and unnamed > 0.62
+
+
 def test_a_tree_learns_an_interaction():
     features = np.random.default_rng(0).random((2000, 3))
     labels = (features[:, 0] > 0.3) ^ (features[:, 2] > 0.8)

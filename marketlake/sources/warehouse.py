@@ -122,7 +122,8 @@ class Warehouse:
         absent = [name for name, table in self.tables.items() if not table.folder.exists()]
         if absent:
             raise FileNotFoundError(f"{self.root.path} is no warehouse: it lacks {', '.join(absent)}")
-        return Star(*(table.read().drop(DIMENSION_PARTITION, FACT_HOUR) for table in self.tables))
+        listed = run_together(self.spark, *(table.read for table in self.tables))
+        return Star(*(rows.drop(DIMENSION_PARTITION, FACT_HOUR) for rows in listed))
 
     def fill(self, source: Star[DataFrame], names: Collection[str] = Star._fields) -> Warehouse:
         """Copy the tables ``names`` of an existing warehouse into this one, where they must be empty.

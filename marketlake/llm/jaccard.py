@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import named
 from marketlake.llm.batches import per_text, text_of
 from marketlake.llm.pigeonhole import Match, Similarity, allocate
-from marketlake.llm.rows import carrying, look_up
+from marketlake.llm.rows import carrying, look_up, with_key_in
 from marketlake.operators.graphs import connected_components
 from marketlake.operators.skew import join_hot_keys
 from marketlake.operators.topk import top_k_per
@@ -100,7 +100,7 @@ def _plan_probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     cuts = cuts.select("set", "pos", F.inline("col"))
 
     # Two deletions that meet are two differences apart, so a deletion counts only if it is someone's whole segment.
-    cuts = cuts.join(wholes.select("signature").distinct(), "signature", "left_semi")
+    cuts = with_key_in(cuts, wholes, "signature")
     index = measured(wholes.withColumn("deleted", F.lit(False)).unionByName(cuts.withColumn("deleted", F.lit(True))))
     lists = index.groupBy("signature").agg(
         F.expr("count_if(NOT deleted) AS wholes"), F.expr("count_if(deleted) AS cuts"), F.min("set").alias("first")
@@ -171,7 +171,7 @@ def _visits(sets: DataFrame) -> DataFrame:
     """The blocks that probe each other, as the lighter ``guest`` and its ``host``, unless they are connected."""
     probing = sets.select(F.col("block").alias("a"), F.explode("probes").alias("list")).distinct()
     listed = sets.select(F.col("block").alias("b"), F.explode("entries").alias("list"))
-    listed = measured(listed.join(probing.select("list").distinct(), "list", "left_semi").distinct())
+    listed = measured(with_key_in(listed, probing, "list").distinct())
     # Blocks meet whole homes first, so that the many blocks of a joined home are never paired with each other.
     listed = listed.select("*", "b.home", "b.joined")
     homes = probing.join(listed.drop("b").distinct(), "list").where("NOT (joined AND a.joined AND home = a.home)")

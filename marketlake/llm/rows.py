@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlake import session
 from marketlake.functions.columns import named
+from marketlake.operators.skew import join_hot_keys
 
 _COPIES_PER_TASK = 10_000
 # A Bloom filter has a 64-bit cell for every few keys, up to a size that can always be broadcast.
@@ -35,6 +36,11 @@ def number_copies(rows: DataFrame) -> DataFrame:
     return with_results(copies, "copy")
 
 
+def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``others``. A key that is frequent on either side fills no single task."""
+    return join_hot_keys(rows, others.select(key).distinct(), [key], "left_semi")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:
     """Join wide ``rows`` to a narrow, stored ``table`` that has an entry for only some of them, moving few rows.
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 
 from marketlake import session
 from marketlake.llm import rows
-from marketlake.llm.rows import look_up
+from marketlake.llm.rows import look_up, with_key_in
+from tests.llm.corpus import plan_of
 
 
 @pytest.fixture
@@ -41,3 +42,30 @@ def test_rows_without_an_entry_are_not_shuffled(unbroadcast):
     found = look_up(unbroadcast.range(50_000), unbroadcast.range(0, 50_000, 50), "id", keep_unmatched=True)
     assert len(found.collect()) == 50_000
     assert 2_000 <= shuffled_rows(found) < 3_000
+
+
+@pytest.fixture
+def skewed(unbroadcast):
+    """Rows of which a third have one key, in a session where that is enough to count as skew."""
+    for name, value in {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.enabled": True,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }.items():
+        unbroadcast.conf.set(name, value)
+    return unbroadcast.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+
+
+def test_a_key_that_is_hot_on_both_sides_is_split(skewed):
+    found = with_key_in(skewed, skewed.where("key < 3"), "key")
+    assert len(found.collect()) == 10_002
+    assert "skew=true" in plan_of(found)
+
+
+@pytest.mark.parametrize(("keep_unmatched", "expected"), [(False, 10_002), (True, 30_000)])
+def test_a_large_look_up_splits_a_hot_key(skewed, keep_unmatched, expected):
+    found = look_up(skewed, session.measured(skewed.sparkSession.range(3).toDF("key")), "key", keep_unmatched)
+    assert len(found.collect()) == expected
+    assert "skew=true" in plan_of(found)

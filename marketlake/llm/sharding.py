@@ -2,7 +2,7 @@
 
 A record's slot is a hash that never changes. Only the small map from slots to shards does: each rebalancing edits as
 few entries as it needs and stores the result as a new version, so most records stay where they are, and an older
-layout can still be reproduced.
+layout can still be reproduced. Records that are stored by slot are not rewritten at all: a shard is a list of folders.
 
 Everything that touches records is a built-in Spark function. One row per slot is collected.
 """
@@ -168,3 +168,33 @@ def assign_shards(records: DataFrame, shard_map: ShardMap, identity: Sequence[st
         }
     )
     return with_results(placed, "virtual_slot", "shard", "position", "map_version")
+
+
+def append_to_slots(records: DataFrame, shard_map: ShardMap, folder: str, identity: Sequence[str] = IDENTITY) -> None:
+    """Add ``records`` to the Parquet table in ``folder``, which has a partition for each ``virtual_slot``.
+
+    Every version of a map gives the same layout. The rows are shuffled once, and a slot that is too large for one task
+    is written by several. All rows are stored, whether null or repeated, and an empty table adds no file. The slot
+    replaces a column of the same name.
+    """
+    slotted = with_results(_slotted(records, len(shard_map.shard_of), identity), "virtual_slot")
+    slotted.hint("rebalance", "virtual_slot").write.parquet(folder, "append", "virtual_slot")
+
+
+def records_of_shard(stored: DataFrame, shard_map: ShardMap, shard: int) -> DataFrame:
+    """One shard of the table that :func:`append_to_slots` wrote, read from the files of its own slots only."""
+    slots = [slot for slot, own in enumerate(shard_map.shard_of) if own == shard]
+    return stored.where(F.col("virtual_slot").isin(slots))
+
+
+def moved_records(stored: DataFrame, before: ShardMap, after: ShardMap) -> DataFrame:
+    """The ``stored`` records that two versions of a map place differently, with ``from_shard`` and ``to_shard``.
+
+    This is all that machines with copies of the shards need to exchange. No file of another slot is read, and the
+    results replace columns of the same name.
+    """
+    changed = [slot for slot, (old, new) in enumerate(zip(before.shard_of, after.shard_of, strict=True)) if old != new]
+    slot = F.col("virtual_slot")
+    old, new = (_constant(shard_map.shard_of)[slot].cast("int") for shard_map in (before, after))
+    moved = carrying(stored.where(slot.isin(changed)), from_shard=old, to_shard=new)
+    return with_results(moved, "from_shard", "to_shard")

@@ -6,7 +6,16 @@ from random import Random
 import pytest
 
 from marketlake.llm import queries
-from marketlake.llm.sharding import ShardMaps, assign_shards, balance, describe_texts, rebalance
+from marketlake.llm.sharding import (
+    ShardMaps,
+    append_to_slots,
+    assign_shards,
+    balance,
+    describe_texts,
+    moved_records,
+    rebalance,
+    records_of_shard,
+)
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, plan_of, with_clashing_columns
 
 LOADS = [Random(slot).randint(0, 1000) for slot in range(4096)]
@@ -53,6 +62,34 @@ def test_versions_are_added_only_when_the_map_changes(spark, tmp_path):
         maps.add(second)
 
 
+def test_stored_slots_serve_every_version_of_the_map(spark, tmp_path):
+    rows = 2 * [(number or None, text, None, None) for number, text in enumerate(20 * ODD_TEXTS)]
+    records = describe_texts(with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "Virtual_Slot", "to_shard"))
+    maps, folder = ShardMaps(spark, str(tmp_path / "maps")), str(tmp_path / "slots")
+    before = rebalance(records, maps, 2, slots=16)
+    for batch in ("size < 10", "size >= 10", "false"):
+        append_to_slots(records.where(batch), before, folder)
+    stored, after = spark.read.parquet(folder), rebalance(records, maps, 3)
+
+    shards = []
+    for shard_map in (before, after):
+        assigned = assign_shards(records, shard_map).select("doc_id", "text", "shard").collect()
+        read = [
+            (row.doc_id, row.text, shard)
+            for shard in range(3)
+            for row in records_of_shard(stored, shard_map, shard).collect()
+        ]
+        assert Counter(read) == Counter(map(tuple, assigned))
+        shards.append({row.doc_id: row.shard for row in assigned})
+
+    (old, new), moved = shards, moved_records(stored, before, after)
+    expected = Counter((key, old[key], new[key]) for key, *_ in rows if old[key] != new[key])
+    assert expected and Counter((row.doc_id, row.from_shard, row.to_shard) for row in moved.collect()) == expected
+    assert moved_records(stored, after, after).isEmpty()
+    for pruned in (moved, records_of_shard(stored, after, 0)):
+        assert re.search(r"PartitionFilters: \[[^\]]*virtual_slot", plan_of(pruned))
+
+
 def test_odd_and_repeated_rows_all_get_a_place(spark, tmp_path):
     rows = 2 * [(number or None, text, None, None) for number, text in enumerate([*ODD_TEXTS, "é" * 2_000_000])]
     records = describe_texts(with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "Shard"))

@@ -4,22 +4,26 @@ Each language has a tree of byte contexts with the counts of the bytes that foll
 language whose tree codes it in the fewest bits. The code is PPM with escape method C and exclusion (Moffat, 1990).
 The statistics are frozen after training, so a text's length does not depend on what else is scored.
 
-Training counts every byte of every labelled text. Only the finished trees, whose size is a parameter, are collected.
+Training counts every byte of every labelled text, and every count is kept. Trees that are too large to broadcast
+together stay in shared storage, and the texts are scored with one part of them at a time.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import named
 from marketlake.llm.batches import MEGABYTE, as_structs, chunks, per_text, text_of, totals, utf8
 from marketlake.llm.rows import carrying, with_results
+from marketlake.operators.skew import join_hot_keys
 from marketlake.session import measured, ship_package
 
 UNDETERMINED = "und"
@@ -40,6 +44,11 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets
 
 
+def _paths(grams: np.ndarray, order: int) -> np.ndarray:
+    """Each gram's context read backwards, as one number. Contexts with a common ending form a range of these."""
+    return ((grams >> 8).astype(np.uint64).byteswap() >> np.uint64(64 - 8 * order)).astype(np.int64)
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``wanted`` are among the sorted ``keys``, and where those are."""
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
@@ -100,17 +109,42 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree for each language, in the order of their names."""
+    """A tree for each language, in the order of their names.
+
+    With a ``branch``, it prices only the bytes whose contexts have their paths in that range.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    branch: range | None = None
+
+    @classmethod
+    def of(cls, counts: DataFrame, order: int, branch: range | None = None) -> "LanguageModel":
+        table, trees = counts.select("lang", "depth", "gram", "count").toArrow(), {}
+        for name in sorted(table["lang"].unique().to_pylist()):
+            own = table.filter(pc.equal(table["lang"], name))
+            trees[name] = ContextTree(*(own[column].to_numpy() for column in ("depth", "gram", "count")))
+        return cls(order, trees, branch)
+
+    @property
+    def languages(self) -> list[str]:
+        return list(self.trees)
+
+    def bits(self, lang: str, grams: np.ndarray) -> np.ndarray:
+        """The code length of the last byte of each gram in ``lang``, or 0 outside the branch."""
+        if self.branch is None:
+            return self.trees[lang].bits(grams)
+        paths, bits = _paths(grams, self.order), np.zeros(len(grams))
+        inside = (paths >= self.branch.start) & (paths < self.branch.stop)
+        bits[inside] = self.trees[lang].bits(grams[inside])
+        return bits
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (rows) in each language (columns)."""
         grams, offsets = _grams(texts, self.order)
         encoded = pa.array(grams).dictionary_encode()
         distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        return np.column_stack([totals(tree.bits(distinct)[places], offsets, float) for tree in self.trees.values()])
+        return np.column_stack([totals(self.bits(lang, distinct)[places], offsets, float) for lang in self.trees])
 
     def predict(self, texts: pa.Array) -> pa.Array:
         sizes = np.diff(utf8(texts)[1])
@@ -124,6 +158,55 @@ class LanguageModel:
         )
 
 
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """Trees that stay in shared storage as ``counts``. Each part of the ``plan`` is some whole trees, or one branch."""
+
+    order: int
+    counts: DataFrame
+    plan: list[tuple[list[str], range | None]]
+
+    @classmethod
+    def of(cls, counts: DataFrame, order: int, max_grams: int) -> "StoredLanguageModel":
+        path = F.lit(0).cast("long")
+        for back in range(1, order + 1):
+            path = path * 256 + F.shiftright("gram", 8 * back).bitwiseAND(255)
+        counts = counts.withColumn("path", path)
+
+        # A branch needs room for the contexts on the way from the root to its start, of up to 256 grams each.
+        stride = max(max_grams - 256 * (order + 1), max_grams // 2, 1)
+        so_far = F.sum("count").over(Window.partitionBy("lang").orderBy("path"))
+        placed = counts.groupBy("lang", "path").count().withColumn("piece", F.ceil(so_far / stride))
+        pieces = placed.groupBy("lang", "piece").agg(F.min("path").alias("start"), F.sum("count").alias("grams"))
+
+        plan, room = [], 0
+        for name, (first, *rest) in groupby(sorted(pieces.collect()), lambda piece: piece.lang):
+            if rest:
+                cuts = [0, *(piece.start for piece in rest), 256**order]
+                plan += [([name], range(*ends)) for ends in pairwise(cuts)]
+                room = 0
+            elif first.grams <= room:
+                plan[-1][0].append(name)
+                room -= first.grams
+            else:
+                plan.append(([name], None))
+                room = max_grams - first.grams
+        return cls(order, counts, plan)
+
+    @property
+    def languages(self) -> list[str]:
+        return sorted({name for names, _ in self.plan for name in names})
+
+    def parts(self) -> Iterator[LanguageModel]:
+        """Collect one part after the other. A text's bits in a language are the sum over the parts that hold it."""
+        reach = F.expr(f"path + shiftleft(1L, 8 * ({self.order} - depth))")
+        for names, branch in self.plan:
+            own = self.counts.where(F.col("lang").between(names[0], names[-1]))
+            if branch is not None:
+                own = own.where((F.col("path") < branch.stop) & (reach > branch.start))
+            yield LanguageModel.of(own, self.order, branch)
+
+
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     """The ``count`` of every ``gram`` in every ``lang``, for contexts of each ``depth`` up to ``order``."""
 
@@ -143,51 +226,85 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     return every_depth.groupBy("lang", "depth", ending).agg(total)
 
 
+def _model_of(counts: DataFrame, order: int, max_grams: int) -> LanguageModel | StoredLanguageModel:
+    stored = measured(counts)
+    if stored.count() <= max_grams:
+        return LanguageModel.of(stored, order)
+    return StoredLanguageModel.of(stored, order, max_grams)
+
+
 def train_languages(
     docs: DataFrame, order: int = 3, max_grams: int = 2_000_000, text: str = "text", lang: str = "lang"
-) -> LanguageModel:
+) -> LanguageModel | StoredLanguageModel:
     """Learn a tree for each language of ``docs``, with contexts of up to ``order`` bytes.
 
-    Rows without a language or without text teach nothing; repeated rows count each time. The trees hold at most
-    ``max_grams`` grams together, in equal shares. A language with more keeps its most frequent ones, so its tree is
-    deep only where the evidence is plentiful.
+    Rows without a language or without text teach nothing; repeated rows count each time. ``max_grams`` is how many
+    grams are collected and broadcast at a time. Larger trees stay stored, and give the same code lengths.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
     labelled = docs.select(named(lang).cast("string").alias("lang"), text_of(text).alias("text")).dropna()
-    counts = measured(_count_grams(labelled, order)).withColumn("magnitude", F.length(F.bin("count")))
+    return _model_of(_count_grams(labelled, order), order, max_grams)
+
+
+_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _predict_in_parts(docs: DataFrame, model: StoredLanguageModel, text: Column) -> DataFrame:
+    """The prediction for the ``digest`` of each distinct ``text``. The texts are read once for each part."""
+    spark, passes = docs.sparkSession, []
+    identity = _digest(text).alias("digest"), F.octet_length(text).alias("size")
+    for number, part in enumerate(model.parts()):
+        shared = spark.sparkContext.broadcast(part)
+        predict = per_text(spark, lambda texts, shared=shared: shared.value.predict(texts), _PREDICTION)
+        best = measured(docs.select(*identity, predict(text).alias("result")))
+        passes.append(best.select("digest", "size", F.lit(number).alias("part"), "result.*"))
+        shared.destroy()
 
-    # A gram is never more frequent than its ending, so this keeps the ending of every gram that it keeps.
-    share = max_grams // max(counts.select("lang").distinct().count(), 1)
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
-    fitting = counts.groupBy("lang", "magnitude").count().withColumn("so_far", so_far).where(F.col("so_far") <= share)
-    kept = counts.join(fitting, ["lang", "magnitude"], "left_semi").toArrow()
+    # Branches are added in a fixed order, so that equal trees tie exactly.
+    bits = F.aggregate(F.sort_array(F.collect_list("bits_per_byte")), F.lit(0.0), lambda total, own: total + own)
+    once = reduce(DataFrame.union, passes).distinct()
+    leaders = once.groupBy("digest", "size", "lang_pred").agg(bits.alias("bits"), F.max("score").alias("score"))
+    ranked = F.sort_array(F.collect_list(F.struct("bits", "lang_pred", "score"))).alias("ranked")
+    winner, size = F.col("ranked")[0], F.col("size")
 
-    trees = {}
-    for name in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], name))
-        trees[name] = ContextTree(*(own[column].to_numpy() for column in ("depth", "gram", "count")))
-    return LanguageModel(order, trees)
+    # Dividing by a leader's score within its part brings in the odds of the part's other languages.
+    odds = F.aggregate(
+        "ranked", F.lit(0.0), lambda total, own: total + F.pow(2.0, (winner.bits - own.bits) * size) / own.score
+    )
+    return leaders.groupBy("digest", "size").agg(ranked).select(
+        "digest",
+        winner.lang_pred.alias("lang_pred"),
+        F.when(size > 0, 1 / odds).otherwise(0.0).alias("score"),
+        F.when(size > 0, winner.bits).alias("bits_per_byte"),
+    )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | StoredLanguageModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, its probability ``score`` among the model's languages, and ``bits_per_byte``.
 
     A tie goes to the language whose name comes first. A text that is null or has no letter, and every text under
     a model without languages, gets ``und``, a score of 0 and null bits. Every row stays, repeated or not, and the
-    results replace columns of the same name. Nothing is shuffled.
+    results replace columns of the same name. The rows are shuffled only under a stored model, and then once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    returns = "lang_pred string, score double, bits_per_byte double"
-    predict = per_text(docs.sparkSession, lambda texts: shared.value.predict(texts), returns)
     lettered = F.when(named(text).rlike(r"\p{L}"), text_of(text)).otherwise("")
-    predicted = carrying(docs, result=predict(lettered)).select("row", "result.*")
+    if isinstance(model, StoredLanguageModel):
+        results = _predict_in_parts(docs, model, lettered)
+        predicted = join_hot_keys(carrying(docs, digest=_digest(lettered)), results, ["digest"], "left")
+    else:
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+        predict = per_text(docs.sparkSession, lambda texts: shared.value.predict(texts), _PREDICTION)
+        predicted = carrying(docs, result=predict(lettered)).select("row", "result.*")
     return with_results(predicted, "lang_pred", "score", "bits_per_byte")
 
 
 def keep_identified(
     docs: DataFrame,
-    model: LanguageModel,
+    model: LanguageModel | StoredLanguageModel,
     wanted: Sequence[str] | None = None,
     min_score: float = 0.65,
     max_bits_per_byte: float = 8.0,
@@ -199,5 +316,5 @@ def keep_identified(
     """
     judged = identify_languages(carrying(docs, text=named(text)), model)
     clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
-    languages = list(model.trees if wanted is None else wanted)
+    languages = list(model.languages if wanted is None else wanted)
     return judged.where(clear & F.col("lang_pred").isin(languages)).select("row.*")

@@ -54,12 +54,35 @@ def test_code_lengths_equal_the_textbook_coder(model):
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_tree_fits_its_budget_and_is_still_a_code(spark):
-    pruned = train_languages(spark.createDataFrame(TRAINING, "text string, lang string"), max_grams=200)
-    assert 0 < sum(len(level.grams) for tree in pruned.trees.values() for level in tree.levels) <= 200
+def test_each_part_fits_the_budget_and_together_they_are_still_a_code(spark):
+    parts = list(train_languages(spark.createDataFrame(TRAINING, "text string, lang string"), max_grams=200).parts())
+    for part in parts:
+        assert 0 < sum(len(level.grams) for tree in part.trees.values() for level in tree.levels) <= 200
     for context in (b"ori", b" ta", b"zzz", b"ung"):
-        for tree in pruned.trees.values():
-            assert np.exp2(-tree.bits(int.from_bytes(context) << 8 | np.arange(256))).sum() == pytest.approx(1)
+        for lang in ("aa", "bb"):
+            grams = int.from_bytes(context) << 8 | np.arange(256)
+            bits = sum(part.bits(lang, grams) for part in parts if lang in part.trees)
+            assert np.exp2(-bits).sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize(("order", "max_grams"), [(0, 40), (3, 1000), (6, 6000)])
+def test_trees_beyond_the_budget_lose_no_count(spark, order, max_grams):
+    twin = [(text, "ab") for text, lang in TRAINING if lang == "aa"]
+    training = TRAINING + twin + [(prose(20 + number, 3), f"rare{number}") for number in range(4)]
+    stored = train_languages(spark.createDataFrame(training, "text string, lang string"), order, max_grams)
+    texts = [prose(9, 80), prose(9, 80), prose(9, 80, OTHER), prose(21, 3), "ta", "a\x00b 中文 мир", None, "12 ?!"]
+    rows = sorted(identify_languages(documents(spark, texts), stored).collect())
+    assert [row.text for row in rows] == texts
+    assert [row[-3:] for row in rows[-2:]] == [("und", 0, None)] * 2
+    for row in rows[:-2]:
+        bits = {
+            lang: textbook_bits([sample for sample, own in training if own == lang], row.text, order)
+            for lang in sorted({lang for _, lang in training})
+        }
+        best = min(bits, key=bits.get)
+        assert row.lang_pred == best
+        assert row.bits_per_byte == pytest.approx(bits[best] / len(row.text.encode()))
+        assert row.score == pytest.approx(1 / sum(2 ** (bits[best] - own) for own in bits.values()))
 
 
 def test_the_whole_text_decides_and_letterless_texts_are_undetermined(spark, model):

@@ -93,7 +93,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding, by the inner product of 8-bit fractions."""
-    rows = read_corpus(spark, data_dir, "embeddings").withColumn("vector", search.quantise(F.col("embedding"), 256))
+    vector = search.quantise(F.col("embedding"), 256, strict=True)
+    rows = read_corpus(spark, data_dir, "embeddings").withColumn("vector", vector)
     return search.top_k_search(rows.where(F.col("vec_id") % 50 == 0), rows, k=5)
 
 

@@ -11,7 +11,7 @@ Nothing is broadcast: a task holds one block of queries and one shard, whatever
 
 from bisect import bisect_left
 from itertools import accumulate
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +23,24 @@ from marketlake.functions.columns import named
 from marketlake.operators.topk import top_k_per
 from marketlake.session import measured, ship_package
 
-# Two vectors with squared lengths below this have an inner product, and partial sums, that fit 64 bits.
+# While a query's scores are bounded by half of this, all sums and thresholds of its search fit 64 bits.
 _SCORE_LIMIT = 2**62
+_LONG_LIMIT = 2**63
 
 
-def quantise(vector: Column, scale: int) -> Column:
+def quantise(vector: Column, scale: int, strict: bool = False) -> Column:
     """``floor(scale * x)`` of each component.
 
-    Null if the vector is null, has a component that is null or not finite, or is too long for 64-bit scores.
+    Null if the vector is null or has a component that is null or not finite. A finite vector with a result that
+    does not fit 64 bits is an error if ``strict``, and null otherwise.
     """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    return F.when(squared_length < float(_SCORE_LIMIT), F.transform(scaled, lambda x: F.floor(x)))
+    fits = F.forall(scaled, lambda x: (x >= -float(_LONG_LIMIT)) & (x < float(_LONG_LIMIT)))
+    quantised = F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
+    if not strict:
+        return quantised
+    finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < inf)
+    return quantised.when(finite, F.raise_error("a quantised component does not fit 64 bits"))
 
 
 class Shard:
@@ -47,6 +53,7 @@ class Shard:
         order = np.argsort(ids, kind="stable")
         self.ids, self.postings = ids[order], np.ascontiguousarray(vectors[order].T)
         self.least, self.greatest = self.postings.min(axis=1, initial=0), self.postings.max(axis=1, initial=0)
+        self.extent = np.maximum(-self.least.astype(float), self.greatest)
         self.weights_read = 0
 
     def _traverse(self, query: np.ndarray, terms: np.ndarray, rows: slice) -> np.ndarray:
@@ -54,8 +61,20 @@ class Shard:
         self.weights_read += lists.size
         return np.einsum("t,tr->r", query[terms], lists)
 
+    def _search_unbounded(self, query: np.ndarray, k: int, excluded: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Score every row with Python's integers, which cannot overflow."""
+        scores = np.zeros(len(self.ids), object)
+        for term in np.flatnonzero(query):
+            scores += int(query[term]) * self.postings[term].astype(object)
+            self.weights_read += len(self.ids)
+        rows = np.flatnonzero(self.ids != excluded)
+        top = rows[np.argsort(-scores[rows], kind="stable")[:k]]
+        return self.ids[top], scores[top]
+
     def search(self, query: np.ndarray, k: int, excluded: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best rows, ties to the smaller id, without those whose id is ``excluded``."""
+        if np.abs(query.astype(float)) @ self.extent > _SCORE_LIMIT / 2:
+            return self._search_unbounded(query, k, excluded)
         bounds = np.maximum(query * self.least, query * self.greatest)
         terms = np.argsort(bounds)
         terms = terms[query[terms] != 0]
@@ -96,6 +115,7 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
 
 
 _HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
+_OVERFLOW = "one of the best scores does not fit 64 bits"
 
 
 def _search_shard(queries: pa.Table, rows: pa.Table, k: int, exclude_own: bool) -> pa.Table:
@@ -105,7 +125,12 @@ def _search_shard(queries: pa.Table, rows: pa.Table, k: int, exclude_own: bool)
     shard, query_ids = Shard(rows["id"].to_numpy(), stored), queries["id"].to_numpy()
     hits = [shard.search(query, k, own if exclude_own else None) for own, query in zip(query_ids, asked, strict=True)]
     ids, scores = zip(*hits, strict=True)
-    return pa.table([np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)], _HITS)
+    scores = np.concatenate(scores).tolist()
+    if max(scores, default=0) >= _LONG_LIMIT:
+        raise OverflowError(_OVERFLOW)
+    # A score that is too low may still lose to the rows of other shards. As a null, it is ranked last.
+    scores = [score if score >= -_LONG_LIMIT else None for score in scores]
+    return pa.table([np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), scores], schema=_HITS)
 
 
 def top_k_search(
@@ -124,6 +149,7 @@ def top_k_search(
     Ties go to the smaller key. With ``exclude_own``, a query does not find rows with its own key. Rows and queries
     with a null key or vector take no part, and a shorter vector has zeros for the missing components. A repeated row
     is found each time, a repeated query is answered once, and different queries under one key share one list.
+    Scores are exact. It is an error if one that would be returned does not fit 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -154,4 +180,5 @@ def top_k_search(
     hits = left.cogroup(right).applyInArrow(
         lambda block, shard: _search_shard(block, shard, k, exclude_own), "query_id long, vec_id long, score long"
     )
-    return top_k_per(hits, ["query_id"], k, [F.desc("score"), "vec_id"]).select("query_id", "rank", "vec_id", "score")
+    best = top_k_per(hits, ["query_id"], k, [F.desc("score"), "vec_id"])
+    return best.select("query_id", "rank", "vec_id", F.coalesce("score", F.raise_error(_OVERFLOW)).alias("score"))

@@ -61,6 +61,29 @@ def test_quantising_floors_and_refuses_what_cannot_be_scored(spark):
     assert found == [[128, -1, 25_600_000], [], None, None, None, None, None]
 
 
+def test_a_very_long_vector_is_both_query_and_candidate(spark, tmp_path):
+    rows = [(0, [2.0**30, 1.0]), (50, [0.5, 0.25]), (1, [-0.5, 0.5]), (2, [0.25, 0.0])]
+    table = spark.createDataFrame([*rows, (3, [nan]), (4, [inf]), (5, [None])], "vec_id long, embedding array<float>")
+    table.write.parquet(table_path(tmp_path, "embeddings"))
+    rows = [(key, [int(256 * x) for x in vector]) for key, vector in rows]
+    hits = queries.nearest_embeddings(spark, str(tmp_path))
+    assert sorted(map(tuple, hits.collect())) == exhaustive(rows[:2], rows, 5)
+
+
+def test_only_a_returned_score_has_to_fit_64_bits(spark):
+    rows = [(0, [2**40, 2**40]), (1, [2**40, 1 - 2**40]), (2, [-(2**40), 0]), (3, [1, 1])]
+    asked, table = spark.createDataFrame(rows[:1], VECTORS), spark.createDataFrame(rows, VECTORS)
+    assert sorted(map(tuple, top_k_search(asked, table, 2, shard_rows=1).collect())) == exhaustive(rows[:1], rows, 2)
+    for k, exclude_own in ((3, True), (1, False)):
+        with pytest.raises(Exception, match="does not fit 64 bits"):
+            top_k_search(asked, table, k, exclude_own).collect()
+
+
+def test_strict_quantising_drops_no_finite_vector(spark):
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        spark.range(1).select(quantise(F.array(F.lit(3e38)), 256, strict=True)).collect()
+
+
 def test_the_embeddings_give_what_sql_gives(spark, data_dir):
     with duckdb.connect() as duck:
         duck.read_parquet(table_path(data_dir, "embeddings")).create_view("embeddings")

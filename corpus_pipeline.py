@@ -21,8 +21,8 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are clearly in one of the languages that the corpus is labelled with."""
-    return language.keep_identified(docs, language.train_languages(docs))
+    """The documents that are clearly in one of the corpus's labelled languages, by trees that have not seen them."""
+    return language.keep_cross_validated(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import named
 from marketlake.llm.batches import MEGABYTE, as_structs, chunks, per_text, text_of, totals, utf8
-from marketlake.llm.rows import carrying, with_results
+from marketlake.llm.rows import carrying, look_up, with_results
 from marketlake.operators.skew import join_hot_keys
-from marketlake.session import measured, ship_package
+from marketlake.session import broadcast_if_small, measured, ship_package
 
 UNDETERMINED = "und"
 
@@ -207,27 +207,31 @@ class StoredLanguageModel:
             yield LanguageModel.of(own, self.order, branch)
 
 
-def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
-    """The ``count`` of every ``gram`` in every ``lang``, for contexts of each ``depth`` up to ``order``."""
+def _count_grams(docs: DataFrame, order: int, text: str, lang: str, fold: Column) -> DataFrame:
+    """The ``count`` of every ``gram`` with a context of ``order`` bytes, in every ``lang`` and ``fold``."""
+    if not 0 <= order <= 6:
+        raise ValueError("order must be from 0 to 6")
 
     def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang in batch["lang"].unique():
-                for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], lang)), 4 * MEGABYTE):
+            for name, number in zip(*pa.table(batch).group_by(["lang", "fold"], use_threads=False).aggregate([])):
+                own = pc.and_(pc.equal(batch["lang"], name), pc.equal(batch["fold"], number))
+                for texts in chunks(batch["text"].filter(own), 4 * MEGABYTE):
                     grams, counts = pc.value_counts(_grams(texts, order)[0]).flatten()
-                    yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
+                    keys = {"lang": pa.repeat(name, len(grams)), "fold": pa.repeat(number, len(grams))}
+                    yield pa.record_batch({**keys, "gram": grams, "count": counts})
 
-    ship_package(labelled.sparkSession)
-    total = F.sum("count").alias("count")
-    partial = labelled.mapInArrow(count_longest, "lang string, gram long, count long")
-    longest = partial.groupBy("lang", "gram").agg(total)
-    ending = F.expr("gram & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("gram")
-    every_depth = longest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
-    return every_depth.groupBy("lang", "depth", ending).agg(total)
+    ship_package(docs.sparkSession)
+    labelled = docs.select(named(lang).cast("string"), fold.cast("int"), text_of(text)).toDF("lang", "fold", "text")
+    partial = labelled.dropna().mapInArrow(count_longest, "lang string, fold int, gram long, count long")
+    return partial.groupBy("lang", "fold", "gram").agg(F.sum("count").alias("count"))
 
 
-def _model_of(counts: DataFrame, order: int, max_grams: int) -> LanguageModel | StoredLanguageModel:
-    stored = measured(counts)
+def _model_of(longest: DataFrame, order: int, max_grams: int) -> LanguageModel | StoredLanguageModel:
+    """The trees for the counts of the ``longest`` grams, which give those of every shorter ``depth``."""
+    ending = F.expr("gram & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("gram")
+    every_depth = longest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
+    stored = measured(every_depth.groupBy("lang", "depth", ending).agg(F.sum("count").alias("count")))
     if stored.count() <= max_grams:
         return LanguageModel.of(stored, order)
     return StoredLanguageModel.of(stored, order, max_grams)
@@ -241,10 +245,7 @@ def train_languages(
     Rows without a language or without text teach nothing; repeated rows count each time. ``max_grams`` is how many
     grams are collected and broadcast at a time. Larger trees stay stored, and give the same code lengths.
     """
-    if not 0 <= order <= 6:
-        raise ValueError("order must be from 0 to 6")
-    labelled = docs.select(named(lang).cast("string").alias("lang"), text_of(text).alias("text")).dropna()
-    return _model_of(_count_grams(labelled, order), order, max_grams)
+    return _model_of(_count_grams(docs, order, text, lang, F.lit(0)), order, max_grams)
 
 
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
@@ -318,3 +319,47 @@ def keep_identified(
     clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
     languages = list(model.languages if wanted is None else wanted)
     return judged.where(clear & F.col("lang_pred").isin(languages)).select("row.*")
+
+
+def keep_cross_validated(
+    docs: DataFrame,
+    folds: int = 4,
+    min_score: float = 0.65,
+    max_bits_per_byte: float = 8.0,
+    order: int = 3,
+    max_grams: int = 2_000_000,
+    text: str = "text",
+    lang: str = "lang",
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that are clearly in one of the languages that ``docs`` itself is labelled with.
+
+    Texts are dealt to ``folds`` by their hash, so that copies share one, and each is judged by trees learnt from all
+    other folds. A label that occurs in one fold only cannot vouch for its own texts; near copies in other folds can.
+
+    A language's limit in bits per byte lies halfway between ``max_bits_per_byte`` and the median of the distinct texts
+    that were rightly identified as it: a text must save at least half of what a typical one saves. A language without
+    such texts takes the median of all languages' texts. Texts that are null or have no letter are dropped.
+    """
+    if folds < 2:
+        raise ValueError("folds must be at least 2")
+    texts = docs.select(text_of(text).alias("text"), named(lang).cast("string").alias("lang"))
+    fold, digest = F.pmod(F.xxhash64("text"), F.lit(folds)), _digest(F.col("text")).alias("digest")
+    counts, judged = measured(_count_grams(texts, order, "text", "lang", fold)), []
+    for held_out in range(folds):
+        model = _model_of(counts.where(F.col("fold") != held_out), order, max_grams)
+        identified = identify_languages(texts.where(fold == held_out).select("*", digest), model)
+        judged.append(measured(identified.drop("text")))
+    judged = reduce(DataFrame.union, judged)
+
+    # Rounding leaves a median few distinct values to hold, however many texts there are.
+    median = F.median(F.round("bits_per_byte", 2)).alias("median")
+    confirmed = judged.where("lang = lang_pred").select("digest", "lang_pred", "bits_per_byte").distinct()
+    medians = measured(confirmed.rollup("lang_pred").agg(median))
+    overall = medians.where("lang_pred IS NULL").first()
+    typical = F.coalesce("median", F.lit(overall.median if overall else max_bits_per_byte))
+    limit = F.least((typical + max_bits_per_byte) / 2, F.lit(max_bits_per_byte))
+    clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= limit)
+    unclear = judged.join(broadcast_if_small(medians), "lang_pred", "left").where(~clear.eqNullSafe(True))
+    rejected = measured(unclear.select("digest", F.lit(True).alias("rejected")).distinct())
+    marked = look_up(carrying(docs, digest=_digest(text_of(text))), rejected, "digest", keep_unmatched=True)
+    return marked.where("rejected IS NULL").select("row.*")

@@ -1,4 +1,5 @@
 from collections import Counter
+from string import ascii_lowercase
 
 import corpus_pipeline
 from marketlake.session import measured
@@ -33,6 +34,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sorted(piece.doc_id for piece in kept["packing"] if piece.start == 0) == ids["source_mix"]
 
 
+def test_a_label_does_not_carry_a_foreign_text_through_the_language_stage(spark):
+    rows = [(number, prose(number, 150), "en" if number else None, "a", 0) for number in range(30)]
+    # Made up for the test: copies in another script, random letters, and a related language at under 8 bits a byte.
+    rows += [(number, prose(30, 150, ("жи", "ло", "бра", "ю")), "en", "a", 0) for number in range(30, 36)]
+    rows += [
+        (36, prose(36, 300, ascii_lowercase), "en", "a", 0),
+        (37, prose(37, 150, ("to", "ni", "ora", "se", "lam", "ka", "vi", "est", "ur", "de")), None, "a", 0),
+    ]
+    kept = corpus_pipeline.drop_unknown_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(map(tuple, kept.collect())) == rows[:30]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

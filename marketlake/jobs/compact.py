@@ -1,10 +1,24 @@
 """Compaction: a copy of the lake without the rows that replayed appends left twice."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlake.functions.columns import named
+from marketlake.session import staging_folder
 from marketlake.sources.files import Location
 from marketlake.sources.lake import Lake
 from marketlake.sources.markers import read_markers
+from marketlake.sources.row_picker import ADDRESS, RowPicker
+
+
+def _distinct(rows: DataFrame, staging: Location) -> DataFrame:
+    """Each of ``rows`` once. A row whose hash no other has is no repeat, so only the rest are compared whole."""
+    picker = RowPicker(rows, staging)
+    by_hash = picker.rows.groupBy(F.xxhash64(*map(named, rows.columns)))
+    address = F.struct(*(F.max(F.col(ADDRESS)[part]).alias(part) for part in ("file", "row")))
+    single = by_hash.agg(F.count("*").alias("copies"), address.alias(ADDRESS)).where("copies = 1")
+    marks = picker.marks(single.select(ADDRESS))
+    return picker.pick(marks).union(picker.omit(marks).distinct())
 
 
 def compact(spark: SparkSession, lake_location: str, target_location: str) -> int:
@@ -16,7 +30,8 @@ def compact(spark: SparkSession, lake_location: str, target_location: str) -> in
     source, target = Lake(spark, lake_location), Lake(spark, target_location)
     if set(target.root.names()) - {"_meta", "_temporary"} or target.root.is_within(source.root):
         raise ValueError(f"the compacted lake needs a new location outside its source, not {target_location}")
-    written = target.write(source.read().distinct())
+    with staging_folder(spark) as staging:
+        written = target.write(_distinct(source.read(), staging))
     if Location(spark, source.markers_location).exists():
         markers = read_markers(spark, source.markers_location).distinct()
         markers.write.parquet(target.markers_location, mode="append")

@@ -4,6 +4,8 @@ A market fact holds its whole record, so lost dimension rows and outcome facts c
 still lack a parent after that are moved to a quarantine.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,32 @@ from marketlake.functions.columns import once
 from marketlake.functions.json_text import json_boolean, json_string, parse_json
 from marketlake.operators import merges, records
 from marketlake.operators.audits import audit_foreign_keys
-from marketlake.session import measured, require
+from marketlake.session import broadcast_if_small, measured, require
 from marketlake.sources.keyed_table import KeyedTable
 from marketlake.sources.warehouse import KEYS, Star, Warehouse, placed
 
 INSERTED, CORRECTED, QUARANTINED = "inserted", "corrected", "quarantined"
 
 
+def _missing(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that ``rows`` have and ``parents`` lack. They are mostly few enough to broadcast."""
+    return broadcast_if_small(measured(rows.select(column).distinct().join(parents, column, "left_anti")))
+
+
+def _with_orphan_flag(rows: DataFrame, missing: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``is_orphan``: whether a row has one of the ``missing`` values of any column, null included."""
+    rows = rows.withColumn("is_orphan", F.lit(False))
+    for column, values in missing.items():
+        found = rows.join(values.withColumn("is_missing", F.lit(True)), column, "left")
+        is_orphan = F.col("is_orphan") | F.isnotnull("is_missing") | F.isnull(column)
+        rows = found.withColumn("is_orphan", is_orphan).select(*rows.columns)
+    return rows
+
+
+def _orphans(rows: DataFrame, missing: Mapping[str, DataFrame]) -> DataFrame:
+    return _with_orphan_flag(rows, missing).where("is_orphan").drop("is_orphan")
+
+
 def _lost_markets(star: Star[DataFrame]) -> DataFrame:
     """The markets that the dimension lacks, each from its newest fact whose ``raw`` is a JSON object."""
 
@@ -26,7 +47,8 @@ def _lost_markets(star: Star[DataFrame]) -> DataFrame:
         any_case = F.map_values(F.map_filter("record", lambda own, _: F.lower(own) == name))
         return F.coalesce(F.try_element_at("record", F.lit(name)), F.get(any_case, 0))
 
-    orphans = star.fact_market_snapshot.join(star.dim_market, "market_id", "left_anti")
+    facts = star.fact_market_snapshot
+    orphans = _orphans(facts, {"market_id": _missing(facts, star.dim_market, "market_id")})
     parsed = orphans.withColumn("record", once(parse_json(F.col("raw"), "map<string,variant>"))).dropna(subset="record")
     fields = {
         field.name: (json_boolean if field.dataType == schemas.FLAG else json_string)(value(field.name))
@@ -61,12 +83,13 @@ def plan_repair(warehouse: Warehouse) -> Star[DataFrame]:
     planned = []
     for table, restored in zip(warehouse.tables, _restorations(warehouse.read()), strict=True):
         stored = table.read().withColumn("action", F.lit(None).cast("string"))
-        rows = merges.upsert(stored, measured(placed(restored, table, "action")), table.keys)
-        for column in sorted(parents.keys() & set(rows.columns)):
-            found = rows.join(parents[column].withColumn("has_parent", F.lit(True)), column, "left")
-            action = F.when(F.col("has_parent"), F.col("action")).otherwise(QUARANTINED)
-            rows = found.withColumn("action", action).select(*stored.columns)
-        changes = measured(rows.dropna(subset="action"))
+        mended = measured(placed(restored, table, "action"))
+        references = sorted(parents.keys() & set(stored.columns))
+        # Broken references are found among the keys alone, so the sound rows, nearly all, are never shuffled.
+        missing = {column: _missing(stored.unionByName(mended), parents[column], column) for column in references}
+        rows = _with_orphan_flag(merges.upsert(_orphans(stored, missing), mended, table.keys), missing)
+        action = F.when(F.col("is_orphan"), QUARANTINED).otherwise(F.col("action"))
+        changes = measured(rows.withColumn("action", action).drop("is_orphan"))
         planned.append(changes)
         if len(table.keys) == 1:
             staying = merges.upsert(stored, changes, table.keys).where(~F.col("action").eqNullSafe(QUARANTINED))
@@ -77,9 +100,7 @@ def plan_repair(warehouse: Warehouse) -> Star[DataFrame]:
 def _apply(changes: DataFrame, table: KeyedTable, quarantine: KeyedTable) -> None:
     leaving = F.col("action") == QUARANTINED
     quarantine.upsert(changes.where(leaving).drop("action"))
-    touched = table.partitions_of(changes)
-    untouched = table.read(touched).join(changes, list(table.keys), "left_anti")
-    table.replace(touched, untouched.unionByName(changes.where(~leaving).drop("action")))
+    table.amend(changes, changes.where(~leaving).drop("action"))
 
 
 def repair(warehouse: Warehouse, quarantine_location: str) -> Star[DataFrame]:

@@ -1,22 +1,26 @@
 """Partitioned Parquet tables that take upserts."""
 
+import math
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake import schemas
 from marketlake.operators import merges
-from marketlake.session import staging_folder, written
+from marketlake.session import BROADCAST_ROWS, staging_folder, written
 from marketlake.sources.files import Location
 from marketlake.sources.lake import LakeHour
 
-# Each task writes one file per partition that it holds rows of. Beyond this many partitions the files would
-# get too small, and the rows are shuffled to their partitions first.
-_FEW_PARTITIONS = 7
+# Rows that hold whole records as JSON take about half the space of Spark's default codec.
+_COMPRESSION = "zstd"
+
+# The rows that one task sorts when partitions are replaced.
+_TASK_ROWS = 250_000
 
 Partition = date | LakeHour
 
@@ -80,13 +84,26 @@ class KeyedTable:
         """All rows, without the layout columns."""
         return self.read().drop(*self.layout.names)
 
-    def append(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
-        """Add ``rows`` without looking at the stored keys. Naming their ``partitions`` can spare a shuffle."""
-        self._write(rows, "append", partitions)
+    def changed_by(self, rows: DataFrame, partitions: Collection[Partition]) -> set[Partition]:
+        """Those of ``partitions`` that do not hold just what ``rows`` have for them, judged by count and checksum."""
+        # The hash skips nulls, so it is told where they are.
+        checksum = F.xxhash64(*self.schema.names, *map(F.isnull, self.schema.names)).cast("decimal(20,0)")
+        stored, new = self.read(partitions).withColumn("_sign", F.lit(-1)), rows.withColumn("_sign", F.lit(1))
+        differs = (F.sum("_sign") != 0) | (F.sum(F.col("_sign") * checksum) != 0)
+        compared = stored.unionByName(new).groupBy(*self.layout.names).agg(differs.alias("differs"))
+        return self.partitions_of(compared.where("differs"))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled to their partitions, as each task writes one file per partition that it holds rows of."""
+        return self._checked(rows).hint("rebalance", *self.layout.names)
 
-    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+    def append(self, rows: DataFrame, *, gathered: bool = False) -> None:
+        """Add ``rows`` without looking at the stored keys. Rows already ``gathered`` by partition are not shuffled."""
+        self._write(rows, "append", gathered)
+
+    def overwrite(self, rows: DataFrame, *, gathered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall into. They may be computed from those same partitions."""
-        self._write(rows, "overwrite", partitions)
+        self._write(rows, "overwrite", gathered)
 
     def insert_missing(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Add those of ``rows`` whose key is not yet in ``partitions``, or in any. Stored rows never change."""
@@ -107,11 +124,31 @@ class KeyedTable:
     def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, even of those that are left without any."""
         with self._staged(rows) as (staged, filled):
-            if filled:
+            # Similar rows compress so well that their shuffled size says little about the memory that sorts them.
+            tasks = math.ceil(staged.count() / _TASK_ROWS)
+            if tasks > 1:
+                self.overwrite(staged.repartitionByRange(tasks, *self.layout.names, *self.keys), gathered=True)
+            elif filled:
                 self.overwrite(staged)
-            nothing = self.read(()).drop(*self.layout.names)
-            for emptied in self.partitions(partitions) - filled:
-                nothing.write.parquet(self._folder_of(emptied).path, "overwrite")
+            self._empty(self.partitions(partitions) - filled)
+
+    def amend(self, changed: DataFrame, successors: DataFrame) -> None:
+        """Take the keys of ``changed`` out of their partitions, and put in ``successors``, which are some of its rows.
+
+        Both are read several times. While the changes are few, the other rows of their partitions are not shuffled.
+        """
+        if not (touched := self.partitions_of(changed)):
+            return
+        keys, are_few = changed.select(*self.keys), changed.count() <= BROADCAST_ROWS
+        staying = self.read(touched).join(keys.hint("broadcast") if are_few else keys, list(self.keys), "left_anti")
+        if filled := self.partitions_of(staying.unionByName(successors)):
+            staying = staying if are_few else self.gather(staying)
+            self.overwrite(staying.unionByName(self.gather(successors)), gathered=True)
+        self._empty(self.partitions(touched - filled))
+
+    def _empty(self, partitions: Collection[Partition]) -> None:
+        for partition in partitions:
+            self.read(()).drop(*self.layout.names).write.parquet(self._folder_of(partition).path, "overwrite")
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[tuple[DataFrame, set[Partition]]]:
@@ -125,12 +162,10 @@ class KeyedTable:
         # comes from a session without adaptive execution, which joins and rebalancing need.
         return self.read(()).unionByName(rows)
 
-    def _write(self, rows: DataFrame, mode: str, partitions: Collection[Partition] | None = None) -> None:
-        rows, layout = self._checked(rows), self.layout.names
-        if partitions is None or len(partitions) > _FEW_PARTITIONS:
-            rows = rows.hint("rebalance", *layout)
+    def _write(self, rows: DataFrame, mode: str, gathered: bool) -> None:
+        rows, layout = self._checked(rows) if gathered else self.gather(rows), self.layout.names
         writer = rows.sortWithinPartitions(*layout, *self.keys).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode, layout)
+        writer.parquet(self.folder.path, mode, layout, _COMPRESSION)
 
 
 @dataclass(frozen=True)

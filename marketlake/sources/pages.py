@@ -40,7 +40,11 @@ def _exact_records(bodies: pa.Array) -> pa.Array:
             return None
 
     described = pa.struct({"like": pa.string(), "text": pa.string()})
-    return pa.array(map(records, bodies.to_pylist()), pa.list_(pa.map_(pa.string(), described)))
+    kind = pa.list_(pa.map_(pa.string(), described))
+    # As Python objects a page takes many times its size, so each is packed before the next is parsed.
+    nothing = pa.nulls(1, kind)
+    pages = [pa.array([records(body.as_py())], kind) if body.is_valid else nothing for body in bodies]
+    return pa.concat_arrays(pages or [pa.nulls(0, kind)])
 
 
 def unwrap_pages(pages: DataFrame) -> DataFrame:

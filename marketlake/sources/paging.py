@@ -220,7 +220,8 @@ def _walk_batches(
         last_request = time.monotonic()
         return fetch(parameters)
 
-    for span in (span for batch in batches for span in batch.to_pylist()):
+    # A recorded span brings its pages along, so only one at a time is turned into Python objects.
+    for span in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch))):
         for step in _walk(span, partial(paced, connect(span)), paging):
             rows.append({"run": span["run"], "span": span["span"], **step})
             chars += len(step.get("body", "")) + 100

@@ -57,23 +57,34 @@ def _presence(facts: DataFrame, stories: DataFrame) -> DataFrame:
     )
 
 
+def _market_terms(markets: DataFrame) -> DataFrame:
+    """Each ``term`` of each market once, with its lower-cased ``needle`` and the market's ``earlier`` terms."""
+    named = F.posexplode(terms_of(F.array("title", "question"), HEADLINE_RULES)).alias("place", "term")
+    in_order = F.array_distinct(F.array_sort(F.collect_list(F.struct("place", "term")))["term"])
+    listed = markets.select("market_id", named).groupBy("market_id").agg(in_order.alias("terms"))
+    return listed.select("*", F.posexplode("terms").alias("place", "term")).select(
+        "market_id", "term", F.lower("term").alias("needle"), F.slice("terms", 1, F.col("place")).alias("earlier")
+    )
+
+
 def open_market_links(stories: DataFrame, dim_market: DataFrame, facts: DataFrame) -> DataFrame:
     """``stories`` with each open ``market_id`` that their title names, and the market's first matching ``term``.
 
     A market is open if its flags say so and it has a fact in the 24 hours up to the story. Stories meet markets by
-    term and day, so a team's whole history of markets is never paired with its whole history of stories.
+    term and day, so a team's whole history of markets is never paired with its whole history of stories. The links
+    can far outnumber both, so each pair tells by itself whether its term is the first, and none is sorted or grouped.
     """
     dated = stories.withColumn("day", utc_date("first_fetched_at"))
     presence = _presence(facts, dated)
     flagged = dim_market.where("active AND closed IS NOT TRUE AND archived IS NOT TRUE")
-    named = F.posexplode(terms_of(F.array("title", "question"), HEADLINE_RULES)).alias("place", "term")
-    terms = flagged.join(presence, "market_id").select(*presence.columns, named).withColumn("needle", F.lower("term"))
+    terms = _market_terms(flagged.join(presence, "market_id", "left_semi"))
 
-    hits = find_substrings(dated.select("url", "day", "first_fetched_at", F.lower("title").alias("text")), terms)
+    hits = find_substrings(stories.select("url", F.lower("title").alias("text")), terms).join(dated, "url")
     moment = F.col("first_fetched_at")
     is_open = (F.col("first") <= moment) | (F.col("last") >= add_hours(moment, -DAY))
-    links = join_hot_keys(hits, terms, ["needle", "day"]).where(is_open).groupBy("url", "market_id")
-    return links.agg(F.min_by("term", "place").alias("term")).join(stories, "url")
+    is_first = ~F.exists("earlier", lambda term: F.lower("title").contains(F.lower(term)))
+    links = join_hot_keys(hits, terms.join(presence, "market_id"), ["needle", "day"]).where(is_open & is_first)
+    return links.select("url", "market_id", "term", *stories.drop("url").columns)
 
 
 def links_table(spark: SparkSession, location: str) -> KeyedTable:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import as_doubles
 from marketlake.functions.times import from_iso_text, utc_date
-from marketlake.operators import records
+from marketlake.operators import records, task_sizes
 from marketlake.plans.loading import outcome_totals
 from marketlake.session import scratch_folder
 from marketlake.sources.lake import RECORD_ORDER, Lake
@@ -61,9 +61,10 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(ingestion.load_marked_hours, lake=lake, warehouse=warehouse)
     replay(read_table(spark, data_dir, "lake_markers"), work_dir, job)
     star, key = warehouse.read(), ["snapshot_ts", "market_id"]
+    count = star.fact_market_snapshot.count()
     return as_doubles(
-        star.fact_market_snapshot.select(*key, "extracted_at", "volume", "liquidity")
-        .join(outcome_totals(star.fact_outcome_snapshot, *key), key, "left")
+        task_sizes.by_key(star.fact_market_snapshot.select(*key, "extracted_at", "volume", "liquidity"), key, count)
+        .join(outcome_totals(task_sizes.by_key(star.fact_outcome_snapshot, key, count), *key), key, "left")
         .fillna(0, ["outcome_facts"])
     )
 

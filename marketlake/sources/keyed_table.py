@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake import schemas
-from marketlake.operators import merges
+from marketlake.operators import merges, task_sizes
 from marketlake.session import BROADCAST_ROWS, staging_folder, written
 from marketlake.sources.files import Location
 from marketlake.sources.lake import LakeHour
@@ -97,6 +97,10 @@ class KeyedTable:
         """``rows`` shuffled to their partitions, as each task writes one file per partition that it holds rows of."""
         return self._checked(rows).hint("rebalance", *self.layout.names)
 
+    def gather_bulk(self, rows: DataFrame, within: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`gather` for many rows. They, or a table that they lie ``within``, are measured first."""
+        return task_sizes.by_folder(self._checked(rows), self.layout.names, self.keys, within)
+
     def append(self, rows: DataFrame, *, gathered: bool = False) -> None:
         """Add ``rows`` without looking at the stored keys. Rows already ``gathered`` by partition are not shuffled."""
         self._write(rows, "append", gathered)

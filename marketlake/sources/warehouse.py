@@ -140,7 +140,7 @@ class Warehouse:
             if table.pinned:
                 since = F.coalesce("first_seen", F.timestamp_seconds(F.lit(0)))
                 rows = rows.join(first_seen, "market_id", "left").withColumn("snapshot_ts", since)
-            table.append(placed(rows, table))
+            table.append(table.gather_bulk(placed(rows, table)), gathered=True)
 
         run_together(self.spark, *(partial(copy, *pair) for pair in copies))
         self.refresh_catalog()

@@ -7,7 +7,7 @@ from marketlake import schemas
 from marketlake.jobs import load
 from marketlake.operators import records, task_sizes
 from marketlake.sources.warehouse import Warehouse
-from tests.support import at, frame, lake_row, rows_of
+from tests.support import at, fact, frame, lake_row, rows_of, star
 
 LISTS = {"outcomes": ["Yes", "No"], "outcomeprices": ["0.4", "0.6"]}
 
@@ -43,3 +43,10 @@ def test_a_busy_hour_is_loaded_by_several_tasks(spark, tmp_path, small_tasks):
     facts = warehouse.tables.fact_market_snapshot.rows()
     assert rows_of(facts) == rows_of(records.hourly_markets(raw), *facts.columns)
     assert largest_file(facts) < 100
+
+
+def test_a_busy_hour_is_copied_by_several_tasks(spark, tmp_path, small_tasks):
+    stored = star(spark, fact_market_snapshot=[fact(1, f"m{n}", n, raw="x" * 300) for n in range(400)])
+    facts = Warehouse(spark, tmp_path).fill(stored).tables.fact_market_snapshot.rows()
+    assert rows_of(facts) == rows_of(stored.fact_market_snapshot)
+    assert largest_file(facts) < 100

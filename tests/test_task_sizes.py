@@ -50,3 +50,13 @@ def test_a_busy_hour_is_copied_by_several_tasks(spark, tmp_path, small_tasks):
     facts = Warehouse(spark, tmp_path).fill(stored).tables.fact_market_snapshot.rows()
     assert rows_of(facts) == rows_of(stored.fact_market_snapshot)
     assert largest_file(facts) < 100
+
+
+def test_the_facts_that_stay_in_a_busy_hour_are_rewritten_by_several_tasks(spark, tmp_path, small_tasks):
+    stored = star(spark, fact_market_snapshot=[fact(1, f"m{n}", n, raw="x" * 300) for n in range(400)])
+    warehouse = Warehouse(spark, tmp_path).fill(stored)
+    with load.batch_of(frame(spark, schemas.RAW_MARKETS, [lake_row(at(1), id="m0", volume="400")])) as batch:
+        load.merge(warehouse, batch, "fact_market_snapshot")
+    facts = warehouse.tables.fact_market_snapshot.rows()
+    assert rows_of(facts, "volume", "market_id") == [(n, f"m{n % 400}") for n in range(1, 401)]
+    assert largest_file(facts) < 100

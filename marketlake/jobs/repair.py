@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions.columns import once
 from marketlake.functions.json_text import json_boolean, json_string, parse_json
-from marketlake.operators import merges, records
+from marketlake.operators import merges, records, task_sizes
 from marketlake.operators.audits import audit_foreign_keys
 from marketlake.session import broadcast_if_small, measured, require
 from marketlake.sources.keyed_table import KeyedTable
@@ -72,6 +72,8 @@ def _restorations(star: Star[DataFrame]) -> Star[DataFrame]:
 
     key = list(KEYS.fact_outcome_snapshot)
     stored = star.fact_outcome_snapshot.select(*key, F.struct("probability").alias("stored"))
+    count = facts.count() + stored.count()
+    expected, stored = (task_sizes.by_key(side, key, count) for side in (expected, stored))
     wrong = expected.join(stored, key, "left").where("stored IS NULL OR NOT stored.probability <=> probability")
     inserted = (rows.withColumn("action", F.lit(INSERTED)) for rows in (_lost_markets(star), outcomes, facts.limit(0)))
     return Star(*inserted, wrong.withColumn("action", F.when(F.isnull("stored"), INSERTED).otherwise(CORRECTED)))

@@ -139,14 +139,15 @@ class KeyedTable:
     def amend(self, changed: DataFrame, successors: DataFrame) -> None:
         """Take the keys of ``changed`` out of their partitions, and put in ``successors``, which are some of its rows.
 
-        Both are read several times. While the changes are few, the other rows of their partitions are not shuffled.
+        Both are read several times. While the changes are few, the rows that stay are found without a shuffle.
         """
         if not (touched := self.partitions_of(changed)):
             return
         keys, are_few = changed.select(*self.keys), changed.count() <= BROADCAST_ROWS
-        staying = self.read(touched).join(keys.hint("broadcast") if are_few else keys, list(self.keys), "left_anti")
+        stored = self.read(touched)
+        staying = stored.join(keys.hint("broadcast") if are_few else keys, list(self.keys), "left_anti")
         if filled := self.partitions_of(staying.unionByName(successors)):
-            staying = staying if are_few else self.gather(staying)
+            staying = self.gather_bulk(staying, within=stored)
             self.overwrite(staying.unionByName(self.gather(successors)), gathered=True)
         self._empty(self.partitions(touched - filled))
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.jobs import load
+from marketlake.jobs.repair import repair
 from marketlake.operators import records, task_sizes
 from marketlake.sources.warehouse import Warehouse
-from tests.support import at, fact, frame, lake_row, rows_of, star
+from tests.support import at, fact, frame, lake_row, outcomes, price, rows_of, star
 
 LISTS = {"outcomes": ["Yes", "No"], "outcomeprices": ["0.4", "0.6"]}
 
@@ -60,3 +61,20 @@ def test_the_facts_that_stay_in_a_busy_hour_are_rewritten_by_several_tasks(spark
     facts = warehouse.tables.fact_market_snapshot.rows()
     assert rows_of(facts, "volume", "market_id") == [(n, f"m{n % 400}") for n in range(1, 401)]
     assert largest_file(facts) < 100
+
+
+def test_a_busy_hour_is_repaired_by_several_tasks(spark, tmp_path, small_tasks):
+    markets = [f"m{n}" for n in range(400)]
+    stored = star(
+        spark,
+        dim_market=[{"market_id": market} for market in markets],
+        dim_outcome=[row for market in markets for row in outcomes(market, "A")],
+        fact_market_snapshot=[fact(1, market, outcomes='["A"]', outcome_prices="[1]") for market in markets],
+        fact_outcome_snapshot=[price(1, f"{market}:0", int(market != "m7")) | {"raw": "x" * 600} for market in markets],
+    )
+    warehouse = Warehouse(spark, tmp_path / "tables").fill(stored)
+    changes = repair(warehouse, str(tmp_path / "orphans"))
+    assert rows_of(changes.fact_outcome_snapshot, "outcome_id", "action") == [("m7:0", "corrected")]
+    facts = warehouse.tables.fact_outcome_snapshot.rows()
+    assert rows_of(facts, "market_id", "probability") == [(market, 1) for market in sorted(markets)]
+    assert largest_file(facts) < 60

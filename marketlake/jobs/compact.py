@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import named
-from marketlake.session import staging_folder
+from marketlake.session import staging_folder, written
 from marketlake.sources.files import Location
 from marketlake.sources.lake import Lake
 from marketlake.sources.markers import read_markers
@@ -18,7 +18,7 @@ def _distinct(rows: DataFrame, staging: Location) -> DataFrame:
     address = F.struct(*(F.max(F.col(ADDRESS)[part]).alias(part) for part in ("file", "row")))
     single = by_hash.agg(F.count("*").alias("copies"), address.alias(ADDRESS)).where("copies = 1")
     marks = picker.marks(single.select(ADDRESS))
-    return picker.pick(marks).union(picker.omit(marks).distinct())
+    return picker.pick(marks).union(written(picker.omit(marks).distinct(), (staging / "repeated").path))
 
 
 def compact(spark: SparkSession, lake_location: str, target_location: str) -> int:
@@ -31,8 +31,8 @@ def compact(spark: SparkSession, lake_location: str, target_location: str) -> in
     if set(target.root.names()) - {"_meta", "_temporary"} or target.root.is_within(source.root):
         raise ValueError(f"the compacted lake needs a new location outside its source, not {target_location}")
     with staging_folder(spark) as staging:
-        written = target.write(_distinct(source.read(), staging))
+        count = target.write(_distinct(source.read(), staging))
     if Location(spark, source.markers_location).exists():
         markers = read_markers(spark, source.markers_location).distinct()
         markers.write.parquet(target.markers_location, mode="append")
-    return written
+    return count

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from marketlake import schemas
 from marketlake.functions.columns import named
 from marketlake.functions.nested import encode_nested, type_null_columns
+from marketlake.operators import task_sizes
 from marketlake.session import require
 from marketlake.sources.files import Location
 
@@ -153,9 +154,8 @@ class Lake:
             for field in schema
             if field.name.lower() in present
         ]
-        written = Observation()
-        # Rebalancing gives a small hour one file and splits a large one among many tasks.
-        rows = batch.select(*columns).hint("rebalance", *PARTITION).observe(written, F.count("*").alias("rows"))
+        typed, written = batch.select(*columns), Observation()
+        rows = task_sizes.by_folder(typed, PARTITION, typed.columns).observe(written, F.count("*").alias("rows"))
         rows.write.parquet(self.root.path, "append", list(PARTITION))
         return written.get["rows"]
 

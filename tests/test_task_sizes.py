@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.jobs import load
+from marketlake.jobs.compact import compact
 from marketlake.jobs.repair import repair
 from marketlake.operators import records, task_sizes
+from marketlake.sources.lake import Lake
 from marketlake.sources.warehouse import Warehouse
 from tests.support import at, fact, frame, lake_row, outcomes, price, rows_of, star
 
@@ -78,3 +80,12 @@ def test_a_busy_hour_is_repaired_by_several_tasks(spark, tmp_path, small_tasks):
     facts = warehouse.tables.fact_outcome_snapshot.rows()
     assert rows_of(facts, "market_id", "probability") == [(market, 1) for market in sorted(markets)]
     assert largest_file(facts) < 60
+
+
+def test_a_busy_hour_is_compacted_by_several_tasks(spark, tmp_path, small_tasks):
+    source, target, raw = str(tmp_path / "lake"), str(tmp_path / "compacted"), busy_hour(spark)
+    assert Lake(spark, source).write(raw.union(raw.where("_seq < 100"))) == 500
+    assert compact(spark, source, target) == 400
+    compacted = Lake(spark, target).read()
+    assert rows_of(compacted, *raw.columns) == rows_of(raw)
+    assert largest_file(compacted) < 100

@@ -89,3 +89,17 @@ def test_a_busy_hour_is_compacted_by_several_tasks(spark, tmp_path, small_tasks)
     compacted = Lake(spark, target).read()
     assert rows_of(compacted, *raw.columns) == rows_of(raw)
     assert largest_file(compacted) < 100
+
+
+def test_outcome_facts_are_loaded_without_moving_the_other_fields(spark, tmp_path, monkeypatch, small_tasks):
+    def noting(rows, *more, by_folder=task_sizes.by_folder):
+        moved.update(rows.columns)
+        return by_folder(rows, *more)
+
+    warehouse, raw, moved = Warehouse(spark, tmp_path).create(), busy_hour(spark), set()
+    monkeypatch.setattr(task_sizes, "by_folder", noting)
+    with load.batch_of(raw) as batch:
+        load.merge(warehouse, batch, "fact_outcome_snapshot")
+    facts = warehouse.tables.fact_outcome_snapshot.rows()
+    assert rows_of(facts) == rows_of(records.hourly_outcomes(raw), *facts.columns)
+    assert largest_file(facts) < 300 and "outcomes" in moved and not moved & {"title", "question", "volume"}

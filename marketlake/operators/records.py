@@ -10,6 +10,7 @@ from marketlake.functions.nested import finite_record, to_json_text
 from marketlake.functions.numbers import nan_to_null, to_measure
 from marketlake.functions.text import non_empty
 from marketlake.functions.times import from_epoch_seconds, from_iso_text, partition_start, to_iso_text
+from marketlake.operators import task_sizes
 from marketlake.operators.merges import last_write_wins
 from marketlake.sources.lake import PARTITION, RECORD_ORDER
 from marketlake.sources.row_picker import ADDRESS
@@ -171,15 +172,22 @@ def _position() -> Column:
     return F.struct(*RECORD_ORDER, ADDRESS)
 
 
+def _contenders(addressed: DataFrame, *more: Column) -> DataFrame:
+    """The keyed rows, cut down to what decides between them."""
+    outcomes = outcome_count().alias("outcomes")
+    return keyed(addressed).select(*PARTITION, "market_id", outcomes, *RECORD_ORDER, ADDRESS, *more)
+
+
 def deciding_facts(addressed: DataFrame) -> DataFrame:
     """The ``ADDRESS`` of each record that can affect a fact, and whether it is the ``sole`` one of its market and hour.
 
     These are the last records for each number of outcomes. An outcome's last record is the last of those with enough
     outcomes, so it is among them.
     """
-    groups = keyed(addressed).groupBy(*PARTITION, "market_id", outcome_count().alias("outcomes"))
+    key = [*PARTITION, "market_id"]
+    groups = task_sizes.for_small_groups(_contenders(addressed), key, addressed.count()).groupBy(*key, "outcomes")
     last = groups.agg(F.max(_position())[ADDRESS].alias(ADDRESS))
-    return last.select(ADDRESS, (F.count("*").over(Window.partitionBy(*PARTITION, "market_id")) == 1).alias("sole"))
+    return last.select(ADDRESS, (F.count("*").over(Window.partitionBy(*key)) == 1).alias("sole"))
 
 
 def deciding_dimensions(addressed: DataFrame) -> DataFrame:
@@ -188,9 +196,10 @@ def deciding_dimensions(addressed: DataFrame) -> DataFrame:
     For each market and number of outcomes these are the last record, the last of its latest hour, and the last with a
     valid ``created_at`` and ``updated_at``.
     """
-    timed = (F.when(record_time(name).isNotNull(), _position()) for name in TIMES)
+    rows = _contenders(addressed, *(record_time(name).isNotNull().alias(f"has_{name}") for name in TIMES))
+    timed = (F.when(F.col(f"has_{name}"), _position()) for name in TIMES)
     orders = [_position(), F.struct(*PARTITION, *RECORD_ORDER, ADDRESS), *timed]
-    groups = keyed(addressed).groupBy("market_id", outcome_count().alias("outcomes"))
+    groups = task_sizes.for_large_groups(rows, ["market_id"], addressed.count()).groupBy("market_id", "outcomes")
     last = groups.agg(F.array(*(F.max(order)[ADDRESS] for order in orders)).alias("addresses"))
     return last.select(F.explode("addresses").alias(ADDRESS))
 

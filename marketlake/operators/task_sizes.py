@@ -22,6 +22,8 @@ TASK_ROWS = 250_000
 
 _FIELD_BYTES = 12
 _BUFFER_BYTES = 16_000_000
+# A key that fills a task is expected this often in the sample that looks for it.
+_SAMPLED_ROWS = 100
 
 
 def by_key(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
@@ -29,6 +31,27 @@ def by_key(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(math.ceil(count / TASK_ROWS), *keys) if count > TASK_ROWS else rows
 
 
+def for_small_groups(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """``count`` rows, ready for an aggregate that leaves most of them, so that combining them first gains nothing.
+
+    If a sample shows that one key would fill a task, they stay where they are, and Spark does combine them first.
+    """
+    if count <= TASK_ROWS:
+        return rows
+    share = min(1.0, _SAMPLED_ROWS / TASK_ROWS)
+    hot = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count().where(F.col("count") > share * TASK_ROWS)
+    return by_key(rows, keys, count) if hot.isEmpty() else rows
+
+
+def for_large_groups(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """``count`` rows, ready for an aggregate that leaves few. Only rows of a key that shared a task stay together."""
+    if count <= TASK_ROWS:
+        return rows
+    tasks = max(math.ceil(count / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    spot = F.xxhash64(F.spark_partition_id(), *keys)
+    return _send(_numbered(rows, spot=spot), F.pmod("spot", F.lit(tasks)), tasks, rows.columns)
+
+
 def by_folder(rows: DataFrame, layout: Sequence[str], keys: Sequence[str], within: DataFrame | None = None) -> DataFrame:
     """``rows`` in tasks of about ``TASK_BYTES``, ready to be written in folders by the calendar columns ``layout``.
 

@@ -1,5 +1,7 @@
 """Large inputs are cut into more tasks, not into larger ones, and give the same rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from marketlake.jobs.compact import compact
 from marketlake.jobs.repair import repair
 from marketlake.operators import records, task_sizes
 from marketlake.sources.lake import Lake
+from marketlake.sources.row_picker import ADDRESS
 from marketlake.sources.warehouse import Warehouse
 from tests.support import at, fact, frame, lake_row, outcomes, price, rows_of, star
 
@@ -103,3 +106,21 @@ def test_outcome_facts_are_loaded_without_moving_the_other_fields(spark, tmp_pat
     facts = warehouse.tables.fact_outcome_snapshot.rows()
     assert rows_of(facts) == rows_of(records.hourly_outcomes(raw), *facts.columns)
     assert largest_file(facts) < 300 and "outcomes" in moved and not moved & {"title", "question", "volume"}
+
+
+def test_the_deciding_records_of_a_large_lake_are_sorted_in_small_tasks(spark, capsys, small_tasks):
+    rows = [lake_row(at(n // 200), n, id=f"m{n % 100}", createdat="2026-02-01" if n < 5 else None) for n in range(400)]
+    address = F.struct(F.lit(0).alias("file"), F.col("_seq").alias("row"))
+    addressed = frame(spark, schemas.RAW_MARKETS, rows).withColumn(ADDRESS, address)
+    for decide, earlier in [(records.deciding_facts, range(100, 200)), (records.deciding_dimensions, range(5))]:
+        chosen = decide(addressed)
+        chosen.explain()
+        assert re.search(r", 8\), REPARTITION_BY_NUM", capsys.readouterr().out.rpartition("Sort [")[2])
+        assert {row[ADDRESS].row for row in chosen.collect() if row[ADDRESS]} == {*earlier, *range(300, 400)}
+
+
+@pytest.mark.parametrize("prepare", [task_sizes.for_small_groups, task_sizes.for_large_groups])
+def test_a_hot_key_is_not_sent_to_one_task(spark, small_tasks, prepare):
+    rows = prepare(spark.range(400, numPartitions=8).withColumn("key", F.lit("hot")), ["key"], 400)
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 200

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.times import add_hours, utc_date
+from marketlake.operators import task_sizes
 from marketlake.operators.rankings import DAY
 from marketlake.operators.skew import join_hot_keys
 from marketlake.operators.substrings import find_substrings
 from marketlake.operators.terms import HEADLINE_RULES, terms_of
 from marketlake.schemas import INSTANT, TEXT, struct
+from marketlake.session import BROADCAST_ROWS
 from marketlake.sources.feeds import feed_items
 from marketlake.sources.files import Location
 from marketlake.sources.keyed_table import KeyedTable
@@ -91,6 +93,15 @@ def links_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(Location(spark, str(location)), LINKS, ["url", "market_id"], FILING_DAY)
 
 
+def _links_of_others(links: DataFrame, stories: DataFrame) -> DataFrame:
+    """The ``links`` of all but ``stories``. Links far outnumber stories, so they pass a hash table and are not sorted."""
+    urls, count = stories.select("url"), stories.count()
+    if count <= BROADCAST_ROWS:
+        return links.join(urls.hint("broadcast"), "url", "left_anti")
+    links, urls = (task_sizes.by_key(side, ["url"], count) for side in (links, urls))
+    return links.join(urls.hint("shuffle_hash"), "url", "left_anti")
+
+
 def keep_news_links(
     feeds: DataFrame,
     checkpoint_location: str,
@@ -104,7 +115,7 @@ def keep_news_links(
 
     def relink(changed: DataFrame) -> None:
         days = table.partitions_of(changed)
-        others = table.read(days).join(changed, "url", "left_anti")
+        others = _links_of_others(table.read(days), changed)
         table.replace(days, others.unionByName(open_market_links(changed, dim_market, facts)))
 
     return start(on_staged_updates(first_sightings(feeds, ["url"]), relink), checkpoint_location, every)

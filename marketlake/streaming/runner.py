@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketlake.functions.times import utc_date
-from marketlake.session import is_local, require, staging_folder
+from marketlake.session import is_local, require, staging_folder, written
 from marketlake.sources.files import Location
 
 FILING_DAY = "filing_day"
@@ -97,7 +97,12 @@ def replay(
     spark = table.sparkSession
     waiting, inbox, progress = (Location(spark, str(work_dir)) / name for name in ("waiting", "inbox", "checkpoint"))
     dealt = table.withColumn("delivery", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries)))
-    dealt.write.parquet(waiting.path, partitionBy="delivery")
+    # A partitioned write would sort all that a task reads, and a few megabytes of feeds unpack to hundreds.
+    with staging_folder(spark) as staging:
+        saved = written(dealt, (staging / "rows").path)
+        for (index,) in saved.select("delivery").distinct().collect():
+            rows = saved.where(F.col("delivery") == index).drop("delivery")
+            rows.write.parquet((waiting / f"delivery={index}").path)
     inbox.make_folder()
     for name in (f"delivery={index}" for index in range(deliveries)):
         if (waiting / name).exists():

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -12,8 +13,11 @@ from marketlake.jobs.repair import repair
 from marketlake.operators import records, task_sizes
 from marketlake.sources.lake import Lake
 from marketlake.sources.row_picker import ADDRESS
+from marketlake.sources.keyed_table import KeyedTable
 from marketlake.sources.warehouse import Warehouse
-from tests.support import at, fact, frame, lake_row, outcomes, price, rows_of, star
+from marketlake.streaming import news
+from marketlake.streaming.runner import arrivals, replay, start
+from tests.support import at, fact, frame, lake_row, outcomes, price, rows_of, rss, star
 
 LISTS = {"outcomes": ["Yes", "No"], "outcomeprices": ["0.4", "0.6"]}
 
@@ -24,6 +28,13 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(task_sizes, "TASK_ROWS", 50)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def busy_hour(spark):
     return frame(spark, schemas.RAW_MARKETS, [lake_row(at(1), n, id=f"m{n}", **LISTS) for n in range(400)])
 
@@ -124,3 +135,41 @@ def test_a_hot_key_is_not_sent_to_one_task(spark, small_tasks, prepare):
     rows = prepare(spark.range(400, numPartitions=8).withColumn("key", F.lit("hot")), ["key"], 400)
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 400 and max(sizes) <= 200
+
+
+def test_stored_links_are_not_sorted_to_find_the_replaced_ones(
+    spark, tmp_path, monkeypatch, capsys, small_tasks, no_broadcasts
+):
+    def explained(table, days, rows, replace=KeyedTable.replace):
+        rows.explain()
+        replace(table, days, rows)
+
+    def deliver(hour, *items):
+        frame(spark, schemas.NEWS_FEEDS, [(hour, None, at(hour), "x", rss(*items))]).write.parquet(inbox, "append")
+        feeds = arrivals(spark, inbox, schemas.NEWS_FEEDS)
+        news.keep_news_links(feeds, tmp_path / "progress", output, markets, facts).awaitTermination()
+        return re.findall(r"(\w+Join) .*LeftAnti", capsys.readouterr().out)
+
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "links")
+    markets = frame(spark, schemas.DIM_MARKET, [{"market_id": "a", "title": "Ant vs Bee", "active": True}])
+    facts = frame(spark, schemas.FACT_MARKET_SNAPSHOT, [fact(1, "a")])
+    monkeypatch.setattr(KeyedTable, "replace", explained)
+    deliver(5, *(("ant", f"u{n}", "") for n in range(62)))
+    assert deliver(4, ("nobody", "u60", "")) == ["BroadcastHashJoin"]
+    monkeypatch.setattr(news, "BROADCAST_ROWS", 0)
+    assert deliver(3, *(("nobody", f"u{n}", "") for n in range(60))) == ["ShuffledHashJoin"]
+    assert rows_of(news.links_table(spark, output).rows(), "url") == [("u61",)]
+
+
+def test_a_table_is_dealt_to_deliveries_without_a_sorting_write(spark, tmp_path, monkeypatch):
+    def unpartitioned(writer, path, parquet=DataFrameWriter.parquet, **options):
+        assert "partitionBy" not in options
+        parquet(writer, path, **options)
+
+    def job(stream, progress):
+        return start(stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows))), progress)
+
+    table, batches = spark.range(200).selectExpr("id % 100 AS id").repartition(4), []
+    monkeypatch.setattr(DataFrameWriter, "parquet", unpartitioned)
+    replay(table, tmp_path, job)
+    assert len(batches) == 3 and sorted(row for batch in batches for row in batch) == rows_of(table)

@@ -6,6 +6,7 @@ spans are fetched side by side on the guess that this size holds, and a span cou
 ended exactly where it started. The result always equals that of one request after another.
 """
 
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -34,6 +35,8 @@ OPEN_MARKETS = {"active": "true", "closed": "false", "archived": "false"}
 _STEP = struct(span=LONG, page_offset=LONG, body=TEXT, stride=LONG, server_size=LONG, turn=FLAG, error=TEXT)
 # A task hands its pages on whenever it holds this much text.
 _FLUSH_CHARS = 8_000_000
+# The recorded text that one task is given. Spark hands Python thousands of spans at a time, each with all its pages.
+_RECORDED_BYTES = 16_000_000
 
 
 class FetchError(OSError):
@@ -131,6 +134,8 @@ def replay_pages(pages: DataFrame, paging: Paging | None = None) -> DataFrame:
 def scan_recording(pages: DataFrame, paging: Paging) -> Scan:
     """Like :func:`replay_pages`, but a run that fails is reported and stops no other."""
     recorded = pages.select(F.struct("extracted_at").alias("run"), "page_offset", "body")
+    size = pages.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    tasks = max(math.ceil(size / _RECORDED_BYTES), pages.sparkSession.sparkContext.defaultParallelism)
 
     def with_their_pages(spans: DataFrame) -> DataFrame:
         # A span is handed the pages of its own offsets only, never those of its whole run.
@@ -141,11 +146,11 @@ def scan_recording(pages: DataFrame, paging: Paging) -> Scan:
             .where(F.col("page_offset") >= F.col("start"))
             .select("run", index.alias("span"), F.struct("page_offset", "body").alias("page"))
             # The grouping would otherwise stay in the join's partitions, which hold whole runs.
-            .repartition("run", "span")
+            .repartition(tasks, "run", "span")
             .groupBy("run", "span")
             .agg(F.map_from_entries(F.collect_list("page")).alias("served"))
         )
-        return spans.join(by_span, ["run", "span"], "left")
+        return spans.repartition(tasks, "run", "span").join(by_span, ["run", "span"], "left")
 
     def connect(span: dict) -> Callable:
         served = dict(span["served"] or ())

@@ -13,6 +13,7 @@ from marketlake.jobs.repair import repair
 from marketlake.operators import records, task_sizes
 from marketlake.sources.lake import Lake
 from marketlake.sources.row_picker import ADDRESS
+from marketlake.sources import paging
 from marketlake.sources.keyed_table import KeyedTable
 from marketlake.sources.warehouse import Warehouse
 from marketlake.streaming import news
@@ -173,3 +174,18 @@ def test_a_table_is_dealt_to_deliveries_without_a_sorting_write(spark, tmp_path,
     monkeypatch.setattr(DataFrameWriter, "parquet", unpartitioned)
     replay(table, tmp_path, job)
     assert len(batches) == 3 and sorted(row for batch in batches for row in batch) == rows_of(table)
+
+
+def test_a_long_recording_reaches_python_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(paging, "_RECORDED_BYTES", 20_000)
+    pages = frame(spark, schemas.API_PAGES, [(at(minutes=n), 0, f'{{"id": "{"x" * 990}"}}') for n in range(200)])
+
+    def at_most_forty_spans(*arguments, walk=paging._walk_batches):
+        *settings, batches = arguments
+        for batch in batches:
+            if len(batch) > 40:
+                raise MemoryError(f"{len(batch)} spans came at once")
+            yield from walk(*settings, [batch])
+
+    monkeypatch.setattr(paging, "_walk_batches", at_most_forty_spans)
+    assert rows_of(paging.replay_pages(pages)) == rows_of(pages)
